@@ -1,0 +1,24 @@
+"""Plain SQL (DuckDB dialect) that states what a query returns, for tests and for readers.
+
+A query's statement lies beside its module, in a file named after the function. ``${name}``
+stands for the text of the library's file ``name.sql``.
+"""
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+
+def sql_for(query: Callable) -> str | None:
+    """The statement that matches ``query``, or None where SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return _expand(path) if path.exists() else None
+
+
+def _expand(path: Path) -> str:
+    def included(match: re.Match) -> str:
+        (other,) = Path(__file__).parent.rglob(f"{match[1]}.sql")
+        return _expand(other)
+
+    return re.sub(r"\$\{(\w+)\}", included, path.read_text(encoding="utf-8"))
