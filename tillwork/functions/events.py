@@ -39,9 +39,12 @@ def step_number(steps: tuple[str, ...]) -> Column:
 
 
 def event_param(key: str, slot: str) -> Column:
-    """One slot, ``int_value`` or ``string_value``, of the first parameter with this key."""
+    """One slot, ``int_value`` or ``string_value``, of the first parameter with this key.
+
+    Unlike a ``filter`` over the list, this is compiled, and the other slot is not read from disk.
+    """
     position = F.array_position("event_params.key", key).cast("int")
-    return F.get("event_params", position - 1)["value"][slot]
+    return F.get(f"event_params.value.{slot}", position - 1)
 
 
 def session_id() -> Column:

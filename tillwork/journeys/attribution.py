@@ -13,8 +13,8 @@ from tillwork.functions.events import (
     on_purchase,
     on_session_start,
 )
-from tillwork.functions.numbers import share, total, zero_fill
-from tillwork.journeys.markov import escape_chances
+from tillwork.functions.numbers import share, total
+from tillwork.journeys.markov import conversions_through
 from tillwork.operators.events import filter_event, with_known
 from tillwork.operators.ordered import SlicedWindow, latest_of, timeline
 from tillwork.sources.scratch import materialize
@@ -27,8 +27,9 @@ def revenue_attribution(events: DataFrame, lookback: int = 720 * HOUR) -> DataFr
 
     A touch belongs to its user's next order, if that comes within ``lookback`` microseconds.
     """
-    ordered_at = F.when(F.col("is_order"), F.col("event_timestamp"))
-    steps = _backwards().with_preceding(_touches_and_orders(events), ordered_at=latest_of(ordered_at))
+    own_order = F.when(F.col("is_order"), F.col("event_timestamp"))
+    steps = _backwards().with_preceding(_touches_and_orders(events), next_order=latest_of(own_order))
+    steps = steps.withColumn("ordered_at", F.coalesce(own_order, "next_order"))
     touch = F.when(~F.col("is_order"), F.struct("event_timestamp", "medium"))
     # One row per order and medium. The order's own row has no medium and holds the revenue.
     media = (
@@ -61,8 +62,7 @@ def revenue_attribution(events: DataFrame, lookback: int = 720 * HOUR) -> DataFr
 def markov_channel_attribution(events: DataFrame) -> DataFrame:
     """Value each medium by the conversions that a Markov chain of journeys loses without it.
 
-    A walk that converts through a medium leaves it for a last time exactly once. The conversions
-    lost are therefore its touches times the chance of converting without coming back to it.
+    A journey is a user's touches up to an order, or those after the last order, which are lost.
     """
     steps = _backwards().with_previous(_touches_and_orders(events), dst="medium", converts="is_order")
     moves = materialize(
@@ -74,8 +74,8 @@ def markov_channel_attribution(events: DataFrame) -> DataFrame:
     media = (
         moves.groupBy("src")
         .agg(F.sum("moves").alias("touch_count"))
-        .join(escape_chances(moves), "src", "left")
-        .withColumn("lost", F.least(F.col("touch_count") * zero_fill("escape"), F.lit(converted)))
+        .join(conversions_through(moves), "src", "left")
+        .withColumn("lost", F.least("through", F.lit(converted)))
     )
     lost, all_lost = F.col("lost"), media.agg(F.sum("lost")).scalar()
     return media.select(

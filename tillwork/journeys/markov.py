@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.numbers import total
+from tillwork.functions.numbers import total, zero_fill
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 
@@ -19,15 +19,20 @@ DIRECT_STATES = 1_000
 _TOLERANCE = 1e-14
 
 
-def escape_chances(moves: DataFrame, direct_states: int = DIRECT_STATES) -> DataFrame:
-    """Per ``src``, the chance to ``escape``: to convert without ever returning to that state."""
-    totals = moves.groupBy("src").agg(F.sum("moves").alias("leaving"))
-    chances = lookup(moves, totals, ["src"]).selectExpr(
+def conversions_through(moves: DataFrame, direct_states: int = DIRECT_STATES) -> DataFrame:
+    """Per ``src``, the expected number of conversions that pass through it, as ``through``.
+
+    A walk that converts through a state leaves it for a last time exactly once. So the number is
+    the state's departures times the chance to escape: to convert without coming back.
+    """
+    departures = moves.where("src IS DISTINCT FROM dst")
+    totals = departures.groupBy("src").agg(F.sum("moves").alias("leaving"))
+    chances = lookup(departures, totals, ["src"]).selectExpr(
         "src", "dst", "if(dst IS NULL, conversions, moves) / leaving AS chance"
     )
-    if totals.count() <= direct_states:
-        return _by_inversion(chances)
-    return _by_walking(materialize(chances))
+    solve = _by_inversion if totals.count() <= direct_states else _by_walking
+    escapes = totals.join(solve(chances), "src", "left")
+    return escapes.select("src", (F.col("leaving") * zero_fill("escape")).alias("through"))
 
 
 def _by_inversion(chances: DataFrame) -> DataFrame:
@@ -47,6 +52,7 @@ def _by_inversion(chances: DataFrame) -> DataFrame:
 
 def _by_walking(chances: DataFrame) -> DataFrame:
     """Push probability out from all states at once, until next to none of it is under way."""
+    chances = materialize(chances)
     walks = chances.selectExpr("src AS origin", "dst AS src", "chance AS mass")
     under_way = F.col("src") != F.col("origin")
     while walks.where(under_way).agg(total("mass")).first()[0] > _TOLERANCE:

@@ -27,9 +27,10 @@ def predict_item_category(source: DataFrame) -> DataFrame:
     )
     products = materialize(with_known(labelled, "item_name").withColumn("split", split))
 
-    # Every name also has the empty word, whose rule is the commonest category of all.
+    # Every name also has the empty word, whose rule, the commonest category, is the last resort.
     name_words = F.regexp_extract_all(F.lower("item_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     words = products.withColumn("word", F.explode(F.array_append(F.array_distinct(name_words), "")))
+    reliability = F.max("count") / (F.sum("count") + 2)
     rules = (
         words.where("split = 'train'")
         .groupBy("word", F.col("known_category").alias("category"))
@@ -37,7 +38,7 @@ def predict_item_category(source: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(
             best_label("category", -F.col("count")).alias("category"),
-            (F.max("count") / (F.sum("count") + 2)).alias("reliability"),
+            F.when(F.col("word") == "", 0).otherwise(reliability).alias("reliability"),
         )
     )
     verdicts = lookup(words, rules, ["word"]).groupBy("item_id").agg(

@@ -29,7 +29,7 @@ def customer_clusters(events: DataFrame, segments: int = 5, seed: int = 1) -> Da
     )
     recency = F.datediff(last_day(events), "last_purchase").cast("long").alias("recency_days")
     buyers = materialize(totals.select(USER, recency, "purchase_days", "spend"))
-    if buyers.isEmpty():
+    if buyers.drop(USER).distinct().count() < 2:
         return buyers.withColumn("cluster", F.lit(0).cast("long"))
 
     logged = buyers.withColumn("logs", _log_vector("recency_days", "purchase_days", "spend"))

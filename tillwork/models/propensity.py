@@ -28,7 +28,7 @@ def purchase_propensity(events: DataFrame, test_from: date = date(2020, 10, 1))
         .groupBy(*SESSION)
         .agg(
             *(F.min(on_session_start(name)).alias(name) for name in ["event_date", *_START_TRAITS]),
-            F.bool_or(named(PURCHASE)).alias("purchased"),
+            (F.count_if(named(PURCHASE)) > 0).alias("purchased"),
         )
     )
     sessions = lookup(started, _history(events), [USER, "event_date"])

@@ -23,7 +23,7 @@ from tillwork.operators.joins import union_all
 from tillwork.plans import ingest, maintenance, refresh
 from tillwork.plans.feed import FeedTables, ingest_feed
 from tillwork.plans.ingest import DayLoad
-from tillwork.plans.warehouse import Warehouse
+from tillwork.plans.warehouse import Warehouse, trial_warehouse
 from tillwork.sources.day_table import DayTable
 from tillwork.sources.scratch import work_folder
 from tillwork.sources.tables import column_names, scan_range
@@ -37,7 +37,7 @@ TRIAL_RELOAD_RANGE = DayRange("20201101", "20201116")
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load: every source event, flattened into a new landing table."""
-    landing = new_warehouse(spark).landing
+    landing = trial_warehouse(spark).landing
     landing.write_days(events.flatten_events(inputs.shop_events(spark, data_dir)))
     return landing.read()
 
@@ -99,7 +99,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT
 
     A range without sales is a fair question here, so an empty mart is published and not refused.
     """
-    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse = _warehouse_with_history(spark, data_dir)
     refresh.refresh(inputs.shop_events(spark, data_dir), warehouse, days, min_rows=0)
 
     def headlines(mart: Mart) -> DataFrame:
@@ -141,7 +141,7 @@ def incremental_ingest(
     spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_RANGE
 ) -> DataFrame:
     """The load stage alone: what it did for each requested day, and what the day now holds."""
-    landing = warehouse_with_history(spark, data_dir).landing
+    landing = _warehouse_with_history(spark, data_dir).landing
     loads = ingest.ingest(inputs.shop_events(spark, data_dir), landing, days)
     stored = landing.read(days).groupBy("event_date").agg(
         F.count("*").alias("rows_after"),
@@ -155,7 +155,7 @@ def reload_late_days(
     spark: SparkSession, data_dir: str, days: DayRange = TRIAL_RELOAD_RANGE, reload_days: int = 3
 ) -> DataFrame:
     """A load that replaces its last days: each requested day's size before and after."""
-    landing = warehouse_with_history(spark, data_dir).landing
+    landing = _warehouse_with_history(spark, data_dir).landing
     loads = ingest.ingest(inputs.shop_events(spark, data_dir), landing, days, reload_days)
     stored = landing.read(days).groupBy("event_date").agg(
         F.count("*").alias("rows_after"), F.sum("purchase_revenue").alias("revenue_after")
@@ -169,7 +169,7 @@ def ingest_previous_day(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = TRIAL_RUN_DATES
 ) -> DataFrame:
     """A series of morning loads: what each did, and the size of the table after it."""
-    landing = warehouse_with_history(spark, data_dir).landing
+    landing = _warehouse_with_history(spark, data_dir).landing
     source = inputs.shop_events(spark, data_dir)
     loads, sizes = [], []
     for run_date in run_dates:
@@ -181,14 +181,14 @@ def ingest_previous_day(
 
 def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that loaded days were missing, as merged into the landing table."""
-    landing = warehouse_with_history(spark, data_dir).landing
+    landing = _warehouse_with_history(spark, data_dir).landing
     added = maintenance.merge_late_events(inputs.shop_events(spark, data_dir), landing)
     return added.drop("ingested_at")
 
 
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day loses when only its latest load is kept."""
-    landing = warehouse_with_history(spark, data_dir).landing
+    landing = _warehouse_with_history(spark, data_dir).landing
     repairs = maintenance.repair_double_loads(landing)
     after = landing.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
     return repairs.join(after, "event_date", "left").select(
@@ -198,7 +198,7 @@ def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer table, built from loaded history, after the source's purchases are merged in."""
-    buyers = new_warehouse(spark).buyers
+    buyers = trial_warehouse(spark).buyers
     initial = maintenance.upsert_first_purchases(inputs.raw_events(spark, data_dir), buyers)
     merged = maintenance.upsert_first_purchases(inputs.shop_events(spark, data_dir), buyers)
     before = buyers.read(initial).toDF(USER, "previous_first_date", "previous_last_date")
@@ -214,7 +214,7 @@ def upsert_first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the daily mart that change when every source day is loaded afresh."""
-    warehouse = new_warehouse(spark)
+    warehouse = trial_warehouse(spark)
     warehouse.write_mart(DAILY, kpis.daily_metrics(inputs.cleaned_events(spark, data_dir)))
     corrected = maintenance.backfilled_events(
         inputs.raw_events(spark, data_dir), inputs.shop_events(spark, data_dir)
@@ -252,27 +252,19 @@ def ingest_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([loaded, refused])
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts until the application ends."""
-    return Warehouse(spark, work_folder(spark))
-
-
-def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose landing table is a copy of the data folder's."""
-    warehouse = new_warehouse(spark)
-    warehouse.landing.write_days(inputs.raw_events(spark, data_dir))
-    return warehouse
+def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    return trial_warehouse(spark, history=inputs.raw_events(spark, data_dir))
 
 
 def _warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = new_warehouse(spark)
+    warehouse = trial_warehouse(spark)
     raw, source = inputs.raw_events(spark, data_dir), inputs.shop_events(spark, data_dir)
     refresh.build_marts(raw, source, warehouse)
     return warehouse
 
 
 def _stored(mart: Mart, rows: DataFrame) -> DataFrame:
-    warehouse = new_warehouse(rows.sparkSession)
+    warehouse = trial_warehouse(rows.sparkSession)
     warehouse.write_mart(mart, rows)
     return warehouse.read_mart(mart).orderBy(*mart.order)
 

@@ -1,8 +1,8 @@
 """The daily run, and its transform and export stages. Each stage can also be run alone."""
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -95,5 +95,5 @@ def with_retries(job: Callable[[], Result], retries: int = 3, first_wait: float
         except Exception:
             wait = first_wait * 2**retry
             log.exception("attempt %d failed; retrying in %g s", retry + 1, wait)
-            time.sleep(wait)
+            sleep(wait)
     return job()

@@ -8,6 +8,7 @@ from tillwork import schemas
 from tillwork.marts.catalog import Mart
 from tillwork.sources.day_table import DayTable
 from tillwork.sources.reports import ReportFolder
+from tillwork.sources.scratch import work_folder
 from tillwork.sources.tables import is_complete, materialize_table, scan_table
 from tillwork.sources.versioned import KeyedTable, VersionedTable
 
@@ -55,3 +56,11 @@ class Warehouse:
 
     def _mart_path(self, mart: Mart) -> str:
         return f"{self.root}/marts/{mart.name}"
+
+
+def trial_warehouse(spark: SparkSession, history: DataFrame | None = None) -> Warehouse:
+    """A new warehouse that lasts until the application ends, with a copy of any landed history."""
+    warehouse = Warehouse(spark, work_folder(spark))
+    if history is not None:
+        warehouse.landing.write_days(history)
+    return warehouse

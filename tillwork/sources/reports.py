@@ -18,6 +18,9 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The reader swallows its spare escape character, NUL by default, so it is given a noncharacter.
+_CSV_READING = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": "\uffff"}
+
 
 def order_by_first_column(rows: DataFrame, before: Sequence[str] = ()) -> DataFrame:
     """Report order: by any columns in ``before``, then by the first column and those after it."""
@@ -78,13 +81,13 @@ class ReportFolder:
 
     def read(self, title: str, schema: str | StructType) -> DataFrame:
         """A report's data rows with the given types. Blank cells are null."""
-        reader = self.spark.read.options(header=True, multiLine=True, mode="FAILFAST", **_CSV)
+        reader = self.spark.read.options(header=True, mode="FAILFAST", **_CSV_READING)
         return reader.schema(schema).csv(self.folder(title))
 
     def read_lines(self, title: str, width: int) -> DataFrame:
         """A report as published: ``row_no``, 0 for the header, and the text ``cells`` of each line."""
         texts = StructType([StructField(f"cell_{n}", StringType()) for n in range(width)])
-        reader = self.spark.read.schema(texts).options(multiLine=True, **_CSV)
+        reader = self.spark.read.schema(texts).options(**_CSV_READING)
         # One task reads each multi-line file from its start, so ids rise with the line number.
         lines = reader.csv(self.folder(title)).select(
             F.array(*(F.coalesce(name, F.lit("")) for name in texts.names)).alias("cells"),

@@ -56,12 +56,12 @@ class StreamJob(ABC):
                 for name, sink in self.sinks(reader.parquet(inbox)).items()
             ]
 
-    def catch_up(self, inbox: str) -> None:
-        """Process the files that have arrived since the last run, then stop."""
-        queries = self.start(inbox)
+    def run(self, inbox: str, interval: str | None = None) -> None:
+        """Start the job and wait for its end. If one of its writers fails, all stop."""
+        running = queries = self.start(inbox, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
             for query in queries:
                 query.stop()

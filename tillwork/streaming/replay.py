@@ -24,5 +24,5 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = 3) -
     for number in range(deliveries):
         if files.exists(job.spark, parcel := f"{waiting}/delivery={number}"):
             files.move_into(job.spark, parcel, inbox)
-            job.catch_up(inbox)
+            job.run(inbox)
     return job.read()
