@@ -64,7 +64,7 @@ def test_shuffled_input_and_a_crash_after_a_write_change_nothing(
 
 @pytest.mark.parametrize("job", [IngestEvents, CloseDays])
 def test_each_row_is_appended_once_across_batches_and_restarts(spark, tmp_path, inbox, job):
-    job = job(spark, str(tmp_path / "job"), max_batch_bytes=1)
+    job = job(spark, str(tmp_path / "job"), files_per_batch=1)
     rows = [event("20210101", 1, "login", "A"), event("20210131", 2, "login", "A")]
     for delivery in (rows, rows):
         deliver(inbox, delivery)

@@ -7,14 +7,19 @@ from tillwork.operators.events import stage_events
 from tillwork.sources.tables import scan_table
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested source: one row per delivered event."""
-    return scan_table(spark, f"{data_dir}/shop_events.parquet", schemas.SHOP_EVENTS)
+    return scan_table(spark, table_path(data_dir, "shop_events"), schemas.SHOP_EVENTS)
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat landing table, as earlier loads left it."""
-    return scan_table(spark, f"{data_dir}/raw_events.parquet", schemas.RAW_EVENTS)
+    return scan_table(spark, table_path(data_dir, "raw_events"), schemas.RAW_EVENTS)
 
 
 def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +29,9 @@ def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intraday export: one JSON text per line."""
-    return scan_table(spark, f"{data_dir}/event_feed.parquet", schemas.EVENT_FEED)
+    return scan_table(spark, table_path(data_dir, "event_feed"), schemas.EVENT_FEED)
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges that operators asked to load, as they typed them."""
-    return scan_table(spark, f"{data_dir}/load_requests.parquet", schemas.LOAD_REQUESTS)
+    return scan_table(spark, table_path(data_dir, "load_requests"), schemas.LOAD_REQUESTS)

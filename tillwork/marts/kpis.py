@@ -21,6 +21,7 @@ from tillwork.functions.events import (
 )
 from tillwork.functions.numbers import avg_order_value, conversion_rate, exact, rounded, zero_fill
 from tillwork.operators.events import filter_event
+from tillwork.operators.joins import union_all
 
 WEEK_KEY = ["week_start_date", "year"]
 
@@ -42,8 +43,11 @@ def weekly_metrics(events: DataFrame, year_basis: str = "calendar") -> DataFrame
     By ``calendar`` year, New Year splits a week into two rows that share the whole week's customer
     counts. By ``iso`` year it does not. The order value divides the gross revenue as reported.
     """
+    # Of other events only the days matter, which a table stored by day gives without being read.
+    days = events.select("event_date").distinct()
+    counted = union_all([filter_event(events, PURCHASE, SESSION_START), days])
     week = Window.partitionBy("week_start_date")
-    weeks = _period_totals(with_week(events, year_basis), WEEK_KEY).withColumns(
+    weeks = _period_totals(with_week(counted, year_basis), WEEK_KEY).withColumns(
         {
             **{name: zero_fill(name) for name in ("gross", "refund", "sessions")},
             **{name: F.sum(name).over(week) for name in ("buyers", "new_buyers")},

@@ -11,6 +11,7 @@ from tillwork.operators.joins import lookup, union_all
 from tillwork.sources.scratch import materialize
 
 _STEPS_PER_SAVE = 10
+_RELAY = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,43 +37,48 @@ def pagerank(
     A node without outgoing edges always jumps. The scores sum to 1, and their absolute errors sum
     to about ``tolerance`` at most. Both inputs are read more than once and should be stored.
     """
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    moves = materialize(_moves(nodes, edges, node_count))
-    even = F.when(F.isnotnull("src"), 1 / node_count).otherwise(0.0)
-    scores = moves.where("stays").select("src", even.alias("score"))
-    arrives_at = F.col("dst").alias("src")
-    jump = F.when(F.isnotnull("dst"), (1 - damping) / node_count).otherwise(0.0)
-    score = (damping * F.sum(F.col("score") * F.col("chance")) + jump).alias("score")
-    previous = F.sum(F.when(F.col("stays"), F.col("score"))).alias("previous")
-
-    error = 1.0
+    # Numbers join and sort much faster than text. Storing them fixes them once and for all.
+    outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    nodes = nodes.select("node").join(outgoing, "node", "left")
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    even_share = 1 / max(1, nodes.count())
+    # Stored by target, moves are summed up before the shuffle while the scores can be broadcast.
+    moves = materialize(_moves(nodes, edges, even_share).hint("rebalance", "target"))
+
+    even = F.when(F.col("target") != _RELAY, even_share).otherwise(0.0)
+    score = damping * F.sum(F.col("score") * F.col("chance")) + (1 - damping) * even
+    previous = F.sum(F.when(F.col("stays"), F.col("score")))
+    step = (score.alias("score"), F.abs(score - previous).alias("change"))
+    arrival = F.col("target").alias("id")
+
+    scores, error = moves.where("stays").select("id", even.alias("score")), 1.0
     while error > tolerance:
         for _ in range(_STEPS_PER_SAVE):
-            scores = lookup(scores, moves, ["src"]).groupBy(arrives_at).agg(score, previous)
+            scores = lookup(scores, moves, ["id"]).groupBy(arrival).agg(*step)
         scores = materialize(scores)
-        change = scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
-        error = change * damping / (1 - damping)
-    scores = scores.where("src IS NOT NULL")
-    share = F.col("score") / scores.agg(F.sum("score")).scalar()
-    return scores.select(F.col("src").alias("node"), share.alias("score"))
+        error = scores.agg(F.sum("change")).first()[0] * damping / (1 - damping)
+    real_total = scores.where(F.col("id") != _RELAY).agg(F.sum("score")).scalar()
+    return nodes.join(scores, "id").select("node", (F.col("score") / real_total).alias("score"))
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
-    """The ``chance`` of each move, and a ``stays`` row that carries each node from step to step.
+def _moves(nodes: DataFrame, edges: DataFrame, even_share: float) -> DataFrame:
+    """The ``chance`` of each move from ``id`` to ``target``, and a ``stays`` row for every node.
 
-    Dead ends lead to an extra node, null, which leads everywhere. That keeps the real nodes in
-    their proportions, and spares each step a global sum of the score that is stuck in dead ends.
+    Dead ends lead to a relay node, which leads everywhere. That keeps the real nodes in their
+    proportions, and spares each step a global sum of the score that is stuck in dead ends.
     """
-    sources = nodes.select(F.col("node").alias("src"))
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    followed = lookup(edges, outgoing, ["src"]).selectExpr("src", "dst", "weight / outgoing AS chance")
-    dead_ends = sources.join(outgoing, "src", "left_anti").withColumn("chance", F.lit(1.0))
-    restarts = nodes.select(F.col("node").alias("dst"), F.lit(1 / node_count).alias("chance"))
-    extra_node = nodes.sparkSession.range(1).select(F.lit(None).alias("src"))
-    stays = sources.union(extra_node).selectExpr("src", "src AS dst", "0D AS chance", "true AS stays")
-    return union_all([followed, dead_ends, restarts, stays])
+    numbered = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"])
+    numbered = lookup(numbered, nodes.selectExpr("node AS dst", "id AS target"), ["dst"])
+    relay, to_node = F.lit(_RELAY), F.col("id").alias("target")
+    with_relay = nodes.select("id").union(nodes.sparkSession.range(_RELAY, _RELAY + 1))
+    return union_all(
+        [
+            numbered.selectExpr("id", "target", "weight / outgoing AS chance"),
+            nodes.where("outgoing IS NULL").selectExpr("id", f"{_RELAY} AS target", "1D AS chance"),
+            nodes.select(relay.alias("id"), to_node, F.lit(even_share).alias("chance")),
+            with_relay.selectExpr("id", "id AS target", "0D AS chance", "true AS stays"),
+        ]
+    )
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ class Warehouse:
 
     @property
     def landing(self) -> DayTable:
-        """The flat events, as loaded."""
-        path = f"{self.root}/raw_events"
-        return DayTable(self.spark, path, schemas.RAW_EVENTS, regroup=not self.sharded_source)
+        """The flat events, as loaded, with each kind of event kept together within a file."""
+        path, regroup = f"{self.root}/raw_events", not self.sharded_source
+        return DayTable(self.spark, path, schemas.RAW_EVENTS, regroup, sort_by=("event_name",))
 
     @property
     def buyers(self) -> KeyedTable:

@@ -16,7 +16,7 @@ from tillwork.functions.days import (
 )
 from tillwork.functions.events import PURCHASE, SESSION_START, named, on_purchase
 from tillwork.functions.numbers import floor_div, share, total, zero_fill
-from tillwork.operators.calendar import fill_calendar, last_day
+from tillwork.operators.calendar import days_of, fill_calendar, last_day
 from tillwork.operators.events import EVENT_KEY
 from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.ranking import exact_quantiles
@@ -119,11 +119,14 @@ def reconcile_source_and_raw(source: DataFrame, raw: DataFrame) -> DataFrame:
     """Compare the landing table with its source per day: lost, surplus and unloaded events.
 
     The sides are counted against each other in one aggregation. A join would multiply repeats.
+    Only on days that both sides have are single events told apart, and so shuffled.
     """
+    on_both_sides = F.col("event_date").isin(sorted(days_of(source) & days_of(raw)))
 
     def side(events: DataFrame, name: str, revenue: str) -> DataFrame:
         return events.select(
-            *EVENT_KEY,
+            "event_date",
+            *(F.when(on_both_sides, F.col(part)).alias(part) for part in EVENT_KEY[1:]),
             F.lit(1).alias(f"{name}_rows"),
             on_purchase(revenue).alias(f"{name}_revenue"),
         )

@@ -11,6 +11,9 @@ from tillwork.functions.items import normalize_category, reject_reason
 from tillwork.functions.numbers import exact, total, zero_fill
 from tillwork.operators.events import EVENT_KEY, filter_event, flatten_structs
 from tillwork.operators.items import explode_items
+from tillwork.operators.joins import lookup
+from tillwork.quality.gate import check_unique
+from tillwork.sources.scratch import materialize
 
 # The landing columns that the metrics depend on.
 PROFILED_COLUMNS = (
@@ -50,9 +53,15 @@ def check_not_null(
 
 
 def check_unique_events(raw: DataFrame) -> DataFrame:
-    """The events held more than once, and whether repeated loads or the source are to blame."""
+    """The events held more than once, and whether repeated loads or the source are to blame.
+
+    Repeats are rare, so a first pass over hashes of the key finds the rows worth comparing.
+    """
     content = [name for name in raw.columns if name not in (*EVENT_KEY, "ingested_at")]
-    rows = raw.select(*EVENT_KEY, "ingested_at", F.struct(*content).alias("content"))
+    hashed = raw.withColumn("hash", F.xxhash64(*EVENT_KEY))
+    repeated = materialize(check_unique(hashed, ["hash"]).select("hash"))
+    suspects = lookup(hashed, repeated, ["hash"], "left_semi")
+    rows = suspects.select(*EVENT_KEY, "ingested_at", F.struct(*content).alias("content"))
     loads_and_variants = rows.groupingSets(
         [[*EVENT_KEY, "ingested_at"], [*EVENT_KEY, "content"]], *rows.columns
     ).count()

@@ -19,13 +19,15 @@ class DayTable:
 
     With ``regroup``, rows are shuffled by day before a write, and Spark splits busy days and
     joins quiet ones, so files are of even size. Turn it off where the input is already sharded
-    by day, and a load needs no shuffle at all.
+    by day, and a load needs no shuffle at all. Within a file rows are ordered by ``sort_by``, which
+    lets a filter on those columns skip whole pages.
     """
 
     spark: SparkSession
     path: str
     schema: str
     regroup: bool = True
+    sort_by: tuple[str, ...] = ()
 
     def read(self, days: Container[str] | None = None) -> DataFrame:
         """All rows, or those of some days; other days' folders are not even listed.
@@ -62,6 +64,7 @@ class DayTable:
         rows = rows.select(*column_names(self.schema))
         if self.regroup:
             rows = rows.hint("rebalance", "event_date")
+        rows = rows.sortWithinPartitions("event_date", *self.sort_by)
         # Each day costs a file however small it is, so a light write should still use all cores.
         no_floor = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         with default_settings(rows.sparkSession, no_floor):

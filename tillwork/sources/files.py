@@ -18,15 +18,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in children)
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file or folder into ``folder``, which is created if it is absent."""
-    origin = _location(spark, path)
-    file_system = _file_system(spark, origin)
-    file_system.mkdirs(_location(spark, folder))
-    if not file_system.rename(origin, _location(spark, f"{folder}/{origin.getName()}")):
-        raise OSError(f"could not move {path} into {folder}")
-
-
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     if exists(spark, folder):

@@ -21,12 +21,14 @@ from tillwork.operators.joins import lookup
 from tillwork.operators.ordered import latest_of, timeline
 from tillwork.sources.day_table import DayTable
 from tillwork.sources.versioned import KeyedTable
-from tillwork.streaming.job import StreamJob, on_changes
+from tillwork.streaming.job import StreamJob, cached_for, on_changes
 
 
 class Sessions(StreamJob):
     """Keeps each session's time span, size, furthest funnel step and revenue."""
 
+    used_columns = (USER, "event_timestamp", "event_name", "event_params", "ecommerce")
+
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = stream.withColumn("session_id", session_id())
         timed = with_known(events, USER, "session_id", "event_timestamp")
@@ -56,6 +58,8 @@ class CheckoutOutcomes(StreamJob):
     by day, and a batch settles anew just those user hours that its events can affect.
     """
 
+    used_columns = (USER, "event_timestamp", "event_name")
+
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = with_known(filter_event(stream, "begin_checkout", PURCHASE), USER, "event_timestamp")
         marks = events.select(
@@ -64,7 +68,7 @@ class CheckoutOutcomes(StreamJob):
             named(PURCHASE).alias("is_purchase"),
             floor_div("event_timestamp", HOUR).alias("hour"),
         )
-        return {"checkout_outcomes": marks.writeStream.foreachBatch(self._apply)}
+        return {"checkout_outcomes": marks.writeStream.foreachBatch(cached_for(self._apply))}
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -72,7 +76,7 @@ class CheckoutOutcomes(StreamJob):
     def _apply(self, marks: DataFrame, batch: int) -> None:
         # A retried batch is logged twice, which is harmless: only distinct marks are used.
         log = self._log()
-        log.append(marks.distinct().withColumn("event_date", _log_day()))
+        log.append(marks.withColumn("event_date", _log_day()))
 
         # A mark affects the checkouts of its own hour and the one before, and those look one ahead.
         offsets = marks.select(USER, "hour", F.explode(F.lit([-1, 0, 1])).alias("offset"))

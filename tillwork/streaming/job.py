@@ -16,6 +16,8 @@ from tillwork.sources.settings import default_settings
 from tillwork.sources.tables import empty_table, scan_table
 from tillwork.sources.versioned import KeyedTable, VersionedTable
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,9 +33,10 @@ class StreamJob(ABC):
 
     spark: SparkSession
     root: str
-    max_batch_bytes: int = 256 * 2**30
+    files_per_batch: int = 5_000
 
     input_schema: ClassVar[str] = schemas.SHOP_EVENTS
+    used_columns: ClassVar[tuple[str, ...]] = ("*",)
 
     @abstractmethod
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -43,11 +46,13 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, interval: str | None = None) -> list[StreamingQuery]:
-        """Follow the inbox at an ``interval`` like ``"5 minutes"``, or else stop when it is done."""
+    def start(
+        self, inbox: str, interval: str | None = None, file_pattern: str = "*"
+    ) -> list[StreamingQuery]:
+        """Follow the inbox at an ``interval`` like ``"5 minutes"``, or else catch up and stop."""
         # By default Spark would pass over files that are a week older than the newest one.
         reader = self.spark.readStream.schema(self.input_schema).options(
-            recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="36500d"
+            pathGlobFilter=file_pattern, maxFilesPerTrigger=self.files_per_batch, maxFileAge="9999d"
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with default_settings(self.spark, _SETTINGS):
@@ -56,9 +61,9 @@ class StreamJob(ABC):
                 for name, sink in self.sinks(reader.parquet(inbox)).items()
             ]
 
-    def run(self, inbox: str, interval: str | None = None) -> None:
+    def run(self, inbox: str, interval: str | None = None, file_pattern: str = "*") -> None:
         """Start the job and wait for its end. If one of its writers fails, all stop."""
-        running = queries = self.start(inbox, interval)
+        running = queries = self.start(inbox, interval, file_pattern)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=5)]
@@ -82,7 +87,19 @@ class StreamJob(ABC):
         return empty_table(self.spark, schema)
 
 
-def on_changes(state: DataFrame, handler: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def cached_for(handler: BatchHandler) -> BatchHandler:
+    """Compute each batch once for a handler that reads it several times."""
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        try:
+            handler(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
+def on_changes(state: DataFrame, handler: BatchHandler) -> DataStreamWriter:
     """A writer that hands each batch's changed rows of an aggregate, and its number, on."""
     return state.writeStream.outputMode("update").foreachBatch(handler)
 

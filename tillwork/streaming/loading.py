@@ -8,7 +8,7 @@ from tillwork import schemas
 from tillwork.functions.days import LOAD_HOUR, parse_day, utc_micros
 from tillwork.functions.events import PURCHASE, named, on_purchase, order_key, sentinel_to_null
 from tillwork.functions.numbers import total, zero_fill
-from tillwork.operators.events import filter_event, flatten_events, with_known
+from tillwork.operators.events import EVENT_KEY, filter_event, flatten_events, with_known
 from tillwork.operators.joins import union_all
 from tillwork.sources.feed import parse_feed
 from tillwork.sources.versioned import KeyedTable, VersionedTable
@@ -21,6 +21,8 @@ class IngestEvents(StreamJob):
     It tracks files and not days, so a late row still joins a day that is stored already.
     """
 
+    used_columns = (*EVENT_KEY, "event_params", "traffic_source", "ecommerce", "device", "geo")
+
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         landing = self.appender(flatten_events(stream), "raw_events").partitionBy("event_date")
         return {"raw_events": landing}
@@ -53,6 +55,8 @@ class CloseDays(StreamJob):
 class DedupPurchases(StreamJob):
     """Passes each purchase on once, however often and however late it is delivered again."""
 
+    used_columns = (*EVENT_KEY, "ecommerce")
+
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         purchases = filter_event(stream, PURCHASE).select(
             order_key().alias("order_key"),

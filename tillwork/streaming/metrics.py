@@ -7,12 +7,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwork import schemas
 from tillwork.functions.events import PURCHASE, SESSION_START, USER, named, session_key
 from tillwork.functions.numbers import exact, rounded, zero_fill
-from tillwork.operators.events import filter_event, stage_events
+from tillwork.operators.events import EVENT_KEY, filter_event, stage_events
 from tillwork.operators.items import sold_lines
 from tillwork.operators.joins import union_all
 from tillwork.operators.ranking import leaders
 from tillwork.sources.versioned import KeyedTable, VersionedTable
-from tillwork.streaming.job import StreamJob, is_first_sighting, on_changes, with_batch_time
+from tillwork.streaming.job import (
+    StreamJob,
+    cached_for,
+    is_first_sighting,
+    on_changes,
+    with_batch_time,
+)
 
 _PRODUCT_TOTALS = (
     "item_id STRING, total_revenue DOUBLE, total_quantity_sold BIGINT, total_transactions BIGINT"
@@ -28,6 +34,7 @@ class DailyMetrics(StreamJob):
     """
 
     input_schema = schemas.RAW_EVENTS
+    used_columns = (*EVENT_KEY, "session_id", "purchase_revenue", "refund_value")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = filter_event(stage_events(stream), PURCHASE, SESSION_START)
@@ -48,7 +55,7 @@ class DailyMetrics(StreamJob):
             F.collect_set(_of_kind("buyer", day)).alias("purchase_days"),
         )
         news = state.where("is_new OR kind IN ('money', 'buyer')")
-        return {"daily_metrics": on_changes(news, self._apply)}
+        return {"daily_metrics": on_changes(news, cached_for(self._apply))}
 
     def read(self) -> DataFrame:
         """The days that have a purchase. Days with sessions alone wait in the table for one."""
@@ -64,20 +71,16 @@ class DailyMetrics(StreamJob):
         buyers = plus("unique_customers", "buyers")
         has_sessions = F.coalesce("old.total_sessions", "sessions").isNotNull()
         net = rounded(F.col("gross") - F.col("refund"))
-        news.persist()
-        try:
-            days = _daily_changes(news).join(stored, "event_date", "left").select(
-                "event_date",
-                F.coalesce(rounded("gross"), "old.gross_revenue").alias("gross_revenue"),
-                F.coalesce(net, "old.net_revenue").alias("net_revenue"),
-                plus("total_orders", "orders").alias("total_orders"),
-                buyers.alias("unique_customers"),
-                F.when(buyers > 0, plus("new_customers", "new_buyers")).alias("new_customers"),
-                F.when(has_sessions, plus("total_sessions", "sessions")).alias("total_sessions"),
-            )
-            table.upsert(days, batch)
-        finally:
-            news.unpersist()
+        days = _daily_changes(news).join(stored, "event_date", "left").select(
+            "event_date",
+            F.coalesce(rounded("gross"), "old.gross_revenue").alias("gross_revenue"),
+            F.coalesce(net, "old.net_revenue").alias("net_revenue"),
+            plus("total_orders", "orders").alias("total_orders"),
+            buyers.alias("unique_customers"),
+            F.when(buyers > 0, plus("new_customers", "new_buyers")).alias("new_customers"),
+            F.when(has_sessions, plus("total_sessions", "sessions")).alias("total_sessions"),
+        )
+        table.upsert(days, batch)
 
     def _table(self) -> KeyedTable:
         schema = """event_date DATE, gross_revenue DOUBLE, net_revenue DOUBLE, total_orders BIGINT,
@@ -91,6 +94,7 @@ class TopProducts(StreamJob):
     Revenue only grows, so the next leaders are among the last ones and the products just sold.
     """
 
+    used_columns = ("event_name", "items")
     places = 20
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

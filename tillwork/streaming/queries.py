@@ -17,7 +17,7 @@ from tillwork.streaming.replay import replay
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous load: what the landing table holds afterwards, per day and kind of event."""
-    landed = _replay_source(IngestEvents, spark, data_dir)
+    landed = _replay(IngestEvents, spark, data_dir)
     return landed.groupBy("event_date", "event_name").agg(
         F.count("*").alias("row_count"),
         F.count("session_id").alias("rows_with_session"),
@@ -28,7 +28,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and revenue that made it into each day's books, and those that came too late."""
-    events = _replay_source(CloseDays, spark, data_dir)
+    events = _replay(CloseDays, spark, data_dir)
     books = {book: F.col("book") == book for book in ("accepted", "late")}
     revenue = on_purchase("ecommerce.purchase_revenue")
     return events.groupBy(parse_day().alias("event_date")).agg(
@@ -39,35 +39,35 @@ def stream_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase once, however often it was delivered."""
-    return _replay_source(DedupPurchases, spark, data_dir)
+    return _replay(DedupPurchases, spark, data_dir)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of sessions."""
-    return _replay_source(Sessions, spark, data_dir)
+    return _replay(Sessions, spark, data_dir)
 
 
 def stream_checkout_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkout, completed or abandoned."""
-    return _replay_source(CheckoutOutcomes, spark, data_dir)
+    return _replay(CheckoutOutcomes, spark, data_dir)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live leaderboard of the twenty best sellers."""
-    return _replay_source(TopProducts, spark, data_dir)
+    return _replay(TopProducts, spark, data_dir)
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily KPIs."""
-    job = DailyMetrics(spark, work_folder(spark))
-    return replay(job, inputs.raw_events(spark, data_dir), "ingested_at")
+    return _replay(DailyMetrics, spark, data_dir, "raw_events")
 
 
 def stream_feed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, broken lines, purchases and revenue of the intraday feed in sliding hours."""
-    job = FeedWindows(spark, work_folder(spark))
-    return replay(job, inputs.event_feed(spark, data_dir), "received_at")
+    return _replay(FeedWindows, spark, data_dir, "event_feed")
 
 
-def _replay_source(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(job(spark, work_folder(spark)), inputs.shop_events(spark, data_dir), "arrived_at")
+def _replay(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, table: str = "shop_events"
+) -> DataFrame:
+    return replay(job(spark, work_folder(spark)), inputs.table_path(data_dir, table))

@@ -1,28 +1,33 @@
 """Feeding a stored table through a streaming job, to backfill the job or to try it out."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwork.functions.numbers import floor_div
-from tillwork.sources import files
 from tillwork.sources.scratch import work_folder
+from tillwork.sources.tables import scan_table
 from tillwork.streaming.job import StreamJob
 
+_MIN_BATCHES = 3
+
 
-def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
-    """Deliver all rows in the order of their ``arrival`` time, and return what the job stored.
+def replay(job: StreamJob, table: str) -> DataFrame:
+    """Stream all of a Parquet table through the job in several batches; return what it stored.
 
-    The time span is cut into equal ``deliveries``. The job stops after each of them, and is started
-    again from its checkpoint for the next.
+    The job first runs on a single file and stops, so that a fault shows early. It then restarts
+    from its checkpoint and takes the rest. The table is read where it lies, unless it has too few
+    files to make several batches; then the columns that the job uses are copied into more.
     """
-    folder = work_folder(job.spark)
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    moment = F.unix_micros(arrival)
-    first, last = (rows.agg(bound(moment)).scalar() for bound in (F.min, F.max))
-    delivery = floor_div((moment - first) * deliveries, last - first + 1)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    for number in range(deliveries):
-        if files.exists(job.spark, parcel := f"{waiting}/delivery={number}"):
-            files.move_into(job.spark, parcel, inbox)
-            job.run(inbox)
+    rows = scan_table(job.spark, table, job.input_schema)
+    paths = rows.inputFiles()
+    if len(paths) < _MIN_BATCHES:
+        table = f"{work_folder(job.spark)}/pieces"
+        writer = rows.select(*job.used_columns).write
+        writer.option("maxRecordsPerFile", math.ceil(rows.count() / _MIN_BATCHES)).parquet(table)
+        paths = scan_table(job.spark, table, job.input_schema).inputFiles()
+
+    job.run(table, file_pattern=min(paths).rpartition("/")[2])
+    fair_share = max(1, len(paths) // (_MIN_BATCHES - 1))
+    replace(job, files_per_batch=min(job.files_per_batch, fair_share)).run(table)
     return job.read()

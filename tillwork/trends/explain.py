@@ -74,7 +74,15 @@ def _weekly_cells(events: DataFrame) -> DataFrame:
             unit.alias("unit"),
             F.when(unit.isNull(), tracked),
         )
-        .agg(F.min(tracked).alias("tracked"), F.sum(on_purchase(exact("purchase_revenue"))).alias("paid"))
+        .agg(
+            F.min(tracked).alias("tracked"),
+            F.sum(on_purchase(exact("purchase_revenue"))).alias("revenue"),
+        )
+    )
+    users = units.groupBy("week_start_date", USER, "tracked").agg(
+        F.sum("revenue").alias("revenue"),
+        F.count(on_purchase("unit")).alias("orders"),
+        F.count(on_session_start("unit")).alias("sessions"),
     )
     customer_type = (
         F.when(F.isnull(USER), "anonymous")
@@ -82,14 +90,10 @@ def _weekly_cells(events: DataFrame) -> DataFrame:
         .otherwise("new")
     )
     return (
-        join_first_purchase(units, events, "left")
+        join_first_purchase(users, events, "left")
         .select("*", "tracked.*", customer_type.alias("customer_type"))
         .groupBy("week_start_date", *DIMENSIONS)
-        .agg(
-            total("paid").alias("revenue"),
-            F.count(on_purchase("unit")).alias("orders"),
-            F.count(on_session_start("unit")).alias("sessions"),
-        )
+        .agg(*(total(name).alias(name) for name in _MEASURES))
     )
 
 
