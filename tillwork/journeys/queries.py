@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import inputs
-from tillwork.journeys import attribution, paths, sessions
+from tillwork.journeys import attribution, features, paths, sessions
 
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,13 @@ def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversions that would be lost without each traffic medium."""
     return attribution.markov_channel_attribution(inputs.cleaned_events(spark, data_dir))
+
+
+def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search for, and how often a purchase follows in the same session."""
+    return features.search_term_conversion(inputs.shop_events(spark, data_dir))
+
+
+def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment variant's share of users who went on to buy, against its control."""
+    return features.experiment_results(inputs.shop_events(spark, data_dir))
