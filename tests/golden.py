@@ -40,7 +40,7 @@ EVENTS = [
     event("20210104", 17, "purchase", "C", 7, 25, transaction="T6", items=_PLACEHOLDER_ID),
     event("20210111", 18, "session_start", "D", 8),
     event("20210111", 19, "view_item", "D", 8, items=[item("sku1", 90, "Mug", "Home", 10, 9)]),
-    event("20210201", 20, "purchase", "D", 9, 500, items=[item("sku1", 500, "Mug", "Home", 10, 50)]),
+    event("20210201", 20, "purchase", "D", 9, 500, items=[item("sku1", 500, quantity=50)]),
 ]
 
 DAILY = [

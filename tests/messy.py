@@ -33,7 +33,10 @@ ODD_TEXTS = [
     "ﬀ",
     "\U0001f33f",
 ]
-CATEGORIES = ["Home", "Home", "Toys", "Uncategorized", "UNCATEGORIZED items", "Uncategorized Items "]
+CATEGORIES = [
+    *["Home", "Home", "Toys"],
+    *["Uncategorized", "UNCATEGORIZED items", "Uncategorized Items "],
+]
 AMOUNTS = [None, 0.0, -0.0, -15.0, 0.503, 0.004999, 1.005, 9.99, 10.0, 10.01, 10.02, 12999012.99]
 PAGES = ["/", "/?a=1#b", "/#x?y", "/Sale", "/sale", "?only", "/two\nlines?x"]
 BOUNDS = [
@@ -88,7 +91,8 @@ def _events(rng, days, count):
 
 def _event(rng, day):
     moment = _midnight(day) + rng.randrange(8) * 30 * MINUTE + rng.choice([0, 0, 0, 1, -1, MINUTE])
-    moment = rng.choices([moment, moment + 30 * DAY, rng.randrange(-2, 3) * 20 * MINUTE], [30, 1, 1])[0]
+    around_1970 = rng.randrange(-2, 3) * 20 * MINUTE
+    (moment,) = rng.choices([moment, moment + 30 * DAY, around_1970], [30, 1, 1])
     user = _text(rng, "shared", "shared", f"u{rng.randrange(6)}", f"{rng.randrange(400)}.5")
     money = ("purchase_revenue", "refund_value", "tax_value", "shipping_value")
     arrival = _midnight(day) + rng.choice([1, 24, 30, 48, 78]) * HOUR + rng.choice([0, 0, 1, -1])
@@ -99,7 +103,8 @@ def _event(rng, day):
         "user_pseudo_id": _maybe(rng, user),
         "event_params": _maybe(rng, _params(rng)),
         "traffic_source": _maybe(
-            rng, {"source": _text(rng, "a", "b", "B"), "medium": _text(rng, "cpc", "email", "Email")}
+            rng,
+            {"source": _text(rng, "a", "b", "B"), "medium": _text(rng, "cpc", "email", "Email")},
         ),
         "ecommerce": _maybe(
             rng,
@@ -108,7 +113,9 @@ def _event(rng, day):
                 **{name: rng.choice(AMOUNTS) for name in money},
             },
         ),
-        "device": _maybe(rng, {"category": _text(rng, "mobile", "desktop"), "operating_system": "X"}),
+        "device": _maybe(
+            rng, {"category": _text(rng, "mobile", "desktop"), "operating_system": "X"}
+        ),
         "geo": _maybe(rng, {"country": _text(rng, "Norland", "Südland")}),
         "items": _maybe(rng, [_maybe(rng, _item(rng)) for _ in range(rng.choice([0, 1, 2, 3, 9]))]),
         "arrived_at": EPOCH + timedelta(microseconds=arrival),
@@ -123,7 +130,10 @@ def _params(rng):
         *(param("experiment", _text(rng, "x_a", "x_b", "y_a")) for _ in range(rng.randrange(4))),
         param("search_term", _text(rng, "mug", "Mug ", "cap")),
         rng.choice([None, param(None, "nameless"), {"key": "bare", "value": None}]),
-        *(param("account_id", _text(rng, f"{rng.randrange(400)}.5")) for _ in range(rng.randrange(9) // 7 * 2)),
+        *(
+            param("account_id", _text(rng, f"{rng.randrange(400)}.5"))
+            for _ in range(rng.choice([0] * 7 + [2] * 2))
+        ),
     ]
     return rng.sample(entries, len(entries) - rng.randrange(2))
 

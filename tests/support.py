@@ -105,8 +105,8 @@ def assert_rows(result, expected, tolerance=1e-9):
     for got, wanted in zip(actual, expected):
         if got != wanted:
             close = (
-                pytest.approx(value, rel=1e-12, abs=tolerance) if isinstance(value, float) else value
-                for value in wanted
+                pytest.approx(v, rel=1e-12, abs=tolerance) if isinstance(v, float) else v
+                for v in wanted
             )
             assert got == tuple(close)
     assert len(actual) == len(expected)

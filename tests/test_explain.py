@@ -32,7 +32,8 @@ def test_two_planted_causes_are_found_in_order_and_add_up(spark):
 
     result = explain.explain_kpi_change(cleaned(spark, two_weeks(orders_after)))
     found = result.select("metric", "explanation_no", "segment", "contribution", "share_of_change")
-    outage, drift = "device_category=mobile & country=South", "traffic_medium=email & country=(missing)"
+    outage = "device_category=mobile & country=South"
+    drift = "traffic_medium=email & country=(missing)"
     assert tuples(result.select("week_start_date").distinct()) == [(date(2021, 1, 11),)]
     assert tuples(found) == [
         ("conversion_rate_pct", 1, outage, pytest.approx(-800 / 120), pytest.approx(0.8)),
@@ -50,7 +51,8 @@ def test_no_change_or_an_even_one_needs_no_explanation(spark, orders):
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 def test_the_explained_changes_are_those_of_the_weekly_mart(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    mart = {row["week_start_date"]: row for row in run_sql(data_dir, "${weekly_metrics_iso}").to_pylist()}
+    weekly = run_sql(data_dir, "${weekly_metrics_iso}").to_pylist()
+    mart = {row["week_start_date"]: row for row in weekly}
     rows = queries.explain_kpi_change(spark, data_dir).collect()
     assert bool(rows) == bool(mart)
     for row in rows:

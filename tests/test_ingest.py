@@ -64,7 +64,8 @@ def test_first_load_stores_every_event_flat_and_stamped(spark, request, tables):
 
 def test_all_rows_of_a_load_get_the_same_stamp(spark, messy_dir):
     started = datetime.now(timezone.utc)
-    ((stamp, rows),) = tuples(row_queries.stamp_ingestion(spark, messy_dir).groupBy("ingested_at").count())
+    stamped = row_queries.stamp_ingestion(spark, messy_dir)
+    ((stamp, rows),) = tuples(stamped.groupBy("ingested_at").count())
     assert started <= stamp <= datetime.now(timezone.utc)
     assert rows == inputs.shop_events(spark, messy_dir).count()
 
@@ -91,7 +92,9 @@ def test_a_reversed_range_loads_nothing(source, landing):
     assert landing.read().count() == 0
 
 
-@pytest.mark.parametrize("bound", ["20201301", "20210229", "2021011", "2021-01-01", "20210101\n", ""])
+@pytest.mark.parametrize(
+    "bound", ["20201301", "20210229", "2021011", "2021-01-01", "20210101\n", ""]
+)
 def test_a_malformed_bound_is_refused(bound):
     with pytest.raises(ValueError):
         DayRange("20210101", bound)
@@ -168,7 +171,7 @@ def test_merging_adds_only_the_missing_copies_and_only_once(spark, landing):
     landing.write_days(flatten_events(frame(spark, EVENTS[:2]), LOADED_AT))
     source = frame(spark, EVENTS + LATE)
     added = maintenance.merge_late_events(source, landing)
-    assert tuples(added.select("event_date", "event_timestamp")) == [("20210101", 2), ("20210101", 9)]
+    assert [row[:2] for row in tuples(added)] == [("20210101", 2), ("20210101", 9)]
     assert landing.read().where(F.col("ingested_at") == LOADED_AT).count() == 2
     assert maintenance.merge_late_events(source, landing).count() == 0
     assert day_sizes(landing) == [4]
@@ -193,7 +196,8 @@ def test_buyer_upserts_write_only_what_moved(spark, source, warehouse):
     maintenance.upsert_first_purchases(frame(spark, EVENTS + LATE), buyers)
     backfill = frame(spark, [*EVENTS, event("20201201", 1, "purchase", "B")])
     moved = ("B", date(2020, 12, 1), date(2021, 1, 3))
-    assert tuples(buyers.versions.read(maintenance.upsert_first_purchases(backfill, buyers))) == [moved]
+    version = maintenance.upsert_first_purchases(backfill, buyers)
+    assert tuples(buyers.versions.read(version)) == [moved]
     assert buyers.versions.read(maintenance.upsert_first_purchases(backfill, buyers)).count() == 0
     assert tuples(buyers.read()) == [("A", date(2021, 1, 1), date(2021, 1, 3)), moved]
 

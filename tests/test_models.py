@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, cleaned, event, frame, item, run_sql, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    cleaned,
+    event,
+    frame,
+    item,
+    run_sql,
+    tuples,
+)
 from tillwork import inputs
 from tillwork.models import categories, customers, forecast, propensity, queries, recommendations
 
@@ -52,8 +61,9 @@ def test_propensity_is_calibrated_and_beats_the_rate_of_the_medium(spark, large_
 def test_propensity_ignores_what_happens_later(spark, messy_dir):
     events = inputs.cleaned_events(spark, messy_dir)
     last_day = events.agg(F.max("event_date")).first()[0]
-    starts_only = events.where((F.col("event_date") < last_day) | F.expr("event_name = 'session_start'"))
-    with_all, without = (propensity.purchase_propensity(e).drop("purchased") for e in (events, starts_only))
+    starts_only = events.where(f"event_date < '{last_day}' OR event_name = 'session_start'")
+    with_all = propensity.purchase_propensity(events).drop("purchased")
+    without = propensity.purchase_propensity(starts_only).drop("purchased")
     assert_rows(with_all, tuples(without), 1e-6)
 
 
@@ -177,7 +187,8 @@ def test_names_predict_held_out_categories(spark, large_dir):
 def test_category_guesses_ignore_case_blanks_and_test_labels(spark):
     items = [item("1", name="Red Mug"), item("2", name="Blue Mug"), item("3", 1, "Red Cap", "Hats")]
     items += [item("5", 1, "  odd CAP ", "Secret"), item("6", 1, "", None), item("7", 1, "odd", "")]
-    result = categories.predict_item_category(frame(spark, [event("20210101", 1, "x", "A", items=items)]))
+    source = frame(spark, [event("20210101", 1, "view_item", "A", items=items)])
+    result = categories.predict_item_category(source)
     guesses = dict(tuples(result.select("item_id", "predicted_category")))
     assert [guesses[item_id] for item_id in "567"] == ["Hats", "Home", "Home"]
 
@@ -203,7 +214,8 @@ def test_recommendations_equal_scoring_every_product_for_every_buyer(spark, data
     bought = items_by_user(data_dir, "event_date < '2021' AND event_name = 'purchase'")
     shelves = """
         WITH known AS (FROM shop_events WHERE event_date < '2021' AND user_pseudo_id IS NOT NULL)
-        SELECT item_id, item_category FROM (WITH shop_events AS (FROM known) FROM (${product_dimension}))"""
+        SELECT item_id, item_category
+        FROM (WITH shop_events AS (FROM known) FROM (${product_dimension}))"""
     shelf = dict(tuples(run_sql(data_dir, shelves)))
     shoppers = Counter(item_id for items in met.values() for item_id in items)
     shelf_size = Counter(shelf[item_id] for item_id in shoppers.elements())

@@ -31,7 +31,8 @@ def largest_task_share(rows):
 def measures(spark):
     rng = random.Random(2)
     pool = [None, 0, 1, 1, 1, -1, 2**62, -(2**62), *range(10**6, 10**6 + 30)]
-    rows = [(n, rng.choice("ab"), rng.choice([*pool, rng.randrange(-999, 999)])) for n in range(900)]
+    values = (rng.choice([*pool, rng.randrange(-999, 999)]) for _ in range(900))
+    rows = [(n, rng.choice("ab"), value) for n, value in enumerate(values)]
     return frame(spark, rows, "id BIGINT, key STRING, value BIGINT")
 
 
@@ -39,7 +40,8 @@ def measures(spark):
 def test_a_sliced_window_equals_a_plain_one(spark, backwards):
     rng = random.Random(1)
     moments = rng.sample(range(-40 * HOUR, 40 * HOUR, HOUR // 12), 600)
-    rows = [(rng.choice(["hot", "hot", "b", None]), t, rng.choice([None] * 4 + [3, -5])) for t in moments]
+    keys, values = ["hot", "hot", "b", None], [None] * 4 + [3, -5]
+    rows = [(rng.choice(keys), moment, rng.choice(values)) for moment in moments]
     rows = frame(spark, rows, "key STRING, event_timestamp BIGINT, value BIGINT")
     sliced = timeline("key", backwards=backwards)
     result = sliced.with_preceding(rows, total=total_of("value"), latest=latest_of("value"))
@@ -72,7 +74,8 @@ def test_exact_quantiles_equal_those_of_a_sorted_list(measures):
     expected = []
     for key in "ab":
         values = sorted(v for _, k, v in tuples(measures) if k == key and v is not None)
-        expected.append((key, *(values[math.ceil(p * len(values) / 100) - 1] for p in percents.values())))
+        places = (math.ceil(percent * len(values) / 100) for percent in percents.values())
+        expected.append((key, *(values[place - 1] for place in places)))
     assert_rows(exact_quantiles(measures, ["key"], "value", percents), expected)
 
 
@@ -128,7 +131,8 @@ def test_member_pairs_cover_a_group_of_many_blocks_exactly_once(spark):
 
 def test_repeated_pairs_equal_a_count_of_all_pairs(spark):
     rng = np.random.default_rng(6)
-    groups = [rng.choice(400, size, replace=False).tolist() for size in [300, 150, 150, 90] + [4] * 300]
+    sizes = [300, 150, 150, 90] + [4] * 300
+    groups = [rng.choice(400, size, replace=False).tolist() for size in sizes]
     rows = [(f"g{n}", member) for n, group in enumerate(groups) for member in group]
     counts = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     expected = [(a, b, together) for (a, b), together in counts.items() if together > 1]

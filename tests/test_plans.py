@@ -40,7 +40,7 @@ def plan_of(rows):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_no_cross_join_no_python_worker_and_no_single_task_window(spark, messy_dir, monkeypatch, name):
+def test_no_cross_join_python_worker_or_single_task_window(spark, messy_dir, monkeypatch, name):
     plans, write = [], DataFrameWriter.parquet
 
     def recording_write(writer, *arguments, **options):

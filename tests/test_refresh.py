@@ -46,7 +46,7 @@ def test_a_failed_mart_leaves_the_reports_alone_until_the_retry(spark, warehouse
     refresh.refresh(frame(spark, golden.EVENTS), warehouse)
     published = report_texts(warehouse)
     source = frame(spark, [*golden.EVENTS, LATER_SALE]).repartition(2)
-    failing = F.when(F.col("event_timestamp") == 30, F.raise_error("lost")).otherwise(F.col("items"))
+    failing = F.expr("if(event_timestamp = 30, raise_error('lost'), items)")
     with pytest.raises(Exception, match="lost"):
         refresh.refresh(source.withColumn("items", failing), warehouse)
     assert report_texts(warehouse) == published

@@ -118,7 +118,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         for _ in range(rng.choice([1, 2])):
             table.upsert(frame(spark, changes.items(), schema), version)
         assert_rows(table.read(), expected.items())
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"version=6", "version=7"}
+    folders_read = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert folders_read == {"version=6", "version=7"}
 
 
 def test_an_unfinished_version_is_invisible_and_cannot_be_built_on(spark, tmp_path):
@@ -133,7 +134,7 @@ def test_an_unfinished_version_is_invisible_and_cannot_be_built_on(spark, tmp_pa
 
 def test_work_goes_to_the_configured_checkpoint_folder(spark):
     (path, *_) = scratch.materialize(spark.range(3)).inputFiles()
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     assert configured.removeprefix("file:") in path
 
 

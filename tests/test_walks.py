@@ -17,7 +17,7 @@ START, CONVERSION, LOSS = range(3)
 
 def conversion_chance(moves, removed=None):
     """Solve the whole chain, with entry into ``removed`` leading nowhere."""
-    states = {state: n for n, state in enumerate({CONVERSION, *(s for move in moves for s in move)})}
+    states = {state: n for n, state in enumerate({CONVERSION}.union(*moves))}
     counts = np.zeros((len(states), len(states)))
     for (src, dst), count in moves.items():
         counts[states[src], states[dst]] = 0 if src == removed else count

@@ -17,7 +17,8 @@ def heavy_visitors(events: DataFrame, percentile: int = 99) -> DataFrame:
     """Profile the users whose number of cleaned events is above the given percentile."""
     sizes = materialize(
         events.groupBy(USER).agg(
-            F.count("*").alias("event_count"), total(on_purchase("purchase_revenue")).alias("revenue")
+            F.count("*").alias("event_count"),
+            total(on_purchase("purchase_revenue")).alias("revenue"),
         )
     )
     users = with_known(sizes, USER)
@@ -25,7 +26,7 @@ def heavy_visitors(events: DataFrame, percentile: int = 99) -> DataFrame:
     heavy = materialize(users.where(F.col("event_count") > threshold))
 
     minute = floor_div("event_timestamp", MINUTE).alias("minute")
-    activity = lookup(events, heavy, [USER], "left_semi").select(USER, "event_date", minute, "country")
+    activity = lookup(events.select(USER, "event_date", minute, "country"), heavy, [USER], "semi")
     facets = activity.groupingSets(
         [[USER, "event_date"], [USER, "minute"], [USER, "country"]], *activity.columns
     ).count()

@@ -28,7 +28,8 @@ def revenue_attribution(events: DataFrame, lookback: int = 720 * HOUR) -> DataFr
     A touch belongs to its user's next order, if that comes within ``lookback`` microseconds.
     """
     own_order = F.when(F.col("is_order"), F.col("event_timestamp"))
-    steps = _backwards().with_preceding(_touches_and_orders(events), next_order=latest_of(own_order))
+    steps = _touches_and_orders(events)
+    steps = _backwards().with_preceding(steps, next_order=latest_of(own_order))
     steps = steps.withColumn("ordered_at", F.coalesce(own_order, "next_order"))
     touch = F.when(~F.col("is_order"), F.struct("event_timestamp", "medium"))
     # One row per order and medium. The order's own row has no medium and holds the revenue.
@@ -64,13 +65,15 @@ def markov_channel_attribution(events: DataFrame) -> DataFrame:
 
     A journey is a user's touches up to an order, or those after the last order, which are lost.
     """
-    steps = _backwards().with_previous(_touches_and_orders(events), dst="medium", converts="is_order")
+    steps = _touches_and_orders(events)
+    steps = _backwards().with_previous(steps, dst="medium", converts="is_order")
     moves = materialize(
         steps.where("NOT is_order")
         .groupBy(F.col("medium").alias("src"), "dst")
         .agg(F.count("*").alias("moves"), F.count_if("converts").alias("conversions"))
     )
-    journeys, converted = moves.where("dst IS NULL").agg(total("moves"), total("conversions")).first()
+    endings = moves.where("dst IS NULL")
+    journeys, converted = endings.agg(total("moves"), total("conversions")).first()
     media = (
         moves.groupBy("src")
         .agg(F.sum("moves").alias("touch_count"))

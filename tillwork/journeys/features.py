@@ -67,7 +67,8 @@ def experiment_results(source: DataFrame) -> DataFrame:
 
     rate = share("buyers", "users")
     difference = F.when(
-        F.col("variant") != F.col("control.variant"), rate - share("control.buyers", "control.users")
+        F.col("variant") != F.col("control.variant"),
+        rate - share("control.buyers", "control.users"),
     )
     pooled = F.expr("(buyers + control.buyers) / (users + control.users)")
     standard_error = F.sqrt(pooled * (1 - pooled) * F.expr("1 / users + 1 / control.users"))
@@ -83,4 +84,5 @@ def _with_conversion(rows: DataFrame, events: DataFrame, keys: Sequence[str]) ->
     """Add ``converted``: whether the key has a purchase at or after the row's ``since``."""
     purchases = filter_event(events, PURCHASE).groupBy(*keys)
     latest = purchases.agg(F.max("event_timestamp").alias("last_purchase"))
-    return lookup(rows, latest, keys, "left").withColumn("converted", F.expr("last_purchase >= since"))
+    converted = F.col("last_purchase") >= F.col("since")
+    return lookup(rows, latest, keys, "left").withColumn("converted", converted)

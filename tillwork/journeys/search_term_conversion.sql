@@ -1,8 +1,10 @@
 WITH events AS (
     SELECT event_name, event_timestamp,
            user_pseudo_id || '_'
-               || [p.value.int_value FOR p IN event_params IF p.key = 'ga_session_id'][1] AS session,
-           lower(trim([p.value.string_value FOR p IN event_params IF p.key = 'search_term'][1], ' '))
+               || [p.value.int_value FOR p IN event_params IF p.key = 'ga_session_id'][1]
+               AS session,
+           lower(trim([p.value.string_value FOR p IN event_params
+                       IF p.key = 'search_term'][1], ' '))
                AS search_term
     FROM shop_events
     WHERE session IS NOT NULL AND event_timestamp IS NOT NULL

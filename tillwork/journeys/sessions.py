@@ -22,7 +22,7 @@ SESSION = [USER, "session_id"]
 
 
 def session_facts(events: DataFrame) -> DataFrame:
-    """One row per tracked session of the cleaned events, across days and with or without a start."""
+    """One row per tracked session of the cleaned events, even across days or without a start."""
     sessions = with_known(events, *SESSION).groupBy(*SESSION)
     return sessions.agg(
         F.min("event_date").alias("session_date"),

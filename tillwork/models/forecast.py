@@ -27,7 +27,8 @@ def revenue_forecast(
     days = _category_days(source, last_known, horizon_days).withColumns(
         {"age": F.datediff(F.lit(last_known), "event_date"), "weekday": F.weekday("event_date")}
     )
-    days = days.join(_weekday_factors(days.where("age >= 0")), "weekday", "left").fillna(1, "factor")
+    factors = _weekday_factors(days.where("age >= 0"))
+    days = days.join(factors, "weekday", "left").fillna(1, "factor")
     recent = F.when(F.col("age").between(0, LEVEL_DAYS - 1), F.col("revenue"))
     category = Window.partitionBy("device_category")
     level = _middle_mean(F.collect_list(recent / F.col("factor")).over(category))
@@ -57,7 +58,8 @@ def _category_days(source: DataFrame, last_known: date, horizon_days: int) -> Da
 
 def _weekday_factors(days: DataFrame) -> DataFrame:
     """How a weekday compares with the mean of its week. One imagined flat week steadies it."""
-    shop = days.groupBy("age", "weekday").agg(F.greatest(F.sum("revenue"), F.lit(0)).alias("revenue"))
+    revenue = F.greatest(F.sum("revenue"), F.lit(0)).alias("revenue")
+    shop = days.groupBy("age", "weekday").agg(revenue)
     week_mean = F.avg("revenue").over(Window.partitionBy(floor_div("age", 7)))
     weeks = F.count("ratio")
     factor = (_middle_mean(F.collect_list("ratio")) * weeks + 1) / (weeks + 1)

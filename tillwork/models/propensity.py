@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.events import PURCHASE, SESSION_START, USER, named, on_session_start
 from tillwork.journeys.sessions import SESSION
 from tillwork.models.fitting import with_probability
+from tillwork.operators.calendar import earlier_days
 from tillwork.operators.events import filter_event, with_known
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
@@ -40,7 +41,8 @@ def purchase_propensity(events: DataFrame, test_from: date = date(2020, 10, 1))
         inputCols=traits, categoricalCols=traits, outputCol="features", numFeatures=2**12
     )
     sessions = hasher.transform(sessions)
-    scored = with_probability(sessions, sessions.where("split = 'train'"), "purchased", "probability")
+    train = sessions.where("split = 'train'")
+    scored = with_probability(sessions, train, "purchased", "probability")
     return scored.select(*SESSION, "split", "purchased", "probability")
 
 
@@ -53,7 +55,7 @@ def _history(events: DataFrame) -> DataFrame:
     days = with_known(events, USER).groupBy(USER, "event_date").agg(
         F.bool_or(named(PURCHASE)).alias("bought")
     )
-    earlier = Window.partitionBy(USER).orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_days(USER)
     return days.select(
         USER,
         "event_date",

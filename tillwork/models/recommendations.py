@@ -25,7 +25,9 @@ SHOP_TASTE = 3.0
 _LANES = 64
 
 
-def product_recommendations(source: DataFrame, before: str = "20210101", length: int = 10) -> DataFrame:
+def product_recommendations(
+    source: DataFrame, before: str = "20210101", length: int = 10
+) -> DataFrame:
     """For each user who bought ``before`` a day, the best ``length`` products that others bought.
 
     A ``score`` is proportional, within one user, to the modelled chance of choosing the product.
@@ -55,14 +57,15 @@ def product_recommendations(source: DataFrame, before: str = "20210101", length:
 
 
 def _on_shelves(products: DataFrame) -> DataFrame:
-    """Each product twice: on its category's shelf, and on the null shelf, which is the whole shop."""
+    """Each product twice: on its category's shelf, and on the null shelf of the whole shop."""
     return products.withColumn("shelf", F.explode(F.array("shelf", F.lit(None))))
 
 
 def _ranked_shelves(products: DataFrame) -> DataFrame:
     """The ``place`` of each sold product on its shelves, from 1 for the most popular."""
     sold = _on_shelves(products.where("sold")).withColumn("lane", F.pmod(F.hash("item_id"), _LANES))
-    order = SlicedWindow(["shelf"], ["shoppers", "lane", "item_id"], F.struct("shoppers", "lane"), True)
+    lanes = ["shoppers", "lane"]
+    order = SlicedWindow(["shelf"], [*lanes, "item_id"], F.struct(*lanes), descending=True)
     ranked = order.with_preceding(sold, ahead=total_of(F.lit(1)))
     return ranked.select("shelf", (F.col("ahead") + 1).alias("place"), "item_id", "shoppers")
 

@@ -6,7 +6,7 @@ by the calendar and does not grow with traffic, so they need no slicing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwork.functions.days import DayRange, format_day, parse_day
@@ -40,6 +40,12 @@ def last_day(events: DataFrame) -> Column:
     return events.agg(F.max("event_date")).scalar()
 
 
+def earlier_days(*keys: str) -> WindowSpec:
+    """The earlier rows of a group that has one row per ``event_date``."""
+    in_order = Window.partitionBy(*keys).orderBy("event_date")
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def fill_calendar(
     rows: DataFrame,
     period: str,

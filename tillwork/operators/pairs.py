@@ -53,7 +53,9 @@ def member_pairs(memberships: DataFrame) -> DataFrame:
     """
     block_count = floor_div("size", BLOCK_SIZE) + 1
     blocks = memberships.groupBy(
-        "group", F.pmod(F.xxhash64("member"), block_count).alias("block"), block_count.alias("blocks")
+        "group",
+        F.pmod(F.xxhash64("member"), block_count).alias("block"),
+        block_count.alias("blocks"),
     ).agg(F.collect_list("member").alias("members"))
 
     firsts = blocks.select("members", F.posexplode("members").alias("position", "one"))

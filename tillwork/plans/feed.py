@@ -33,7 +33,7 @@ class FeedTables:
 
     @property
     def quarantine(self) -> DayTable:
-        """Bad lines as received, with the reason. Their ``event_date`` is the UTC day of receipt."""
+        """Bad lines as received, with the reason. ``event_date`` is their UTC day of receipt."""
         schema = f"{schemas.EVENT_FEED}, reason STRING, event_date STRING"
         return DayTable(self.spark, f"{self.root}/feed_quarantine", schema)
 

@@ -76,10 +76,10 @@ def upsert_first_purchases(events: DataFrame, buyers: KeyedTable) -> int:
     )
     first = F.least("earliest", "first_purchase_date")
     last = F.greatest("latest", "last_purchase_date")
-    unchanged = F.equal_null(first, "first_purchase_date") & F.equal_null(last, "last_purchase_date")
+    moved = ~first.eqNullSafe(F.col("first_purchase_date")) | (last > F.col("last_purchase_date"))
     changes = (
         seen.join(buyers.read(version - 1), USER, "left")
-        .where(~unchanged)
+        .where(moved)
         .withColumns({"first_purchase_date": first, "last_purchase_date": last})
     )
     buyers.upsert(changes, version)

@@ -1,6 +1,7 @@
 WITH daily AS (${daily_metrics}), weekly AS (${weekly_metrics}), products AS (${top_products}),
 null_counts AS (
-    SELECT 'daily_metrics' AS mart, count(*) AS checked_rows, count(*) - count(COLUMNS(*)) FROM daily
+    SELECT 'daily_metrics' AS mart, count(*) AS checked_rows, count(*) - count(COLUMNS(*))
+    FROM daily
     UNION ALL BY NAME
     SELECT 'weekly_metrics' AS mart, count(*) AS checked_rows, count(*) - count(COLUMNS(*))
     FROM weekly

@@ -94,7 +94,9 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumn("column_no", F.col("column_no").cast("long") + 1)
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_RANGE) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_RANGE
+) -> DataFrame:
     """The whole daily run: the label and headline figures of every published row.
 
     A range without sales is a fair question here, so an empty mart is published and not refused.
@@ -231,8 +233,10 @@ def restate_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_day_shards(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_RANGE) -> DataFrame:
-    """Shard the nested source by day, then count rows, parameters and items in a range of shards."""
+def scan_day_shards(
+    spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_RANGE
+) -> DataFrame:
+    """Shard the nested source by day, then count a range's rows, parameters and items."""
     shards = DayTable(spark, f"{work_folder(spark)}/shop_events", schemas.SHOP_EVENTS)
     shards.write_days(inputs.shop_events(spark, data_dir))
     return shards.read(days).groupBy("event_date", "event_name").agg(

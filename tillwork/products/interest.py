@@ -37,10 +37,11 @@ def product_conversion(source: DataFrame, horizon: int = 168 * HOUR) -> DataFram
     earlier_view = F.lag("last_view").over(Window.partitionBy("item_id", USER).orderBy("slot"))
     within_slot = F.col("first_view") <= F.col("last_purchase")
     across_slots = F.try_subtract("first_purchase", earlier_view) <= horizon
+    outcomes = ("last_view", "carted", "last_purchase", "converted")
     shoppers = (
         slots.withColumn("converted", within_slot | across_slots)
         .groupBy("item_id", USER)
-        .agg(*(F.max(name).alias(name) for name in ("last_view", "carted", "last_purchase", "converted")))
+        .agg(*(F.max(name).alias(name) for name in outcomes))
     )
     viewers, converted = F.count("last_view"), F.count_if("converted")
     return shoppers.groupBy("item_id").agg(

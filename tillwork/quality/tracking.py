@@ -114,7 +114,8 @@ def event_param_catalog(source: DataFrame) -> DataFrame:
 def purchase_item_lines(source: DataFrame) -> DataFrame:
     """Every purchased item line, with the reason, if any, for which the product mart drops it."""
     purchases = filter_event(source, PURCHASE)
-    lines = explode_items(purchases, parse_day().alias("event_date"), order_key().alias("order_key"))
+    order = (parse_day().alias("event_date"), order_key().alias("order_key"))
+    lines = explode_items(purchases, *order)
     return lines.withColumns(
         {"item_category": normalize_category(), "reject_reason": reject_reason()}
     )

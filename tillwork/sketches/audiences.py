@@ -52,7 +52,8 @@ def channel_overlap(events: DataFrame) -> DataFrame:
         .groupBy(F.col("traffic_source").alias("member"))
         .agg(F.theta_sketch_agg(_hashed(F.col(USER)), LOG_ENTRIES).alias("sketch"))
     )
-    sources = audiences.select("member", F.lit("").alias("group"), F.lit(audiences.count()).alias("size"))
+    one_group = {"group": F.lit(""), "size": F.lit(audiences.count())}
+    sources = audiences.select("member").withColumns(one_group)
     pairs = spread(member_pairs(sources), "a", "b")
     for side in ("a", "b"):
         pairs = lookup(pairs, audiences.toDF(side, f"sketch_{side}"), [side])

@@ -13,9 +13,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     if not exists(spark, folder):
         return []
-    location = _location(spark, folder)
-    children = _file_system(spark, location).listStatus(location)
-    return sorted(child.getPath().getName() for child in children)
+    hadoop, location = spark._jvm.org.apache.hadoop, _location(spark, folder)
+    children = hadoop.fs.FileUtil.stat2Paths(_file_system(spark, location).listStatus(location))
+    # Fetched as one text, since every single object would take several calls into the JVM.
+    paths = hadoop.util.StringUtils.join("//\n", spark._jvm.java.util.Arrays.asList(children))
+    return sorted(path.rpartition("/")[2] for path in paths.split("//\n") if path)
 
 
 def make_temporary(spark: SparkSession, folder: str) -> None:

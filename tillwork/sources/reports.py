@@ -1,5 +1,6 @@
 """Named reports as ordered CSV text, written by the executors."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -85,7 +86,7 @@ class ReportFolder:
         return reader.schema(schema).csv(self.folder(title))
 
     def read_lines(self, title: str, width: int) -> DataFrame:
-        """A report as published: ``row_no``, 0 for the header, and the text ``cells`` of each line."""
+        """The lines as published: ``row_no``, 0 for the header, and the text ``cells``."""
         texts = StructType([StructField(f"cell_{n}", StringType()) for n in range(width)])
         reader = self.spark.read.schema(texts).options(**_CSV_READING)
         # One task reads each multi-line file from its start, so ids rise with the line number.
@@ -98,6 +99,8 @@ class ReportFolder:
 
     def folder(self, title: str) -> str:
         """Where the files of a report lie."""
+        if not re.fullmatch(r"[\w -]+", title):
+            raise ValueError(f"a report title has letters, digits, blanks and dashes: {title!r}")
         return f"{self.path}/report={title}"
 
 

@@ -1,6 +1,7 @@
 """Scanning and storing whole tables and views."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,15 @@ from tillwork.functions.days import DayRange
 from tillwork.sources import files
 
 
-def column_names(schema: str) -> list[str]:
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
     """The top-level columns of a DDL schema, in order."""
-    return StructType.fromDDL(schema).fieldNames()
+    return tuple(StructType.fromDDL(schema).names)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the given columns."""
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    return spark.range(0).select(F.inline(F.array().cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
 
 
 def scan_table(

@@ -61,8 +61,8 @@ class CheckoutOutcomes(StreamJob):
     used_columns = (USER, "event_timestamp", "event_name")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        events = with_known(filter_event(stream, "begin_checkout", PURCHASE), USER, "event_timestamp")
-        marks = events.select(
+        events = filter_event(stream, "begin_checkout", PURCHASE)
+        marks = with_known(events, USER, "event_timestamp").select(
             USER,
             "event_timestamp",
             named(PURCHASE).alias("is_purchase"),
@@ -103,11 +103,12 @@ class CheckoutOutcomes(StreamJob):
         return DayTable(self.spark, f"{self.root}/checkout_log", schema)
 
     def _table(self) -> KeyedTable:
-        schema = "user_pseudo_id STRING, checkout_micros BIGINT, purchase_micros BIGINT, outcome STRING"
+        schema = f"{USER} STRING, checkout_micros BIGINT, purchase_micros BIGINT, outcome STRING"
         return self.keyed_table("checkout_outcomes", schema, USER, "checkout_micros")
 
 
 def _log_day() -> Column:
     """The UTC day of the ``hour`` column. Clocks outside 1970 to 2099 are filed at those ends."""
-    day = F.least(F.greatest(floor_div("hour", 24), F.lit(0)), F.unix_date(F.expr("DATE'2099-12-31'")))
+    last = F.unix_date(F.expr("DATE '2099-12-31'"))
+    day = F.least(F.greatest(floor_div("hour", 24), F.lit(0)), last)
     return format_day(F.date_from_unix_date(day))

@@ -141,7 +141,8 @@ def _daily_changes(news: DataFrame) -> DataFrame:
     When a buyer's first purchase day moves earlier, one new buyer moves along with it.
     """
     buyers = news.where("kind IN ('buyer', 'buyer_day')").groupBy("id").agg(
-        F.flatten(F.collect_list("purchase_days")).alias("days"), F.collect_list("day").alias("added")
+        F.flatten(F.collect_list("purchase_days")).alias("days"),
+        F.collect_list("day").alias("added"),
     )
     first_now, first_before = F.array_min("days"), F.array_min(F.array_except("days", "added"))
     shifts = F.stack(F.lit(2), first_now, F.lit(1), first_before, F.lit(-1))

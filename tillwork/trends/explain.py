@@ -61,7 +61,7 @@ def explain_kpi_change(events: DataFrame, explanations: int = 3) -> DataFrame:
 
 
 def _weekly_cells(events: DataFrame) -> DataFrame:
-    """Revenue, orders and sessions per week and finest segment, adding up to the ISO weekly mart."""
+    """Revenue, orders and sessions per week and finest segment. They add up to the ISO mart."""
     unit = F.coalesce(on_purchase("order_key"), on_session_start(session_key()))
     tracked = F.struct(*(F.coalesce(name, F.lit("(missing)")).alias(name) for name in _TRACKED))
     # An order or session whose rows disagree is given to one segment, so that it counts once.
@@ -108,13 +108,14 @@ def _contributions(cells: DataFrame) -> DataFrame:
         )
         for side, shift in (("before", 7), ("after", 0))
     )
-    figures = [name for name in side_by_side.columns if name not in ("week_start_date", *DIMENSIONS)]
+    figures = side_by_side.drop("week_start_date", *DIMENSIONS).columns
+    has_both_weeks = (F.count("orders_before") > 0) & (F.count("orders_after") > 0)
     sums = F.struct(*(total(name).cast("double").alias(name) for name in figures))
     segments = side_by_side.groupBy("week_start_date", *DIMENSIONS).agg(sums.alias("own"))
     weeks = (
         side_by_side.groupBy("week_start_date")
-        .agg(sums.alias("all"), F.least(F.count("orders_before"), F.count("orders_after")).alias("n"))
-        .where("n > 0")
+        .agg(sums.alias("all"), has_both_weeks.alias("comparable"))
+        .where("comparable")
     )
     own, everyone = F.col("own"), F.col("all")
     metrics = F.array(_revenue_change(own, everyone), _conversion_change(own, everyone))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.days import week_start
 from tillwork.functions.events import USER, on_purchase
 from tillwork.functions.numbers import exact, share, total, zero_fill
-from tillwork.operators.calendar import fill_calendar, first_day, last_day
+from tillwork.operators.calendar import earlier_days, fill_calendar, first_day, last_day
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     user_days = events.groupBy(USER, "event_date").agg(
         F.sum(on_purchase("purchase_revenue")).alias("revenue")
     )
-    earlier = Window.partitionBy(USER).orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_days(USER)
 
     def pause(counts: Column) -> Column:
         day = F.when(counts & F.isnotnull(USER), F.col("event_date"))
