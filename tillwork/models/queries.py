@@ -1,4 +1,4 @@
-"""The predictions over a data folder, each with a cut-off that leaves data to judge it by."""
+"""The predictions over a data folder, each with a cut-off that leaves data to test it on."""
 
 from pyspark.sql import DataFrame, SparkSession
 

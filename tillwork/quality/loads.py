@@ -101,7 +101,7 @@ def check_daily_row_counts(raw: DataFrame) -> DataFrame:
 
 
 def load_freshness(raw: DataFrame) -> DataFrame:
-    """Judge each day's first load against the schedule and the deadline of the next morning."""
+    """Compare each day's first load with the schedule and the deadline of the next morning."""
     days = _per_calendar_day(raw, F.min("ingested_at").alias("first_loaded_at"))
     loaded = F.unix_micros("first_loaded_at")
     overdue = loaded - utc_micros("event_date", 1, DEADLINE_HOUR)

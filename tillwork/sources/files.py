@@ -13,10 +13,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     if not exists(spark, folder):
         return []
-    hadoop, location = spark._jvm.org.apache.hadoop, _location(spark, folder)
-    children = hadoop.fs.FileUtil.stat2Paths(_file_system(spark, location).listStatus(location))
+    location = _location(spark, folder)
+    children = _file_system(spark, location).listStatus(location)
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
     # Fetched as one text, since every single object would take several calls into the JVM.
-    paths = hadoop.util.StringUtils.join("//\n", spark._jvm.java.util.Arrays.asList(children))
+    paths = _java_class(spark, "scala.Predef").genericWrapArray(children).mkString("//\n")
     return sorted(path.rpartition("/")[2] for path in paths.split("//\n") if path)
 
 
@@ -30,8 +31,12 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _location(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    return _java_class(spark, "org.apache.hadoop.fs.Path")(path)
 
 
 def _file_system(spark: SparkSession, location):

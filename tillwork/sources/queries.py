@@ -23,10 +23,10 @@ def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and engaged events per name, asked in SQL of a view of the cleaned events."""
-    tables.materialize_view(inputs.cleaned_events(spark, data_dir), "stg_events")
+    tables.materialize_view(inputs.cleaned_events(spark, data_dir), "cleaned_events")
     return spark.sql(
         """SELECT event_name, count(*) AS row_count, count_if(session_engaged) AS engaged_rows
-           FROM stg_events GROUP BY event_name"""
+           FROM cleaned_events GROUP BY event_name"""
     )
 
 

@@ -40,9 +40,9 @@ def scan_days(events: DataFrame, days: Iterable[str]) -> DataFrame:
 
 
 def materialize_view(rows: DataFrame, name: str) -> DataFrame:
-    """Expose rows to SQL under a name, without storing them."""
+    """Expose rows to SQL under a name, without storing them, and pass them on."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def materialize_table(rows: DataFrame, path: str) -> None:
