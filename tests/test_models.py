@@ -38,20 +38,13 @@ def assert_always(rows, condition):
 
 def test_every_started_session_gets_a_probability(spark, data_dir):
     scored = queries.purchase_propensity(spark, data_dir)
-    facts = """
-        SELECT user_pseudo_id, session_id,
-               if(min(event_date) FILTER (is_start) < '2020-10-01', 'train', 'test') AS split,
-               count(*) FILTER (is_purchase) > 0 AS purchased
-        FROM (${kpi_events}) GROUP BY 1, 2 HAVING count(started_session) > 0"""
-    assert_matches_sql(scored.drop("probability"), data_dir, facts)
+    assert_matches_sql(scored.drop("probability"), data_dir, "${started_sessions}")
     assert_always(scored, "probability BETWEEN 0 AND 1")
 
 
 def test_propensity_is_calibrated_and_beats_the_rate_of_the_medium(spark, large_dir):
-    media = """SELECT user_pseudo_id, session_id, coalesce(min(traffic_medium), '?') AS medium
-               FROM raw_events WHERE event_name = 'session_start' GROUP BY 1, 2"""
     sessions = queries.purchase_propensity(spark, large_dir).toPandas()
-    sessions = sessions.merge(run_sql(large_dir, media).to_pandas())
+    sessions = sessions.merge(run_sql(large_dir, "${session_media}").to_pandas())
     train, test = sessions[sessions.split == "train"], sessions[sessions.split == "test"]
     baseline = test.medium.map(train.groupby("medium").purchased.mean())
     assert train.probability.mean() == pytest.approx(train.purchased.mean(), abs=0.002)
@@ -84,12 +77,7 @@ def test_a_single_customer_is_enough_to_get_an_answer(spark):
 
 def test_every_buyer_gets_a_cluster(spark, data_dir):
     clustered = queries.customer_clusters(spark, data_dir)
-    facts = """
-        SELECT user_pseudo_id,
-               (SELECT max(event_date) FROM (${stage_events})) - max(event_date) AS recency_days,
-               count(DISTINCT event_date) AS purchase_days, greatest(sum(paid), 0) AS spend
-        FROM (${kpi_events}) WHERE buyer IS NOT NULL GROUP BY 1"""
-    assert_matches_sql(clustered.drop("cluster"), data_dir, facts)
+    assert_matches_sql(clustered.drop("cluster"), data_dir, "${buyer_measures}")
     assert_always(clustered, "cluster BETWEEN 0 AND 4")
 
 
@@ -112,13 +100,7 @@ def test_clusters_are_settled_and_tighter_than_spend_quintiles(spark, request, t
 
 def test_spend_is_predicted_for_every_earlier_customer_from_the_past_alone(spark, data_dir):
     predicted = queries.predict_customer_spend(spark, data_dir)
-    facts = """
-        SELECT user_pseudo_id, -max(day) FILTER (day < 0) AS recency_days,
-               sum(paid) FILTER (day < 0) AS past_spend,
-               sum(if(day BETWEEN 0 AND 55, paid, 0)) AS actual_spend
-        FROM (SELECT *, event_date - DATE '2020-09-21' AS day FROM (${kpi_events}))
-        WHERE buyer IS NOT NULL GROUP BY 1 HAVING min(day) < 0"""
-    assert_matches_sql(predicted.drop("predicted_spend"), data_dir, facts)
+    assert_matches_sql(predicted.drop("predicted_spend"), data_dir, "${past_and_actual_spend}")
     assert_always(predicted, "predicted_spend BETWEEN 0 AND 1e300")
     past = inputs.cleaned_events(spark, data_dir).where("event_date < '2020-09-21'")
     from_past = customers.predict_customer_spend(past).drop("actual_spend")
@@ -134,16 +116,7 @@ def test_predicted_spend_finds_returning_customers_better_than_recency(spark, la
 
 def test_the_forecast_covers_known_categories_from_the_past_alone(spark, data_dir):
     result = queries.revenue_forecast(spark, data_dir)
-    facts = """
-        SELECT device_category, DATE '2021-01-17' + ahead::INT AS event_date,
-               sum(if(day = ahead, paid, 0)) AS actual_revenue,
-               sum(if(day BETWEEN -27 AND 0, paid, 0)) / 28 AS baseline_revenue
-        FROM (SELECT device_category, unnest(range(1, 15)) AS ahead,
-                     strptime(event_date, '%Y%m%d')::DATE - DATE '2021-01-17' AS day,
-                     if(event_name = 'purchase', coalesce(purchase_revenue, 0), 0) AS paid
-              FROM (${flat_events}))
-        GROUP BY device_category, ahead HAVING min(day) <= 0"""
-    assert_matches_sql(result.drop("forecast_revenue"), data_dir, facts)
+    assert_matches_sql(result.drop("forecast_revenue"), data_dir, "${actual_and_baseline_revenue}")
     assert_always(result, "forecast_revenue BETWEEN 0 AND 1e300")
     past = inputs.shop_events(spark, data_dir).where("event_date <= '20210117'")
     from_past = forecast.revenue_forecast(past).drop("actual_revenue")
@@ -159,19 +132,7 @@ def test_the_forecast_errs_less_than_the_recent_mean(spark, large_dir):
 
 def test_every_named_product_gets_a_trained_category(spark, data_dir):
     products = queries.predict_item_category(spark, data_dir)
-    facts = """
-        SELECT item_id,
-               first(name ORDER BY name_lines DESC, name) FILTER (name IS NOT NULL) AS item_name,
-               first(usable_category ORDER BY category_lines DESC, usable_category)
-                   FILTER (usable_category IS NOT NULL) AS known_category,
-               CASE WHEN known_category IS NULL THEN 'unlabelled'
-                    WHEN item_id[-1] IN ('0', '5') THEN 'test' ELSE 'train' END AS split
-        FROM (SELECT item_id, usable_category, nullif(item_name, '(not set)') AS name,
-                     count(*) OVER (PARTITION BY item_id, item_name) AS name_lines,
-                     count(*) OVER (PARTITION BY item_id, item_category) AS category_lines
-              FROM (${categorized_lines}) WHERE item_id IS NOT NULL)
-        GROUP BY item_id HAVING count(name) > 0"""
-    assert_matches_sql(products.drop("predicted_category"), data_dir, facts)
+    assert_matches_sql(products.drop("predicted_category"), data_dir, "${labelled_products}")
     rows = products.toPandas()
     assert set(rows.predicted_category) <= set(rows.known_category[rows.split == "train"])
 
@@ -193,12 +154,11 @@ def test_category_guesses_ignore_case_blanks_and_test_labels(spark):
     assert [guesses[item_id] for item_id in "567"] == ["Hats", "Home", "Home"]
 
 
-def items_by_user(data_dir, condition):
-    lines = f"""SELECT user_pseudo_id, item_id FROM (${{explode_items}})
-                WHERE user_pseudo_id IS NOT NULL AND item_id IS NOT NULL AND {condition}"""
+def items_by_user(data_dir, relation):
     items = defaultdict(set)
-    for user, item_id in tuples(run_sql(data_dir, lines)):
-        items[user].add(item_id)
+    for row in run_sql(data_dir, "${shopper_products}").to_pylist():
+        if row[relation]:
+            items[row["user_pseudo_id"]].add(row["item_id"])
     return items
 
 
@@ -210,13 +170,9 @@ def recommended(spark, data_dir):
 
 
 def test_recommendations_equal_scoring_every_product_for_every_buyer(spark, data_dir):
-    met = items_by_user(data_dir, "event_date < '2021'")
-    bought = items_by_user(data_dir, "event_date < '2021' AND event_name = 'purchase'")
-    shelves = """
-        WITH known AS (FROM shop_events WHERE event_date < '2021' AND user_pseudo_id IS NOT NULL)
-        SELECT item_id, item_category
-        FROM (WITH shop_events AS (FROM known) FROM (${product_dimension}))"""
-    shelf = dict(tuples(run_sql(data_dir, shelves)))
+    met = items_by_user(data_dir, "met_before")
+    bought = items_by_user(data_dir, "bought_before")
+    shelf = dict(tuples(run_sql(data_dir, "${product_shelves}")))
     shoppers = Counter(item_id for items in met.values() for item_id in items)
     shelf_size = Counter(shelf[item_id] for item_id in shoppers.elements())
     shop_taste = recommendations.SHOP_TASTE / max(shoppers.total(), 1)
@@ -236,8 +192,8 @@ def test_recommendations_equal_scoring_every_product_for_every_buyer(spark, data
 
 
 def test_recommendations_get_more_hits_than_best_sellers(spark, large_dir):
-    bought = items_by_user(large_dir, "event_date < '2021' AND event_name = 'purchase'")
-    later = items_by_user(large_dir, "event_date > '2021' AND event_name = 'purchase'")
+    bought = items_by_user(large_dir, "bought_before")
+    later = items_by_user(large_dir, "bought_later")
     buyers = Counter(item_id for items in bought.values() for item_id in items)
     best_sellers = sorted(buyers, key=lambda item_id: (-buyers[item_id], item_id))
     lists, hits, baseline_hits = recommended(spark, large_dir), 0, 0

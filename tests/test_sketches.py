@@ -19,21 +19,14 @@ def near(truth, scale=None):
 
 
 def test_visitor_rollups(spark, data_dir):
-    exact = """
-        SELECT unnest(['day', 'week', 'month', 'all']) AS grain,
-               unnest([event_date, week_start_date, month_start, min(event_date) OVER ()]) AS start,
-               user_pseudo_id, started_session
-        FROM (${kpi_events})"""
-    counts = "count(*), count(DISTINCT user_pseudo_id), count(DISTINCT started_session)"
-    truth = tuples(run_sql(data_dir, f"SELECT grain, start, {counts} FROM ({exact}) GROUP BY ALL"))
+    truth = tuples(run_sql(data_dir, "${exact_visitor_rollups}"))
     expected = [(*row[:3], *(near(n) if n else 0 for n in row[3:])) for row in truth]
     assert tuples(queries.approx_visitor_rollups(spark, data_dir)) == expected
 
 
 def test_channel_overlap(spark, data_dir):
-    exact = """SELECT traffic_source, list(user_pseudo_id) FROM raw_events
-               WHERE traffic_source IS NOT NULL AND user_pseudo_id IS NOT NULL GROUP BY ALL"""
-    sets = [(source, set(users)) for source, users in tuples(run_sql(data_dir, exact))]
+    truth = tuples(run_sql(data_dir, "${source_audiences}"))
+    sets = [(source, set(users)) for source, users in truth]
     expected = [
         (name_a, name_b, near(len(a)), near(len(b)), near(len(a & b), len(a | b)))
         for (name_a, a), (name_b, b) in combinations(sets, 2)
@@ -58,12 +51,7 @@ def test_audiences_far_larger_than_their_sketches(spark):
 
 
 def test_order_value_quantiles(spark, data_dir):
-    exact = """
-        SELECT month, list(value ORDER BY value)
-        FROM (SELECT min(month_start) AS month, sum(gross)::VARCHAR::DOUBLE AS value
-              FROM (${kpi_events}) WHERE order_id IS NOT NULL GROUP BY order_id)
-        GROUP BY ROLLUP (month) HAVING count(*) > 0"""
-    truth = dict(tuples(run_sql(data_dir, exact)))
+    truth = dict(tuples(run_sql(data_dir, "${sorted_order_values}")))
     result = tuples(queries.approx_order_value_quantiles(spark, data_dir))
     assert [row[:2] for row in result] == [(month, len(values)) for month, values in truth.items()]
     for month, size, *estimates in result:
@@ -82,13 +70,7 @@ def assert_heavy_hitters(result, truth):
 
 
 def test_most_viewed_products(spark, data_dir):
-    exact = """
-        SELECT date_trunc('week', day)::DATE AS week, item_id, count(*),
-               sum(count(*)) OVER (PARTITION BY week)::BIGINT
-        FROM (${categorized_lines})
-        WHERE item_id IS NOT NULL AND event_name IN ('view_item', 'view_item_list')
-        GROUP BY week, item_id"""
-    truth = tuples(run_sql(data_dir, exact))
+    truth = tuples(run_sql(data_dir, "${weekly_product_views}"))
     assert_heavy_hitters(queries.approx_most_viewed_products(spark, data_dir), truth)
 
 

@@ -95,7 +95,7 @@ def test_events_survive_a_trip_through_json(spark, messy_dir):
 
 def test_feed_lines_land_once_and_bad_ones_keep_their_text(spark, tmp_path):
     good = json.dumps({"event_date": "20210203", "event_timestamp": 1, "event_name": "login"})
-    # The last two lines are damaged on purpose.
+    # Made up for the test; the last two lines are damaged on purpose.
     payloads = [good, '{"event_name": "x", ' + good[1:], good[:-9], good.replace("1,", '"1",')]
     rows = [(n, "feed.jsonl", LOADED_AT, payload) for n, payload in enumerate(payloads)]
     tables = FeedTables(spark, str(tmp_path))

@@ -9,12 +9,13 @@ import pytest
 
 from tests import messy
 from tests.support import arrow_table, assert_matches_sql, event, tuples, write_tables
-from tillwork import cli, schemas
+from tillwork import cli, inputs, schemas
 from tillwork.functions.days import DAY, HOUR
 from tillwork.sources.versioned import VersionedTable
 from tillwork.streaming.behaviour import CheckoutOutcomes, Sessions
 from tillwork.streaming.loading import CloseDays, DedupPurchases, FeedWindows, IngestEvents
 from tillwork.streaming.metrics import DailyMetrics, TopProducts
+from tillwork.streaming.replay import replay
 
 
 @pytest.fixture
@@ -102,6 +103,18 @@ def test_a_waiting_checkout_is_completed_across_midnight_and_restarts(spark, tmp
         assert tuples(job.read()) == [("A", checkout, match, "completed" if match else "abandoned")]
 
 
+def test_a_day_sharded_table_is_replayed_in_place_in_several_batches(spark, tmp_path, messy_dir):
+    table = f"{tmp_path}/shards"
+    source = inputs.shop_events(spark, messy_dir).repartition(4, "event_date")
+    source.write.partitionBy("event_date").parquet(table)
+    job = DedupPurchases(spark, f"{tmp_path}/job")
+    assert_matches_sql(replay(job, table), messy_dir, "${stream_dedup_purchases}")
+    checkpoint = Path(job.root, "checkpoints", "purchases")
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) >= 3
+    assert table in (checkpoint / "sources/0/0").read_text()
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
+
+
 def test_the_command_runs_a_streaming_job(spark, tmp_path, inbox):
     deliver(inbox, [event("20210101", 5, "add_to_cart", "A", 1)])
     cli.main(["stream", "sessions", "--inbox", inbox, "--root", f"{tmp_path}/job"])

@@ -62,14 +62,7 @@ def test_a_chain_too_large_to_invert_gets_the_same_answer(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_browse_rank_equals_the_solved_walk(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    views = """
-        SELECT DISTINCT * FROM (
-            SELECT user_pseudo_id,
-                   [p.value.int_value FOR p IN event_params IF p.key = 'ga_session_id'][1],
-                   event_timestamp, unnest(items).item_id
-            FROM shop_events WHERE event_name = 'view_item')
-        WHERE COLUMNS(*) IS NOT NULL"""
-    views = tuples(run_sql(data_dir, views))
+    views = tuples(run_sql(data_dir, "${product_views}"))
     moves = [(a[3], b[3]) for a, b in pairwise(views) if a[:2] == b[:2] and a[3] != b[3]]
     edges = [(*move, count) for move, count in Counter(moves).items()]
     scores = stationary_scores(sorted({view[3] for view in views}), edges)

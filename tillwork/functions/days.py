@@ -59,7 +59,7 @@ DEFAULT_RANGE = DayRange("20201101", "20210131")
 
 
 def parse_day(text: Column | str = "event_date") -> Column:
-    """The date of a ``yyyyMMdd`` shard name; several times cheaper than pattern parsing."""
+    """The date of a ``yyyyMMdd`` shard name. This is cheaper than parsing by pattern."""
     return F.make_date(F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 8))
 
 

@@ -107,10 +107,12 @@ class SlicedWindow:
         return F.desc(column) if self.descending else F.asc(column)
 
 
-def timeline(*keys: str, ties: Sequence[str] = (), backwards: bool = False) -> SlicedWindow:
-    """Each group's rows by ``event_timestamp`` and then ``ties``, sliced into clock hours.
+def timeline(
+    *keys: str, ties: Sequence[str] = (), backwards: bool = False, slice_length: int = HOUR
+) -> SlicedWindow:
+    """Each group's rows by ``event_timestamp`` and then ``ties``, sliced by the clock.
 
     Going ``backwards``, what precedes a row in the window is what follows it in time.
     """
-    hour = floor_div("event_timestamp", HOUR)
-    return SlicedWindow(keys, ["event_timestamp", *ties], hour, descending=backwards)
+    slice_id = floor_div("event_timestamp", slice_length)
+    return SlicedWindow(keys, ["event_timestamp", *ties], slice_id, descending=backwards)

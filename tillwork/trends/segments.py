@@ -36,7 +36,7 @@ def segment_kpi_cube(events: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSI
 
     ``rolled_up`` has one bit per dimension that is left out, the first being the highest.
 
-    A plain cube with three distinct counts would shuffle 32 copies of each event. Here each
+    A plain cube with three distinct counts would expand each event 32 times. Here each
     visitor, session and order goes to one task with its distinct segments, and is only there
     multiplied over the subsets and made distinct again, which takes no further shuffle.
     """
