@@ -41,13 +41,13 @@ def plan_of(rows):
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_no_cross_join_python_worker_or_single_task_window(spark, messy_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+    plans, create_writer = [], DataFrameWriter.__init__
 
-    def recording_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
+    def record_what_is_written(writer, rows):
+        plans.append(plan_of(rows))
+        create_writer(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_what_is_written)
     plans.append(plan_of(CHECKED[name](spark, messy_dir)))
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)

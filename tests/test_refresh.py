@@ -109,6 +109,28 @@ def test_the_command_runs_each_stage_alone(warehouse, tmp_path):
     assert warehouse.buyers.read().count() == 3
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_the_command_leaves_other_shards_untouched(spark, warehouse, tmp_path, file_format):
+    shards = tmp_path / "shards"
+    frame(spark, golden.EVENTS).write.partitionBy("event_date").save(str(shards), file_format)
+    # A corrupted file, made up for the test.
+    (shards / "event_date=20210101" / "part-9").write_text("neither rows nor columns")
+    source = ["--source", str(shards), "--source-format", file_format, "--sharded-source"]
+    command = ["ingest-previous-day", "--root", warehouse.root, *source, "--run-date"]
+    cli.main([*command, "2021-01-01"])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        cli.main([*command, "2021-01-02"])
+    assert tuples(warehouse.landing.read().select("event_date")) == [("20201231",)] * 2
+
+
+def test_the_command_loads_one_table_per_day_through_a_glob(spark, warehouse, tmp_path):
+    for day in ("20201231", "20210101"):
+        rows = [row for row in golden.EVENTS if row["event_date"] == day]
+        frame(spark, rows).write.parquet(f"{tmp_path}/events_{day}")
+    cli.main(["ingest", "--root", warehouse.root, "--source", f"{tmp_path}/events_*"])
+    assert warehouse.landing.read().count() == 5
+
+
 def test_the_command_stores_a_query_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, shop_events=golden.EVENTS)
     cli.main(["query", "top_products", "--data-dir", data_dir, "--output", f"{tmp_path}/result"])

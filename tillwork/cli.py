@@ -14,6 +14,8 @@ from tillwork.plans.feed import FeedTables, ingest_feed
 from tillwork.plans.warehouse import Warehouse
 from tillwork.quality.gate import enforce
 from tillwork.registry import all_queries
+from tillwork.sources import files
+from tillwork.sources.day_table import DayTable
 from tillwork.sources.tables import scan_table
 from tillwork.streaming import behaviour, loading, metrics
 
@@ -43,11 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load missing days, rebuild and check the marts, and publish the reports."""
+    """Load a range's missing days, rebuild and check the marts, and publish the reports."""
     days, warehouse = DayRange(options.start, options.end), _warehouse(spark, options)
 
     def attempt() -> None:
-        source = _source(spark, options)
+        source = _source(spark, options, days)
         refresh.refresh(source, warehouse, days, options.reload_days, options.year_basis)
 
     refresh.with_retries(attempt, options.retries)
@@ -56,19 +58,19 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the days of a range that the landing table lacks."""
     days, landing = DayRange(options.start, options.end), _warehouse(spark, options).landing
-    ingest.ingest(_source(spark, options), landing, days, options.reload_days)
+    ingest.ingest(_source(spark, options, days), landing, days, options.reload_days)
 
 
 def _ingest_previous_day(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the day before the run date, unless it is there already."""
-    landing = _warehouse(spark, options).landing
-    ingest.ingest_previous_day(_source(spark, options), landing, options.run_date)
+    source = _source(spark, options, DayRange.day_before(options.run_date))
+    ingest.ingest_previous_day(source, _warehouse(spark, options).landing, options.run_date)
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the three marts and check them. The range applies to the product mart."""
     days, warehouse = DayRange(options.start, options.end), _warehouse(spark, options)
-    source = _source(spark, options)
+    source = _source(spark, options, days)
     refresh.build_marts(warehouse.landing.read(), source, warehouse, days, options.year_basis)
     enforce(refresh.check_marts(warehouse))
 
@@ -108,7 +110,8 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a table of JSON lines, and quarantine the bad ones."""
-    ingest_feed(_source(spark, options, schemas.EVENT_FEED), FeedTables(spark, options.root))
+    lines = scan_table(spark, options.feed, schemas.EVENT_FEED)
+    ingest_feed(lines, FeedTables(spark, options.root))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,9 +129,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _source(
-    spark: SparkSession, options: argparse.Namespace, schema: str = schemas.EVENT
+    spark: SparkSession, options: argparse.Namespace, days: DayRange | None = None
 ) -> DataFrame:
-    return scan_table(spark, options.source, schema, options.source_format)
+    """The nested source. If it is sharded, only the shards of the given days are even listed."""
+    if options.sharded_source:
+        shards = DayTable(spark, options.source, schemas.EVENT, file_format=options.source_format)
+        if not files.exists(spark, shards.path):
+            raise FileNotFoundError(shards.path)
+        return shards.read(days)
+    return scan_table(spark, options.source, schemas.EVENT, options.source_format)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -145,10 +154,10 @@ def _day(text: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     root, source, days, reload, years = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     root.add_argument("--root", required=True, help="folder of the tables that the job keeps")
-    source.add_argument("--source", required=True, help="file or folder of the source table")
+    source.add_argument("--source", required=True, help="file, folder or glob of the nested events")
     source.add_argument("--source-format", default="parquet", choices=["parquet", "orc", "json"])
     source.add_argument(
-        "--sharded-source", action="store_true", help="it is stored by day: load without a shuffle"
+        "--sharded-source", action="store_true", help="it has one event_date=... folder per day"
     )
     days.add_argument("--start", type=_day, default=DEFAULT_RANGE.start, help="first day, yyyyMMdd")
     days.add_argument("--end", type=_day, default=DEFAULT_RANGE.end, help="last day, yyyyMMdd")
@@ -175,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     command("repair-double-loads", _repair_double_loads, root)
     command("update-buyers", _update_buyers, root)
     command("restate", _restate, root)
-    command("ingest-feed", _ingest_feed, root, source)
+    feed = command("ingest-feed", _ingest_feed, root)
+    feed.add_argument("--feed", required=True, help="Parquet table of the lines")
     stream = command("stream", _stream, root)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which input files appear")

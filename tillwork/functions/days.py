@@ -43,6 +43,12 @@ class DayRange:
         to_day(self.start)
         to_day(self.end)
 
+    @classmethod
+    def day_before(cls, run_date: date) -> "DayRange":
+        """The one day that the morning load of ``run_date`` is for."""
+        yesterday = day_text(run_date - timedelta(days=1))
+        return cls(yesterday, yesterday)
+
     def __len__(self) -> int:
         return max(0, (to_day(self.end) - to_day(self.start)).days + 1)
 

@@ -7,12 +7,12 @@ whole or not at all, so any run can be repeated.
 import logging
 from collections import Counter
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.days import DEFAULT_RANGE, DayRange, day_text
+from tillwork.functions.days import DEFAULT_RANGE, DayRange
 from tillwork.operators.events import flatten_events
 from tillwork.sources.day_table import DayTable
 from tillwork.sources.tables import scan_days
@@ -84,8 +84,7 @@ def ingest(
 
 def ingest_previous_day(source: DataFrame, landing: DayTable, run_date: date) -> DayLoad:
     """The scheduled morning load: the day before ``run_date``, unless it is there already."""
-    yesterday = day_text(run_date - timedelta(days=1))
-    (load,) = ingest(source, landing, DayRange(yesterday, yesterday))
+    (load,) = ingest(source, landing, DayRange.day_before(run_date))
     return load
 
 

@@ -1,4 +1,4 @@
-"""A Parquet table with one folder per ``event_date``."""
+"""A table with one folder per ``event_date``."""
 
 import secrets
 from collections.abc import Container
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.sources import files
 from tillwork.sources.settings import default_settings
-from tillwork.sources.tables import column_names, empty_table
+from tillwork.sources.tables import column_names, empty_table, strict_reader
 
 _DAY_PREFIX = "event_date="
 
@@ -28,6 +28,7 @@ class DayTable:
     schema: str
     regroup: bool = True
     sort_by: tuple[str, ...] = ()
+    file_format: str = "parquet"
 
     def read(self, days: Container[str] | None = None) -> DataFrame:
         """All rows, or those of some days; other days' folders are not even listed.
@@ -37,13 +38,13 @@ class DayTable:
         wanted = [day for day in self._day_folders() if days is None or day in days]
         if not wanted:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(
-            basePath=self.path, ignoreCorruptFiles=False, ignoreMissingFiles=False
-        )
+        reader = strict_reader(self.spark, self.schema, self.file_format)
+        folders = [f"{self.path}/{_DAY_PREFIX}{day}" for day in wanted]
+        # Left alone, Spark would start one listing task per folder.
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, listing):
-            rows = reader.parquet(*(f"{self.path}/{_DAY_PREFIX}{day}" for day in wanted))
+            rows = reader.load(folders, basePath=self.path)
         return rows.select(*column_names(self.schema))
 
     def write_days(self, rows: DataFrame) -> None:
@@ -68,7 +69,7 @@ class DayTable:
         # Each day costs a file however small it is, so a light write should still use all cores.
         no_floor = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         with default_settings(rows.sparkSession, no_floor):
-            rows.write.options(**options).parquet(self.path, mode, partitionBy="event_date")
+            rows.write.save(self.path, self.file_format, mode, "event_date", **options)
 
     def _day_folders(self) -> list[str]:
         names = [name for name in files.child_names(self.spark, self.path) if name[0] not in "._"]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +22,17 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
 
 
+def strict_reader(spark: SparkSession, schema: str, file_format: str) -> DataFrameReader:
+    """A reader that fails on a damaged file or record, even where the session would skip it."""
+    reader = spark.read.format(file_format).schema(schema)
+    return reader.options(mode="FAILFAST", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+
 def scan_table(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a file or folder with its declared types and column order, partitioned or not."""
-    return spark.read.load(path, format=file_format, schema=schema).select(*column_names(schema))
+    return strict_reader(spark, schema, file_format).load(path).select(*column_names(schema))
 
 
 def scan_range(events: DataFrame, days: DayRange) -> DataFrame:
