@@ -58,7 +58,7 @@ def test_any_text_survives_publishing(spark, reports):
     reports.publish(TITLE, frame(spark, rows, "text STRING, copy STRING"))
     lines = [["text", "copy"], *rows]
     assert list(parts(reports)) == [lines]
-    assert tuples(reports.read_lines(TITLE, 2)) == list(enumerate(lines))
+    assert tuples(reports.read_lines({TITLE: 2}).drop("report")) == list(enumerate(lines))
 
 
 def test_a_report_in_many_files_keeps_its_order(spark, reports, settings):
@@ -67,7 +67,7 @@ def test_a_report_in_many_files_keeps_its_order(spark, reports, settings):
     pieces = list(parts(reports))
     assert len(pieces) == 8 and all(piece[0] == ["n", "id"] for piece in pieces)
     assert [int(line[0]) for piece in pieces for line in piece[1:]] == list(range(3000))
-    numbered = reports.read_lines(TITLE, 2).select("row_no", F.col("cells")[0])
+    numbered = reports.read_lines({TITLE: 2}).select("row_no", F.col("cells")[0])
     assert tuples(numbered) == [(0, "n"), *((n + 1, str(n)) for n in range(3000))]
 
 

@@ -4,11 +4,11 @@ Each function runs a job in a new warehouse in the shared work folder and return
 read back. The data folder is never changed: jobs that alter the landing table get a copy of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import inputs, schemas
@@ -89,7 +89,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export stage alone: every cell of the three reports, headers included."""
     warehouse = _warehouse_with_marts(spark, data_dir)
     refresh.export_reports(warehouse)
-    lines = union_all(_published_lines(warehouse, mart) for mart in MARTS)
+    lines = _published_lines(warehouse)
     cells = lines.select("report", "row_no", F.posexplode("cells").alias("column_no", "cell"))
     return cells.withColumn("column_no", F.col("column_no").cast("long") + 1)
 
@@ -104,22 +104,24 @@ def refresh_reports(
     warehouse = _warehouse_with_history(spark, data_dir)
     refresh.refresh(inputs.shop_events(spark, data_dir), warehouse, days, min_rows=0)
 
-    def headlines(mart: Mart) -> DataFrame:
-        cells = {
-            name: F.nullif(F.col("cells")[n], F.lit(""))
+    def figure(column_of: Callable[[Mart], str]) -> Column:
+        cells = (
+            F.when(F.col("report") == mart.title, F.col("cells")[n])
+            for mart in MARTS
             for n, name in enumerate(column_names(mart.schema))
-        }
-        return _published_lines(warehouse, mart).where("row_no > 0").select(
-            "report",
-            "row_no",
-            F.col("cells")[0].alias("label"),
-            cells[mart.revenue_column].cast("double").alias("revenue"),
-            cells[mart.orders_column].cast("long").alias("order_count"),
-            cells.get("new_customers", F.lit(None)).cast("long").alias("new_customers"),
-            cells.get("total_sessions", F.lit(None)).cast("long").alias("total_sessions"),
+            if name == column_of(mart)
         )
-
-    return union_all(map(headlines, MARTS))
+        return F.nullif(F.coalesce(*cells), F.lit(""))
+
+    return _published_lines(warehouse).where("row_no > 0").select(
+        "report",
+        "row_no",
+        F.col("cells")[0].alias("label"),
+        figure(lambda mart: mart.revenue_column).cast("double").alias("revenue"),
+        figure(lambda mart: mart.orders_column).cast("long").alias("order_count"),
+        figure(lambda _: "new_customers").cast("long").alias("new_customers"),
+        figure(lambda _: "total_sessions").cast("long").alias("total_sessions"),
+    )
 
 
 def loaded_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,9 +275,9 @@ def _stored(mart: Mart, rows: DataFrame) -> DataFrame:
     return warehouse.read_mart(mart).orderBy(*mart.order)
 
 
-def _published_lines(warehouse: Warehouse, mart: Mart) -> DataFrame:
-    lines = warehouse.reports.read_lines(mart.title, len(column_names(mart.schema)))
-    return lines.withColumn("report", F.lit(mart.title))
+def _published_lines(warehouse: Warehouse) -> DataFrame:
+    widths = {mart.title: len(column_names(mart.schema)) for mart in MARTS}
+    return warehouse.reports.read_lines(widths)
 
 
 def _load_log(spark: SparkSession, loads: Sequence[DayLoad], **counts: Sequence[int]) -> DataFrame:

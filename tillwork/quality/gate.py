@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.marts.catalog import Mart
@@ -27,27 +27,27 @@ def check_mart(mart: Mart, rows: DataFrame, min_rows: int = 1) -> DataFrame:
 
     Nulls in columns that may rightly be null are counted, but do not block.
     """
-
-    def check(name: str, column: str, failures: Column, blocking: bool = True) -> Column:
-        return F.struct(
-            F.lit(name).alias("check_name"),
-            F.lit(column).alias("column_name"),
-            F.col("row_count").alias("checked_rows"),
-            failures.cast("long").alias("failures"),
-            (failures.cast("long") == 0).alias("passed"),
-            F.lit(blocking).alias("blocking"),
-        )
-
     watched = mart.never_null + mart.rarely_null
     nulls = (F.count_if(F.isnull(name)).alias(name) for name in watched)
     repeats = {name: check_unique(rows, [name]).agg(F.count("*")).scalar() for name in mart.unique}
-    checks = F.array(
-        *(check("not_null", name, F.col(name), name in mart.never_null) for name in watched),
-        *(check("unique", name, repeated) for name, repeated in repeats.items()),
-        check("row_count", "*", F.col("row_count") < min_rows),
+    failures = {
+        **{("not_null", name): F.col(name) for name in watched},
+        **{("unique", name): repeated for name, repeated in repeats.items()},
+        ("row_count", "*"): (F.col("checked_rows") < min_rows).cast("long"),
+    }
+    listed = (F.struct(*map(F.lit, check), count.alias("n")) for check, count in failures.items())
+    counts = rows.agg(F.count("*").alias("checked_rows"), *nulls)
+    counts = counts.withColumn("listed", F.array(*listed))
+    checks = counts.select("*", F.inline("listed").alias("check_name", "column_name", "failures"))
+    return checks.select(
+        F.lit(mart.name).alias("mart"),
+        "check_name",
+        "column_name",
+        "checked_rows",
+        "failures",
+        F.expr("failures = 0").alias("passed"),
+        (~F.col("column_name").isin(*mart.rarely_null)).alias("blocking"),
     )
-    counts = rows.agg(F.count("*").alias("row_count"), *nulls).select(checks.alias("checks"))
-    return counts.select(F.lit(mart.name).alias("mart"), F.inline("checks"))
 
 
 def enforce(checks: DataFrame) -> None:

@@ -43,4 +43,4 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     products = top_products(inputs.shop_events(spark, data_dir))
     reports.publish(PRODUCTS.title, products, order_by=PRODUCTS.order)
     cells = (F.col("cells")[n].alias(name) for n, name in enumerate(products.columns))
-    return reports.read_lines(PRODUCTS.title, len(products.columns)).select("row_no", *cells)
+    return reports.read_lines({PRODUCTS.title: len(products.columns)}).select("row_no", *cells)

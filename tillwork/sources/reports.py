@@ -1,7 +1,7 @@
 """Named reports as ordered CSV text, written by the executors."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from tillwork.functions.days import utc_day
+from tillwork.operators.joins import union_all
 from tillwork.operators.ordered import SlicedWindow, total_of
 
 # RFC 4180 quoting, and no trimming, so that every text comes back as it was.
@@ -85,17 +86,12 @@ class ReportFolder:
         reader = self.spark.read.options(header=True, mode="FAILFAST", **_CSV_READING)
         return reader.schema(schema).csv(self.folder(title))
 
-    def read_lines(self, title: str, width: int) -> DataFrame:
-        """The lines as published: ``row_no``, 0 for the header, and the text ``cells``."""
-        texts = StructType([StructField(f"cell_{n}", StringType()) for n in range(width)])
-        reader = self.spark.read.schema(texts).options(**_CSV_READING)
-        # One task reads each multi-line file from its start, so ids rise with the line number.
-        lines = reader.csv(self.folder(title)).select(
-            F.array(*(F.coalesce(name, F.lit("")) for name in texts.names)).alias("cells"),
-            F.col("_metadata.file_name").alias("file"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        return _number_lines(lines)
+    def read_lines(self, widths: Mapping[str, int]) -> DataFrame:
+        """The lines of the reports with these titles and numbers of columns, as published.
+
+        Each has its ``report``, its ``row_no``, which is 0 for the header, and its text ``cells``.
+        """
+        return _number_lines(union_all(self._file_lines(*report) for report in widths.items()))
 
     def folder(self, title: str) -> str:
         """Where the files of a report lie."""
@@ -103,16 +99,30 @@ class ReportFolder:
             raise ValueError(f"a report title has letters, digits, blanks and dashes: {title!r}")
         return f"{self.path}/report={title}"
 
+    def _file_lines(self, title: str, width: int) -> DataFrame:
+        texts = StructType([StructField(f"cell_{n}", StringType()) for n in range(width)])
+        reader = self.spark.read.schema(texts).options(**_CSV_READING)
+        cells = F.transform(F.array(*texts.names), lambda cell: F.coalesce(cell, F.lit("")))
+        # One task reads each multi-line file from its start, so ids rise with the line number.
+        return reader.csv(self.folder(title)).select(
+            F.lit(title).alias("report"),
+            cells.alias("cells"),
+            F.col("_metadata.file_name").alias("file"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number data lines across files. Each file repeats the header, which is returned once."""
-    is_data = F.row_number().over(Window.partitionBy("file").orderBy("position")) > 1
     part = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
-    in_report = SlicedWindow([], ["part", "file", "position"], F.col("part"))
+    in_part = Window.partitionBy("report", "part").orderBy("file", "position")
+    is_data = F.equal_null("file", F.lag("file").over(in_part))
+    in_report = SlicedWindow(["report"], ["part", "file", "position"], F.col("part"))
     counted = in_report.with_preceding(
-        lines.withColumns({"is_data": is_data, "part": part}),
+        lines.withColumn("part", part).withColumn("is_data", is_data),
         lines_before=total_of(F.lit(1)),
         rows_before=total_of(F.col("is_data").cast("long")),
     )
-    row_no = F.when(F.col("is_data"), F.col("rows_before") + 1).otherwise(0)
-    return counted.where("is_data OR lines_before = 0").select(row_no.alias("row_no"), "cells")
+    return counted.where("is_data OR lines_before = 0").selectExpr(
+        "report", "if(is_data, rows_before + 1, 0) AS row_no", "cells"
+    )
