@@ -6,10 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tillwork.sources.scratch import work_folder
+from tillwork.sources.settings import default_settings
 from tillwork.sources.tables import scan_table
 from tillwork.streaming.job import StreamJob
 
 _MIN_BATCHES = 3
+_FILES_PER_PARTITION = 16
 
 
 def replay(job: StreamJob, table: str) -> DataFrame:
@@ -27,7 +29,10 @@ def replay(job: StreamJob, table: str) -> DataFrame:
         writer.option("maxRecordsPerFile", math.ceil(rows.count() / _MIN_BATCHES)).parquet(table)
         paths = scan_table(job.spark, table, job.input_schema).inputFiles()
 
-    job.run(table, file_pattern=min(paths).rpartition("/")[2])
+    # The first run fixes the number of state partitions, which Spark does not adapt afterwards.
+    partitions = max(job.spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_PARTITION)
+    with default_settings(job.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        job.run(table, file_pattern=min(paths).rpartition("/")[2])
     fair_share = max(1, len(paths) // (_MIN_BATCHES - 1))
     replace(job, files_per_batch=min(job.files_per_batch, fair_share)).run(table)
     return job.read()
