@@ -191,6 +191,16 @@ def test_repair_rewrites_only_doubled_days(spark, source, landing):
     assert stored_files(landing) == repaired
 
 
+def test_repair_does_not_mistake_merged_events_for_a_reload(spark, source, landing):
+    landing.write_days(flatten_events(source, LOADED_AT))
+    maintenance.merge_late_events(frame(spark, EVENTS + LATE[:1]), landing)
+    with pytest.raises(ValueError, match="not the largest on 20210101"):
+        maintenance.repair_double_loads(landing)
+    assert day_sizes(landing) == [4, 3, 3]
+    maintenance.repair_double_loads(landing, force=True)
+    assert day_sizes(landing) == [1, 3, 3]
+
+
 def test_buyer_upserts_write_only_what_moved(spark, source, warehouse):
     buyers = warehouse.buyers
     maintenance.upsert_first_purchases(frame(spark, EVENTS + LATE), buyers)

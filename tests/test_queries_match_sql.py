@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -8,8 +10,26 @@ from tillwork.registry import all_queries, sql_for
 STATED = [query for query in all_queries().values() if sql_for(query)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query))
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, case["query"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query))
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from contextlib import ExitStack
 from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -155,3 +156,12 @@ def test_default_settings_yield_to_the_user_and_do_not_last(spark):
     with default_settings(spark, {unset: "5", chosen: "5"}):
         assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("5", "8")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_default_setting_lasts_until_all_overlapping_blocks_have_ended(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later_block:
+        with default_settings(spark, {key: "5"}):
+            later_block.enter_context(default_settings(spark, {key: "5"}))
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None

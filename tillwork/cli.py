@@ -91,7 +91,7 @@ def _merge_late_events(spark: SparkSession, options: argparse.Namespace) -> None
 
 def _repair_double_loads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep only the latest load of each day."""
-    days = maintenance.repair_double_loads(Warehouse(spark, options.root).landing)
+    days = maintenance.repair_double_loads(Warehouse(spark, options.root).landing, options.force)
     log.info("%d days repaired", days.where("load_count > 1").count())
 
 
@@ -181,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     command("transform", _transform, root, source, days, years)
     command("export", _export, root)
     command("merge-late-events", _merge_late_events, root, source)
-    command("repair-double-loads", _repair_double_loads, root)
+    repair = command("repair-double-loads", _repair_double_loads, root)
+    repair.add_argument("--force", action="store_true", help="even if an earlier load was larger")
     command("update-buyers", _update_buyers, root)
     command("restate", _restate, root)
     feed = command("ingest-feed", _ingest_feed, root)

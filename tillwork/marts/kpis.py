@@ -1,4 +1,4 @@
-"""The daily and weekly marts, each from one scan of the cleaned events and without a join.
+"""The daily and weekly marts, each from one pass over purchases and session starts, with no join.
 
 Events shrink step by step: to distinct orders and sessions, to one row per period and buyer, and
 to one row per period. The first shuffle is keyed by order or session and so spreads any user. By
@@ -75,6 +75,7 @@ def buyer_totals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     Whatever belongs to no buyer, sessions included, is on the group's row with a null user. Money
     is null without a purchase, and sessions are null without a session start.
     """
+    # Other events lose their name and user, and so shrink to one row per group before the shuffle.
     counts = named(PURCHASE, SESSION_START)
     units = events.groupBy(
         *keys,

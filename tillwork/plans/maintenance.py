@@ -41,10 +41,13 @@ def merge_late_events(source: DataFrame, landing: DayTable) -> DataFrame:
     return landing.read(days).where(F.col("ingested_at") == now)
 
 
-def repair_double_loads(landing: DayTable) -> DataFrame:
+def repair_double_loads(landing: DayTable, force: bool = False) -> DataFrame:
     """Keep only each day's latest load, rewriting just the days that were loaded more than once.
 
     Returns for every day its ``load_count`` and ``rows_before``, and the ``revenue_removed``.
+
+    Merged late events look like a small latest load, and keeping only those would lose the day.
+    So a latest load that is smaller than an earlier one stops the job, unless ``force`` is set.
     """
     loads = landing.read().groupBy("event_date", "ingested_at").agg(
         F.count("*").alias("rows"), F.sum(on_purchase("purchase_revenue")).alias("revenue")
@@ -57,12 +60,15 @@ def repair_double_loads(landing: DayTable) -> DataFrame:
             F.count("*").alias("load_count"),
             F.sum("rows").alias("rows_before"),
             total(F.when(superseded, F.col("revenue"))).alias("revenue_removed"),
+            (F.max_by("rows", "ingested_at") < F.max("rows")).alias("shrinks"),
         )
     )
+    if not force and (shrinking := days_of(days.where("shrinks"))):
+        raise ValueError(f"the latest load is not the largest on {', '.join(sorted(shrinking))}")
     keep = days.where("load_count > 1").selectExpr("event_date", "latest_load AS ingested_at")
     if doubled := days_of(keep):
         landing.write_days(landing.read(doubled).join(keep, keep.columns, "left_semi"))
-    return days.drop("latest_load")
+    return days.drop("latest_load", "shrinks")
 
 
 def upsert_first_purchases(events: DataFrame, buyers: KeyedTable) -> int:

@@ -193,7 +193,7 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day loses when only its latest load is kept."""
     landing = _warehouse_with_history(spark, data_dir).landing
-    repairs = maintenance.repair_double_loads(landing)
+    repairs = maintenance.repair_double_loads(landing, force=True)
     after = landing.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
     return repairs.join(after, "event_date", "left").select(
         "event_date", "load_count", "rows_before", "rows_after", "revenue_removed"

@@ -1,5 +1,7 @@
 """Each way of storing rows, tried out on a data folder and read back."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and engaged events per name, asked in SQL of a view of the cleaned events."""
-    tables.materialize_view(inputs.cleaned_events(spark, data_dir), "cleaned_events")
-    return spark.sql(
-        """SELECT event_name, count(*) AS row_count, count_if(session_engaged) AS engaged_rows
-           FROM cleaned_events GROUP BY event_name"""
+    view = f"cleaned_events_{uuid.uuid4().hex}"
+    tables.materialize_view(inputs.cleaned_events(spark, data_dir), view)
+    counts = spark.sql(
+        f"""SELECT event_name, count(*) AS row_count, count_if(session_engaged) AS engaged_rows
+            FROM {view} GROUP BY event_name"""
     )
+    spark.catalog.dropTempView(view)
+    return counts
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,33 @@
 """Session settings that one step needs and that must not outlast it."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_lock = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block. Whatever the user has set explicitly wins."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+    """Apply settings for the length of a block. Whatever the user has set explicitly wins.
+
+    Blocks of several threads may overlap; a setting stays until the last of them has ended.
+    """
+    with _lock:
+        ours = [k for k in settings if _open_blocks[spark, k] or spark.conf.get(k, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _lock:
+            for key in ours:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
