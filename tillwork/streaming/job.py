@@ -79,6 +79,10 @@ class StreamJob(ABC):
         """A writer to an append-only table. Spark's file log makes each batch count once."""
         return rows.writeStream.format("parquet").option("path", f"{self.root}/{name}")
 
+    def day_appender(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        """An appender by day. Rows are regrouped, or each task would write a file for each day."""
+        return self.appender(rows.hint("rebalance", "event_date"), name).partitionBy("event_date")
+
     def appended(self, name: str, schema: str) -> DataFrame:
         """The rows of an append-only table; none before the first batch."""
         path = f"{self.root}/{name}"

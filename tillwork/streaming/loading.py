@@ -24,8 +24,7 @@ class IngestEvents(StreamJob):
     used_columns = (*EVENT_KEY, "event_params", "traffic_source", "ecommerce", "device", "geo")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        landing = self.appender(flatten_events(stream), "raw_events").partitionBy("event_date")
-        return {"raw_events": landing}
+        return {"raw_events": self.day_appender(flatten_events(stream), "raw_events")}
 
     def read(self) -> DataFrame:
         return self.appended("raw_events", schemas.RAW_EVENTS)
@@ -40,7 +39,7 @@ class CloseDays(StreamJob):
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         in_time = F.unix_micros("arrived_at") <= utc_micros(parse_day(), 3, LOAD_HOUR)
         return {
-            "accepted": self.appender(stream.where(in_time), "accepted").partitionBy("event_date"),
+            "accepted": self.day_appender(stream.where(in_time), "accepted"),
             "late": self.appender(stream.where(~in_time.eqNullSafe(True)), "late"),
         }
 
