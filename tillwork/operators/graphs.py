@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import lookup, union_all
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, supersede
 
 _STEPS_PER_SAVE = 10
 _RELAY = -1
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
     return links
 
 

@@ -7,28 +7,28 @@ the query to it. In such a file, ``${name}`` stands for the text of the library'
 
 import importlib
 import inspect
-import pkgutil
 import re
 from collections.abc import Callable
-from importlib.util import find_spec
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillwork
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = """
+    customers journeys marts models operators plans products quality sketches sources streaming
+    trends
+""".split()
+
 
 def all_queries() -> dict[str, Query]:
-    """Every query, by name."""
+    """Every query over the shop's tables, by name."""
     queries = {}
-    for package in pkgutil.iter_modules(tillwork.__path__, "tillwork."):
-        if package.ispkg and find_spec(f"{package.name}.queries"):
-            module = importlib.import_module(f"{package.name}.queries")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    queries[name] = function
+    for package in _PACKAGES:
+        module = importlib.import_module(f"tillwork.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                queries[name] = function
     return queries
 
 

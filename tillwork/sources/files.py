@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path exists. A store that cannot be reached raises instead of saying no."""
@@ -21,14 +23,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in paths.split("//\n") if path)
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
+def make_own(spark: SparkSession, folder: str) -> None:
+    """Create a folder that this run may remove again. It must not exist yet."""
     if exists(spark, folder):
         raise FileExistsError(folder)
     location = _location(spark, folder)
-    file_system = _file_system(spark, location)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    _file_system(spark, location).mkdirs(location)
+    _own_folders.add(folder)
+
+
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Create a folder that is removed when the application ends, if not before."""
+    make_own(spark, folder)
+    location = _location(spark, folder)
+    _file_system(spark, location).deleteOnExit(location)
+
+
+def is_own(folder: str) -> bool:
+    """Whether this run created the folder, and has not removed it since."""
+    return folder in _own_folders
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run created. Any other path is refused."""
+    if not is_own(folder):
+        raise PermissionError(f"{folder} was not created by this run")
+    location = _location(spark, folder)
+    _file_system(spark, location).delete(location, True)
+    _own_folders.remove(folder)
 
 
 def _java_class(spark: SparkSession, name: str):

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.sources import files
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def work_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
@@ -22,9 +25,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows, so they are broadcast only when they have been measured to be small.
     """
     spark = rows.sparkSession
-    path = f"{work_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = work_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for rows in stored:
+        files.remove_own(rows.sparkSession, _folder_of.pop(rows))
+
+
+def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and free the pass that it was computed from."""
+    following = materialize(rows)
+    release(stored)
+    return following
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,5 +52,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwork-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
