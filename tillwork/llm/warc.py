@@ -63,17 +63,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     offset = F.coalesce(F.sum("length").over(earlier), F.lit(0))
     fragments = fragments.withColumn("offset", offset).where("length > 0")
 
-    # A payload may quote the marker. What follows is then still inside the declared length.
-    claimed_until = F.max(F.col("offset") + F.col("declared_length")).over(earlier)
-    is_quoted = F.coalesce(F.col("offset") < claimed_until, F.lit(False))
-    fragments = fragments.withColumn("opens", F.when(~is_quoted, F.col("offset")))
-    fragments = fragments.withColumn("start", F.max("opens").over(in_file))
-
     def in_order(value: Column) -> Column:
         parts = F.sort_array(F.collect_list(F.struct("offset", value.alias("part"))))
         return F.array_join(parts["part"], "")
 
-    return fragments.groupBy("archive", F.col("start").alias("offset")).agg(
+    records = _with_record_start(fragments).groupBy("archive", F.col("start").alias("offset"))
+    return records.agg(
         F.sum("length").alias("length"),
         *(F.min_by(name, "offset").alias(name) for name in ("record_id", "target_uri")),
         F.sha2(in_order(F.concat("marker", "digest")), 256).alias("digest"),
@@ -81,6 +76,27 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_record_start(fragments: DataFrame) -> DataFrame:
+    """Add the ``start`` of the record that each fragment is a part of.
+
+    A payload may quote the marker, and what follows is then still inside its record's declared
+    length. Such a claim is believed only if it ends just where a fragment does, so that a damaged
+    or merely quoted length cannot swallow the records after it.
+    """
+    offset, is_claim = F.col("offset"), F.col("until") > F.col("offset") + F.col("length")
+    ends = F.array(offset + F.col("length"), offset + F.greatest("declared_length", "length"))
+    is_confirmed = F.bool_or(~is_claim).over(Window.partitionBy("archive", "until"))
+    by_offset = Window.partitionBy("archive").orderBy("offset")
+    claimed_until = F.max("believed").over(by_offset.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        fragments.withColumn("until", F.explode(F.array_distinct(ends)))
+        .withColumn("believed", F.when(is_confirmed, F.col("until")))
+        .withColumn("opens", F.when(offset >= F.coalesce(claimed_until, offset), offset))
+        .withColumn("start", F.max("opens").over(by_offset))
+        .where(~is_claim)
+    )
+
+
 def _fragments(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches between version markers, which ``split`` and ``turn`` put in file order."""
     reader = spark.read.options(lineSep=_MARKER, ignoreCorruptFiles=True)
