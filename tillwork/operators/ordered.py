@@ -1,10 +1,9 @@
 """Running totals, previous values and as-of lookups that survive a dominant key.
 
 A plain window sends all rows of a key to one task, and a shared fallback id can own a third of a
-table. Here a key's rows are cut into ordered slices, such as clock hours. Each slice is scanned on
-its own, and only the rows at its edges meet those of the key's other slices to pass results on.
-No task holds more than one slice of a key, or two rows per slice. The input is read once, nothing
-is joined or sampled, and the result is exactly that of the plain window.
+table. Here a key's rows are cut into ordered slices, such as clock hours, and each slice is scanned
+on its own. What the earlier slices pass on comes from one summary per slice, which is joined back.
+The rows are read twice but shuffled once, and the result is exactly that of the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,25 +18,29 @@ from tillwork.functions.numbers import as_column, floor_div, zero_fill
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of ``value`` whose results for an earlier and a later stretch can be merged."""
+    """The sum of ``value`` if it ``adds_up``, or else its last value that is not null."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    adds_up: bool
+
+    def running(self, values: Column, window: WindowSpec) -> Column:
+        """The fold of the values on the window's earlier rows."""
+        folded = F.sum(values) if self.adds_up else F.last(values, ignorenulls=True)
+        return folded.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def merge(self, early: Column, late: Column) -> Column:
+        """The fold of an earlier and a later stretch together."""
+        return zero_fill(early) + zero_fill(late) if self.adds_up else F.coalesce(late, early)
 
 
 def total_of(value: Column | str) -> Fold:
     """The sum of the values; 0 if there are none."""
-    return Fold(as_column(value), F.sum, lambda early, late: zero_fill(early) + zero_fill(late))
+    return Fold(as_column(value), adds_up=True)
 
 
 def latest_of(value: Column | str) -> Fold:
     """The last value that is not null; null if there is none."""
-    return Fold(
-        as_column(value),
-        lambda values: F.last(values, ignorenulls=True),
-        lambda early, late: F.coalesce(late, early),
-    )
+    return Fold(as_column(value), adds_up=False)
 
 
 @dataclass(frozen=True)
@@ -54,54 +57,34 @@ class SlicedWindow:
 
     def with_preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold, taken over all rows of the group that come before this one."""
-        inside, across = self._inside_slice(), self._across_edges()
-        earlier = (Window.unboundedPreceding, -1)
-        local, carried, merged = {"_edge": F.lead(F.lit(1)).over(inside).isNull()}, {}, {}
-        for name, fold in folds.items():
-            value, carry = f"_value_{name}", f"_carry_{name}"
-            local[value] = fold.value
-            local[name] = fold.aggregate(fold.value).over(inside.rowsBetween(*earlier))
-            whole_slice = fold.merge(F.col(name), F.col(value))
-            earlier_slices = fold.aggregate(whole_slice).over(across.rowsBetween(*earlier))
-            carried[carry] = F.when(F.col("_edge"), earlier_slices)
-            handed_on = F.first(carry, ignorenulls=True).over(self._slice())
-            merged[name] = fold.merge(handed_on, F.col(name))
-        return (
-            rows.withColumn("_slice", self.slice_id)
-            .withColumns(local)
-            .withColumns(carried)
-            .withColumns(merged)
-            .select(*rows.columns, *folds)
-        )
+        # As one struct, the key matches its own nulls, and the join reuses the window's shuffle.
+        sliced = rows.withColumn("_part", F.struct(*self.keys, self.slice_id.alias("_slice")))
+        inside = Window.partitionBy("_part").orderBy(*map(self._direction, self.order))
+        local = {name: fold.running(fold.value, inside) for name, fold in folds.items()}
+        merged = {name: fold.merge(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()}
+        joined = sliced.withColumns(local).join(self._passed_on(sliced, folds), "_part")
+        return joined.withColumns(merged).select(*rows.columns, *folds)
 
     def with_previous(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add the values that ``columns`` have on the group's previous row, as ``lag`` does."""
-        inside, across = self._inside_slice(), self._across_edges()
-        opens = F.row_number().over(inside) == 1
-        local = {"_opens": opens, "_edge": opens | F.lead(F.lit(1)).over(inside).isNull()}
-        bridged = {}
-        for name, column in columns.items():
-            local[name] = F.lag(column).over(inside)
-            from_last_slice = F.lag(column).over(across)
-            bridged[name] = F.when(F.col("_opens"), from_last_slice).otherwise(F.col(name))
-        return (
-            rows.withColumn("_slice", self.slice_id)
-            .withColumns(local)
-            .withColumns(bridged)
-            .select(*rows.columns, *columns)
-        )
-
-    def _slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice")
-
-    def _inside_slice(self) -> WindowSpec:
-        return self._slice().orderBy(*map(self._direction, self.order))
-
-    def _across_edges(self) -> WindowSpec:
-        """Brings a group's edge rows together, while the others stay spread over their slices."""
-        place = F.when(~F.col("_edge"), F.col("_slice"))
-        order = map(self._direction, self.order)
-        return Window.partitionBy(*self.keys, "_edge", place).orderBy(*order)
+        values = F.struct(*(F.col(column).alias(name) for name, column in columns.items()))
+        preceded = self.with_preceding(rows, _previous=latest_of(values))
+        return preceded.select(*rows.columns, "_previous.*")
+
+    def _passed_on(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """Per slice, each fold over all earlier slices of its group."""
+
+        def summary(fold: Fold) -> Column:
+            if fold.adds_up:
+                return F.sum(fold.value)
+            place = F.when(fold.value.isNotNull(), F.struct(*self.order))
+            return (F.min_by if self.descending else F.max_by)(fold.value, place)
+
+        slices = sliced.groupBy("_part").agg(*(summary(f).alias(name) for name, f in folds.items()))
+        group = Window.partitionBy(*(f"_part.{key}" for key in self.keys))
+        across = group.orderBy(self._direction("_part._slice"))
+        earlier = (f.running(F.col(name), across).alias(f"_{name}") for name, f in folds.items())
+        return slices.select("_part", *earlier)
 
     def _direction(self, column: str) -> Column:
         return F.desc(column) if self.descending else F.asc(column)

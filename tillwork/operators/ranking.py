@@ -14,15 +14,18 @@ from tillwork.sources.scratch import materialize
 
 
 def standings(
-    rows: DataFrame, measure: str, weight: Column | None = None, descending: bool = True
+    rows: DataFrame, *measures: str, weight: Column | None = None, descending: bool = True
 ) -> DataFrame:
-    """Per distinct value of ``measure``: the weight ``tied`` at it and that strictly ``ahead``.
+    """Per distinct value of each measure: the weight ``tied`` at it and that strictly ``ahead``.
 
-    Each row weighs 1 by default. Ties are merged before the shuffle, however many there are.
+    A row's ``measure`` names the column that holds its value; the others are null. Each input row
+    weighs 1 by default. Ties are merged before the shuffle, however many there are.
     """
-    ties = rows.groupBy(measure).agg(F.sum(F.lit(1) if weight is None else weight).alias("tied"))
-    by_value = SlicedWindow([], [measure], magnitude_slice(measure), descending)
-    return by_value.with_preceding(ties, ahead=total_of("tied"))
+    named = rows.withColumn("measure", F.explode(F.lit(list(measures))))
+    values = (F.when(F.col("measure") == name, F.col(name)).alias(name) for name in measures)
+    tied = F.sum(F.lit(1) if weight is None else weight).alias("tied")
+    by_value = SlicedWindow(["measure"], measures, magnitude_slice(F.coalesce(*measures)), descending)
+    return by_value.with_preceding(named.groupBy("measure", *values).agg(tied), ahead=total_of("tied"))
 
 
 def with_ranks(rows: DataFrame, **measures: str) -> DataFrame:
@@ -30,10 +33,10 @@ def with_ranks(rows: DataFrame, **measures: str) -> DataFrame:
 
     The rows are read more than once and should be stored.
     """
-    ranked = rows
+    ranked, levels = rows, materialize(standings(rows, *measures.values()))
     for name, measure in measures.items():
-        ranks = standings(rows, measure).select(measure, (F.col("ahead") + 1).alias(name))
-        ranked = lookup(ranked, ranks, [measure])
+        own = levels.where(F.col("measure") == measure)
+        ranked = lookup(ranked, own.select(measure, (F.col("ahead") + 1).alias(name)), [measure])
     return ranked
 
 
