@@ -7,11 +7,11 @@ to the shared folder, and a lost executor costs no more than the passes since th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.numbers import total
 from tillwork.operators.joins import lookup, union_all
-from tillwork.sources.scratch import materialize, supersede
+from tillwork.sources.scratch import materialize, release, supersede
 
 _STEPS_PER_SAVE = 10
-_RELAY = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,44 +41,43 @@ def pagerank(
     outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outgoing"))
     nodes = nodes.select("node").join(outgoing, "node", "left")
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    even_share = 1 / max(1, nodes.count())
-    # Stored by target, moves are summed up before the shuffle while the scores can be broadcast.
-    moves = materialize(_moves(nodes, edges, even_share).hint("rebalance", "target"))
+    moves, even_share = materialize(_moves(nodes, edges)), 1 / max(1, nodes.count())
 
-    even = F.when(F.col("target") != _RELAY, even_share).otherwise(0.0)
-    score = damping * F.sum(F.col("score") * F.col("chance")) + (1 - damping) * even
-    previous = F.sum(F.when(F.col("stays"), F.col("score")))
-    step = (score.alias("score"), F.abs(score - previous).alias("change"))
-    arrival = F.col("target").alias("id")
-
-    scores, error = moves.where("stays").select("id", even.alias("score")), 1.0
+    # The mass that jumps is one number, renewed at each save. Whatever it is in between, the steps
+    # head for the true scores times a factor, which dividing by their total takes out again.
+    scores = materialize(nodes.select("id", F.lit(even_share).alias("score")))
+    mass, jumping, error = 1.0, 1 - damping, 1.0
     while error > tolerance:
-        for _ in range(_STEPS_PER_SAVE):
-            scores = lookup(scores, moves, ["id"]).groupBy(arrival).agg(*step)
-        scores = materialize(scores)
-        error = scores.agg(F.sum("change")).first()[0] * damping / (1 - damping)
-    real_total = scores.where(F.col("id") != _RELAY).agg(F.sum("score")).scalar()
-    return nodes.join(scores, "id").select("node", (F.col("score") / real_total).alias("score"))
+        scores = supersede(scores, _walk(scores, moves, damping, jumping * even_share))
+        stuck = F.when(F.col("dead_end"), F.col("score"))
+        mass, stuck, change = scores.agg(total("score"), total(stuck), total("change")).first()
+        jumping = (1 - damping) * mass + damping * stuck
+        error = 2 * change * damping / (1 - damping) / (mass or 1)
+    release(moves)
+    return nodes.join(scores, "id").select("node", (F.col("score") / mass).alias("score"))
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, even_share: float) -> DataFrame:
-    """The ``chance`` of each move from ``id`` to ``target``, and a ``stays`` row for every node.
+def _moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``chance`` of each move from ``id`` to ``target``.
 
-    Dead ends lead to a relay node, which leads everywhere. That keeps the real nodes in their
-    proportions, and spares each step a global sum of the score that is stuck in dead ends.
+    A further move without any chance keeps each node in the scores, and tells if it is a dead end.
     """
     numbered = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"])
     numbered = lookup(numbered, nodes.selectExpr("node AS dst", "id AS target"), ["dst"])
-    relay, to_node = F.lit(_RELAY), F.col("id").alias("target")
-    with_relay = nodes.select("id").union(nodes.sparkSession.range(_RELAY, _RELAY + 1))
-    return union_all(
-        [
-            numbered.selectExpr("id", "target", "weight / outgoing AS chance"),
-            nodes.where("outgoing IS NULL").selectExpr("id", f"{_RELAY} AS target", "1D AS chance"),
-            nodes.select(relay.alias("id"), to_node, F.lit(even_share).alias("chance")),
-            with_relay.selectExpr("id", "id AS target", "0D AS chance", "true AS stays"),
-        ]
-    )
+    stays = nodes.selectExpr("id", "id AS target", "0D AS chance", "outgoing IS NULL AS dead_end")
+    return union_all([numbered.selectExpr("id", "target", "weight / outgoing AS chance"), stays])
+
+
+def _walk(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The scores some steps later. The steps form one plan, and share one shuffle of the moves."""
+    score = damping * F.sum(F.col("score") * F.col("chance")) + jump
+    previous = F.sum(F.when(F.isnotnull("dead_end"), F.col("score")))
+    step = {"score": score, "change": F.abs(score - previous), "dead_end": F.max("dead_end")}
+    for _ in range(_STEPS_PER_SAVE):
+        moved = lookup(scores.select("id", "score"), moves, ["id"])
+        arrivals = moved.groupBy(F.col("target").alias("id"))
+        scores = arrivals.agg(*(column.alias(name) for name, column in step.items()))
+    return scores
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
