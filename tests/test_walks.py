@@ -50,13 +50,36 @@ def test_without_conversions_there_is_nothing_to_attribute(spark):
     assert tuples(result) == [("(not set)", 1, 0.0, None, None)]
 
 
-def test_a_chain_too_large_to_invert_gets_the_same_answer(spark):
-    rows = [("a", "a", 900, 0), ("a", "b", 3, 0), ("b", "c", 2, 0), ("b", "b", 700, 0)]
-    rows += [("c", "a", 1, 0), ("c", "b", 1, 0), ("d", "a", 1, 0)]
-    rows += [("a", None, 9, 4), ("b", None, 30, 0), ("c", None, 40, 30)]
-    moves = frame(spark, rows, "src STRING, dst STRING, moves BIGINT, conversions BIGINT")
-    inverted = tuples(conversions_through(moves))
-    assert_rows(conversions_through(moves, direct_states=0), inverted, 1e-12)
+def sparse_chain(states, seed=0):
+    rng = np.random.default_rng(seed)
+    for src in range(states):
+        targets = rng.choice(states, 4, replace=False)
+        yield from ((src, dst, rng.integers(1, 9), 0) for dst in targets.tolist())
+        yield src, None, 4, rng.integers(0, 3)
+
+
+def slow_chain():
+    """A ring that takes millions of moves to leave, a long corridor and endless self-moves."""
+    yield from ((n, (n + 1) % 4, 10**6, 0) for n in range(4))
+    yield from ((n, n + 1, 2, 0) for n in range(4, 60))
+    yield from [(3, None, 3, 1), (60, 0, 1, 0), (60, None, 1, 1), (60, 60, 10**9, 0), (61, 2, 2, 0)]
+
+
+@pytest.mark.parametrize(
+    "rows", [[*sparse_chain(9)], [*sparse_chain(2000)], [*slow_chain()]], ids=["9", "2000", "slow"]
+)
+def test_chains_of_any_size_and_pace_equal_the_inverted_matrix(spark, rows):
+    size = 1 + max(src for src, *_ in rows)
+    flows, converting = np.zeros((size, size)), np.zeros(size)
+    for src, dst, count, conversions in rows:
+        flows[src, src] += count
+        converting[src] += conversions
+        if dst is not None:
+            flows[src, dst] -= count
+    inverse = np.linalg.inv(flows)
+    moves = frame(spark, rows, "src BIGINT, dst BIGINT, moves BIGINT, conversions BIGINT")
+    expected = (inverse @ converting / inverse.diagonal()).tolist()
+    assert_rows(conversions_through(moves), enumerate(expected), 1e-10)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])

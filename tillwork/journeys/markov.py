@@ -2,24 +2,32 @@
 
 Moves have a ``src``, a ``dst``, their number in ``moves``, and ``conversions``. A null ``dst`` ends
 the walk, and ``conversions`` says how many of those endings were successes.
+
+Every state poses a problem of its own, and blocks of them go to different tasks. A task holds the
+distinct moves and one vector over the states, so nothing of the size of states squared is built.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.numbers import total, zero_fill
-from tillwork.operators.joins import lookup
+from tillwork.functions.numbers import share, zero_fill
+from tillwork.operators.joins import lookup, spread, union_all
+from tillwork.operators.ranking import with_ranks
 from tillwork.sources.scratch import materialize
 
-# Up to this many states, the chain is a matrix of at most 8 MB and is solved directly.
-DIRECT_STATES = 1_000
+# Places in a vector. The states follow, from 2.
+_CONVERTED, _LOST = 0, 1
+_STATES_PER_BLOCK = 16
+_BLOCKS_PER_PARTITION = 8
+# The share of the mass that rests in each step, which keeps it from circling for ever.
+_REST = 0.2
+_TOLERANCE = 1e-13
+_ROUNDING = 1e-15
 
-_TOLERANCE = 1e-14
 
-
-def conversions_through(moves: DataFrame, direct_states: int = DIRECT_STATES) -> DataFrame:
+def conversions_through(moves: DataFrame) -> DataFrame:
     """Per ``src``, the expected number of conversions that pass through it, as ``through``.
 
     A walk that converts through a state leaves it for a last time exactly once. So the number is
@@ -27,38 +35,91 @@ def conversions_through(moves: DataFrame, direct_states: int = DIRECT_STATES) ->
     """
     departures = moves.where("src IS DISTINCT FROM dst")
     totals = departures.groupBy("src").agg(F.sum("moves").alias("leaving"))
-    chances = lookup(departures, totals, ["src"]).selectExpr(
-        "src", "dst", "if(dst IS NULL, conversions, moves) / leaving AS chance"
+    states = with_ranks(materialize(totals.withColumn("lot", F.xxhash64("src"))), rank="lot")
+    states = states.selectExpr("src", "leaving", f"int(rank + {_LOST}) AS state")
+
+    count = totals.count()
+    partitions = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(count // _STATES_PER_BLOCK + 1, _BLOCKS_PER_PARTITION * partitions)
+    copies = F.explode(F.sequence(F.lit(1), F.lit(blocks)))
+    chain = F.sort_array(F.collect_list(F.struct("place", "inbound")))["inbound"]
+    origins = F.sequence(F.col("block") + _LOST, F.lit(count + _LOST), F.lit(blocks))
+    escapes = (
+        spread(_inbound_moves(departures, states).withColumn("block", copies), "block")
+        .groupBy("block")
+        .agg(chain.alias("chain"))
+        .select("chain", F.explode(origins).alias("state"))
+        .select("state", _escape_chance(F.col("chain"), F.col("state")).alias("escape"))
     )
-    solve = _by_inversion if totals.count() <= direct_states else _by_walking
-    escapes = totals.join(solve(chances), "src", "left")
-    return escapes.select("src", (F.col("leaving") * zero_fill("escape")).alias("through"))
-
-
-def _by_inversion(chances: DataFrame) -> DataFrame:
-    entries = chances.collect()
-    index = {state: n for n, state in enumerate(sorted({entry.src for entry in entries}))}
-    onward, converting = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for src, dst, chance in entries:
-        if dst is None:
-            converting[index[src]] = chance
-        else:
-            onward[index[src], index[dst]] = chance
-    visits = np.linalg.inv(np.eye(len(index)) - onward)
-    escape = visits @ converting / visits.diagonal()
-    table = pa.table({"src": pa.array(list(index), pa.string()), "escape": escape})
-    return chances.sparkSession.createDataFrame(table)
-
-
-def _by_walking(chances: DataFrame) -> DataFrame:
-    """Push probability out from all states at once, until next to none of it is under way."""
-    chances = materialize(chances)
-    walks = chances.selectExpr("src AS origin", "dst AS src", "chance AS mass")
-    under_way = F.col("src") != F.col("origin")
-    while walks.where(under_way).agg(total("mass")).first()[0] > _TOLERANCE:
-        moved = lookup(walks.where(under_way), chances, ["src"]).selectExpr(
-            "origin", "dst AS src", "mass * chance AS mass"
-        )
-        merged = moved.union(walks.where("src IS NULL")).groupBy("origin", "src")
-        walks = materialize(merged.agg(F.sum("mass").alias("mass")))
-    return walks.where("src IS NULL").selectExpr("origin AS src", "mass AS escape")
+    return materialize(escapes).join(states, "state").selectExpr("src", "leaving * escape AS through")
+
+
+def _inbound_moves(departures: DataFrame, states: DataFrame) -> DataFrame:
+    """For every ``place`` of the vector, the states that lead to it, each with its chance."""
+    leaving = lookup(departures, states, ["src"])
+    onward = lookup(leaving, states.selectExpr("src AS dst", "state AS place"), ["dst"])
+    outcomes = f"stack(2, {_CONVERTED}, conversions, {_LOST}, moves - conversions) AS (place, moves)"
+    endings = leaving.where("dst IS NULL").selectExpr("state", "leaving", outcomes)
+    entries = union_all([onward.select(endings.columns), endings, states.selectExpr("state AS place")])
+    move = F.when(F.col("moves") > 0, F.struct("state", share("moves", "leaving").alias("chance")))
+    return entries.groupBy("place").agg(F.sort_array(F.collect_list(move)).alias("inbound"))
+
+
+def _escape_chance(chain: Column, origin: Column) -> Column:
+    """Push probability out from the origin, until it has ended or come back.
+
+    Once a step only shrinks the mass under way without changing its shape, all later steps will
+    do the same, and what is left converts at the current rate. Loops that take millions of moves
+    to leave therefore cost no more than short ones.
+    """
+
+    def step(mass_at: Callable[[Column], Column]) -> Column:
+        def inflow(moves: Column) -> Column:
+            return F.aggregate(moves, F.lit(0.0), lambda n, m: n + m["chance"] * mass_at(m["state"]))
+
+        return F.transform(chain, inflow)
+
+    def under_way(vector: Column) -> Column:
+        return F.transform(vector, lambda v, n: F.when((n > _LOST) & (n != origin), v).otherwise(0))
+
+    def progress(mass: Column, converted: Column, answer: Column) -> Column:
+        return F.struct(mass.alias("mass"), converted.alias("converted"), answer.alias("answer"))
+
+    def begin(flow: Column) -> Column:
+        return progress(under_way(flow), flow[_CONVERTED], F.lit(None).cast("double"))
+
+    def advance(walk: Column) -> Column:
+        mass = walk["mass"]
+
+        def settle(flow: Column, left: Column) -> Column:
+            ending = flow[_CONVERTED] + flow[_LOST] + flow[origin]
+            staying = 1 - zero_fill(share(ending, left))
+            drift = _sum(under_way(F.zip_with(flow, mass, lambda new, old: F.abs(new - staying * old))))
+            is_steady = drift <= F.greatest(_TOLERANCE * (1 - staying), _ROUNDING * left)
+            in_the_end = walk["converted"] + left * zero_fill(share(flow[_CONVERTED], ending))
+            return progress(
+                under_way(F.zip_with(flow, mass, lambda new, old: (1 - _REST) * new + _REST * old)),
+                walk["converted"] + (1 - _REST) * flow[_CONVERTED],
+                F.when(is_steady | (left < _TOLERANCE), in_the_end),
+            )
+
+        return F.zip_with(F.array(step(lambda state: mass[state])), F.array(_sum(mass)), settle)[0]
+
+    start = F.transform(F.array(step(lambda state: (state == origin).cast("double"))), begin)[0]
+    return _until_answered(start, advance)["answer"]
+
+
+def _until_answered(walk: Column, advance: Callable[[Column], Column], depth: int = 6) -> Column:
+    """A while loop, as nested folds of a hundred turns that idle once there is an answer."""
+    if not depth:
+        return advance(walk)
+
+    def turn(state: Column, _: Column) -> Column:
+        onward = _until_answered(state, advance, depth - 1)
+        return F.when(state["answer"].isNull(), onward).otherwise(state)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(100)), walk, turn)
+
+
+def _sum(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
