@@ -1,17 +1,17 @@
 """The order of steps within sessions.
 
-A robot's session can be endless, so a session's events are never sorted in one piece. They are
-put in order five minutes at a time, each stretch is summarised, and the summaries are chained.
+A robot's session can be endless, so a session's events are never gathered in one piece.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.days import MINUTE
-from tillwork.functions.events import FUNNEL_STEPS, step_number
-from tillwork.functions.numbers import floor_div
+from tillwork.functions.events import FUNNEL_STEPS, named, step_number
 from tillwork.journeys.sessions import SESSION
 from tillwork.operators.events import filter_event, with_known
+from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.ordered import timeline
 from tillwork.operators.ranking import with_ranks
 from tillwork.sources.scratch import materialize
 
@@ -29,41 +29,56 @@ _STRETCH = 5 * MINUTE
 
 
 def purchase_funnel(events: DataFrame) -> DataFrame:
-    """Per day, the sessions that go in order from product view to cart, checkout and purchase."""
+    """Per day, the sessions that go in order from product view to cart, checkout and purchase.
 
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(step == reached + 1, step).otherwise(reached)
-
-    # A stretch is summarised by where it leaves a session, for each step it may have reached.
-    entries = F.sequence(F.lit(0), F.lit(len(FUNNEL_STEPS)))
-    exits = F.transform(entries, lambda reached: F.aggregate("steps", reached, advance))
-    sessions = _stretches(events, FUNNEL_STEPS).groupBy(*SESSION).agg(
-        F.min("first_day").alias("session_date"), _in_time_order(exits).alias("chain")
+    The first view and the last purchase leave most room for the steps between them. So the earliest
+    cart after that view and the latest checkout before that purchase decide how far a session got.
+    """
+    view, cart, checkout, purchase = FUNNEL_STEPS
+    moment = F.col("event_timestamp")
+
+    def time_of(name: str, condition: Column | bool = True) -> Column:
+        return F.when(named(name) & condition, moment)
+
+    timed = with_known(events, *SESSION, "event_timestamp")
+    sessions = materialize(
+        timed.groupBy(*SESSION).agg(
+            F.min("event_date").alias("session_date"),
+            F.min(time_of(view)).alias("viewed_at"),
+            F.max(time_of(purchase)).alias("bought_at"),
+        )
     )
-    reached = F.aggregate("chain", F.lit(0), lambda reached, stretch: stretch[reached])
-    stages = enumerate(("viewed", "carted", "checked_out", "purchased"), start=1)
-    return (
-        sessions.withColumn("reached", reached)
-        .groupBy("session_date")
+    middles = (
+        lookup(filter_event(timed, cart, checkout), with_known(sessions, "viewed_at"), SESSION)
+        .groupBy("session_date", F.struct(*SESSION).alias("session"))
         .agg(
-            F.count("*").alias("session_count"),
-            *(F.count_if(F.col("reached") >= step).alias(name) for step, name in stages),
+            F.min(time_of(cart, moment >= F.col("viewed_at"))).alias("carted_at"),
+            F.max(time_of(checkout)).alias("last_checkout"),
+            F.max(time_of(checkout, moment <= F.col("bought_at"))).alias("paid_checkout"),
         )
     )
+    return union_all([sessions, middles]).groupBy("session_date").agg(
+        F.count("session_id").alias("session_count"),
+        F.count("viewed_at").alias("viewed"),
+        F.count("carted_at").alias("carted"),
+        F.count_if(F.col("last_checkout") >= F.col("carted_at")).alias("checked_out"),
+        F.count_if(F.col("paid_checkout") >= F.col("carted_at")).alias("purchased"),
+    )
 
 
 def session_paths(events: DataFrame) -> DataFrame:
     """Count and rank the whole routes that sessions take, with repeats of a step collapsed.
 
-    Until the routes have been counted, a step is a single digit.
+    Repeats go before anything is collected, so no list is longer than the route itself. Until the
+    routes have been counted, a step is a single digit.
     """
-
-    def collapsed(digits: Column | str) -> Column:
-        return F.regexp_replace(F.array_join(digits, ""), r"(.)(?=\1)", "")
-
-    piece = collapsed(F.col("steps").cast("array<string>"))
-    stretches = _stretches(filter_event(events, *PATH_STEPS), PATH_STEPS)
-    sessions = stretches.groupBy(*SESSION).agg(collapsed(_in_time_order(piece)).alias("route"))
+    timed = with_known(filter_event(events, *PATH_STEPS), *SESSION, "event_timestamp")
+    marks = timed.select(*SESSION, "event_timestamp", step_number(PATH_STEPS).alias("step"))
+    in_order = timeline(*SESSION, ties=["step"], slice_length=_STRETCH)
+    changes = in_order.with_previous(marks.distinct(), before="step").where("NOT step <=> before")
+    steps = F.sort_array(F.collect_list(F.struct("event_timestamp", "step")))["step"]
+    route = F.array_join(steps.cast("array<string>"), "")
+    sessions = changes.groupBy(*SESSION).agg(route.alias("route"))
     routes = materialize(sessions.groupBy("route").agg(F.count("*").alias("session_count")))
 
     path = F.col("route")
@@ -77,25 +92,3 @@ def session_paths(events: DataFrame) -> DataFrame:
         (F.col("session_count") / session_total).alias("session_share"),
         "path_rank",
     )
-
-
-def _stretches(events: DataFrame, steps: tuple[str, ...]) -> DataFrame:
-    """Per session and ``stretch``: the numbers of its ``steps`` in order, and its ``first_day``.
-
-    Events that are no step go to the session's null stretch, where they only count for the day.
-    """
-    timed = with_known(events, *SESSION, "event_timestamp").withColumn("step", step_number(steps))
-    stretch = F.when(F.isnotnull("step"), floor_div("event_timestamp", _STRETCH))
-    # Time and step packed into one number, which sorts by both and merges repeated rows.
-    base = len(steps) + 1
-    marks = F.sort_array(F.collect_set(F.pmod("event_timestamp", _STRETCH) * base + F.col("step")))
-    return timed.groupBy(*SESSION, stretch.alias("stretch")).agg(
-        F.transform(marks, lambda mark: (mark % base).cast("int")).alias("steps"),
-        F.min("event_date").alias("first_day"),
-    )
-
-
-def _in_time_order(summary: Column) -> Column:
-    """Aggregate the summaries of a session's stretches into a list, earliest first."""
-    entry = F.when(F.isnotnull("stretch"), F.struct("stretch", summary.alias("summary")))
-    return F.sort_array(F.collect_list(entry))["summary"]
