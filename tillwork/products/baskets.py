@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillwork.functions.events import order_key
 from tillwork.operators.events import with_known
 from tillwork.operators.items import sold_lines
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import lookup, spread, union_all
 from tillwork.operators.pairs import repeated_pairs
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, release, supersede
+
+_COUNT_DIGITS = 13
 
 
 def basket_pairs(source: DataFrame) -> DataFrame:
@@ -33,35 +35,44 @@ def basket_pairs(source: DataFrame) -> DataFrame:
 def frequent_item_sets(source: DataFrame, min_orders: int = 5, one_in: int = 1000) -> DataFrame:
     """All sets of products that ``min_orders`` baskets, and one basket in ``one_in``, contain.
 
-    Sets grow by one product per pass, and only frequent ones grow. At most ``one_in`` times the
-    mean basket size of products can be frequent, which bounds every list that is built here.
+    Frequent pairs come from ``repeated_pairs``, which never expands a giant basket. From there,
+    sets grow by one product per pass, and only frequent ones grow. They grow from their rarest
+    product to ever commoner ones, so a best seller with thousands of partners starts no long list.
     Spark's own FP-growth is no option: a basket of a few hundred products overflows its stack.
     """
+    if min_orders < 2:
+        raise ValueError(f"min_orders must be at least 2, got {min_orders}")
     contents = _basket_contents(source)
     basket_count = contents.select("basket").distinct().count()
     is_frequent = F.col("order_count") >= max(min_orders, math.ceil(basket_count / one_in))
-    no_prefix = F.array().cast("array<string>").alias("prefix")
-
-    singles = contents.groupBy("item_id").agg(F.count("*").alias("order_count"), no_prefix)
-    levels = [materialize(singles.where(is_frequent))]
-    # A row stands for `weight` baskets that hold `prefix` and, after it in id order, the `rest`.
-    baskets = (
-        lookup(contents, levels[0], ["item_id"], "left_semi")
-        .groupBy("basket")
-        .agg(no_prefix, F.sort_array(F.collect_list("item_id")).alias("rest"))
-        .withColumn("weight", F.lit(1))
-    )
-    while not levels[-1].isEmpty():
-        baskets = materialize(_extend_prefixes(baskets))
-        candidates = baskets.select("prefix", F.explode("rest").alias("item_id"), "weight")
-        counted = candidates.groupBy("prefix", "item_id").agg(F.sum("weight").alias("order_count"))
+
+    # An item is a product's id with its count in front, so items sort from the rarest.
+    counts = contents.groupBy("item_id").agg(F.count("*").alias("order_count")).where(is_frequent)
+    item = F.format_string(f"%0{_COUNT_DIGITS}d%s", "order_count", "item_id")
+    singles = materialize(counts.withColumn("item", item))
+    lines = supersede(contents, lookup(contents, singles, ["item_id"]).select("basket", "item"))
+    pairs = repeated_pairs(lines.toDF("group", "member")).toDF("first", "item", "order_count")
+    pairs = materialize(pairs.where(is_frequent).withColumn("prefix", F.array("first")))
+
+    # A row stands for `weight` baskets that hold `prefix`, and each item of `rest` after it.
+    partners = lookup(lines.withColumnRenamed("item", "first"), pairs, ["first"])
+    held = partners.join(lines, ["basket", "item"], "left_semi").groupBy("basket", "prefix")
+    rests = held.agg(F.sort_array(F.collect_list("item")).alias("rest"), F.lit(1).alias("weight"))
+    baskets = materialize(_growable(rests))
+    levels = [singles.withColumn("prefix", F.array().cast("array<string>")), pairs]
+    while not baskets.isEmpty():
+        baskets = supersede(baskets, _extend_prefixes(spread(baskets, "prefix", "rest")))
+        candidates = baskets.select("prefix", F.explode("rest").alias("item"), "weight")
+        counted = candidates.groupBy("prefix", "item").agg(F.sum("weight").alias("order_count"))
         levels.append(materialize(counted.where(is_frequent)))
-        baskets = _keep_frequent(baskets, levels[-1])
+        baskets = supersede(baskets, _keep_frequent(baskets, levels[-1]))
+    release(lines, baskets)
 
-    item_ids = F.array_append("prefix", F.col("item_id"))
+    items = F.array_append("prefix", F.col("item"))
+    item_ids = F.sort_array(F.transform(items, lambda i: F.substr(i, F.lit(_COUNT_DIGITS + 1))))
     return union_all(levels).select(
         item_ids.alias("item_ids"),
-        F.array_size(item_ids).cast("long").alias("set_size"),
+        F.array_size(items).cast("long").alias("set_size"),
         "order_count",
         (F.col("order_count") / basket_count).alias("support"),
     )
@@ -74,12 +85,12 @@ def _basket_contents(source: DataFrame) -> DataFrame:
 
 
 def _extend_prefixes(baskets: DataFrame) -> DataFrame:
-    """Move each product of the rest to the prefix in turn, and merge rows that come out equal."""
-    steps = baskets.select("*", F.posexplode("rest").alias("position", "item_id"))
+    """Move each item of the rest to the prefix in turn, and merge rows that come out equal."""
+    steps = baskets.select("*", F.posexplode("rest").alias("position", "item"))
     return (
         steps.where(F.col("position") + 1 < F.array_size("rest"))
         .groupBy(
-            F.array_append("prefix", F.col("item_id")).alias("prefix"),
+            F.array_append("prefix", F.col("item")).alias("prefix"),
             F.slice("rest", F.col("position") + 2, F.array_size("rest")).alias("rest"),
         )
         .agg(F.sum("weight").alias("weight"))
@@ -87,7 +98,13 @@ def _extend_prefixes(baskets: DataFrame) -> DataFrame:
 
 
 def _keep_frequent(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Narrow each rest to the products that are frequent together with its prefix."""
-    allowed = frequent.groupBy("prefix").agg(F.collect_list("item_id").alias("allowed"))
+    """Narrow each rest to the items that are frequent together with its prefix."""
+    allowed = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
     narrowed = lookup(baskets, allowed, ["prefix"])
-    return narrowed.select("prefix", F.array_intersect("rest", "allowed").alias("rest"), "weight")
+    return _growable(narrowed.withColumn("rest", F.array_intersect("rest", "allowed")))
+
+
+def _growable(baskets: DataFrame) -> DataFrame:
+    """The rows whose rest can still give a larger set, with equal ones merged."""
+    longer = baskets.where(F.array_size("rest") > 1)
+    return longer.groupBy("prefix", "rest").agg(F.sum("weight").alias("weight"))

@@ -7,7 +7,6 @@ from tillwork.functions.days import month_start, week_start
 from tillwork.functions.events import USER, on_session_start, session_key
 from tillwork.operators.calendar import first_day
 from tillwork.operators.events import with_known
-from tillwork.operators.joins import lookup, spread
 from tillwork.operators.pairs import member_pairs
 from tillwork.sources.scratch import materialize
 
@@ -45,26 +44,23 @@ def visitor_rollups(sketches: DataFrame) -> DataFrame:
 def channel_overlap(events: DataFrame) -> DataFrame:
     """Estimate the visitors that each two traffic sources share, from one theta sketch per source.
 
-    Only the names of sources are paired, one pair per row of the answer; visitors never are.
+    Sketches travel in blocks. Two blocks meet in a task, which intersects their sketches there.
     """
     audiences = materialize(
         with_known(events, "traffic_source", USER)
-        .groupBy(F.col("traffic_source").alias("member"))
+        .groupBy(F.col("traffic_source").alias("name"))
         .agg(F.theta_sketch_agg(_hashed(F.col(USER)), LOG_ENTRIES).alias("sketch"))
     )
-    one_group = {"group": F.lit(""), "size": F.lit(audiences.count())}
-    sources = audiences.select("member").withColumns(one_group)
-    pairs = spread(member_pairs(sources), "a", "b")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, audiences.toDF(side, f"sketch_{side}"), [side])
-    size_a, size_b = F.theta_sketch_estimate("sketch_a"), F.theta_sketch_estimate("sketch_b")
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    visitors = F.theta_sketch_estimate("sketch").alias("visitors")
+    sources = audiences.select(F.struct("name", visitors, "sketch").alias("member"))
+    pairs = member_pairs(sources.withColumns({"group": F.lit(""), "size": F.lit(audiences.count())}))
+    shared = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
     return pairs.select(
-        F.col("a").alias("source_a"),
-        F.col("b").alias("source_b"),
-        size_a.alias("visitors_a"),
-        size_b.alias("visitors_b"),
-        F.least(shared, size_a, size_b).alias("shared_visitors"),
+        F.col("a.name").alias("source_a"),
+        F.col("b.name").alias("source_b"),
+        F.col("a.visitors").alias("visitors_a"),
+        F.col("b.visitors").alias("visitors_b"),
+        F.least(shared, "a.visitors", "b.visitors").alias("shared_visitors"),
     )
 
 
