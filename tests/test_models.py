@@ -1,9 +1,11 @@
 """Predictions beat plain baselines on held-out data, see no future, and cope with odd rows."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from tests.support import (
     tuples,
 )
 from tillwork import inputs
+from tillwork.functions.days import day_text
 from tillwork.models import categories, customers, forecast, propensity, queries, recommendations
+from tillwork.models.fitting import with_expected_amount
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
@@ -130,6 +134,35 @@ def test_the_forecast_errs_less_than_the_recent_mean(spark, large_dir):
     assert days.groupby("event_date").forecast_revenue.sum().nunique() == 7
 
 
+def sales(amount_on, weeks):
+    """One purchase a day for some weeks, up to the last day that the forecast may know."""
+    days = (date(2021, 1, 17) - timedelta(days=age) for age in range(int(7 * weeks)))
+    return [event(day_text(day), 1, "purchase", "A", 1, amount_on(day)) for day in days]
+
+
+def test_history_of_any_age_shapes_the_weekday_pattern(spark):
+    def amount_on(day):
+        return 80 if day.weekday() == 0 and day < date(2020, 10, 1) else 10
+
+    forecasts = forecast.revenue_forecast(frame(spark, sales(amount_on, weeks=60)))
+    monday, tuesday = (row.forecast_revenue for row in forecasts.orderBy("event_date").head(2))
+    assert monday > 3 * tuesday
+
+
+@pytest.mark.parametrize("weeks", [0.5, 1.5, 3.3])
+def test_days_before_the_table_begins_do_not_count_as_days_without_sales(spark, weeks):
+    forecasts = forecast.revenue_forecast(frame(spark, sales(lambda day: 10, weeks)))
+    assert_always(forecasts, "forecast_revenue = 10 AND baseline_revenue < 10")
+
+
+@pytest.mark.parametrize("size", [1, 2, 9, 10])
+def test_amounts_come_from_one_model_however_few_the_rows(spark, size):
+    rows = spark.range(10).withColumn("features", array_to_vector(F.array("id")))
+    train = rows.where(F.col("id") < size).withColumn("spend", F.exp(F.col("id") / 2))
+    amounts = dict(tuples(with_expected_amount(rows, train, "spend", "amount").drop("features")))
+    assert amounts[9] > 1.5 * amounts[0] > 0 if size > 1 else amounts[9] == 1
+
+
 def test_every_named_product_gets_a_trained_category(spark, data_dir):
     products = queries.predict_item_category(spark, data_dir)
     assert_matches_sql(products.drop("predicted_category"), data_dir, "${labelled_products}")

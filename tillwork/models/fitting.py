@@ -6,7 +6,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.numbers import total
 from tillwork.sources.scratch import work_folder
 
 # The ridge penalty, in rows' worth of evidence. It steadies rare values and fades as data grows.
@@ -37,9 +36,9 @@ def with_expected_amount(rows: DataFrame, train: DataFrame, label: str, output:
 
     On the log scale, a mistyped amount of millions is just a large value and does not take over.
     """
-    size, log_sum = train.agg(F.count("*"), total(F.log(label))).first()
-    if size < PRIOR_STRENGTH:
-        return rows.withColumn(output, F.exp(F.lit(log_sum / size)) if size else F.lit(0.0))
+    size = train.count()
+    if not size:
+        return rows.withColumn(output, F.lit(0.0))
     regression = LinearRegression(regParam=PRIOR_STRENGTH / size, solver="normal")
     model = regression.fit(train.select("features", F.log(label).alias("label")))
     mean = F.exp(F.col("prediction") + model.summary.meanSquaredError / 2)

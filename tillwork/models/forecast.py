@@ -8,30 +8,33 @@ from pyspark.sql import functions as F
 from tillwork.functions.days import parse_day
 from tillwork.functions.events import on_purchase
 from tillwork.functions.numbers import floor_div, share, total
+from tillwork.operators.calendar import first_day
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 
-LEVEL_DAYS = 28
-PATTERN_WEEKS = 12
-
 
 def revenue_forecast(
-    source: DataFrame, last_known: date = date(2021, 1, 17), horizon_days: int = 14
+    source: DataFrame,
+    last_known: date = date(2021, 1, 17),
+    horizon_days: int = 14,
+    level_days: int = 28,
 ) -> DataFrame:
     """Forecast from the nested events up to ``last_known``, beside what really happened.
 
-    The forecast is a category's level over four weeks times a shop-wide weekday factor. Both come
-    from the middle half of their observations, so promotions and outages move neither. The
-    baseline is the plain mean of the same four weeks.
+    The forecast is a category's level over the last ``level_days`` times a shop-wide weekday factor
+    from all history. Both come from the middle half of their observations, so promotions and
+    outages move neither, and days before the table begins are no observations. The baseline is the
+    plain mean of the last ``level_days`` of the calendar.
     """
-    days = _category_days(source, last_known, horizon_days).withColumns(
+    days = _category_days(source, last_known, horizon_days, level_days).withColumns(
         {"age": F.datediff(F.lit(last_known), "event_date"), "weekday": F.weekday("event_date")}
     )
-    factors = _weekday_factors(days.where("age >= 0"))
+    factors = _weekday_factors(days.where("age >= 0 AND observed"))
     days = days.join(factors, "weekday", "left").fillna(1, "factor")
-    recent = F.when(F.col("age").between(0, LEVEL_DAYS - 1), F.col("revenue"))
+    recent = F.when(F.col("age").between(0, level_days - 1), F.col("revenue"))
     category = Window.partitionBy("device_category")
-    level = _middle_mean(F.collect_list(recent / F.col("factor")).over(category))
+    adjusted = F.when(F.col("observed"), recent / F.col("factor"))
+    level = _middle_mean(F.collect_list(adjusted).over(category))
     return days.select(
         "device_category",
         "event_date",
@@ -41,7 +44,9 @@ def revenue_forecast(
     ).where(F.col("event_date") > last_known)
 
 
-def _category_days(source: DataFrame, last_known: date, horizon_days: int) -> DataFrame:
+def _category_days(
+    source: DataFrame, last_known: date, horizon_days: int, level_days: int
+) -> DataFrame:
     """The revenue of each category known by then, on every day that is learned from or forecast."""
     keys = ["device_category", "event_date"]
     sums = materialize(
@@ -49,18 +54,25 @@ def _category_days(source: DataFrame, last_known: date, horizon_days: int) -> Da
             total(on_purchase("ecommerce.purchase_revenue")).alias("revenue")
         )
     )
-    first = last_known - timedelta(weeks=PATTERN_WEEKS, days=-1)
-    span = F.sequence(F.lit(first), F.lit(last_known + timedelta(days=horizon_days)))
     known = sums.where(F.col("event_date") <= last_known).select("device_category").distinct()
-    calendar = known.withColumn("event_date", F.explode(span))
-    return lookup(calendar, sums, keys, "left").fillna(0, "revenue")
+    start = F.least("opened", F.lit(last_known - timedelta(days=level_days - 1)))
+    span = F.sequence(start, F.lit(last_known + timedelta(days=horizon_days)))
+    calendar = known.withColumn("opened", first_day(sums)).withColumn("event_date", F.explode(span))
+    days = lookup(calendar, sums, keys, "left").fillna(0, "revenue")
+    return days.withColumn("observed", F.col("event_date") >= F.col("opened"))
 
 
 def _weekday_factors(days: DataFrame) -> DataFrame:
-    """How a weekday compares with the mean of its week. One imagined flat week steadies it."""
+    """How a weekday compares with the mean of its week. One imagined flat week steadies it.
+
+    Weeks are counted back from the last known day. The oldest days join the first whole week.
+    """
+    oldest_week = floor_div(F.col("age") + F.datediff("event_date", "opened") + 1, 7) - 1
+    week = F.least(floor_div("age", 7), oldest_week).alias("week")
     revenue = F.greatest(F.sum("revenue"), F.lit(0)).alias("revenue")
-    shop = days.groupBy("age", "weekday").agg(revenue)
-    week_mean = F.avg("revenue").over(Window.partitionBy(floor_div("age", 7)))
+    shop = days.groupBy("age", "weekday", week).agg(revenue)
+    in_week = F.when(floor_div("age", 7) == F.col("week"), F.col("revenue"))
+    week_mean = F.avg(in_week).over(Window.partitionBy("week"))
     weeks = F.count("ratio")
     factor = (_middle_mean(F.collect_list("ratio")) * weeks + 1) / (weeks + 1)
     ratios = shop.withColumn("ratio", share("revenue", week_mean))
