@@ -1,5 +1,6 @@
 """Explanations find a planted cause and agree with the weekly mart."""
 
+from collections import Counter
 from datetime import date, timedelta
 from itertools import count, product
 
@@ -43,9 +44,18 @@ def test_two_planted_causes_are_found_in_order_and_add_up(spark):
     ]
 
 
-@pytest.mark.parametrize("orders", [4, 6])
-def test_no_change_or_an_even_one_needs_no_explanation(spark, orders):
-    assert explain.explain_kpi_change(cleaned(spark, two_weeks(lambda *_: orders))).collect() == []
+def test_no_change_needs_no_explanation(spark):
+    assert explain.explain_kpi_change(cleaned(spark, two_weeks(lambda *_: 4))).collect() == []
+
+
+def test_an_outage_and_its_recovery_are_laid_to_the_whole_shop(spark):
+    recovery = [event("20210118", n, "purchase", str(n), 1, 30, medium=str(n)) for n in range(3)]
+    result = explain.explain_kpi_change(cleaned(spark, [*two_weeks(lambda *_: 0), *recovery]))
+    assert tuples(result.select("metric", "week_start_date", "segment", "contribution")) == [
+        ("conversion_rate_pct", date(2021, 1, 11), explain.WHOLE_SHOP, pytest.approx(-40)),
+        ("gross_revenue", date(2021, 1, 11), explain.WHOLE_SHOP, pytest.approx(-1200)),
+        ("gross_revenue", date(2021, 1, 18), explain.WHOLE_SHOP, pytest.approx(90)),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
@@ -55,8 +65,15 @@ def test_the_explained_changes_are_those_of_the_weekly_mart(spark, request, tabl
     mart = {row["week_start_date"]: row for row in weekly}
     rows = queries.explain_kpi_change(spark, data_dir).collect()
     assert bool(rows) == bool(mart)
+    explained = Counter()
     for row in rows:
         weeks = row.week_start_date - timedelta(weeks=1), row.week_start_date
         reported = [mart[week][row.metric] for week in weeks]
         assert [row.value_before, row.value_after] == pytest.approx(reported, abs=0.00501)
-        assert row.share_of_change > row.share_of_base >= 0
+        if row.segment not in (explain.WHOLE_SHOP, explain.EVERYTHING_ELSE):
+            assert row.share_of_change > row.share_of_base >= 0
+        explained[row.week_start_date, row.metric] += row.contribution
+    for (week, after), metric in product(mart.items(), ["gross_revenue", "conversion_rate_pct"]):
+        before = mart.get(week - timedelta(weeks=1), {}).get(metric)
+        if before is not None and after[metric] is not None:
+            assert explained[week, metric] == pytest.approx(after[metric] - before, abs=0.0101)

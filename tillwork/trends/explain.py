@@ -30,40 +30,56 @@ from tillwork.sources.scratch import materialize
 
 _TRACKED = ["traffic_medium", "device_category", "country"]
 DIMENSIONS = [*_TRACKED, "customer_type"]
+WHOLE_SHOP, EVERYTHING_ELSE = "(whole shop)", "(everything else)"
 
+_MISSING = "(missing)"
 _CHANGE = ["week_start_date", "metric", "value_before", "value_after"]
 _MEASURES = ["revenue", "orders", "sessions"]
+_SHARES = ["share_of_change", "share_of_base"]
 
 
 def explain_kpi_change(events: DataFrame, explanations: int = 3) -> DataFrame:
     """Up to ``explanations`` segments for each week's change in revenue and in conversion.
 
+    A last row holds whatever they leave, so a change's contributions add up to it. Its segment is
+    ``(everything else)``, or ``(whole shop)`` if no segment stands out, as in a total outage.
+
     ``contribution`` is in the metric's own unit and leaves out what earlier explanations covered.
     ``share_of_change`` relates it to the whole change, and exceeds 1 where others moved the other
-    way. ``share_of_base`` is the segment's part of both weeks' revenue, or of their sessions.
+    way. ``share_of_base`` is the segment's part of the earlier week's revenue, or of its sessions.
     """
     remaining = materialize(_contributions(materialize(_weekly_cells(events))))
-    found = []
+    remaining = remaining.withColumn("explanation_no", F.lit(1).cast("long"))
+    terms = (F.concat(F.lit(f"{name}="), F.col("segment")[name]) for name in DIMENSIONS)
+    label, found = F.concat_ws(" & ", *terms), []
     for number in range(1, explanations + 1):
         best = materialize(_best_segments(remaining))
-        found.append(best.withColumn("explanation_no", F.lit(number).cast("long")))
-        chosen = lookup(remaining, best.select(*_CHANGE, "segment"), _CHANGE)
-        remaining = chosen.where(~_in_segment()).drop("segment")
-    terms = (F.concat(F.lit(f"{name}="), F.col("segment")[name]) for name in DIMENSIONS)
-    return union_all(found).select(
+        found.append(best.withColumns({"explanation_no": F.lit(number), "segment": label}))
+        chosen = lookup(remaining, best.select(*_CHANGE, "segment"), _CHANGE, "left")
+        following = F.col("explanation_no") + F.isnotnull("segment").cast("long")
+        outside = chosen.where(F.isnull("segment") | ~_in_segment())
+        remaining = outside.withColumn("explanation_no", following).drop("segment")
+    return union_all([*found, _remainders(remaining)]).select(
         *_CHANGE,
         "explanation_no",
-        F.concat_ws(" & ", *terms).alias("segment"),
+        "segment",
         (F.col("share_of_change") * _difference()).alias("contribution"),
-        "share_of_change",
-        "share_of_base",
+        *_SHARES,
     )
 
 
+def _remainders(remaining: DataFrame) -> DataFrame:
+    """Per change, what no segment has covered, unless that is nothing."""
+    label = F.when(F.col("explanation_no") == 1, WHOLE_SHOP).otherwise(EVERYTHING_ELSE)
+    rests = remaining.groupBy(*_CHANGE, "explanation_no", label.alias("segment"))
+    summed = rests.agg(*(F.sum(name).alias(name) for name in _SHARES))
+    return summed.where(F.round("share_of_change", 9) != 0)
+
+
 def _weekly_cells(events: DataFrame) -> DataFrame:
     """Revenue, orders and sessions per week and finest segment. They add up to the ISO mart."""
     unit = F.coalesce(on_purchase("order_key"), on_session_start(session_key()))
-    tracked = F.struct(*(F.coalesce(name, F.lit("(missing)")).alias(name) for name in _TRACKED))
+    tracked = F.struct(*(F.coalesce(name, F.lit(_MISSING)).alias(name) for name in _TRACKED))
     # An order or session whose rows disagree is given to one segment, so that it counts once.
     units = (
         filter_event(events, PURCHASE, SESSION_START)
@@ -89,9 +105,12 @@ def _weekly_cells(events: DataFrame) -> DataFrame:
         .when(F.col("first_purchase_date") < F.col("week_start_date"), "returning")
         .otherwise("new")
     )
+    typed = join_first_purchase(users, events, "left").withColumn("customer_type", customer_type)
+    # A week with other events only has no revenue, and that is a figure to compare with too.
+    weeks = events.select(week_start().alias("week_start_date")).distinct()
     return (
-        join_first_purchase(users, events, "left")
-        .select("*", "tracked.*", customer_type.alias("customer_type"))
+        union_all([typed.select("*", "tracked.*"), weeks])
+        .fillna(_MISSING, DIMENSIONS)
         .groupBy("week_start_date", *DIMENSIONS)
         .agg(*(total(name).alias(name) for name in _MEASURES))
     )
@@ -104,7 +123,7 @@ def _contributions(cells: DataFrame) -> DataFrame:
             F.date_add("week_start_date", shift).alias("week_start_date"),
             *DIMENSIONS,
             *(F.col(name).alias(f"{name}_{side}") for name in _MEASURES),
-            F.abs("revenue").alias("turnover"),
+            F.abs("revenue").alias(f"turnover_{side}"),
         )
         for side, shift in (("before", 7), ("after", 0))
     )
@@ -136,7 +155,7 @@ def _revenue_change(own: Column, everyone: Column) -> Column:
         everyone["revenue_before"].alias("value_before"),
         everyone["revenue_after"].alias("value_after"),
         (own["revenue_after"] - own["revenue_before"]).alias("contribution"),
-        share(own["turnover"], everyone["turnover"]).alias("share_of_base"),
+        share(own["turnover_before"], everyone["turnover_before"]).alias("share_of_base"),
     )
 
 
@@ -153,15 +172,12 @@ def _conversion_change(own: Column, everyone: Column) -> Column:
         beyond = 100 * own[f"orders_{side}"] - rate("before") * own[f"sessions_{side}"]
         return share(beyond, everyone[f"sessions_{side}"])
 
-    def sessions(figures: Column) -> Column:
-        return figures["sessions_before"] + figures["sessions_after"]
-
     return F.struct(
         F.lit("conversion_rate_pct").alias("metric"),
         rate("before").alias("value_before"),
         rate("after").alias("value_after"),
         (surplus("after") - surplus("before")).alias("contribution"),
-        share(sessions(own), sessions(everyone)).alias("share_of_base"),
+        share(own["sessions_before"], everyone["sessions_before"]).alias("share_of_base"),
     )
 
 
@@ -172,16 +188,15 @@ def _best_segments(contributions: DataFrame) -> DataFrame:
         for size in range(1, len(DIMENSIONS) + 1)
         for subset in combinations(DIMENSIONS, size)
     ]
-    shares = ["share_of_change", "share_of_base"]
     segments = contributions.groupingSets(subsets, *_CHANGE, *DIMENSIONS).agg(
-        *(F.sum(name).alias(name) for name in shares)
+        *(F.sum(name).alias(name) for name in _SHARES)
     )
     # Rounding lets two names for the same rows tie, and then the shorter name wins.
     excess = F.round(F.col("share_of_change") - F.col("share_of_base"), 9)
     terms = F.array_size(F.array_compact(F.array(*DIMENSIONS)))
-    ranked = F.struct(-excess, terms, F.struct(*DIMENSIONS).alias("segment"), *shares)
+    ranked = F.struct(-excess, terms, F.struct(*DIMENSIONS).alias("segment"), *_SHARES)
     best = segments.where(excess > 0).groupBy(*_CHANGE).agg(F.min(ranked).alias("best"))
-    return best.select(*_CHANGE, *(f"best.{name}" for name in ("segment", *shares)))
+    return best.select(*_CHANGE, *(f"best.{name}" for name in ("segment", *_SHARES)))
 
 
 def _in_segment() -> Column:
