@@ -5,9 +5,9 @@ to one row per period. The first shuffle is keyed by order or session and so spr
 the time a buyer's rows meet, to tell new from returning, there is only one per period.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.days import week_start
@@ -19,9 +19,17 @@ from tillwork.functions.events import (
     on_purchase,
     on_session_start,
 )
-from tillwork.functions.numbers import avg_order_value, conversion_rate, exact, rounded, zero_fill
+from tillwork.functions.numbers import (
+    avg_order_value,
+    conversion_rate,
+    exact,
+    rounded,
+    total,
+    zero_fill,
+)
 from tillwork.operators.events import filter_event
 from tillwork.operators.joins import union_all
+from tillwork.sources.scratch import materialize
 
 WEEK_KEY = ["week_start_date", "year"]
 
@@ -32,9 +40,7 @@ def daily_metrics(events: DataFrame) -> DataFrame:
     An order is a distinct user and timestamp, but every purchase row adds its revenue. Refunds
     count only where they sit on a purchase. Sessions are null on a day without a session start.
     """
-    days = _period_totals(filter_event(events, PURCHASE, SESSION_START), ["event_date"])
-    sold = days.where("gross IS NOT NULL").withColumn("order_value_base", F.col("gross"))
-    return _report(sold, ["event_date"])
+    return _daily(buyer_totals(filter_event(events, PURCHASE, SESSION_START), ["event_date"]))
 
 
 def weekly_metrics(events: DataFrame, year_basis: str = "calendar") -> DataFrame:
@@ -43,21 +49,20 @@ def weekly_metrics(events: DataFrame, year_basis: str = "calendar") -> DataFrame
     By ``calendar`` year, New Year splits a week into two rows that share the whole week's customer
     counts. By ``iso`` year it does not. The order value divides the gross revenue as reported.
     """
-    # Of other events only the days matter, which a table stored by day gives without being read.
-    days = events.select("event_date").distinct()
-    counted = union_all([filter_event(events, PURCHASE, SESSION_START), days])
-    week = Window.partitionBy("week_start_date")
-    weeks = _period_totals(with_week(counted, year_basis), WEEK_KEY).withColumns(
-        {
-            **{name: zero_fill(name) for name in ("gross", "refund", "sessions")},
-            **{name: F.sum(name).over(week) for name in ("buyers", "new_buyers")},
-            "order_value_base": F.round("gross", 2),
-            "week_end_date": F.date_add("week_start_date", 6),
-            "iso_week_number": F.weekofyear("week_start_date").cast("long"),
-        }
+    counted = union_all([filter_event(events, PURCHASE, SESSION_START), _days(events)])
+    return _weekly(buyer_totals(with_week(counted, year_basis), WEEK_KEY))
+
+
+def daily_and_weekly_metrics(
+    events: DataFrame, year_basis: str = "calendar"
+) -> tuple[DataFrame, DataFrame]:
+    """Both marts for the price of one: they share the one large shuffle, whose result is stored."""
+    days = materialize(_buyer_days(events, year_basis))
+    weeks = with_week(days, year_basis).groupBy(*WEEK_KEY, USER).agg(
+        *(F.sum(name).alias(name) for name in ("gross", "refund")),
+        *(F.sum(f"first_{name}").alias(name) for name in ("orders", "sessions")),
     )
-    weeks = weeks.withColumn("buyers", F.nullifzero("buyers"))
-    return _report(weeks, ["week_start_date", "week_end_date", "iso_week_number", "year"])
+    return _daily(days), _weekly(weeks)
 
 
 def with_week(events: DataFrame, year_basis: str = "calendar") -> DataFrame:
@@ -69,8 +74,10 @@ def with_week(events: DataFrame, year_basis: str = "calendar") -> DataFrame:
     return events.withColumns({"week_start_date": week_start(), "year": year.cast("long")})
 
 
-def buyer_totals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact ``gross``, ``refund``, ``orders`` and ``sessions`` per group and buyer.
+def buyer_totals(
+    events: DataFrame, keys: Sequence[str], amount: Callable[[str], Column] = exact
+) -> DataFrame:
+    """``gross``, ``refund``, ``orders`` and ``sessions`` per group and buyer.
 
     Whatever belongs to no buyer, sessions included, is on the group's row with a null user. Money
     is null without a purchase, and sessions are null without a session start.
@@ -81,10 +88,10 @@ def buyer_totals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys,
         F.when(counts, F.col("event_name")).alias("event_name"),
         F.when(counts, F.col(USER)).alias(USER),
-        F.coalesce(on_purchase("event_timestamp"), on_session_start("session_id")).alias("unit"),
+        _unit(),
     ).agg(
-        F.sum(on_purchase(exact("purchase_revenue"))).alias("gross"),
-        F.sum(on_purchase(exact("refund_value"))).alias("refund"),
+        F.sum(on_purchase(amount("purchase_revenue"))).alias("gross"),
+        F.sum(on_purchase(amount("refund_value"))).alias("refund"),
     )
     identified = F.isnotnull(USER) & F.isnotnull("unit")
     return units.groupBy(*keys, on_purchase(USER).alias(USER)).agg(
@@ -95,13 +102,71 @@ def buyer_totals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _period_totals(events: DataFrame, period: Sequence[str]) -> DataFrame:
+def _buyer_days(events: DataFrame, year_basis: str) -> DataFrame:
+    """``buyer_totals`` per day, and how many of the orders and sessions are new to their week.
+
+    An order or session can turn up on several days, which it notes in one bit per weekday.
+    """
+    counted = with_week(filter_event(events, PURCHASE, SESSION_START), year_basis)
+    units = counted.groupBy(*WEEK_KEY, "event_name", USER, _unit()).agg(
+        F.bit_or(F.expr("shiftleft(1, weekday(event_date))")).alias("weekdays")
+    )
+    sightings = units.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    identified = (F.isnotnull(USER) & F.isnotnull("unit")).cast("long")
+    counts = sightings.where("bit_get(weekdays, weekday) = 1").select(
+        F.date_add("week_start_date", "weekday").alias("event_date"),
+        on_purchase(USER).alias(USER),
+        on_purchase(identified).alias("orders"),
+        on_session_start(identified).alias("sessions"),
+        F.expr("weekdays % shiftleft(1, weekday) = 0").alias("is_first"),
+    )
+    money = filter_event(events, PURCHASE).select(
+        "event_date", exact("purchase_revenue").alias("gross"), exact("refund_value").alias("refund")
+    )
+    return union_all([counts, money, _days(events)]).groupBy("event_date", USER).agg(
+        *(F.sum(name).alias(name) for name in ("gross", "refund", "sessions")),
+        total("orders").alias("orders"),
+        total(F.when(F.col("is_first"), F.col("orders"))).alias("first_orders"),
+        F.sum(F.when(F.col("is_first"), F.col("sessions"))).alias("first_sessions"),
+    )
+
+
+def _unit() -> Column:
+    """What tells a user's orders, or a user's sessions, apart."""
+    return F.coalesce(on_purchase("event_timestamp"), on_session_start("session_id")).alias("unit")
+
+
+def _days(events: DataFrame) -> DataFrame:
+    """Of other events only the days matter, which a table stored by day gives without being read."""
+    return events.select("event_date").distinct()
+
+
+def _daily(buyers: DataFrame) -> DataFrame:
+    sold = _period_totals(buyers, ["event_date"]).where("gross IS NOT NULL")
+    return _report(sold.withColumn("order_value_base", F.col("gross")), ["event_date"])
+
+
+def _weekly(buyers: DataFrame) -> DataFrame:
+    week = Window.partitionBy("week_start_date")
+    weeks = _period_totals(buyers, WEEK_KEY).withColumns(
+        {
+            **{name: zero_fill(name) for name in ("gross", "refund", "sessions")},
+            **{name: F.sum(name).over(week) for name in ("buyers", "new_buyers")},
+            "order_value_base": F.round("gross", 2),
+            "week_end_date": F.date_add("week_start_date", 6),
+            "iso_week_number": F.weekofyear("week_start_date").cast("long"),
+        }
+    )
+    weeks = weeks.withColumn("buyers", F.nullifzero("buyers"))
+    return _report(weeks, ["week_start_date", "week_end_date", "iso_week_number", "year"])
+
+
+def _period_totals(buyers: DataFrame, period: Sequence[str]) -> DataFrame:
     """Totals per period. A buyer counts once for each value of the period's first column."""
     previous = F.lag(period[0]).over(Window.partitionBy(USER).orderBy(*period))
     is_buyer = F.isnotnull(USER)
     return (
-        buyer_totals(events, period)
-        .withColumn("previous", previous)
+        buyers.withColumn("previous", previous)
         .groupBy(*period)
         .agg(
             *(F.sum(name).alias(name) for name in ("gross", "refund", "orders", "sessions")),

@@ -17,11 +17,11 @@ CUBE_DIMENSIONS = ("device_category", "country", "traffic_medium")
 def monthly_channel_metrics(events: DataFrame) -> DataFrame:
     """The KPIs per month and channel. A buyer is new in the month of their first purchase."""
     keys = ["month_start", "traffic_source", "traffic_medium"]
-    buyers = buyer_totals(events.withColumn("month_start", month_start()), keys)
+    buyers = buyer_totals(events.withColumn("month_start", month_start()), keys, amount=F.col)
     is_new = month_start("first_purchase_date") == F.col("month_start")
     gross, orders, sessions = total("gross"), total("orders"), total("sessions")
     return join_first_purchase(buyers, events, "left").groupBy(*keys).agg(
-        gross.cast("double").alias("gross_revenue"),
+        gross.alias("gross_revenue"),
         orders.alias("total_orders"),
         F.count(USER).alias("unique_customers"),
         F.count_if(is_new).alias("new_customers"),
