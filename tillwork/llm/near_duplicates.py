@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.llm.chunks import chunks_of, of_text, text_bytes
-from tillwork.llm.frames import store
+from tillwork.llm.frames import may_be_among, store
 from tillwork.llm.probminhash import weighted_shingles
 from tillwork.llm.words import mix
 from tillwork.operators.graphs import connected_components
@@ -136,7 +136,8 @@ def _duplicates(docs: DataFrame, resemblance: Resemblance, block_bytes: int) ->
 
     candidates = store(_candidates(signed))
     members = store(_cell_members(candidates))
-    wanted = lookup(texts, candidates.select("doc_id", "buckets"), ["doc_id"])
+    wanted = texts.where(may_be_among(candidates.select("doc_id")))
+    wanted = lookup(wanted, candidates.select("doc_id", "buckets"), ["doc_id"])
     wanted = store(wanted.select("doc_id", "buckets", text_bytes().alias("text")).distinct())
 
     cells = members.groupBy("cell").agg(F.sum("size").alias("cell_size"))
