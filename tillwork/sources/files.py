@@ -23,12 +23,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in paths.split("//\n") if path)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Record a fact as an empty folder, which either exists or does not."""
+    location = _location(spark, path)
+    if not _file_system(spark, location).mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def make_own(spark: SparkSession, folder: str) -> None:
     """Create a folder that this run may remove again. It must not exist yet."""
     if exists(spark, folder):
         raise FileExistsError(folder)
-    location = _location(spark, folder)
-    _file_system(spark, location).mkdirs(location)
+    make_marker(spark, folder)
     _own_folders.add(folder)
 
 

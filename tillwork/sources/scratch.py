@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwork.sources import files
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
 
 def work_folder(spark: SparkSession) -> str:
@@ -29,6 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folder_of[stored] = folder
+    _made_in_block.get([]).append(stored)
     return stored
 
 
@@ -45,6 +50,18 @@ def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return following
 
 
+@contextmanager
+def releasing() -> Iterator[list[DataFrame]]:
+    """Free what this thread materializes within the block, unless it is taken off the list."""
+    made: list[DataFrame] = []
+    token = _made_in_block.set(made)
+    try:
+        yield made
+    finally:
+        _made_in_block.reset(token)
+        release(*(rows for rows in made if rows in _folder_of))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
