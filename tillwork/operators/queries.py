@@ -8,7 +8,7 @@ from tillwork.functions import events as event_rules
 from tillwork.functions import items as item_rules
 from tillwork.functions import numbers
 from tillwork.functions.days import DEFAULT_RANGE
-from tillwork.functions.events import ENGAGED_PARAM, PURCHASE, SESSION_START
+from tillwork.functions.events import PURCHASE, SESSION_START
 from tillwork.operators import calendar, events, items
 from tillwork.operators.events import EVENT_KEY, MONEY_COLUMNS
 from tillwork.sources import tables
@@ -19,11 +19,10 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.raw_events(spark, data_dir)
 
 
-def scan_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and arrival times of the source's newest day."""
+def scan_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_RANGE.end) -> DataFrame:
+    """The keys and arrival times of the source events of one ``yyyyMMdd`` day."""
     source = inputs.shop_events(spark, data_dir)
-    newest = sorted(calendar.days_of(source))[-1:]
-    return tables.scan_days(source, newest).select(*EVENT_KEY, "arrived_at")
+    return tables.scan_days(source, [day]).select(*EVENT_KEY, "arrived_at")
 
 
 def scan_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +42,9 @@ def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_param(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source event with the session id and engagement flag found among its parameters."""
-    return inputs.shop_events(spark, data_dir).select(
-        *EVENT_KEY,
-        event_rules.session_id().alias("session_id"),
-        event_rules.event_param(ENGAGED_PARAM, "string_value").alias("session_engaged"),
-    )
+    """Each source event with its session id and engagement flag. One given twice is an error."""
+    source = events.with_session_params(inputs.shop_events(spark, data_dir))
+    return source.select(*EVENT_KEY, "session_id", "session_engaged")
 
 
 def stamp_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:

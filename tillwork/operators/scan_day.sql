@@ -1,3 +1,3 @@
 SELECT event_date, event_timestamp, event_name, user_pseudo_id, arrived_at
 FROM shop_events
-WHERE event_date = (SELECT max(event_date) FROM shop_events)
+WHERE event_date = '20210131'
