@@ -44,10 +44,16 @@ BOUNDS = [
     *["20210229", "20201301", "2020111", "202011011", "20201101\n", " 20201101", "", "2020-1-1"],
     "２０２０１１０１",
 ]
+# One control, two controls, a control that is never shown, and no name.
+VARIANTS = [
+    *[(0, "x", "a", False), (1, "x", "a", True), (2, "x", None, None)],
+    *[(3, "X", "a", True), (4, "X", "b", True), (5, "X", "c", False)],
+    *[(6, "y", "a", False), (99, "y", "b", True), (7, None, "a", True), (8, None, "b", False)],
+]
 
 
 def tables(seed):
-    """Rows for all four input tables."""
+    """Rows for all input tables."""
     rng = random.Random(seed)
     history = _events(rng, _days(rng, date(2020, 6, 20), 150, 40), 1200)
     source = _events(rng, _days(rng, date(2020, 10, 29), 98, 30) + _NEW_YEAR, 1800)
@@ -61,6 +67,8 @@ def tables(seed):
             (n, EPOCH, rng.choice(BOUNDS[:8] + BOUNDS), rng.choice(BOUNDS[:8] + BOUNDS))
             for n in range(150)
         ],
+        "experiment_variants": VARIANTS,
+        "experiment_exposures": [_exposure(rng, n, e) for n, e in enumerate(source[::2])],
     }
 
 
@@ -174,6 +182,12 @@ def _landed(rng, event):
     }
 
 
+def _exposure(rng, number, event):
+    moment = (event["event_timestamp"] or 0) + rng.choice([0, 0, 1, -1])
+    shown_at = _maybe(rng, EPOCH + timedelta(microseconds=moment))
+    return number, event["user_pseudo_id"], _maybe(rng, rng.randrange(10)), shown_at
+
+
 def _feed_line(rng, number, event):
     """A JSON line, about half of which are damaged on purpose."""
     damage = [

@@ -1,5 +1,8 @@
 """Builders of small inputs, and comparisons of results."""
 
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import duckdb
@@ -20,6 +23,8 @@ TABLES = {
     "raw_events": schemas.RAW_EVENTS,
     "event_feed": schemas.EVENT_FEED,
     "load_requests": schemas.LOAD_REQUESTS,
+    "experiment_variants": schemas.VARIANTS,
+    "experiment_exposures": schemas.EXPOSURES,
 }
 
 LOADED_AT = datetime(2021, 2, 1, 6, tzinfo=timezone.utc)
@@ -136,6 +141,25 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled(spark):
+    """Yields a counter that ends up with the ``rows`` and ``bytes`` shuffled within the block."""
+    context, written = spark.sparkContext, Counter()
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def _sort_key(row):
     exact = [(value is None, 0 if _is_float(value) else value) for value in row]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]

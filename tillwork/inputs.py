@@ -35,3 +35,13 @@ def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges that operators asked to load, as they typed them."""
     return scan_table(spark, table_path(data_dir, "load_requests"), schemas.LOAD_REQUESTS)
+
+
+def experiment_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variants of the shop's experiments."""
+    return scan_table(spark, table_path(data_dir, "experiment_variants"), schemas.VARIANTS)
+
+
+def experiment_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged showing of a variant to a user."""
+    return scan_table(spark, table_path(data_dir, "experiment_exposures"), schemas.EXPOSURES)

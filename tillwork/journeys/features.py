@@ -1,11 +1,11 @@
-"""Whether site search and experiments, both tracked as event parameters, lead to purchases."""
+"""Whether site search and experiments lead to purchases."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.events import PURCHASE, USER, event_param, session_id
+from tillwork.functions.events import PURCHASE, USER, event_param, session_id, session_key
 from tillwork.functions.numbers import share
 from tillwork.journeys.sessions import SESSION
 from tillwork.operators.events import filter_event, with_known
@@ -16,26 +16,26 @@ from tillwork.sources.scratch import materialize
 def search_term_conversion(source: DataFrame) -> DataFrame:
     """Per search term: its searches, its sessions, and those that bought at or after the search.
 
-    Case and surrounding blanks are ignored, and a redelivered search counts once. A much-used term
-    that rarely converts points to a gap in the catalogue or in the search.
+    Case and surrounding blanks are ignored, and a redelivered search counts once. A search outside
+    any tracked session counts as a search all the same. A much-used term that rarely converts
+    points to a gap in the catalogue or in the search.
     """
-    events = with_known(source.withColumn("session_id", session_id()), *SESSION, "event_timestamp")
+    events = source.withColumn("session_id", session_id())
     term = F.lower(F.trim(event_param("search_term", "string_value"))).alias("search_term")
     searches = filter_event(events, "view_search_results").select(*SESSION, "event_timestamp", term)
     sessions = (
         searches.where("search_term != ''")
+        .distinct()
         .groupBy(*SESSION, "search_term")
-        .agg(
-            F.count_distinct("event_timestamp").alias("searches"),
-            F.min("event_timestamp").alias("since"),
-        )
+        .agg(F.count("*").alias("searches"), F.min("event_timestamp").alias("since"))
     )
-    converted = F.count_if("converted")
-    return _with_conversion(sessions, events, SESSION).groupBy("search_term").agg(
+    tracked, converted = F.count(session_key()), F.count_if("converted")
+    judged = _with_conversion(sessions, with_known(events, *SESSION), SESSION)
+    return judged.groupBy("search_term").agg(
         F.sum("searches").alias("search_count"),
-        F.count("*").alias("session_count"),
+        tracked.alias("session_count"),
         converted.alias("converted_sessions"),
-        (100 * converted / F.count("*")).alias("conversion_rate_pct"),
+        share(100 * converted, tracked).alias("conversion_rate_pct"),
     )
 
 
@@ -64,19 +64,44 @@ def experiment_results(source: DataFrame) -> DataFrame:
     )
     control = F.min_by(F.struct("variant", "users", "buyers"), "variant").alias("control")
     compared = lookup(variants, variants.groupBy("experiment").agg(control), ["experiment"])
+    is_treated = F.col("variant") != F.col("control.variant")
+    return compared.select(*variants.columns, *_against_control(is_treated))
 
-    rate = share("buyers", "users")
-    difference = F.when(
-        F.col("variant") != F.col("control.variant"),
-        rate - share("control.buyers", "control.users"),
+
+def experiment_lift(exposures: DataFrame, variants: DataFrame, source: DataFrame) -> DataFrame:
+    """Per listed variant: its users, those who then bought, and a z-test against its control.
+
+    A user counts from their first showing on. Users who saw several variants of one experiment
+    count for none of them, and showings without a user, a time or a listed variant are ignored.
+    Only an experiment with exactly one control has comparisons.
+    """
+    shown = with_known(exposures, USER, "exposed_at").join(variants, "variant_id")
+    users = shown.groupBy(USER, "experiment").agg(
+        F.when(F.min("variant_id") == F.max("variant_id"), F.min("variant_id")).alias("variant_id"),
+        F.min(F.unix_micros("exposed_at")).alias("since"),
+    )
+    counts = (
+        _with_conversion(with_known(users, "variant_id"), source, [USER])
+        .groupBy("variant_id")
+        .agg(F.count("*").alias("users"), F.count_if("converted").alias("buyers"))
     )
-    pooled = F.expr("(buyers + control.buyers) / (users + control.users)")
-    standard_error = F.sqrt(pooled * (1 - pooled) * F.expr("1 / users + 1 / control.users"))
-    return compared.select(
-        *variants.columns,
+    arms = materialize(variants.join(counts, "variant_id", "left").fillna(0, ["users", "buyers"]))
+    sole = F.when(F.count("*") == 1, F.max(F.struct("users", "buyers"))).alias("control")
+    controls = arms.where("is_control").groupBy("experiment").agg(sole)
+    compared = lookup(arms, controls, ["experiment"], "left")
+    return compared.select(*arms.columns, *_against_control(~F.col("is_control").eqNullSafe(True)))
+
+
+def _against_control(is_treated: Column) -> tuple[Column, ...]:
+    """The share of ``users`` who are ``buyers``, and a two-proportion test against ``control``."""
+    rate = share("buyers", "users")
+    difference = F.when(is_treated, rate - share("control.buyers", "control.users"))
+    pooled = share(F.expr("buyers + control.buyers"), F.expr("users + control.users"))
+    scarcity = share(F.lit(1), "users") + share(F.lit(1), "control.users")
+    return (
         (100 * rate).alias("conversion_rate_pct"),
         (100 * difference).alias("lift_points"),
-        share(difference, standard_error).alias("z_score"),
+        share(difference, F.sqrt(pooled * (1 - pooled) * scarcity)).alias("z_score"),
     )
 
 

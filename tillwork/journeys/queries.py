@@ -49,3 +49,12 @@ def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment variant's share of users who went on to buy, against its control."""
     return features.experiment_results(inputs.shop_events(spark, data_dir))
+
+
+def experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison for the experiments that log their showings and name their control."""
+    return features.experiment_lift(
+        inputs.experiment_exposures(spark, data_dir),
+        inputs.experiment_variants(spark, data_dir),
+        inputs.shop_events(spark, data_dir),
+    )

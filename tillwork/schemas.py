@@ -30,6 +30,10 @@ EVENT_FEED = "line_id BIGINT, file_name STRING, received_at TIMESTAMP, payload S
 
 LOAD_REQUESTS = "request_id BIGINT, requested_at TIMESTAMP, start_date STRING, end_date STRING"
 
+VARIANTS = "variant_id BIGINT, experiment STRING, variant STRING, is_control BOOLEAN"
+
+EXPOSURES = "exposure_id BIGINT, user_pseudo_id STRING, variant_id BIGINT, exposed_at TIMESTAMP"
+
 _KPIS = """
     gross_revenue DOUBLE, refund_amount DOUBLE, net_revenue DOUBLE, total_orders BIGINT,
     avg_order_value DOUBLE, unique_customers BIGINT, new_customers BIGINT,
