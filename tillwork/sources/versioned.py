@@ -1,18 +1,26 @@
-"""Replace and upsert on plain Parquet, safe against retries.
+"""Replace, append and upsert on plain Parquet, safe against retries and bounded in size.
 
-Each write goes to a folder of its own number, and counts only once it is complete. Writing a
-number again gives the same table, so a stream that numbers writes by batch stores each one once.
+Writes are numbered, and one counts only once it is complete. Writing a number again gives the same
+table, so a stream that numbers writes by batch stores each one once.
+
+Versions are kept like the digits of a counter: every fourth one takes in the three before it, every
+sixteenth the fifteen before it, and so on. A version has a folder by its digit, which is written
+again only after a larger version has taken it in. So n writes need about log n folders, and rewrite
+a row about log n times.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwork.operators.joins import union_all
 from tillwork.sources import files
-from tillwork.sources.tables import column_names, empty_table, is_complete, materialize_table
+from tillwork.sources.tables import column_names, empty_table, scan_table
 
-_VERSION_PREFIX = "version="
+_BASE = 4
+_MARKER_PREFIX = "_version-"
 
 
 @dataclass(frozen=True)
@@ -24,68 +32,80 @@ class VersionedTable:
     schema: str
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Store rows as ``version``. Versions count from 0 without gaps."""
-        if version > 0 and not is_complete(self.spark, self._folder(version - 1)):
+        """Store rows as ``version``, leaving the one before intact. Versions count from 0."""
+        if version > 0 and not self._holds(version - 1):
             raise ValueError(f"{self.path} has no version {version - 1} to build on")
-        materialize_table(rows.select(*column_names(self.schema)), self._folder(version))
+        rows.select(*column_names(self.schema)).write.parquet(self._folder(version), "overwrite")
+        files.make_marker(self.spark, self._marker(version))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest or the given version; none before version 0."""
         version = self.latest_version() if version is None else version
-        return self.read_between(version, version).drop("version")
-
-    def read_between(self, first: int, last: int) -> DataFrame:
-        """The rows of a run of versions, each with its ``version``."""
-        schema = f"{self.schema}, version BIGINT"
-        if last < 0:
-            return empty_table(self.spark, schema)
-        folders = map(self._folder, range(first, last + 1))
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if version < 0:
+            return empty_table(self.spark, self.schema)
+        if not self._holds(version):
+            raise ValueError(f"{self.path} has no version {version}")
+        return scan_table(self.spark, self._folder(version), self.schema)
 
     def latest_version(self) -> int:
         """The number of the last finished write; -1 if there has been none."""
-        versions = sorted(
-            int(name.removeprefix(_VERSION_PREFIX))
-            for name in files.child_names(self.spark, self.path)
-            if name.startswith(_VERSION_PREFIX)
+        versions = (
+            int(name.removeprefix(_MARKER_PREFIX))
+            for folder in files.child_names(self.spark, self.path)
+            for name in files.child_names(self.spark, f"{self.path}/{folder}")
+            if name.startswith(_MARKER_PREFIX)
         )
-        return next((v for v in reversed(versions) if is_complete(self.spark, self._folder(v))), -1)
+        return max(versions, default=-1)
+
+    def _holds(self, version: int) -> bool:
+        return files.exists(self.spark, self._marker(version))
+
+    def _marker(self, version: int) -> str:
+        return f"{self._folder(version)}/{_MARKER_PREFIX}{version}"
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{version}"
+        return f"{self.path}/span-{_span(version)}-{(version + 1) // _span(version) % _BASE}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, kept as versions that hold only changed rows; a key's newest row wins.
+    """A table kept as versions that hold only what changed. A key's newest row wins.
 
-    An upsert costs what changed rather than what is stored. Every ``snapshot_every``-th version
-    holds the whole table, so a read never merges more versions than that, and those before the
-    last snapshot can be expired.
+    Without any keys, no row replaces another and the table only grows.
     """
 
     versions: VersionedTable
     keys: tuple[str, ...]
-    snapshot_every: int = 16
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or update rows with distinct keys, as ``version``."""
-        if version > 0 and version % self.snapshot_every == 0:
-            changes = changes.select(*column_names(self.versions.schema))
-            newest = changes.withColumn("version", F.lit(version))
-            changes = self._newest(self._since_snapshot(version - 1).unionByName(newest))
-        self.versions.write(changes, version)
+        taken_in = _pieces(version - 1, after=version - _span(version))
+        changes = changes.select(*column_names(self.versions.schema))
+        self.versions.write(self._merged([changes, *map(self.versions.read, taken_in)]), version)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``; empty before version 0."""
+        """The table as it is now, or was one ``version`` earlier; empty before version 0."""
         version = self.versions.latest_version() if version is None else version
-        if version < 0 or version % self.snapshot_every == 0:
-            return self.versions.read(version)
-        return self._newest(self._since_snapshot(version))
+        return self._merged([self.versions.read(v) for v in [*_pieces(version)] or [version]])
+
+    def _merged(self, newest_first: list[DataFrame]) -> DataFrame:
+        if not self.keys or len(newest_first) == 1:
+            return union_all(newest_first)
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
+        return union_all(aged).withColumn("_age", place).where("_age = 1").drop("_age")
+
+
+def _span(version: int) -> int:
+    """The number of writes that a version stands for, its own included."""
+    span = 1
+    while (version + 1) % (span * _BASE) == 0:
+        span *= _BASE
+    return span
 
-    def _since_snapshot(self, version: int) -> DataFrame:
-        return self.versions.read_between(version - version % self.snapshot_every, version)
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return history.withColumn("_age", age).where("_age = 1").drop("_age", "version")
+def _pieces(version: int, after: int = -1) -> Iterator[int]:
+    """The versions, newest first, that stand for all writes since ``after`` up to this one."""
+    while version > after:
+        yield version
+        version -= _span(version)

@@ -11,14 +11,15 @@ from tillwork.functions.numbers import total, zero_fill
 from tillwork.operators.events import EVENT_KEY, filter_event, flatten_events, with_known
 from tillwork.operators.joins import union_all
 from tillwork.sources.feed import parse_feed
-from tillwork.sources.versioned import KeyedTable, VersionedTable
+from tillwork.sources.versioned import KeyedTable
 from tillwork.streaming.job import StreamJob, is_first_sighting, on_changes, with_batch_time
 
 
 class IngestEvents(StreamJob):
     """Flattens source files into a landing table stored by day.
 
-    It tracks files and not days, so a late row still joins a day that is stored already.
+    It tracks files and not days, so a late row still joins a day that is stored already. Batch
+    jobs with the same root can read the table, and are refused if they try to change it.
     """
 
     used_columns = (*EVENT_KEY, "event_params", "traffic_source", "ecommerce", "device", "geo")
@@ -65,15 +66,14 @@ class DedupPurchases(StreamJob):
         )
         seen = with_batch_time(with_known(purchases, "order_key")).groupBy(*purchases.columns)
         unseen = seen.agg(is_first_sighting().alias("is_new")).where("is_new")
-        return {"purchases": on_changes(unseen, self._batches().write)}
+        return {"purchases": on_changes(unseen, self._table().upsert)}
 
     def read(self) -> DataFrame:
-        batches = self._batches()
-        return batches.read_between(0, batches.latest_version()).drop("version")
+        return self._table().read()
 
-    def _batches(self) -> VersionedTable:
+    def _table(self) -> KeyedTable:
         schema = "order_key STRING, event_date DATE, transaction_id STRING, purchase_revenue DOUBLE"
-        return VersionedTable(self.spark, f"{self.root}/purchases", schema)
+        return self.keyed_table("purchases", schema)
 
 
 class FeedWindows(StreamJob):
