@@ -4,10 +4,20 @@ import shutil
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LOADED_AT, assert_matches_sql, event, executed_plan, frame, param, tuples
+from tests.support import (
+    LOADED_AT,
+    assert_matches_sql,
+    event,
+    executed_plan,
+    frame,
+    param,
+    tuples,
+    write_tables,
+)
 from tillwork import inputs, schemas
 from tillwork.functions.days import DayRange
 from tillwork.marts.catalog import DAILY
@@ -17,6 +27,7 @@ from tillwork.operators.events import flatten_events, stage_events
 from tillwork.plans import maintenance, queries
 from tillwork.plans.ingest import ingest, ingest_previous_day
 from tillwork.plans.warehouse import Warehouse
+from tillwork.sources import files
 from tillwork.sources.day_table import DayTable
 from tillwork.sources.tables import scan_range, scan_table
 
@@ -70,6 +81,19 @@ def test_all_rows_of_a_load_get_the_same_stamp(spark, messy_dir):
     assert rows == inputs.shop_events(spark, messy_dir).count()
 
 
+def test_looking_up_a_repeated_session_parameter_fails(spark, tmp_path):
+    twice = event("20210101", 1, "login", "A", 1, params=[param("ga_session_id", 2)])
+    with pytest.raises(Exception, match="repeated session parameter"):
+        row_queries.event_param(spark, write_tables(tmp_path, shop_events=[twice])).collect()
+
+
+def test_scanning_a_day_opens_no_other_shard(spark, source, tmp_path):
+    source.write.partitionBy("event_date").parquet(f"{tmp_path}/shop_events.parquet")
+    # A corrupted file, made up for the test.
+    (tmp_path / "shop_events.parquet/event_date=20210103/part-9").write_text("no rows here")
+    assert len(row_queries.scan_day(spark, str(tmp_path), "20210102").collect()) == 3
+
+
 def test_a_rerun_writes_nothing(source, landing):
     assert statuses(ingest(source, landing, DAYS)) == ["ingested"] * 3
     before = stored_files(landing)
@@ -201,6 +225,45 @@ def test_repair_does_not_mistake_merged_events_for_a_reload(spark, source, landi
     assert day_sizes(landing) == [1, 3, 3]
 
 
+@pytest.fixture
+def untidy(spark, landing):
+    """Days in files of 2+2+2+1, 4+1 and 9 identical rows."""
+    for sizes in ((2, 4, 9), (2, 1, 0), (2, 0, 0), (1, 0, 0)):
+        rows = [event(day, 1, None, "A") for day, size in zip(DAYS, sizes) for _ in range(size)]
+        landing.append(flatten_events(frame(spark, rows), LOADED_AT))
+    return landing
+
+
+def test_compaction_rewrites_only_untidy_days_into_the_fewest_files(untidy):
+    rows, tidy_day = tuples(untidy.read()), stored_files(untidy, "20210102")
+    assert maintenance.compact(untidy, rows_per_file=4) == {"20210101", "20210103"}
+    sizes = [sorted(pq.read_metadata(f).num_rows for f in stored_files(untidy, d)) for d in DAYS]
+    assert sizes == [[3, 4], [1, 4], [1, 4, 4]]
+    assert tuples(untidy.read()) == rows and stored_files(untidy, "20210102") == tidy_day
+    assert set(Path(untidy.path).rglob("*.parquet")) == stored_files(untidy)
+    assert maintenance.compact(untidy, rows_per_file=4) == set()
+
+
+def test_a_compaction_killed_in_mid_swap_loses_and_doubles_nothing(source, untidy, monkeypatch):
+    def swap_halfway(table, *_):
+        shutil.rmtree(Path(table.path, "event_date=20210101"))
+        raise OSError("killed")
+
+    rows = tuples(untidy.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(DayTable, "_save", swap_halfway)
+        maintenance.compact(untidy)
+    monkeypatch.setattr(files, "_own_folders", set())
+    assert tuples(untidy.read()) == rows
+    with pytest.raises(PermissionError, match="half compacted"):
+        untidy.append(flatten_events(source))
+
+    maintenance.compact(untidy)
+    assert tuples(untidy.read()) == rows and len(stored_files(untidy)) == 3
+    untidy.append(flatten_events(source))
+    assert day_sizes(untidy) == [10, 8, 12]
+
+
 def test_buyer_upserts_write_only_what_moved(spark, source, warehouse):
     buyers = warehouse.buyers
     maintenance.upsert_first_purchases(frame(spark, EVENTS + LATE), buyers)

@@ -1,5 +1,6 @@
 """Corrections to stored tables. Running any of them a second time changes nothing."""
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +14,10 @@ from tillwork.marts.catalog import DAILY
 from tillwork.marts.kpis import daily_metrics
 from tillwork.operators.calendar import days_of
 from tillwork.operators.events import flatten_events, stage_events, stamp_ingestion
-from tillwork.operators.joins import repeat_rows
+from tillwork.operators.joins import lookup, repeat_rows
 from tillwork.plans.warehouse import Warehouse
 from tillwork.sources.day_table import DayTable
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, release
 from tillwork.sources.tables import scan_days
 from tillwork.sources.versioned import KeyedTable
 
@@ -71,6 +72,36 @@ def repair_double_loads(landing: DayTable, force: bool = False) -> DataFrame:
     return days.drop("latest_load", "shrinks")
 
 
+def compact(table: DayTable, rows_per_file: int = 1_000_000) -> set[str]:
+    """Bring each day into the fewest files of at most ``rows_per_file`` rows.
+
+    Returns the days that were not so already. A job that was stopped can simply be run again.
+    """
+    if rows_per_file < 1:
+        raise ValueError(f"rows_per_file must be positive, got {rows_per_file}")
+    table.finish_rewrite(rows_per_file)
+    file_counts = table.file_counts()
+    if not file_counts:
+        return set()
+
+    file = F.col("_metadata.file_name").alias("file")
+    earlier = F.sum("count").over(Window.partitionBy("event_date").orderBy("file")) - F.col("count")
+    sizes = table.read().groupBy("event_date", file).count()
+    sizes = materialize(sizes.withColumn("first", earlier))
+    days = sizes.groupBy("event_date").agg(F.sum("count"), F.max("count")).collect()
+    untidy = {
+        day
+        for day, rows, largest in days
+        if largest > rows_per_file or file_counts[day] > math.ceil(rows / rows_per_file)
+    }
+    if untidy:
+        rows = table.read(untidy).select("*", file, F.col("_metadata.row_index").alias("index"))
+        numbered = lookup(rows, sizes, ["event_date", "file"])
+        table.rewrite_days(numbered.withColumn("row_no", F.expr("first + index")), rows_per_file)
+    release(sizes)
+    return untidy
+
+
 def upsert_first_purchases(events: DataFrame, buyers: KeyedTable) -> int:
     """Merge the purchases among flat or nested events into the buyer table; returns its version.
 

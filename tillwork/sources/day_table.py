@@ -1,16 +1,23 @@
 """A table with one folder per ``event_date``."""
 
 import secrets
+import uuid
+from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwork.operators.calendar import days_of
 from tillwork.sources import files
 from tillwork.sources.settings import default_settings
-from tillwork.sources.tables import column_names, empty_table, strict_reader
+from tillwork.sources.tables import column_names, empty_table, scan_days, scan_table, strict_reader
 
 _DAY_PREFIX = "event_date="
+_REWRITE_PREFIX = "_rewrite-"
+_STREAM_LOG = "_spark_metadata"
+_ONLY_WRITTEN_DAYS = {"partitionOverwriteMode": "dynamic"}
 
 
 @dataclass(frozen=True)
@@ -21,6 +28,8 @@ class DayTable:
     joins quiet ones, so files are of even size. Turn it off where the input is already sharded
     by day, and a load needs no shuffle at all. Within a file rows are ordered by ``sort_by``, which
     lets a filter on those columns skip whole pages.
+
+    A table that a stream writes can be read here, but not changed.
     """
 
     spark: SparkSession
@@ -35,17 +44,21 @@ class DayTable:
 
         Only a table or a day that does not exist reads as empty. Any other trouble raises.
         """
-        wanted = [day for day in self._day_folders() if days is None or day in days]
-        if not wanted:
-            return empty_table(self.spark, self.schema)
-        reader = strict_reader(self.spark, self.schema, self.file_format)
-        folders = [f"{self.path}/{_DAY_PREFIX}{day}" for day in wanted]
-        # Left alone, Spark would start one listing task per folder.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with default_settings(self.spark, listing):
-            rows = reader.load(folders, basePath=self.path)
-        return rows.select(*column_names(self.schema))
+        names = files.child_names(self.spark, self.path)
+        wanted = {day for day in self._days_among(names) if days is None or day in days}
+        if _STREAM_LOG in names:
+            # Given the root, Spark goes by the log and leaves out files that were never committed.
+            return scan_days(scan_table(self.spark, self.path, self.schema), wanted)
+        if copy := self._unfinished_rewrite(names):
+            saved = scan_table(self.spark, f"{copy}/rows", self.schema)
+            saved_days = {day for day in days_of(saved) if days is None or day in days}
+            return self._read_folders(wanted - saved_days).union(scan_days(saved, saved_days))
+        return self._read_folders(wanted)
+
+    def file_counts(self) -> Counter[str]:
+        """The number of data files of each day."""
+        folders = (path.rsplit("/", 2)[1] for path in self.read().inputFiles())
+        return Counter(folder.removeprefix(_DAY_PREFIX) for folder in folders)
 
     def write_days(self, rows: DataFrame) -> None:
         """Add or replace the days that occur in ``rows``, and leave all others alone.
@@ -53,7 +66,7 @@ class DayTable:
         Spark stages the files out of sight and moves each day's folder into place when the whole
         job has succeeded, so an interrupted write never leaves part of a day behind.
         """
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._write(rows, "overwrite", _ONLY_WRITTEN_DAYS)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, keeping the rows already there."""
@@ -61,19 +74,95 @@ class DayTable:
         attempt = secrets.randbelow(2**31 - 1) + 1
         self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(attempt)})
 
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
+    def rewrite_days(self, rows: DataFrame, rows_per_file: int) -> None:
+        """Replace days by their own rows, numbered from 0 by ``row_no``, in the fewest files.
+
+        Swapping a day is a delete and a rename, and these rows exist nowhere else. So they are
+        first saved beside the table. Until all days are swapped, readers get them from there, and
+        ``finish_rewrite`` can complete the work.
+        """
+        self._require_writable()
+        copy = f"{self.path}/{_REWRITE_PREFIX}{uuid.uuid4().hex}"
+        files.make_own(self.spark, copy)
+        rows.select(*column_names(self.schema), "row_no").write.parquet(f"{copy}/rows")
+        files.make_own(self.spark, f"{copy}/saved")
+        self.finish_rewrite(rows_per_file)
+
+    def finish_rewrite(self, rows_per_file: int) -> None:
+        """Swap in the days of a rewrite that has begun, if there is one.
+
+        A copy that an earlier application saved is only marked as used, and may then be deleted.
+        """
+        copy = self._unfinished_rewrite(files.child_names(self.spark, self.path))
+        if not copy:
+            return
+        file = ["event_date", F.expr(f"row_no DIV {rows_per_file}")]
+        saved = scan_table(self.spark, f"{copy}/rows", f"{self.schema}, row_no BIGINT")
+        ordered = saved.repartition(*file).sortWithinPartitions(*file, *self.sort_by).drop("row_no")
+        self._save(ordered, "overwrite", {**_ONLY_WRITTEN_DAYS, "maxRecordsPerFile": rows_per_file})
+        files.make_marker(self.spark, f"{copy}/used")
+        if files.is_own(copy):
+            # The marker goes first, so that a half-removed copy is never taken for a whole one.
+            files.remove_own(self.spark, f"{copy}/saved")
+            files.remove_own(self.spark, copy)
+
+    def _write(self, rows: DataFrame, mode: str, options: dict) -> None:
+        self._require_writable()
         rows = rows.select(*column_names(self.schema))
         if self.regroup:
             rows = rows.hint("rebalance", "event_date")
-        rows = rows.sortWithinPartitions("event_date", *self.sort_by)
+        self._save(rows.sortWithinPartitions("event_date", *self.sort_by), mode, options)
+
+    def _save(self, rows: DataFrame, mode: str, options: dict) -> None:
         # Each day costs a file however small it is, so a light write should still use all cores.
         no_floor = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         with default_settings(rows.sparkSession, no_floor):
             rows.write.save(self.path, self.file_format, mode, "event_date", **options)
 
-    def _day_folders(self) -> list[str]:
-        names = [name for name in files.child_names(self.spark, self.path) if name[0] not in "._"]
-        strays = [name for name in names if not name.startswith(_DAY_PREFIX)]
-        if strays:
+    def _require_writable(self) -> None:
+        names = files.child_names(self.spark, self.path)
+        if _STREAM_LOG in names:
+            raise PermissionError(f"{self.path} belongs to a stream, whose log lists its files")
+        if self._unfinished_rewrite(names):
+            raise PermissionError(f"{self.path} is half compacted; run the compaction again first")
+
+    def _unfinished_rewrite(self, names: list[str]) -> str | None:
+        copies = (f"{self.path}/{name}" for name in names if name.startswith(_REWRITE_PREFIX))
+        return next(filter(self._is_saved_and_unused, copies), None)
+
+    def _is_saved_and_unused(self, copy: str) -> bool:
+        return files.child_names(self.spark, copy) == ["rows", "saved"]
+
+    def _read_folders(self, days: set[str]) -> DataFrame:
+        if not days:
+            return empty_table(self.spark, self.schema)
+        reader = strict_reader(self.spark, self.schema, self.file_format)
+        folders = [f"{self.path}/{_DAY_PREFIX}{day}" for day in sorted(days)]
+        # Left alone, Spark would start one listing task per folder.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with default_settings(self.spark, listing):
+            rows = reader.load(folders, basePath=self.path)
+        return rows.select(*column_names(self.schema))
+
+    def _days_among(self, names: list[str]) -> list[str]:
+        if strays := [name for name in _visible(names) if not name.startswith(_DAY_PREFIX)]:
             raise ValueError(f"{self.path} is not a table stored by day: it holds {strays[0]}")
-        return [name.removeprefix(_DAY_PREFIX) for name in names]
+        return [name.removeprefix(_DAY_PREFIX) for name in _visible(names)]
+
+
+def is_stored_by_day(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder of day folders and nothing else."""
+    names = _visible(files.child_names(spark, path))
+    return bool(names) and all(name.startswith(_DAY_PREFIX) for name in names)
+
+
+def require_free_for_stream(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that batch jobs have written: a stream's log would hide all their rows."""
+    names = files.child_names(spark, path)
+    if _visible(names) and _STREAM_LOG not in names:
+        raise PermissionError(f"{path} holds rows of batch jobs; give the stream another folder")
+
+
+def _visible(names: list[str]) -> list[str]:
+    return [name for name in names if name[0] not in "._"]

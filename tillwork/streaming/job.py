@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwork import schemas
 from tillwork.sources import files
+from tillwork.sources.day_table import require_free_for_stream
 from tillwork.sources.feed import PARSER_SETTINGS
 from tillwork.sources.settings import default_settings
 from tillwork.sources.tables import empty_table, scan_table
@@ -46,13 +47,11 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(
-        self, inbox: str, interval: str | None = None, file_pattern: str = "*"
-    ) -> list[StreamingQuery]:
+    def start(self, inbox: str, interval: str | None = None) -> list[StreamingQuery]:
         """Follow the inbox at an ``interval`` like ``"5 minutes"``, or else catch up and stop."""
         # By default Spark would pass over files that are a week older than the newest one.
         reader = self.spark.readStream.schema(self.input_schema).options(
-            pathGlobFilter=file_pattern, maxFilesPerTrigger=self.files_per_batch, maxFileAge="9999d"
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="9999d"
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with default_settings(self.spark, _SETTINGS):
@@ -61,9 +60,9 @@ class StreamJob(ABC):
                 for name, sink in self.sinks(reader.parquet(inbox)).items()
             ]
 
-    def run(self, inbox: str, interval: str | None = None, file_pattern: str = "*") -> None:
+    def run(self, inbox: str, interval: str | None = None) -> None:
         """Start the job and wait for its end. If one of its writers fails, all stop."""
-        running = queries = self.start(inbox, interval, file_pattern)
+        running = queries = self.start(inbox, interval)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=5)]
@@ -77,6 +76,7 @@ class StreamJob(ABC):
 
     def appender(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """A writer to an append-only table. Spark's file log makes each batch count once."""
+        require_free_for_stream(self.spark, f"{self.root}/{name}")
         return rows.writeStream.format("parquet").option("path", f"{self.root}/{name}")
 
     def day_appender(self, rows: DataFrame, name: str) -> DataStreamWriter:

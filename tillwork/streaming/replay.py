@@ -1,38 +1,39 @@
-"""Feeding a stored table through a streaming job, to backfill the job or to try it out."""
+"""Rehearsing a streaming job on a stored table, with a stop and a restart on the way."""
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwork.sources import files
 from tillwork.sources.scratch import work_folder
 from tillwork.sources.settings import default_settings
 from tillwork.sources.tables import scan_table
 from tillwork.streaming.job import StreamJob
 
-_MIN_BATCHES = 3
-_FILES_PER_PARTITION = 16
+_DELIVERIES = 3
+_FILES_PER_PARTITION = 48
 
 
 def replay(job: StreamJob, table: str) -> DataFrame:
     """Stream all of a Parquet table through the job in several batches; return what it stored.
 
-    The job first runs on a single file and stops, so that a fault shows early. It then restarts
-    from its checkpoint and takes the rest. The table is read where it lies, unless it has too few
-    files to make several batches; then the columns that the job uses are copied into more.
+    Whatever the table's layout, the columns that the job uses are dealt row by row into three
+    deliveries. The job stops after the first, and restarts from its checkpoint for the others.
+    To backfill a job without that copy, give the table to its ``run`` as the inbox.
     """
-    rows = scan_table(job.spark, table, job.input_schema)
-    paths = rows.inputFiles()
-    if len(paths) < _MIN_BATCHES:
-        table = f"{work_folder(job.spark)}/pieces"
-        writer = rows.select(*job.used_columns).write
-        writer.option("maxRecordsPerFile", math.ceil(rows.count() / _MIN_BATCHES)).parquet(table)
-        paths = scan_table(job.spark, table, job.input_schema).inputFiles()
-
+    inbox = work_folder(job.spark)
+    rows = scan_table(job.spark, table, job.input_schema).select(*job.used_columns)
+    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % _DELIVERIES)
+    dealt.write.partitionBy("delivery").parquet(inbox, mode="append")
+    file_count = len(scan_table(job.spark, inbox, job.input_schema).inputFiles())
+
+    fair_share = max(1, file_count // _DELIVERIES)
+    job = replace(job, files_per_batch=min(job.files_per_batch, fair_share))
     # The first run fixes the number of state partitions, which Spark does not adapt afterwards.
-    partitions = max(job.spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_PARTITION)
+    partitions = max(job.spark.sparkContext.defaultParallelism, file_count // _FILES_PER_PARTITION)
     with default_settings(job.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job.run(table, file_pattern=min(paths).rpartition("/")[2])
-    fair_share = max(1, len(paths) // (_MIN_BATCHES - 1))
-    replace(job, files_per_batch=min(job.files_per_batch, fair_share)).run(table)
+        job.run(f"{inbox}/delivery=[0]")
+    job.run(f"{inbox}/delivery=*")
+    files.remove_own(job.spark, inbox)
     return job.read()
