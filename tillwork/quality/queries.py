@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwork import inputs
 from tillwork.functions.events import PURCHASE
 from tillwork.operators.events import filter_event, with_known
-from tillwork.quality import gate, loads, tracking
+from tillwork.quality import drift, gate, loads, tracking
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,8 @@ def reconcile_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund events, tied to the purchases that they reverse."""
     return tracking.match_refunds(inputs.shop_events(spark, data_dir))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the JSON feed, and which of them the source schema lacks or types otherwise."""
+    return drift.feed_schema_drift(inputs.event_feed(spark, data_dir))

@@ -6,49 +6,50 @@ text after the object. So lines are parsed as variants and then shaped to the de
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    IntegralType,
-    NumericType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from tillwork import schemas
 
 # JSON may name a field twice, and the last value counts. Spark refuses such lines by default.
 PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# The kinds of JSON value that each declared type takes.
+_ACCEPTED = {"string": "^(STRING|BIGINT)", "long": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
+
+
+def with_document(lines: DataFrame) -> DataFrame:
+    """Add ``document``: the ``payload`` as a variant if it is exactly one JSON value, else null."""
+    # The line's own hash comes out as the second element only if nothing trails the first.
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
+    intact = F.try_variant_get("document", "$[1]", "string") == seal
+    first = F.when(intact, F.try_variant_get("document", "$[0]", "variant"))
+    return lines.withColumn("document", sealed).withColumn("document", first)
+
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add the nested event columns, read from ``payload``, and a ``malformed`` flag.
 
-    A line is malformed unless it is exactly one complete JSON object. A field that is missing,
-    or that holds text where a number belongs, is null and leaves the other fields alone.
+    A line is malformed unless it is exactly one complete JSON object. A field that is missing, or
+    that cannot be given its declared type unaltered, is null and leaves the other fields alone.
+    So text is no number, and of numbers only whole ones pass as text: 123.450 would lose a digit.
     """
     declared = StructType.fromDDL(schemas.EVENT)
-    # The line's own hash comes out as the second element only if nothing trails the first.
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    event = F.try_variant_get("_sealed", "$[0]", _with_raw_numbers(declared).simpleString())
-    parsed = lines.withColumn("_sealed", sealed).withColumn("_event", F.when(intact, event))
-    return parsed.select(
+    event = F.col("document").try_cast(_with_raw_leaves(declared))
+    return with_document(lines).withColumn("_event", event).select(
         *lines.columns,
         F.isnull("_event").alias("malformed"),
         *(_typed(F.col("_event")[f.name], f.dataType).alias(f.name) for f in declared),
     )
 
 
-def _with_raw_numbers(kind: DataType) -> DataType:
-    """The type with its numbers left as variants, because a cast would accept ``"12"``."""
+def _with_raw_leaves(kind: DataType) -> DataType:
+    """The type with its numbers and texts left as variants, because a cast accepts too much."""
     if isinstance(kind, StructType):
-        return StructType([StructField(f.name, _with_raw_numbers(f.dataType)) for f in kind])
+        return StructType([StructField(f.name, _with_raw_leaves(f.dataType)) for f in kind])
     if isinstance(kind, ArrayType):
-        return ArrayType(_with_raw_numbers(kind.elementType))
-    return VariantType() if isinstance(kind, NumericType) else kind
+        return ArrayType(_with_raw_leaves(kind.elementType))
+    return VariantType()
 
 
 def _typed(value: Column, kind: DataType) -> Column:
@@ -57,7 +58,5 @@ def _typed(value: Column, kind: DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
         return F.transform(value, lambda element: _typed(element, kind.elementType))
-    if isinstance(kind, NumericType):
-        accepted = "^BIGINT" if isinstance(kind, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
-        return F.when(F.schema_of_variant(value).rlike(accepted), value.try_cast(kind))
-    return value
+    is_accepted = F.schema_of_variant(value).rlike(_ACCEPTED[kind.typeName()])
+    return F.when(is_accepted, value.try_cast(kind))
