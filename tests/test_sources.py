@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests import messy
 from tests.support import LOADED_AT, assert_rows, frame, tuples
 from tillwork import inputs, schemas
+from tillwork.operators.graphs import connected_components
 from tillwork.plans.feed import FeedTables, ingest_feed
 from tillwork.sources import files, scratch
 from tillwork.sources.feed import parse_feed
@@ -53,6 +54,7 @@ def test_report_cells_are_plain_text(spark, reports):
 def test_any_text_survives_publishing(spark, reports):
     rng = random.Random(3)
     alphabet = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "\0", "\ufeff", "é", "0", "\u2028"]
+    alphabet += ["\uffff", '\uffff"', '\0"']
     texts = [text for text in messy.ODD_TEXTS if text is not None] + ["text", "null", "x" * 5000]
     texts += ["".join(rng.choices(alphabet, k=rng.randrange(1, 5))) for _ in range(500)]
     rows = sorted([text, text] for text in texts)
@@ -94,6 +96,13 @@ def test_events_survive_a_trip_through_json(spark, messy_dir):
     assert parsed.select(*events.columns).collect() == events.collect()
 
 
+def test_only_strings_and_whole_numbers_count_as_text(spark):
+    values = ['"123.450"', "123", "123.450", "true", '{"a": 1}', '["a"]', "null"]
+    lines = frame(spark, [(f'{{"user_pseudo_id": {v}}}',) for v in values], "payload STRING")
+    users = [row.user_pseudo_id for row in parse_feed(lines).collect()]
+    assert users == ["123.450", "123", *[None] * 5]
+
+
 def test_feed_lines_land_once_and_bad_ones_keep_their_text(spark, tmp_path):
     good = json.dumps({"event_date": "20210203", "event_timestamp": 1, "event_name": "login"})
     # Made up for the test; the last two lines are damaged on purpose.
@@ -111,16 +120,27 @@ def test_feed_lines_land_once_and_bad_ones_keep_their_text(spark, tmp_path):
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     schema = "key STRING, value BIGINT"
-    table = KeyedTable(VersionedTable(spark, str(tmp_path), schema), ("key",), snapshot_every=3)
+    table = KeyedTable(VersionedTable(spark, str(tmp_path), schema), ("key",))
     rng, expected = random.Random(5), {}
-    for version in range(8):
+    for version in range(18):
         changes = {key: rng.choice([None, version]) for key in rng.sample([None, *"abcde"], 2)}
         expected.update(changes)
         for _ in range(rng.choice([1, 2])):
             table.upsert(frame(spark, changes.items(), schema), version)
         assert_rows(table.read(), expected.items())
     folders_read = {Path(path).parent.name for path in table.read().inputFiles()}
-    assert folders_read == {"version=6", "version=7"}
+    assert folders_read == {"span-16-1", "span-1-1", "span-1-2"}
+
+
+@pytest.mark.parametrize("keys", [("id",), ()])
+def test_after_fifty_batches_the_stored_size_follows_the_live_table(spark, tmp_path, keys):
+    table = KeyedTable(VersionedTable(spark, str(tmp_path), "id BIGINT"), keys)
+    for version in range(50):
+        table.upsert(spark.range(10 * version, 10 * version + 12, numPartitions=1), version)
+    live = table.read()
+    assert live.count() == (502 if keys else 600)
+    assert spark.read.parquet(f"{tmp_path}/*").count() < 1.5 * live.count()
+    assert len({Path(path).parent for path in live.inputFiles()}) == 5
 
 
 def test_an_unfinished_version_is_invisible_and_cannot_be_built_on(spark, tmp_path):
@@ -135,8 +155,21 @@ def test_an_unfinished_version_is_invisible_and_cannot_be_built_on(spark, tmp_pa
 
 def test_work_goes_to_the_configured_checkpoint_folder(spark):
     (path, *_) = scratch.materialize(spark.range(3)).inputFiles()
-    configured = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
-    assert configured.removeprefix("file:") in path
+    assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    chain = spark.range(40).selectExpr("id * 7 % 41 AS src", "(id + 1) * 7 % 41 AS dst")
+    assert connected_components(chain).where("root = 0").count() == 40
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_only_folders_of_this_run_are_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        files.remove_own(spark, str(tmp_path))
+    assert tmp_path.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from tillwork.functions.days import utc_day
-from tillwork.operators.joins import union_all
-from tillwork.operators.ordered import SlicedWindow, total_of
+from tillwork.operators.joins import lookup, union_all
+from tillwork.sources import files
 
 # RFC 4180 quoting, and no trimming, so that every text comes back as it was.
 _CSV = {
@@ -20,8 +20,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The reader swallows its spare escape character, NUL by default, so it is given a noncharacter.
-_CSV_READING = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": "\uffff"}
+# The reader swallows a spare escape character, NUL by default, so the quote serves as that too.
+_CSV_READING = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 
 
 def order_by_first_column(rows: DataFrame, before: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +81,10 @@ class ReportFolder:
         writer.options(header=True, emptyValue="", **_CSV).csv(target, mode="overwrite")
         return row_count
 
+    def has(self, title: str) -> bool:
+        """Whether the report has been published."""
+        return files.exists(self.spark, self.folder(title))
+
     def read(self, title: str, schema: str | StructType) -> DataFrame:
         """A report's data rows with the given types. Blank cells are null."""
         reader = self.spark.read.options(header=True, mode="FAILFAST", **_CSV_READING)
@@ -113,16 +117,17 @@ class ReportFolder:
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number data lines across files. Each file repeats the header, which is returned once."""
+    """Number data lines across files. Each file repeats the header, which is returned once.
+
+    Only one row per file is put in order; the lines take their numbers from there.
+    """
     part = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
-    in_part = Window.partitionBy("report", "part").orderBy("file", "position")
-    is_data = F.equal_null("file", F.lag("file").over(in_part))
-    in_report = SlicedWindow(["report"], ["part", "file", "position"], F.col("part"))
-    counted = in_report.with_preceding(
-        lines.withColumn("part", part).withColumn("is_data", is_data),
-        lines_before=total_of(F.lit(1)),
-        rows_before=total_of(F.col("is_data").cast("long")),
+    in_report = Window.partitionBy("report").orderBy(part, "file")
+    rows_before = F.sum("rows").over(in_report.rowsBetween(Window.unboundedPreceding, -1))
+    sizes = lines.groupBy("report", "file").agg(
+        F.min("position").alias("header"), (F.count("*") - 1).alias("rows")
     )
-    return counted.where("is_data OR lines_before = 0").selectExpr(
-        "report", "if(is_data, rows_before + 1, 0) AS row_no", "cells"
+    placed = lookup(lines, sizes.withColumn("rows_before", rows_before), ["report", "file"])
+    return placed.where("position > header OR rows_before IS NULL").selectExpr(
+        "report", "zeroifnull(rows_before) + position - header AS row_no", "cells"
     )
