@@ -15,7 +15,8 @@ def comparisons(spark, request):
     """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
 
     def compare(query, data_dir):
-        assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query))
+        # Each has a session of its own, so that none sees the named views of another.
+        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, sql_for(query))
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]

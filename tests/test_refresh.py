@@ -1,5 +1,6 @@
 """The daily run from end to end, through the command line and through failures."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tillwork import cli
 from tillwork.functions.days import DayRange
 from tillwork.marts.catalog import DAILY, PRODUCTS, WEEKLY
 from tillwork.plans import refresh
+from tillwork.plans.ingest import ingest
 from tillwork.plans.warehouse import Warehouse
 from tillwork.quality.gate import QualityError, check_mart, enforce
 
@@ -42,6 +44,13 @@ def test_a_second_run_changes_no_table_and_no_report(spark, warehouse):
     assert (tuples(warehouse.landing.read()), report_texts(warehouse)) == before
 
 
+def test_a_run_leaves_no_intermediate_tables_behind(spark, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    refresh.refresh(frame(spark, golden.EVENTS), warehouse)
+    assert set(shared.iterdir()) == before
+
+
 def test_a_failed_mart_leaves_the_reports_alone_until_the_retry(spark, warehouse):
     refresh.refresh(frame(spark, golden.EVENTS), warehouse)
     published = report_texts(warehouse)
@@ -54,6 +63,57 @@ def test_a_failed_mart_leaves_the_reports_alone_until_the_retry(spark, warehouse
     assert warehouse.landing.read({"20210120"}).count() == 1
 
 
+def test_a_failed_rebuild_leaves_the_old_mart_readable_under_its_name(spark, warehouse):
+    refresh.refresh(frame(spark, golden.EVENTS), warehouse)
+    failing = frame(spark, golden.DAILY, DAILY.schema).repartition(2)
+    failing = failing.withColumn("total_orders", F.raise_error("lost").cast("long"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        warehouse.write_mart(DAILY, failing)
+    assert_rows(warehouse.read_mart(DAILY), golden.DAILY)
+    assert_rows(spark.sql("SELECT * FROM daily_metrics"), golden.DAILY)
+
+
+def test_names_given_once_show_every_later_build(spark, warehouse, tmp_path):
+    refresh.refresh(frame(spark, golden.EVENTS), warehouse)
+    analyst = spark.newSession()
+    analyst.sql("CREATE DATABASE IF NOT EXISTS shop")
+    Warehouse(analyst, warehouse.root).name_marts()
+    cli.main(["name-marts", "--root", warehouse.root, "--database", "shop"])
+    for rows in ([], golden.PRODUCTS[:1]):
+        warehouse.write_mart(PRODUCTS, frame(spark, rows, PRODUCTS.schema))
+        for name in ("top_products", "shop.top_products"):
+            assert_rows(analyst.sql(f"SELECT * FROM {name}"), rows)
+    answer = f"{tmp_path}/answer"
+    cli.main(["sql", "SELECT * FROM weekly_metrics", "--root", warehouse.root, "--output", answer])
+    assert_rows(spark.read.parquet(answer), golden.WEEKLY)
+
+
+def test_a_one_day_refresh_keeps_the_full_product_report(spark, warehouse):
+    source = frame(spark, golden.EVENTS)
+    refresh.refresh(source.where("event_date != '20210101'"), warehouse)
+    refresh.refresh(source, warehouse, DayRange("20210101", "20210101"))
+    assert_golden_reports(warehouse)
+
+
+def test_the_daily_command_loads_one_shard_and_reports_on_all(spark, warehouse, tmp_path):
+    source = frame(spark, golden.EVENTS)
+    source.write.partitionBy("event_date").parquet(f"{tmp_path}/shards")
+    ingest(source.where("event_date != '20210101'"), warehouse.landing)
+    places = ["--root", warehouse.root, "--source", f"{tmp_path}/shards"]
+    cli.main(["daily", *places, "--run-date", "2021-01-02", "--retries", "0"])
+    assert_golden_reports(warehouse)
+
+
+def test_an_empty_day_stops_the_daily_run_before_any_rebuild(spark, warehouse, caplog):
+    source = frame(spark, golden.EVENTS)
+    refresh.refresh(source, warehouse)
+    assert "empty load: no rows for 20210131" in caplog.text
+    before = set(Path(warehouse.root).rglob("*"))
+    with pytest.raises(QualityError, match="empty load: no rows for 20210125"):
+        refresh.daily_run(source, warehouse, date(2021, 1, 26))
+    assert set(Path(warehouse.root).rglob("*")) == before
+
+
 def test_an_empty_mart_is_not_published(spark, warehouse):
     with pytest.raises(QualityError, match=r"daily_metrics: row_count\(\*\)"):
         refresh.refresh(frame(spark, golden.EVENTS), warehouse, DayRange("20201230", "20201230"))

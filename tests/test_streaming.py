@@ -1,6 +1,7 @@
 """Streaming jobs under disorder, restarts and retried batches."""
 
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import messy
-from tests.support import arrow_table, assert_matches_sql, event, tuples, write_tables
+from tests.support import arrow_table, assert_matches_sql, event, frame, tuples, write_tables
 from tillwork import cli, inputs, schemas
-from tillwork.functions.days import DAY, HOUR
+from tillwork.functions.days import DAY, HOUR, DayRange
+from tillwork.plans.ingest import ingest
+from tillwork.plans.warehouse import Warehouse
 from tillwork.sources.versioned import VersionedTable
 from tillwork.streaming.behaviour import CheckoutOutcomes, Sessions
 from tillwork.streaming.loading import CloseDays, DedupPurchases, FeedWindows, IngestEvents
@@ -103,18 +106,65 @@ def test_a_waiting_checkout_is_completed_across_midnight_and_restarts(spark, tmp
         assert tuples(job.read()) == [("A", checkout, match, "completed" if match else "abandoned")]
 
 
-def test_a_day_sharded_table_is_replayed_in_place_in_several_batches(spark, tmp_path, messy_dir):
+@pytest.mark.parametrize("shard_by", [[], ["event_date"]], ids=["one file", "equally named shards"])
+def test_a_replay_stops_with_input_left(spark, tmp_path, messy_dir, monkeypatch, shard_by):
+    table, stored, run = f"{tmp_path}/table", [], IngestEvents.run
+    source = inputs.shop_events(spark, messy_dir)
+    source.coalesce(1).write.partitionBy(shard_by).parquet(table)
+
+    def run_and_count(job, inbox):
+        run(job, inbox)
+        stored.append(job.read().count())
+
+    monkeypatch.setattr(IngestEvents, "run", run_and_count)
+    landed = replay(IngestEvents(spark, f"{tmp_path}/job"), table)
+    assert 0 < stored[0] < stored[1] == source.count()
+    assert_matches_sql(landed.drop("ingested_at"), messy_dir, "${flat_events}")
+    assert len(list(tmp_path.glob("job/checkpoints/*/commits/[0-9]*"))) >= 3
+
+
+def test_a_day_sharded_table_is_backfilled_in_place_in_several_batches(spark, tmp_path, messy_dir):
     table = f"{tmp_path}/shards"
     source = inputs.shop_events(spark, messy_dir).repartition(4, "event_date")
     source.write.partitionBy("event_date").parquet(table)
-    job = DedupPurchases(spark, f"{tmp_path}/job")
-    assert_matches_sql(replay(job, table), messy_dir, "${stream_dedup_purchases}")
+    job = DedupPurchases(spark, f"{tmp_path}/job", files_per_batch=7)
+    job.run(table)
+    assert_matches_sql(job.read(), messy_dir, "${stream_dedup_purchases}")
     checkpoint = Path(job.root, "checkpoints", "purchases")
-    assert len(list(checkpoint.glob("commits/[0-9]*"))) >= 3
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) >= 5
     assert table in (checkpoint / "sources/0/0").read_text()
     assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
 
 
+def test_batch_jobs_read_a_streamed_table_by_its_log_and_cannot_change_it(spark, tmp_path, inbox):
+    rows = [event(day, 1, "login", "A") for day in ("20210101", "20210102")]
+    job = IngestEvents(spark, f"{tmp_path}/job")
+    landing = Warehouse(spark, job.root).landing
+    deliver(inbox, rows)
+    job.run(inbox)
+    (committed,) = Path(landing.path).glob("event_date=20210101/*.parquet")
+    shutil.copy(committed, committed.with_name("part-uncommitted.parquet"))
+    assert (landing.read().count(), landing.read({"20210101"}).count()) == (2, 1)
+
+    with pytest.raises(PermissionError, match="belongs to a stream"):
+        ingest(frame(spark, rows), landing, DayRange("20210101", "20210102"), reload_days=2)
+    deliver(inbox, rows)
+    job.run(inbox)
+    assert job.read().count() == 4
+
+    cli.main(["compact", "--root", job.root, "--into", f"{tmp_path}/tidy"])
+    tidy = Warehouse(spark, f"{tmp_path}/tidy").landing
+    assert tuples(tidy.read()) == tuples(job.read()) and tidy.file_counts().total() == 2
+
+
+def test_a_stream_does_not_take_over_the_table_of_batch_jobs(spark, tmp_path, inbox):
+    landing = Warehouse(spark, f"{tmp_path}/job").landing
+    ingest(frame(spark, [event("20210101", 1, "login", "A")]), landing)
+    with pytest.raises(PermissionError, match="rows of batch jobs"):
+        IngestEvents(spark, f"{tmp_path}/job").run(inbox)
+    assert landing.read().count() == 1
+
+
 def test_the_command_runs_a_streaming_job(spark, tmp_path, inbox):
     deliver(inbox, [event("20210101", 5, "add_to_cart", "A", 1)])
     cli.main(["stream", "sessions", "--inbox", inbox, "--root", f"{tmp_path}/job"])

@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tillwork.plans.warehouse import Warehouse
 from tillwork.quality.gate import enforce
 from tillwork.registry import all_queries
 from tillwork.sources import files
-from tillwork.sources.day_table import DayTable
+from tillwork.sources.day_table import DayTable, is_stored_by_day
 from tillwork.sources.tables import scan_table
 from tillwork.streaming import behaviour, loading, metrics
 
@@ -44,13 +44,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.info("%s finished", options.command)
 
 
+def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load yesterday, stop if it is empty, rebuild and check the marts, and publish the reports."""
+    products, warehouse = _product_days(options), _warehouse(spark, options)
+
+    def attempt() -> None:
+        source = _source(spark, options, {*DayRange.day_before(options.run_date), *products})
+        refresh.daily_run(source, warehouse, options.run_date, products, options.year_basis)
+
+    refresh.with_retries(attempt, options.retries)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a range's missing days, rebuild and check the marts, and publish the reports."""
-    days, warehouse = DayRange(options.start, options.end), _warehouse(spark, options)
+    days, products = DayRange(options.start, options.end), _product_days(options)
+    warehouse = _warehouse(spark, options)
 
     def attempt() -> None:
-        source = _source(spark, options, days)
-        refresh.refresh(source, warehouse, days, options.reload_days, options.year_basis)
+        source = _source(spark, options, {*days, *products})
+        refresh.refresh(
+            source, warehouse, days, options.reload_days, options.year_basis, product_days=products
+        )
 
     refresh.with_retries(attempt, options.retries)
 
@@ -68,8 +82,8 @@ def _ingest_previous_day(spark: SparkSession, options: argparse.Namespace) -> No
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild the three marts and check them. The range applies to the product mart."""
-    days, warehouse = DayRange(options.start, options.end), _warehouse(spark, options)
+    """Rebuild the three marts and check them."""
+    days, warehouse = _product_days(options), _warehouse(spark, options)
     source = _source(spark, options, days)
     refresh.build_marts(warehouse.landing.read(), source, warehouse, days, options.year_basis)
     enforce(refresh.check_marts(warehouse))
@@ -82,6 +96,25 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.export_reports(warehouse)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ask the stored marts a question in SQL, and store the answer or show its first rows."""
+    Warehouse(spark, options.root).name_marts()
+    _deliver(spark.sql(options.statement), options)
+
+
+def _name_marts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create lasting views of the stored marts in a database of the session's catalog."""
+    Warehouse(spark, options.root).name_marts(options.database)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the landing table's small files. A stream's table can only be compacted as a copy."""
+    landing = Warehouse(spark, options.into or options.root).landing
+    if options.into:
+        landing.write_days(Warehouse(spark, options.root).landing.read())
+    log.info("%d days rewritten", len(maintenance.compact(landing, options.rows_per_file)))
+
+
 def _merge_late_events(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add to loaded days the source events that their load missed."""
     landing = Warehouse(spark, options.root).landing
@@ -121,7 +154,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query over a data folder, and store its result or show the first rows."""
-    result = all_queries()[options.name](spark, options.data_dir)
+    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -129,10 +165,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _source(
-    spark: SparkSession, options: argparse.Namespace, days: DayRange | None = None
+    spark: SparkSession, options: argparse.Namespace, days: Container[str] | None = None
 ) -> DataFrame:
     """The nested source. If it is sharded, only the shards of the given days are even listed."""
-    if options.sharded_source:
+    if _is_sharded(spark, options):
         shards = DayTable(spark, options.source, schemas.EVENT, file_format=options.source_format)
         if not files.exists(spark, shards.path):
             raise FileNotFoundError(shards.path)
@@ -140,8 +176,18 @@ def _source(
     return scan_table(spark, options.source, schemas.EVENT, options.source_format)
 
 
+def _is_sharded(spark: SparkSession, options: argparse.Namespace) -> bool:
+    if options.sharded_source is None:
+        return is_stored_by_day(spark, options.source)
+    return options.sharded_source
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.root, options.sharded_source)
+    return Warehouse(spark, options.root, _is_sharded(spark, options))
+
+
+def _product_days(options: argparse.Namespace) -> DayRange:
+    return DayRange(options.products_from, options.products_to)
 
 
 def _day(text: str) -> str:
@@ -152,34 +198,46 @@ def _day(text: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    root, source, days, reload, years = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    root, source, days, run_date, marts, retries, output = shared
     root.add_argument("--root", required=True, help="folder of the tables that the job keeps")
     source.add_argument("--source", required=True, help="file, folder or glob of the nested events")
     source.add_argument("--source-format", default="parquet", choices=["parquet", "orc", "json"])
     source.add_argument(
-        "--sharded-source", action="store_true", help="it has one event_date=... folder per day"
+        "--sharded-source",
+        action=argparse.BooleanOptionalAction,
+        help="whether it has one event_date=... folder per day; found out if not given",
     )
     days.add_argument("--start", type=_day, default=DEFAULT_RANGE.start, help="first day, yyyyMMdd")
     days.add_argument("--end", type=_day, default=DEFAULT_RANGE.end, help="last day, yyyyMMdd")
-    reload.add_argument("--reload-days", type=int, default=0, help="final days to load afresh")
-    years.add_argument("--year-basis", default="calendar", choices=["calendar", "iso"])
+    days.add_argument("--reload-days", type=int, default=0, help="final days to load afresh")
+    today = datetime.now(timezone.utc).date()
+    run_date.add_argument("--run-date", type=date.fromisoformat, default=today, help="yyyy-MM-dd")
+    for bound, day in (("from", DEFAULT_RANGE.start), ("to", DEFAULT_RANGE.end)):
+        marts.add_argument(f"--products-{bound}", type=_day, default=day, help="of top_products")
+    marts.add_argument("--year-basis", default="calendar", choices=["calendar", "iso"])
+    retries.add_argument("--retries", type=int, default=3, choices=range(4))
+    output.add_argument("--output", help="new folder for the result, as Parquet")
 
     parser = argparse.ArgumentParser(prog="tillwork", description="Web-shop analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser):
-        subparser = commands.add_parser(name, help=run.__doc__, parents=list(shared))
+    def command(name: str, run: Callable, *groups: argparse.ArgumentParser):
+        subparser = commands.add_parser(name, help=run.__doc__, parents=list(groups))
         subparser.set_defaults(run=run)
         return subparser
 
-    daily_run = command("refresh", _refresh, root, source, days, reload, years)
-    daily_run.add_argument("--retries", type=int, default=3, choices=range(4))
-    command("ingest", _ingest, root, source, days, reload)
-    morning = command("ingest-previous-day", _ingest_previous_day, root, source)
-    today = datetime.now(timezone.utc).date()
-    morning.add_argument("--run-date", type=date.fromisoformat, default=today, help="yyyy-MM-dd")
-    command("transform", _transform, root, source, days, years)
+    command("daily", _daily, root, source, run_date, marts, retries)
+    command("refresh", _refresh, root, source, days, marts, retries)
+    command("ingest", _ingest, root, source, days)
+    command("ingest-previous-day", _ingest_previous_day, root, source, run_date)
+    command("transform", _transform, root, source, marts)
     command("export", _export, root)
+    command("sql", _sql, root, output).add_argument("statement")
+    command("name-marts", _name_marts, root).add_argument("--database", required=True)
+    compact = command("compact", _compact, root)
+    compact.add_argument("--rows-per-file", type=int, default=1_000_000)
+    compact.add_argument("--into", help="another root, whose landing table takes the days instead")
     command("merge-late-events", _merge_late_events, root, source)
     repair = command("repair-double-loads", _repair_double_loads, root)
     repair.add_argument("--force", action="store_true", help="even if an earlier load was larger")
@@ -191,8 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which input files appear")
     stream.add_argument("--interval", help="keep running, e.g. '5 minutes'; else catch up and stop")
-    query = command("query", _query)
+    query = command("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("--data-dir", required=True, help="folder of the four input tables")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
+    query.add_argument("--data-dir", required=True, help="folder of the input tables")
     return parser

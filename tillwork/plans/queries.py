@@ -24,13 +24,17 @@ from tillwork.plans import ingest, maintenance, refresh
 from tillwork.plans.feed import FeedTables, ingest_feed
 from tillwork.plans.ingest import DayLoad
 from tillwork.plans.warehouse import Warehouse, trial_warehouse
+from tillwork.quality.gate import QualityError
 from tillwork.sources.day_table import DayTable
-from tillwork.sources.scratch import work_folder
-from tillwork.sources.tables import column_names, scan_range
+from tillwork.sources.scratch import materialize, work_folder
+from tillwork.sources.tables import column_names, empty_table, scan_range
 
 # Mornings that meet a loaded day, a new day, the same day again and a day the source lacks.
 TRIAL_RUN_DATES = (date(2020, 11, 16), date(2020, 11, 17), date(2020, 11, 17), date(2021, 1, 7))
 
+# Mornings that meet a loaded day, a new day and a day the source lacks.
+TRIAL_SCHEDULE = (date(2020, 11, 16), date(2020, 12, 2), date(2021, 1, 7))
+
 # A range whose last three days straddle the end of the loaded history.
 TRIAL_RELOAD_RANGE = DayRange("20201101", "20201116")
 
@@ -70,9 +74,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = warehouse.read_mart(mart)
         return rows.agg(
             F.lit(mart.name).alias("mart"),
-            F.count("*").alias("row_count"),
-            total(exact(mart.revenue_column)).cast("double").alias("revenue"),
-            total(mart.orders_column).alias("order_count"),
+            *_totals(mart),
             F.min(rows.columns[0]).cast("string").alias("first_key"),
             F.max(rows.columns[0]).cast("string").alias("last_key"),
         )
@@ -124,6 +126,60 @@ def refresh_reports(
     )
 
 
+def scheduled_daily_run(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = TRIAL_SCHEDULE
+) -> DataFrame:
+    """A series of everyday runs: what each loaded, and the totals of the reports after it."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    source, reports = inputs.shop_events(spark, data_dir), warehouse.reports
+
+    def standing(mart: Mart) -> DataFrame:
+        title, schema = mart.title, mart.schema
+        rows = reports.read(title, schema) if reports.has(title) else empty_table(spark, schema)
+        return rows.agg(F.lit(title).alias("report"), *_totals(mart))
+
+    loads, outcomes = [], []
+    for run_no, run_date in enumerate(run_dates, start=1):
+        outcome = {"run_no": F.lit(run_no), "published": F.lit(True)}
+        try:
+            refresh.daily_run(source, warehouse, run_date, on_load=loads.append)
+        except QualityError:
+            outcome["published"] = F.lit(False)
+        outcomes.append(materialize(union_all(map(standing, MARTS)).withColumns(outcome)))
+    log = _load_log(spark, loads, run_no=range(1, len(loads) + 1))
+    return log.join(union_all(outcomes), "run_no").select(
+        *("run_no", "report", "event_date", "status", "rows_added", "published"),
+        *("row_count", "revenue", "order_count"),
+    )
+
+
+def query_marts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mart's ten best rows, asked in SQL by its name, before and after a load and rebuild."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    source = inputs.shop_events(spark, data_dir)
+
+    def best_rows(mart: Mart) -> str:
+        columns = column_names(mart.schema)
+        order = f"ORDER BY {mart.revenue_column} DESC, {', '.join(columns)}"
+        whole = f"SELECT sum(CAST({mart.revenue_column} AS DECIMAL(28, 2))) FROM {mart.name}"
+        return f"""
+            SELECT '{mart.name}' AS mart, bigint(row_number() OVER ({order})) AS position,
+                   string({columns[0]}) AS label, {mart.revenue_column} AS revenue,
+                   {mart.orders_column} AS order_count,
+                   try_divide(100 * {mart.revenue_column}, ({whole})) AS share_pct
+            FROM (SELECT * FROM {mart.name} {order} LIMIT 10)
+        """
+
+    def build_and_ask(build_no: int) -> DataFrame:
+        refresh.build_marts(warehouse.landing.read(), source, warehouse)
+        answer = spark.sql(" UNION ALL ".join(map(best_rows, MARTS)))
+        return materialize(answer.select(F.lit(build_no).cast("long").alias("build_no"), "*"))
+
+    before = build_and_ask(1)
+    ingest.ingest(source, warehouse.landing)
+    return before.union(build_and_ask(2))
+
+
 def loaded_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of each loaded day."""
     return ingest.loaded_date_counts(inputs.raw_events(spark, data_dir))
@@ -275,6 +331,14 @@ def _stored(mart: Mart, rows: DataFrame) -> DataFrame:
     return warehouse.read_mart(mart).orderBy(*mart.order)
 
 
+def _totals(mart: Mart) -> tuple[Column, ...]:
+    return (
+        F.count("*").alias("row_count"),
+        total(exact(mart.revenue_column)).cast("double").alias("revenue"),
+        total(mart.orders_column).alias("order_count"),
+    )
+
+
 def _published_lines(warehouse: Warehouse) -> DataFrame:
     widths = {mart.title: len(column_names(mart.schema)) for mart in MARTS}
     return warehouse.reports.read_lines(widths)

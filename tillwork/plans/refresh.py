@@ -1,7 +1,8 @@
 """The daily run, and its transform and export stages. Each stage can also be run alone."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from time import sleep
 from typing import TypeVar
 
@@ -9,14 +10,15 @@ from pyspark.sql import DataFrame
 
 from tillwork.functions.days import DEFAULT_RANGE, DayRange
 from tillwork.marts.catalog import DAILY, MARTS, PRODUCTS, WEEKLY, Mart
-from tillwork.marts.kpis import daily_metrics, weekly_metrics
+from tillwork.marts.kpis import daily_and_weekly_metrics
 from tillwork.marts.products import top_products
 from tillwork.operators.events import stage_events
 from tillwork.operators.joins import union_all
 from tillwork.plans.concurrency import for_each
-from tillwork.plans.ingest import ingest
+from tillwork.plans.ingest import DayLoad, ingest, ingest_previous_day
 from tillwork.plans.warehouse import Warehouse
-from tillwork.quality.gate import check_mart, enforce
+from tillwork.quality.gate import QualityError, check_mart, enforce
+from tillwork.sources.scratch import releasing
 from tillwork.sources.tables import materialize_view
 
 log = logging.getLogger(__name__)
@@ -38,17 +40,22 @@ def build_marts(
     product_days: DayRange = DEFAULT_RANGE,
     year_basis: str = "calendar",
 ) -> None:
-    """Create the cleaning view and replace all three marts.
+    """Create the cleaning view, replace all three marts and expose them to SQL by name.
 
     The KPI marts are rebuilt from all history, since a backfilled day changes who is new later.
     """
-    events = staging_view(raw)
-    builders = {
-        DAILY: lambda: daily_metrics(events),
-        WEEKLY: lambda: weekly_metrics(events, year_basis),
-        PRODUCTS: lambda: top_products(source, product_days),
-    }
-    for_each(warehouse.spark, MARTS, lambda mart: warehouse.write_mart(mart, builders[mart]()))
+
+    @releasing()
+    def build_kpi_marts() -> None:
+        built = [*zip((DAILY, WEEKLY), daily_and_weekly_metrics(staging_view(raw), year_basis))]
+        for_each(warehouse.spark, built, lambda mart_and_rows: warehouse.write_mart(*mart_and_rows))
+
+    @releasing()
+    def build_product_mart() -> None:
+        warehouse.write_mart(PRODUCTS, top_products(source, product_days))
+
+    for_each(warehouse.spark, [build_kpi_marts, build_product_mart], lambda build: build())
+    warehouse.name_marts()
     log.info("rebuilt %s", ", ".join(mart.name for mart in MARTS))
 
 
@@ -79,12 +86,46 @@ def refresh(
     reload_days: int = 0,
     year_basis: str = "calendar",
     min_rows: int = 1,
+    product_days: DayRange = DEFAULT_RANGE,
 ) -> dict[str, int]:
-    """Load, transform, check and publish. A stage that fails raises, and later ones do not run."""
-    ingest(source, warehouse.landing, days, reload_days)
-    build_marts(warehouse.landing.read(), source, warehouse, days, year_basis)
-    enforce(check_marts(warehouse, min_rows))
-    return export_reports(warehouse)
+    """Load ``days``, transform, check and publish. A stage that fails raises and stops the rest.
+
+    The product mart covers ``product_days``, whatever is loaded. A range in which no day has rows
+    fails like an empty mart does, and an empty last day alone gives a warning.
+    """
+    loads = ingest(source, warehouse.landing, days, reload_days)
+    if min_rows:
+        check_loads(loads)
+    return _rebuild_and_publish(source, warehouse, product_days, year_basis, min_rows)
+
+
+def daily_run(
+    source: DataFrame,
+    warehouse: Warehouse,
+    run_date: date,
+    product_days: DayRange = DEFAULT_RANGE,
+    year_basis: str = "calendar",
+    on_load: Callable[[DayLoad], None] = lambda load: None,
+) -> dict[str, int]:
+    """The everyday job: load the day before ``run_date``, then rebuild, check and publish in full.
+
+    If that day has no rows, QualityError stops the job before any rebuild, however much history
+    there is. ``on_load`` hears what the load did either way. The job can be repeated at will, as
+    ``with_retries`` does.
+    """
+    load = ingest_previous_day(source, warehouse.landing, run_date)
+    on_load(load)
+    check_loads([load])
+    return _rebuild_and_publish(source, warehouse, product_days, year_basis)
+
+
+def check_loads(loads: Sequence[DayLoad]) -> None:
+    """Warn if the newest of the requested days has no rows, and raise if none of them has."""
+    if loads and loads[-1].status == "empty":
+        complaint = f"empty load: no rows for {loads[-1].event_date}"
+        log.warning(complaint)
+        if all(load.status == "empty" for load in loads):
+            raise QualityError(complaint)
 
 
 def with_retries(job: Callable[[], Result], retries: int = 3, first_wait: float = 10.0) -> Result:
@@ -97,3 +138,15 @@ def with_retries(job: Callable[[], Result], retries: int = 3, first_wait: float
             log.exception("attempt %d failed; retrying in %g s", retry + 1, wait)
             sleep(wait)
     return job()
+
+
+def _rebuild_and_publish(
+    source: DataFrame,
+    warehouse: Warehouse,
+    product_days: DayRange,
+    year_basis: str,
+    min_rows: int = 1,
+) -> dict[str, int]:
+    build_marts(warehouse.landing.read(), source, warehouse, product_days, year_basis)
+    enforce(check_marts(warehouse, min_rows))
+    return export_reports(warehouse)

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import schemas
-from tillwork.marts.catalog import Mart
+from tillwork.marts.catalog import MARTS, Mart
+from tillwork.plans.concurrency import for_each
+from tillwork.sources import files
 from tillwork.sources.day_table import DayTable
 from tillwork.sources.reports import ReportFolder
 from tillwork.sources.scratch import work_folder
-from tillwork.sources.tables import is_complete, materialize_table, scan_table
+from tillwork.sources.tables import current_folder, materialize_table, scan_table
 from tillwork.sources.versioned import KeyedTable, VersionedTable
 
 _BUYERS = "user_pseudo_id STRING, first_purchase_date DATE, last_purchase_date DATE"
@@ -44,15 +46,32 @@ class Warehouse:
         return ReportFolder(self.spark, f"{self.root}/reports")
 
     def write_mart(self, mart: Mart, rows: DataFrame) -> None:
-        """Replace a mart table in full."""
+        """Replace a mart table in full. If that fails, the earlier one stays."""
         materialize_table(rows, self._mart_path(mart))
 
     def read_mart(self, mart: Mart) -> DataFrame:
-        """A stored mart. One that was never built, or only half, raises."""
-        path = self._mart_path(mart)
-        if not is_complete(self.spark, path):
-            raise FileNotFoundError(f"the mart {mart.name} has not been built: {path}")
-        return scan_table(self.spark, path, mart.schema)
+        """A stored mart. One that was never built raises."""
+        return scan_table(self.spark, self._built_folder(mart), mart.schema)
+
+    def name_marts(self, database: str | None = None) -> None:
+        """Expose the stored marts to SQL by name: in this session, or for good in a ``database``.
+
+        A view looks for its files anew in each statement, so it shows the latest complete build,
+        whichever application made it.
+        """
+        view = f"VIEW {_quoted(database)}." if database else "TEMPORARY VIEW "
+
+        def name(mart: Mart) -> None:
+            folder = _quoted(self._built_folder(mart))
+            self.spark.sql(f"CREATE OR REPLACE {view}{mart.name} AS SELECT * FROM parquet.{folder}")
+
+        for_each(self.spark, MARTS, name)
+
+    def _built_folder(self, mart: Mart) -> str:
+        folder = current_folder(self._mart_path(mart))
+        if not files.exists(self.spark, folder):
+            raise FileNotFoundError(f"the mart {mart.name} has not been built: {folder}")
+        return folder
 
     def _mart_path(self, mart: Mart) -> str:
         return f"{self.root}/marts/{mart.name}"
@@ -64,3 +83,7 @@ def trial_warehouse(spark: SparkSession, history: DataFrame | None = None) -> Wa
     if history is not None:
         warehouse.landing.write_days(history)
     return warehouse
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

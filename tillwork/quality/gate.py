@@ -1,5 +1,6 @@
 """The tests that marts must pass before they are published."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwork.marts.catalog import Mart
 
+log = logging.getLogger(__name__)
+
 
 class QualityError(RuntimeError):
     """A blocking check failed."""
@@ -54,4 +57,6 @@ def enforce(checks: DataFrame) -> None:
     """Raise QualityError, naming them all, if any blocking checks failed."""
     if failed := checks.where("blocking AND NOT passed").collect():
         names = sorted(f"{row.mart}: {row.check_name}({row.column_name})" for row in failed)
-        raise QualityError(f"blocking checks failed: {'; '.join(names)}")
+        complaint = f"blocking checks failed: {'; '.join(names)}"
+        log.error(complaint)
+        raise QualityError(complaint)

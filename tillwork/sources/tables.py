@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from tillwork.functions.days import DayRange
 from tillwork.sources import files
 
+_CURRENT = "build=current"
+
 
 @cache
 def column_names(schema: str) -> tuple[str, ...]:
@@ -52,11 +54,19 @@ def materialize_view(rows: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_table(rows: DataFrame, path: str) -> None:
-    """Replace a stored table in full, and mark it as complete once all its files are there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last ``materialize_table`` to this path finished."""
-    return files.exists(spark, f"{path}/_SUCCESS")
+    """Replace a stored table in full. Until all new files exist, the old table stays readable.
+
+    The table is one partition, which Spark stages out of sight and then swaps in.
+    """
+    spark, (column, _, value) = rows.sparkSession, _CURRENT.partition("=")
+    earlier_files = files.child_names(spark, current_folder(path))
+    writer = rows.withColumn(column, F.lit(value)).write.partitionBy(column)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    # No rows make no partition, and so nothing was swapped in.
+    if files.child_names(spark, current_folder(path)) == earlier_files:
+        rows.limit(0).write.parquet(current_folder(path), mode="overwrite")
+
+
+def current_folder(path: str) -> str:
+    """Where the files of a ``materialize_table`` lie. It exists once a write has succeeded."""
+    return f"{path}/{_CURRENT}"
