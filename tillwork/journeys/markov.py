@@ -51,16 +51,17 @@ def conversions_through(moves: DataFrame) -> DataFrame:
         .select("chain", F.explode(origins).alias("state"))
         .select("state", _escape_chance(F.col("chain"), F.col("state")).alias("escape"))
     )
-    return materialize(escapes).join(states, "state").selectExpr("src", "leaving * escape AS through")
+    solved = materialize(escapes).join(states, "state")
+    return solved.selectExpr("src", "leaving * escape AS through")
 
 
 def _inbound_moves(departures: DataFrame, states: DataFrame) -> DataFrame:
     """For every ``place`` of the vector, the states that lead to it, each with its chance."""
     leaving = lookup(departures, states, ["src"])
     onward = lookup(leaving, states.selectExpr("src AS dst", "state AS place"), ["dst"])
-    outcomes = f"stack(2, {_CONVERTED}, conversions, {_LOST}, moves - conversions) AS (place, moves)"
-    endings = leaving.where("dst IS NULL").selectExpr("state", "leaving", outcomes)
-    entries = union_all([onward.select(endings.columns), endings, states.selectExpr("state AS place")])
+    outcomes = F.expr(f"stack(2, {_CONVERTED}, conversions, {_LOST}, moves - conversions)")
+    ends = leaving.where("dst IS NULL").select("state", "leaving", outcomes.alias("place", "moves"))
+    entries = union_all([onward.select(ends.columns), ends, states.selectExpr("state AS place")])
     move = F.when(F.col("moves") > 0, F.struct("state", share("moves", "leaving").alias("chance")))
     return entries.groupBy("place").agg(F.sort_array(F.collect_list(move)).alias("inbound"))
 
@@ -74,10 +75,10 @@ def _escape_chance(chain: Column, origin: Column) -> Column:
     """
 
     def step(mass_at: Callable[[Column], Column]) -> Column:
-        def inflow(moves: Column) -> Column:
-            return F.aggregate(moves, F.lit(0.0), lambda n, m: n + m["chance"] * mass_at(m["state"]))
+        def add_inflow(so_far: Column, move: Column) -> Column:
+            return so_far + move["chance"] * mass_at(move["state"])
 
-        return F.transform(chain, inflow)
+        return F.transform(chain, lambda moves: F.aggregate(moves, F.lit(0.0), add_inflow))
 
     def under_way(vector: Column) -> Column:
         return F.transform(vector, lambda v, n: F.when((n > _LOST) & (n != origin), v).otherwise(0))
@@ -94,7 +95,8 @@ def _escape_chance(chain: Column, origin: Column) -> Column:
         def settle(flow: Column, left: Column) -> Column:
             ending = flow[_CONVERTED] + flow[_LOST] + flow[origin]
             staying = 1 - zero_fill(share(ending, left))
-            drift = _sum(under_way(F.zip_with(flow, mass, lambda new, old: F.abs(new - staying * old))))
+            reshaped = F.zip_with(flow, mass, lambda new, old: F.abs(new - staying * old))
+            drift = _sum(under_way(reshaped))
             is_steady = drift <= F.greatest(_TOLERANCE * (1 - staying), _ROUNDING * left)
             in_the_end = walk["converted"] + left * zero_fill(share(flow[_CONVERTED], ending))
             return progress(

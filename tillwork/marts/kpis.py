@@ -121,7 +121,9 @@ def _buyer_days(events: DataFrame, year_basis: str) -> DataFrame:
         F.expr("weekdays % shiftleft(1, weekday) = 0").alias("is_first"),
     )
     money = filter_event(events, PURCHASE).select(
-        "event_date", exact("purchase_revenue").alias("gross"), exact("refund_value").alias("refund")
+        "event_date",
+        exact("purchase_revenue").alias("gross"),
+        exact("refund_value").alias("refund"),
     )
     return union_all([counts, money, _days(events)]).groupBy("event_date", USER).agg(
         *(F.sum(name).alias(name) for name in ("gross", "refund", "sessions")),
@@ -137,7 +139,7 @@ def _unit() -> Column:
 
 
 def _days(events: DataFrame) -> DataFrame:
-    """Of other events only the days matter, which a table stored by day gives without being read."""
+    """Of other events only the days matter. A table stored by day gives them without a read."""
     return events.select("event_date").distinct()
 
 

@@ -24,8 +24,10 @@ def standings(
     named = rows.withColumn("measure", F.explode(F.lit(list(measures))))
     values = (F.when(F.col("measure") == name, F.col(name)).alias(name) for name in measures)
     tied = F.sum(F.lit(1) if weight is None else weight).alias("tied")
-    by_value = SlicedWindow(["measure"], measures, magnitude_slice(F.coalesce(*measures)), descending)
-    return by_value.with_preceding(named.groupBy("measure", *values).agg(tied), ahead=total_of("tied"))
+    ties = named.groupBy("measure", *values).agg(tied)
+    slice_id = magnitude_slice(F.coalesce(*measures))
+    by_value = SlicedWindow(["measure"], measures, slice_id, descending)
+    return by_value.with_preceding(ties, ahead=total_of("tied"))
 
 
 def with_ranks(rows: DataFrame, **measures: str) -> DataFrame:

@@ -53,7 +53,8 @@ def channel_overlap(events: DataFrame) -> DataFrame:
     )
     visitors = F.theta_sketch_estimate("sketch").alias("visitors")
     sources = audiences.select(F.struct("name", visitors, "sketch").alias("member"))
-    pairs = member_pairs(sources.withColumns({"group": F.lit(""), "size": F.lit(audiences.count())}))
+    one_group = {"group": F.lit(""), "size": F.lit(audiences.count())}
+    pairs = member_pairs(sources.withColumns(one_group))
     shared = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
     return pairs.select(
         F.col("a.name").alias("source_a"),
