@@ -37,7 +37,8 @@ def brute_force_classes(texts):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     classes = {doc_id: doc_id for doc_id in sets}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
         if classes[a] != classes[b] and probability_jaccard(sets[a], sets[b]) >= 0.8 - 1e-9:
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if c == high else c for doc_id, c in classes.items()}
@@ -64,7 +65,7 @@ def variants():
     ]
 
 
-def test_similarities_follow_the_definition_and_stay_under_their_ceilings():
+def test_similarities_follow_the_definition_and_never_need_more_overlap_than_they_have():
     texts = variants()
     sets = weighted_shingles([[text.encode()] for text in texts], 5)
     everyone = np.arange(len(texts))
@@ -72,7 +73,8 @@ def test_similarities_follow_the_definition_and_stay_under_their_ceilings():
         expected = [probability_jaccard(shingles(text), shingles(other)) for other in texts]
         overlaps = np.array([len(shingles(text).keys() & shingles(other)) for other in texts])
         assert sets.similarities(one, everyone) == pytest.approx(expected)
-        assert (sets.ceilings(one, everyone, overlaps) >= np.array(expected) - 1e-12).all()
+        for other, similarity in enumerate(expected):
+            assert sets.needs(similarity)[[one, other]].sum() <= overlaps[other] + 1e-9
 
 
 def test_signatures_agree_as_often_as_the_similarity_says():
@@ -112,21 +114,31 @@ def test_crowded_buckets_lose_no_link(spark, block_bytes):
     assert by_id(result, "class_id") == expected
 
 
-def test_a_huge_group_of_near_copies_takes_linear_work_in_small_tasks(spark, monkeypatch):
-    verified, passes = near_duplicates._verified, []
+@pytest.fixture
+def passes(monkeypatch):
+    """The blocks of each verification pass, with their number of texts."""
+    verified, seen = near_duplicates._verified, []
 
     def watched(blocked, texts, resemblance):
-        passes.append(blocked.groupBy("cell", "block", "leading").count().collect())
+        seen.append(blocked.groupBy("cell", "block", "leading").count().collect())
         return verified(blocked, texts, resemblance)
 
     monkeypatch.setattr(near_duplicates, "_verified", watched)
-    texts = [f"{prose(0, 100)} {n}" for n in range(1500)]
+    return seen
+
+
+@pytest.mark.parametrize(
+    ("own_words", "extra", "class_count"),
+    [(1, [], 1), (16, [], 1500), (16, [prose(0, 100)], 1)],
+    ids=["near copies", "shared boilerplate", "linked only through the bare boilerplate"],
+)
+def test_a_hot_bucket_is_linear_work_in_small_tasks(spark, passes, own_words, extra, class_count):
+    texts = [f"{prose(0, 100)} {n}{prose(n + 1, own_words)}" for n in range(1500)] + extra
     classes = near_duplicate_classes(documents(spark, texts), block_bytes=100_000)
-    assert set(by_id(classes, "class_id").values()) == {0}
-    (blocks,) = passes
-    assert {block.leading for block in blocks} == {1}
-    assert max(block["count"] for block in blocks) < 80
-    assert sum(block["count"] for block in blocks) < 3 * len(texts)
+    assert len(set(by_id(classes, "class_id").values())) == class_count
+    for blocks in passes:
+        assert all(block.leading == 1 and block["count"] < 80 for block in blocks)
+        assert sum(block["count"] for block in blocks) < 3 * len(texts)
 
 
 def test_sample_documents_match_brute_force(spark, sample_dir):

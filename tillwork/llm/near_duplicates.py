@@ -7,7 +7,9 @@
 4. A cell is cut into *blocks* of bounded size. A task verifies two blocks at a time, and returns
    only enough links to connect them. Candidate pairs never become rows.
 5. First every block meets its cell's first block, which joins up even a huge group of near copies
-   in linear time. Then the texts left outside a cell's largest class meet all the others.
+   in linear time.
+6. In a cell of many blocks, counting shingles then rules out every text that shares too little with
+   other classes, as those held together by boilerplate do. Only what is left meets all the others.
 
 No bucket is capped: the classes are the connected components of all verified candidate pairs.
 """
@@ -19,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwork.functions.numbers import total
 from tillwork.llm.chunks import chunks_of, of_text, text_bytes
 from tillwork.llm.frames import may_be_among, store
 from tillwork.llm.probminhash import weighted_shingles
 from tillwork.llm.words import mix
 from tillwork.operators.graphs import connected_components
 from tillwork.operators.joins import lookup
-from tillwork.sources.scratch import release
+from tillwork.sources.scratch import releasing
 
 # Charged to a block for each text besides its bytes, which bounds the number of short texts too.
 _BYTES_PER_TEXT = 2048
@@ -59,6 +62,12 @@ class Resemblance:
             hashes = mix(hashes + signatures[:, row :: self.band_rows])
         return list((hashes.view(np.int64) << _BAND_BITS) | np.arange(self.bands))
 
+    def needs_and_shingles(self, texts: list[bytes]) -> list[tuple[float, np.ndarray]]:
+        """Each text's part of the overlap that a link needs, and its distinct shingles."""
+        sets = weighted_shingles([texts], self.shingle_words)
+        shingles = np.split(sets.elements.view(np.int64), sets.starts[1:])
+        return list(zip(sets.needs(self.threshold - _ROUNDING), shingles))
+
     def spanning_links(self, tile: pa.Table) -> pa.Table:
         """Links that connect the tile's texts just as all its verified candidate pairs would.
 
@@ -66,19 +75,20 @@ class Resemblance:
         is not compared again.
         """
         sets = weighted_shingles(chunks_of(tile["text"]), self.shingle_words)
-        common = sets.common_counts()
+        least = self.threshold - _ROUNDING
+        common, needs = sets.common_counts(), sets.needs(least)
         listed = tile["buckets"].combine_chunks()
         keys = listed.flatten().to_numpy()
         buckets = np.repeat(np.arange(len(tile))[:, None], self.bands, axis=1)
         buckets[listed.value_parent_indices().to_numpy(), keys % 2**_BAND_BITS] = keys
 
         roots = np.full(len(tile), -1)
-        waiting, least = np.argsort(-common / sets.sizes), self.threshold - _ROUNDING
+        waiting = np.argsort(-common / sets.sizes)
         while len(waiting):
             reached, waiting = [waiting[0]], waiting[1:]
             for text in reached:
                 overlaps = np.minimum(common[text], common[waiting])
-                others = waiting[sets.ceilings(text, waiting, overlaps) >= least]
+                others = waiting[overlaps >= needs[text] + needs[waiting]]
                 others = others[(buckets[others] == buckets[text]).any(axis=1)]
                 if len(others):
                     linked = others[sets.similarities(text, others) >= least]
@@ -123,38 +133,40 @@ def drop_near_duplicates(
 def _duplicates(docs: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
     """Each ``doc_id`` that has a lower one in its class, with the lowest as ``root``."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    signed = store(
-        texts.select(
-            "doc_id",
-            F.unhex(F.sha2(text_bytes(), 256)).alias("digest"),
-            (F.length(text_bytes()).cast("long") + _BYTES_PER_TEXT).alias("size"),
-            of_text(resemblance.buckets, "array<long>").alias("buckets"),
-        )
-    )
-    originals = signed.groupBy("digest").agg(F.min("doc_id").alias("dst"))
-    copies = lookup(signed, originals, ["digest"]).select(F.col("doc_id").alias("src"), "dst")
-
-    candidates = store(_candidates(signed))
-    members = store(_cell_members(candidates))
-    wanted = texts.where(may_be_among(candidates.select("doc_id")))
-    wanted = lookup(wanted, candidates.select("doc_id", "buckets"), ["doc_id"])
-    wanted = store(wanted.select("doc_id", "buckets", text_bytes().alias("text")).distinct())
-
-    cells = members.groupBy("cell").agg(F.sum("size").alias("cell_size"))
-    sized = lookup(members, cells, ["cell"])
-    first_links = _verified(_around_first_block(sized, block_bytes), wanted, resemblance)
-    roots = connected_components(copies.union(first_links))
-
-    crowded = lookup(members, cells.where(F.col("cell_size") > 2 * block_bytes), ["cell"])
-    unsettled = store(_around_largest_class(crowded, roots, block_bytes))
-    if not unsettled.isEmpty():
-        known, late_links = roots, _verified(unsettled, wanted, resemblance)
-        roots = connected_components(known.toDF("src", "dst").union(late_links))
-        release(known)
-    release(signed, candidates, members, wanted, unsettled)
+    with releasing() as intermediates:
+        signed = store(_signed(texts, resemblance))
+        originals = signed.groupBy("digest").agg(F.min("doc_id").alias("dst"))
+        copies = lookup(signed, originals, ["digest"]).select(F.col("doc_id").alias("src"), "dst")
+
+        candidates = store(_candidates(signed))
+        members = store(_cell_members(candidates))
+        wanted = texts.where(may_be_among(candidates.select("doc_id")))
+        wanted = lookup(wanted, candidates.select("doc_id", "buckets"), ["doc_id"])
+        wanted = store(wanted.distinct())
+
+        cells = members.groupBy("cell").agg(F.sum("size").alias("cell_size"))
+        blocked = _around_first_block(lookup(members, cells, ["cell"]), block_bytes)
+        roots = connected_components(copies.union(_verified(blocked, wanted, resemblance)))
+
+        crowded = lookup(members, cells.where(F.col("cell_size") > 2 * block_bytes), ["cell"])
+        divided = store(_in_divided_cells(crowded, roots))
+        if not divided.isEmpty():
+            blocked = _around_leaders(_contenders(divided, wanted, resemblance), block_bytes)
+            late_links = _verified(blocked, wanted, resemblance)
+            roots = connected_components(roots.toDF("src", "dst").union(late_links))
+        intermediates.remove(roots)
     return roots.withColumnRenamed("node", "doc_id")
 
 
+def _signed(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    return texts.select(
+        "doc_id",
+        F.unhex(F.sha2(text_bytes(), 256)).alias("digest"),
+        (F.length(text_bytes()).cast("long") + _BYTES_PER_TEXT).alias("size"),
+        of_text(resemblance.buckets, "array<long>").alias("buckets"),
+    )
+
+
 def _candidates(signed: DataFrame) -> DataFrame:
     """The distinct texts that share any bucket, with those ``buckets`` and the ``fullest`` one."""
     distinct = signed.groupBy("digest", "size", "buckets").agg(F.min("doc_id").alias("doc_id"))
@@ -183,42 +195,81 @@ def _around_first_block(members: DataFrame, block_bytes: int) -> DataFrame:
     return members.withColumns({"block": _dealt(blocks), "blocks": blocks, "leading": F.lit(1)})
 
 
-def _around_largest_class(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
-    """Blocks of which those outside the cell's largest class lead. Cells of one class are done."""
+def _in_divided_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of cells that hold more than one class so far, each with its class's ``root``."""
     labelled = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.withColumn("root", F.coalesce("root", "doc_id"))
-    classes = labelled.groupBy("cell", "root").agg(F.sum("size").alias("size"))
-    largest = classes.groupBy("cell").agg(F.max(F.struct("size", "root")).alias("largest"))
+    labelled = labelled.select("cell", "doc_id", "size", F.coalesce("root", "doc_id").alias("root"))
+    return lookup(labelled, _spanning_classes(labelled, "cell"), ["cell"])
 
-    outer = F.ceil((F.col("cell_size") - F.col("largest.size")) / block_bytes)
-    inner = F.ceil(F.col("largest.size") / block_bytes)
-    is_inside = F.col("root") == F.col("largest.root")
-    return (
-        lookup(labelled, largest, ["cell"])
-        .where(outer > 0)
-        .select(
-            "cell",
-            "doc_id",
-            F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer)).alias("block"),
-            (outer + inner).alias("blocks"),
-            outer.alias("leading"),
-        )
+
+def _contenders(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that may yet be linked to another class of their cell.
+
+    A text's ``room`` is the number of its shingles that other classes hold, less its own ``need``.
+    Two texts can only be linked if each has room for the need of the other.
+    """
+    shingled = of_text(resemblance.needs_and_shingles, "need double, shingles array<long>")
+    occurrences = store(
+        members.join(texts, "doc_id")
+        .select(*members.columns, shingled.alias("set"))
+        .select(*members.columns, "set.need", F.explode("set.shingles").alias("shingle"))
+    )
+    place = ["cell", "shingle"]
+    shared = lookup(occurrences, _spanning_classes(occurrences, *place), place)
+    room = (F.count("*") - F.col("need")).alias("room")
+    rooms = store(shared.groupBy(*members.columns, "need").agg(room))
+    limits = rooms.groupBy("cell").agg(F.min("need").alias("least"), F.max("room").alias("most"))
+    return lookup(rooms, limits, ["cell"]).where("room >= least AND need <= most")
+
+
+def _around_leaders(contenders: DataFrame, block_bytes: int) -> DataFrame:
+    """Blocks, of which the leading ones hold an end of every link that may be missing.
+
+    Such a link has an end outside the cell's largest class. It also has an end with room for its
+    own need. Whichever of these two kinds of text is scarcer in the cell leads.
+    """
+    is_roomy = F.col("room") >= F.col("need")
+    classes = contenders.groupBy("cell", "root").agg(
+        F.sum("size").alias("size"), total(F.when(is_roomy, F.col("size"))).alias("roomy")
+    )
+    cells = classes.groupBy("cell").agg(
+        F.max(F.struct("size", "root"))["root"].alias("largest"),
+        F.sum("size").alias("whole"),
+        F.sum("roomy").alias("roomy"),
+        (F.sum("size") - F.max("size")).alias("outside"),
+    )
+    is_outside = F.col("root") != F.col("largest")
+    leads = F.when(F.col("roomy") < F.col("outside"), is_roomy).otherwise(is_outside)
+    leading = F.ceil(F.least("roomy", "outside") / block_bytes)
+    others = F.ceil((F.col("whole") - F.least("roomy", "outside")) / block_bytes)
+    return lookup(contenders, cells.where(leading > 0), ["cell"]).select(
+        "cell",
+        "doc_id",
+        F.when(leads, _dealt(leading)).otherwise(leading + _dealt(others)).alias("block"),
+        (leading + others).alias("blocks"),
+        leading.alias("leading"),
     )
 
 
 def _verified(blocked: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The links found when each of a cell's ``leading`` blocks meets each of its other blocks."""
-    partners = F.when(F.col("block") < F.col("leading"), F.col("blocks")).otherwise(F.col("leading"))
+    partners = F.expr("sequence(0, if(block < leading, blocks, leading) - 1)")
     return (
         blocked.join(texts, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(partners))
         .where("partner != block")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("cell", "low", "high", *texts.columns)
+        .select("cell", "low", "high", "doc_id", "buckets", text_bytes().alias("text"))
         .groupBy("cell", "low", "high")
         .applyInArrow(lambda tile: resemblance.spanning_links(tile), "src long, dst long")
     )
 
 
+def _spanning_classes(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that occur under more than one ``root``."""
+    spans = (F.min("root") != F.max("root")).alias("spans")
+    return rows.groupBy(*keys).agg(spans).where("spans").drop("spans")
+
+
 def _dealt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.greatest(blocks, F.lit(1)))

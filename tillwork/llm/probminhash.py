@@ -68,11 +68,15 @@ class WeightedSets:
         from_y = unshared_y[other] + (earlier_y - earlier_y[first])
         return np.bincount(other, 1 / (from_x / x + from_y / y), len(others))
 
-    def ceilings(self, one: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        """The highest similarities possible with at most ``overlaps`` shared elements."""
-        sizes = self.sizes[one] + self.sizes[others]
-        shared_weight = overlaps + self.totals[one] + self.totals[others] - sizes
-        return shared_weight / (shared_weight + sizes - 2 * overlaps)
+    def needs(self, threshold: float) -> np.ndarray:
+        """Two sets reach the threshold only if they share as many elements as they need in sum.
+
+        A place of the signatures differs whenever an unshared element arrives first. With s shared
+        and u unshared elements, and e weight beyond 1 each, the similarity is thus at most
+        ``(s + e) / (s + e + u)``.
+        """
+        excess = self.totals - self.sizes
+        return (threshold * self.sizes - (1 - threshold) * excess) / (1 + threshold)
 
     def common_counts(self) -> np.ndarray:
         """Per set, the number of its elements that some other set holds too."""
