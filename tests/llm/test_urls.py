@@ -21,7 +21,8 @@ def examples(seed, count):
     """Blocked are casinos, and free pills; free things and other pills are not."""
     rng, rows = random.Random(seed), []
     for _ in range(count):
-        host, path = rng.choice(["casino", "free", "news", "shop"]), rng.sample(["pills", *"abcd"], 2)
+        host = rng.choice(["casino", "free", "news", "shop"])
+        path = rng.sample(["pills", *"abcd"], 2)
         blocked = host == "casino" or (host == "free" and "pills" in path)
         rows.append((f"https://{host}.test/{'/'.join(path)}/{rng.randrange(999)}", blocked))
     return rows
@@ -59,7 +60,19 @@ def test_a_long_url_that_repeats_does_not_blow_up_the_search(spark):
     long = "http://spam.test/" + prose(0, 300).replace(" ", "/")
     mined = mine_block_rules(frame(spark, [(long, True)] * 200 + examples(0, 400), LABELLED))
     judged = judge_urls(frame(spark, [(1, long)], PAGES), frame(spark, [], LISTED), mined)
-    assert mined.count() < 20 and judged.first().verdict == "block"
+    expected = {"host:casino", "host:free path:pills", "host:spam"}
+    expected |= {f"path:{word}" for word in prose(0, 300).split()}
+    assert {" ".join(row.rule) for row in mined.collect()} == expected
+    assert judged.first().verdict == "block"
+
+
+@pytest.mark.parametrize("one_in", [1, 2])
+def test_rules_are_found_amid_many_tokens_that_say_nothing(spark, one_in):
+    tracking = "?" + prose(0, 30).replace(" ", "&")
+    rows = [(url + tracking * (n % one_in == 0), b) for n, (url, b) in enumerate(examples(0, 600))]
+    needed = sum("free" in url and "pills" in url for url, _ in rows)
+    mined = mine_block_rules(frame(spark, rows, LABELLED), min_count=needed)
+    assert tuples(mined.select("rule")) == [(["host:casino"],), (["host:free", "path:pills"],)]
 
 
 CASES = [
@@ -105,7 +118,8 @@ def test_odd_rows_and_empty_tables(spark, labelled):
     listed = [("a.test", "/", "allow"), ("a.test", "/", "block"), (None, "/", "block")]
     listed = frame(spark, listed, LISTED)
     rows = [(1, "http://a.test/")] * 2 + [(2, "http://" + "b." * 100_000), (None, None)]
-    pages = frame(spark, rows, PAGES).withColumns({c: F.lit(0) for c in [*CLASHING, "host", "rule"]})
+    extra = {name: F.lit(0) for name in [*CLASHING, "host", "rule"]}
+    pages = frame(spark, rows, PAGES).withColumns(extra)
     verdicts = tuples(judge_urls(pages, listed, mined).select("page_id", "verdict"))
     assert verdicts == [(1, "block"), (1, "block"), (2, "allow"), (None, "allow")]
     assert judge_urls(pages.limit(0), listed, mined).collect() == []

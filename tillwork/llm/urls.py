@@ -12,11 +12,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.numbers import total
 from tillwork.llm.frames import store
 from tillwork.operators.joins import lookup, repeat_rows, union_all
-from tillwork.sources.scratch import release
+from tillwork.sources.scratch import releasing
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+_LONGEST_TREE_PATH = 12
 
 
 def url_parts(url: Column) -> tuple[Column, Column, Column]:
@@ -43,48 +45,51 @@ def mine_block_rules(
     min_count: int = 5,
     min_confidence: float = 0.95,
     max_rule_tokens: int = 3,
-    tokens_per_example: int = 10,
 ) -> DataFrame:
     """Learn from all rows of ``url`` and boolean ``blocked`` which token combinations to block.
 
     Returns each rule's sorted tokens as ``rule``, its index key ``anchor``, its ``support`` (the
     blocked examples that it fits) and its ``confidence``. Support must reach ``min_count`` and
-    ``min_support`` of all blocked examples. A long URL that repeats would make all subsets of its
-    tokens frequent, so an example proposes rules from its ``tokens_per_example`` most telling
-    tokens; counting and matching use all of them. Null labels are ignored, repeated rows count
-    each time, and without blocked examples there are no rules.
+    ``min_support`` of all blocked examples. Null labels are ignored, repeated rows count each time,
+    and without blocked examples there are no rules.
     """
-    known = labelled.where("blocked IS NOT NULL")
-    examples = store(
-        known.groupBy(url_tokens(F.col("url")).alias("tokens")).agg(
-            F.count("*").alias("seen"), F.count_if("blocked").alias("support")
+    with releasing() as intermediates:
+        known = labelled.where("blocked IS NOT NULL")
+        examples = store(
+            known.groupBy(url_tokens(F.col("url")).alias("tokens")).agg(
+                F.count("*").alias("seen"), F.count_if("blocked").alias("support")
+            )
         )
-    )
-    totals = (F.sum("seen").alias("seen"), F.sum("support").alias("support"))
-    blocked = examples.agg(F.sum("support")).first()[0] or 0
-    least = max(1, min_count, math.ceil(min_support * blocked))
-
-    occurrences = examples.withColumn("token", F.explode("tokens"))
-    frequent = store(occurrences.groupBy("token").agg(*totals).where(F.col("support") >= least))
-    baskets = store(_baskets(examples, frequent, tokens_per_example))
-    itemsets = _frequent_itemsets(baskets, least).where(F.size("rule") <= max_rule_tokens)
-    by_token = lookup(itemsets.withColumn("token", F.explode("rule")), frequent, ["token"])
-    rarest = F.min(F.struct("seen", "token"))["token"].alias("anchor")
-    proposed = store(by_token.groupBy("rule").agg(rarest))
-
-    counted = _fitting(examples, proposed).groupBy("rule", "anchor").agg(*totals)
-    rated = counted.selectExpr("rule", "anchor", "support", "support / seen AS confidence")
-    confident = store(rated.where(F.col("confidence") >= min_confidence))
-    implied = _fitting(confident.selectExpr("rule AS tokens"), confident).where("rule != tokens")
-    rules = store(confident.join(implied.selectExpr("tokens AS rule"), "rule", "left_anti"))
-    release(examples, frequent, baskets, proposed, confident)
+        blocked = examples.agg(total("support")).first()[0]
+        least = max(1, min_count, math.ceil(min_support * blocked))
+        is_confident = F.col("confidence") >= min_confidence
+
+        def frequent(fitted: DataFrame, *keys: str) -> DataFrame:
+            sums = fitted.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("seen", "support")))
+            rated = sums.withColumn("confidence", F.col("support") / F.col("seen"))
+            return store(rated.where(F.col("support") >= least))
+
+        # A token that is confident on its own needs no company, and stays out of the search.
+        tokens = frequent(examples.withColumn("token", F.explode("tokens")), "token")
+        baskets = store(_baskets(examples, tokens.where(~is_confident)))
+        itemsets = _frequent_itemsets(baskets, least, max_rule_tokens)
+        itemsets = itemsets.union(tokens.select(F.array("token")))
+        by_token = lookup(itemsets.withColumn("token", F.explode("rule")), tokens, ["token"])
+        rarest = F.min(F.struct("seen", "token"))["token"].alias("anchor")
+        proposed = store(by_token.groupBy("rule").agg(rarest))
+
+        sure = frequent(_fitting(examples, proposed), "rule", "anchor").where(is_confident)
+        implied = _fitting(sure.selectExpr("rule AS tokens"), sure).where("rule != tokens")
+        rules = sure.drop("seen").join(implied.selectExpr("tokens AS rule"), "rule", "left_anti")
+        rules = store(rules)
+        intermediates.remove(rules)
     return rules
 
 
 def listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
     """Each distinct ``url`` that a listed rule fits, with the winning ``rule`` and its ``verdict``.
 
-    ``listed`` has ``host``, ``path`` and ``verdict`` (allow or block); rows with a null are ignored.
+    ``listed`` has ``host``, ``path`` and ``verdict`` (allow or block); rows with nulls are ignored.
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
     rule wins, and of equally long ones, one that blocks.
     """
@@ -109,8 +114,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     """
     urls = pages.select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
     strength = F.struct("confidence", "support", "rule").alias("mined")
-    findings = union_all([listed_verdicts(pages, listed), _fitting(urls, mined).select("url", strength)])
-    per_url = findings.groupBy("url").agg(*(F.max(c).alias(c) for c in ("rule", "verdict", "mined")))
+    findings = [listed_verdicts(pages, listed), _fitting(urls, mined).select("url", strength)]
+    strongest = (F.max(name).alias(name) for name in ("rule", "verdict", "mined"))
+    per_url = union_all(findings).groupBy("url").agg(*strongest)
 
     host, path, _ = url_parts(F.col("url"))
     by_mining = F.when(F.isnull("mined"), "allow").otherwise("block")
@@ -125,30 +131,51 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """One row per blocked example, with its most telling frequent tokens as ``items``."""
+def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The blocked examples, narrowed to these tokens: their sorted ``items`` and their number."""
     blocked = examples.where("support > 0").select(
         F.xxhash64("tokens").alias("example"), "support", F.explode("tokens").alias("token")
     )
-    telling = frequent.selectExpr("token", "struct(support / seen, support, token) AS merit")
-    best_first = F.sort_array(F.collect_set("merit"), asc=False)["token"]
-    baskets = (
-        lookup(blocked, telling, ["token"])
+    return (
+        lookup(blocked, tokens.select("token"), ["token"])
         .groupBy("example", "support")
-        .agg(F.slice(best_first, 1, size).alias("items"))
+        .agg(F.sort_array(F.collect_set("token")).alias("items"))
+        .groupBy("items")
+        .agg(F.sum("support").alias("support"))
     )
-    return repeat_rows(baskets, "support", "copy").select("items")
 
 
-def _frequent_itemsets(baskets: DataFrame, least: int) -> DataFrame:
-    count = baskets.count()
-    if count:
-        # Half a row less, so that rounding the share up cannot raise the count.
-        baskets = FPGrowth(minSupport=(least - 0.5) / count).fit(baskets).freqItemsets
-    return baskets.select(F.sort_array("items").alias("rule"))
+def _frequent_itemsets(baskets: DataFrame, least: int, max_size: int) -> DataFrame:
+    """Every ``rule`` of up to ``max_size`` items that ``least`` baskets hold, and some rarer ones.
+
+    FP-growth knows no size limit, and would list all subsets of a long basket that repeats. So the
+    small subsets of long baskets are counted directly. A set that is frequent overall has the same
+    share in one of the two parts (Savasere et al., 1995), and so none is missed.
+    """
+    is_long = F.size("items") > _LONGEST_TREE_PATH
+    support = F.col("support")
+    count, long_count = baskets.agg(total(support), total(F.when(is_long, support))).first()
+    # Half a basket less, so that rounding the share cannot raise the bar.
+    share = (least - 0.5) / max(count, least)
+
+    subsets, levels = baskets.where(is_long).withColumn("rule", F.slice("items", 1, 0)), []
+    for _ in range(max_size):
+        picks = subsets.select("*", F.posexplode("items").alias("place", "item"))
+        later = F.slice("items", F.col("place") + 2, F.size("items"))
+        longer = F.array_append("rule", F.col("item"))
+        subsets = picks.select(longer.alias("rule"), later.alias("items"), "support")
+        levels.append(subsets)
+    counted = union_all(levels).groupBy("rule").agg(F.sum(support).alias("support"))
+    itemsets = counted.where(support >= share * long_count).select("rule")
+
+    if count > long_count:
+        short = store(repeat_rows(baskets.where(~is_long), "support", "copy").select("items"))
+        grown = FPGrowth(minSupport=share).fit(short).freqItemsets
+        itemsets = itemsets.union(grown.select(F.sort_array("items")))
+    return itemsets.where(F.size("rule") <= max_size)
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every rule that its ``tokens`` hold in full, found through the rule's anchor."""
+    """Each row with every rule that its ``tokens`` hold in full, found by the rule's anchor."""
     probes = rows.withColumn("anchor", F.explode("tokens"))
     return lookup(probes, rules, ["anchor"]).where(F.size(F.array_except("rule", "tokens")) == 0)
