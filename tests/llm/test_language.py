@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, by_id, documents, odd_documents
 from tests.support import frame, tuples
-from tillwork.llm import queries
+from tillwork.llm import language, queries
 from tillwork.llm.language import identify_languages, learn_profiles
 
 SAMPLES = {
@@ -22,7 +22,7 @@ SAMPLES = {
 
 def profile(text, size):
     words = [f" {word} " for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
-    counts = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
@@ -34,7 +34,7 @@ def labelled(spark):
 
 def test_scores_are_out_of_place_distances(spark, labelled):
     texts = ["THE children   RUN!", "die Kinder, 42 Hunde", "дети бегут", "孩子们跑", "ԱԲԳ"]
-    found = by_id(identify_languages(documents(spark, texts), learn_profiles(labelled, 80), size=30))
+    found = by_id(identify_languages(documents(spark, texts), learn_profiles(labelled, 80), 30))
     for doc_id, text in enumerate(texts):
         own, scores = profile(text, 30), {}
         for lang, sample in SAMPLES.items():
@@ -42,13 +42,21 @@ def test_scores_are_out_of_place_distances(spark, labelled):
             distance = sum(abs(known.index(g) - n) if g in known else 80 for n, g in enumerate(own))
             scores[lang] = 1 - distance / (80 * len(own))
         second, best = sorted(scores.values())[-2:]
-        assert found[doc_id][1:] == pytest.approx((max(scores, key=scores.get), best, best - second))
+        assert found[doc_id].lang_pred == max(scores, key=scores.get)
+        assert found[doc_id][2:] == pytest.approx((best, best - second))
     assert [found[n].lang_pred for n in range(5)] == ["en", "de", "ru", "zh", "de"]
 
 
 def test_the_whole_text_decides(spark, labelled):
     text = f"{SAMPLES['en']} " * 2_000 + f"{SAMPLES['ru']} " * 20_000
-    assert identify_languages(documents(spark, [text]), learn_profiles(labelled), 50).first()[1] == "ru"
+    found = identify_languages(documents(spark, [text]), learn_profiles(labelled), 50)
+    assert found.first().lang_pred == "ru"
+
+
+def test_a_long_text_is_counted_exactly():
+    grams, counts = language._gram_counts(b"abcdef ")
+    long_grams, long_counts = language._gram_counts(b"abcdef " * 400_000)
+    assert list(long_grams) == list(grams) and list(long_counts) == list(400_000 * counts)
 
 
 def test_texts_without_a_letter_are_undetermined(spark, labelled):

@@ -6,6 +6,7 @@ belongs to the language in whose profile its own n-grams are least out of place.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
 _BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M} ]+")
+_STRETCH = regex.compile(r"(?s).{1,1000000}[\p{L}\p{M}]*")
 _CODE_POINT_BITS = 21
 _MAX_PROFILE_ROWS = 1_000_000
 
@@ -95,9 +97,23 @@ class _ProfileIndex:
 
 
 def _gram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The text's distinct n-grams in ascending order, and how often each occurs."""
-    words = _BETWEEN_WORDS.sub(" ", decoded(text)).lower()
-    padded = f" {words if _LETTER.search(words) else ''} "
+    """The text's distinct n-grams in ascending order, and how often each occurs.
+
+    A long text is counted one stretch of whole words at a time, which bounds the memory.
+    """
+
+    def added(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(one, other))
+        grams, index = np.unique(grams, return_inverse=True)
+        return grams, np.bincount(index, counts).astype(np.int64)
+
+    whole = decoded(text)
+    stretches = _STRETCH.findall(whole) if _LETTER.search(whole) else [""]
+    return reduce(added, map(_stretch_counts, stretches))
+
+
+def _stretch_counts(stretch: str) -> tuple[np.ndarray, np.ndarray]:
+    padded = f" {_BETWEEN_WORDS.sub(' ', stretch).lower()} "
     points = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.int64)
     in_word = points != ord(" ")
     pairs = (points[:-1] << _CODE_POINT_BITS) | points[1:]
