@@ -5,6 +5,8 @@ and ``benchmark`` tables. All stages but the last return the columns of ``docs``
 included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tillwork.llm.quality import calibrate_rules, drop_low_quality
 from tillwork.llm.queries import read_table, surrogate_key
 from tillwork.llm.surrogates import replace_personal_data
 from tillwork.llm.tokens import load_tokenizer, token_sequences
-from tillwork.sources.scratch import release
+from tillwork.sources import files
+from tillwork.sources.scratch import release, releasing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +60,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder."""
-    docs, finished = read_table(spark, sf_dir, "documents"), []
+    """Apply the stages to ``documents``, keeping only the latest result in the shared folder."""
+    docs, superseded = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-        release(*finished)
-        finished = [docs]
+        with releasing() as intermediates:
+            docs = store(stage(spark, docs, sf_dir))
+            intermediates.remove(docs)
+        release(*superseded)
+        superseded = [docs]
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Apply the stages and keep each result under ``output``, in a folder named after the stage.
+
+    A stage whose folder is complete is not run again, so a job that was stopped can be resumed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = f"{output}/{name}"
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            with releasing():
+                stage(spark, docs, sf_dir).write.parquet(folder, mode="overwrite")
+        docs = spark.read.parquet(folder)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    build(session, options.data_dir, options.output)
