@@ -19,7 +19,8 @@ def prose(seed, words=60):
     """Invented words, none of which is likely to occur under another seed."""
     rng = random.Random(seed)
     syllables = [c + v for c in "bdfgklmnprstvz" for v in "aeiou"]
-    return " ".join("".join(rng.choices(syllables, k=rng.randint(2, 3))) + "q" for _ in range(words))
+    stems = ("".join(rng.choices(syllables, k=rng.randint(2, 3))) for _ in range(words))
+    return " ".join(f"{stem}q" for stem in stems)
 
 
 def documents(spark, texts, lang="en"):

@@ -20,12 +20,12 @@ QUESTION = (
     "{a} walks {x} {unit} to the market with {b} and then {y} {unit} back along the river. "
     "If {c} rests after the first {z} {unit}, how far does {b} still have to go?"
 )
-ORIGINAL = {"a": "Mary", "b": "Okonkwo", "c": "Mary", "x": 3, "y": 4.5, "z": 3, "unit": "miles"}
-CHANGED = {"a": "Peter", "b": "Zoë", "c": "Peter", "x": "1,200", "y": "six", "z": "1,200", "unit": "km"}
+ORIGINAL = dict(a="Mary", b="Okonkwo", c="Mary", x=3, y=4.5, z=3, unit="miles")
+CHANGED = dict(a="Peter", b="Zoë", c="Peter", x="1,200", y="six", z="1,200", unit="km")
 
 
 def flags(spark, texts, items, rules=LeakRules()):
-    docs = documents(spark, [f"{prose(n)}.\n{text}\n{prose(-n - 1)}" for n, text in enumerate(texts)])
+    docs = documents(spark, [f"{prose('before')}.\n{text}\n{prose('after')}" for text in texts])
     leaks = find_leaks(docs, frame(spark, list(enumerate(items)), BENCHMARK), rules)
     return flag_contaminated(docs, leaks).orderBy("doc_id").collect()
 
@@ -98,7 +98,7 @@ def test_sample_documents_match_a_plain_search(spark, sample_dir):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     end_of_long_text = " ".join(prose(6, 150_000).split()[-20:])
-    items = [(1, prose(22)), (1, prose(22)), (None, prose(8)), (2, None), (3, ""), (4, end_of_long_text)]
+    items = [(1, prose(22))] * 2 + [(None, prose(8)), (2, None), (3, ""), (4, end_of_long_text)]
     leaks = find_leaks(docs, frame(spark, items, BENCHMARK))
     assert tuples(leaks.select("doc_id", "item_id")) == [(2, 1), (6, 4), (None, None)]
     assert tuples(flag_contaminated(docs, leaks).groupBy("contaminated").count()) == [

@@ -112,7 +112,8 @@ def test_only_mismatching_branches_are_compared(spark, original, tmp_path, monke
 
 
 def test_a_cut_off_gzip_file_shows_as_missing_records(spark, original, tmp_path):
-    members = [gzip.compress(content) for _, content, _ in parsed((original / "a.warc").read_bytes())]
+    records = parsed((original / "a.warc").read_bytes())
+    members = [gzip.compress(content) for _, content, _ in records]
     for name, data in (("whole", b"".join(members)), ("cut", b"".join(members[:91])[:-200])):
         (tmp_path / name).mkdir()
         (tmp_path / name / "a.warc.gz").write_bytes(data)

@@ -1,6 +1,9 @@
 """Every stage takes effect on what the one before it kept. The corpus is made up."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, documents, odd_documents, prose
@@ -57,7 +60,26 @@ def test_each_stage_removes_its_own_cases(spark, corpus_dir):
 
     encode = load_tokenizer().encode_ordinary
     assert by_id(plan, "n_tokens") == {n: len(encode(text)) + 1 for n, text in texts.items()}
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert tuples(corpus_pipeline.run(spark, corpus_dir)) == tuples(plan)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_stopped_build_resumes_after_its_last_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    def halve(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0").withColumn("doc_id", F.expr("doc_id DIV 2"))
+
+    def fail(spark, docs, data_dir):
+        return docs.where(F.raise_error("stopped").cast("boolean"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", halve)])
+    corpus_pipeline.build(spark, corpus_dir, str(tmp_path))
+    assert by_id(spark.read.parquet(f"{tmp_path}/second"), "text")[1] == CLEAN[4]
 
 
 def test_odd_rows(spark, corpus_dir):

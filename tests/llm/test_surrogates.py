@@ -49,11 +49,13 @@ def surrogate_of(spark):
 
 @pytest.mark.parametrize("mention", FORMATS)
 def test_formats_are_kept(surrogate_of, mention):
-    assert surrogate_of[mention] != mention and re.fullmatch(FORMATS[mention], surrogate_of[mention])
+    assert surrogate_of[mention] != mention
+    assert re.fullmatch(FORMATS[mention], surrogate_of[mention])
 
 
 def test_check_digits_are_valid(surrogate_of):
-    assert all(passes_luhn(surrogate_of[card]) for card in ("4111111111111111", "3782 822463 10005"))
+    for card in ("4111111111111111", "3782 822463 10005"):
+        assert passes_luhn(surrogate_of[card])
     for account in ("GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"):
         iban = surrogate_of[account].replace(" ", "")
         assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
@@ -128,8 +130,9 @@ def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, sampl
     for doc in queries.read_table(spark, sample_dir, "documents").collect():
         text, mentions = found[doc.doc_id].text, re.findall(planted, doc.text)
         assert re.split(planted, text) == re.split(planted, doc.text)
-        changes = [(old, new) for old, new in zip(mentions, re.findall(planted, text)) if old != new]
-        assert [old for old, _ in changes] == [m for m in mentions if not m.isdigit() or passes_luhn(m)]
+        changes = [(a, b) for a, b in zip(mentions, re.findall(planted, text)) if a != b]
+        valid = [mention for mention in mentions if not mention.isdigit() or passes_luhn(mention)]
+        assert [old for old, _ in changes] == valid
         assert found[doc.doc_id].n_replaced == len(changes)
         pairs.update(changes)
     assert len(pairs) > 20 and len({side for pair in pairs for side in pair}) == 2 * len(pairs)

@@ -11,6 +11,7 @@ is the only way to match a window that is mostly slots. Everything runs on built
 while the benchmark can be broadcast, only matching windows are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,10 @@ _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _SLOT_WORDS = {
     _NUMBER: lexicon.NUMBER_WORDS,
     _NAME: [name.lower() for names in lexicon.GIVEN_NAMES.values() for name in names],
-    _UNIT: [*lexicon.REGULAR_UNITS, *(f"{u}s" for u in lexicon.REGULAR_UNITS), *lexicon.OTHER_UNITS],
+    _UNIT: [unit + s for unit in lexicon.REGULAR_UNITS for s in ("", "s")] + lexicon.OTHER_UNITS,
 }
 # Kana and Han are written without blanks, so each character counts as a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _LETTERS = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
 # A capitalised word in mid-sentence keeps the blank before it, which marks it as a name.
 _TOKEN = "|".join(
@@ -129,7 +130,7 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def with_templates(rows: DataFrame, *carried: Column | str) -> DataFrame:
-    """The ``carried`` columns, with the ``words`` of the text and, word for word, its ``template``."""
+    """The ``carried`` columns, with the text's ``words`` and, word for word, its ``template``."""
 
     def placeholder(word: Column) -> Column:
         typed = F.when(word.startswith(" "), _NAME)
@@ -207,6 +208,9 @@ def _consistent(alignments: DataFrame, min_consistency: float) -> DataFrame:
     def positions(window: Column) -> Column:
         return F.sequence(window["start"], window["start"] + F.size(window["seen"]) - 1)
 
+    def over_windows(listing: Callable[[Column], Column]) -> Column:
+        return F.array_distinct(F.flatten(F.transform("windows", listing)))
+
     def distinct(slots: Column, *fields: str) -> Column:
         values = F.transform(slots, lambda slot: F.concat_ws(" ", *(slot[f] for f in fields)))
         return F.size(F.array_distinct(values))
@@ -216,8 +220,8 @@ def _consistent(alignments: DataFrame, min_consistency: float) -> DataFrame:
     split = distinct(slots, "original", "found") - distinct(slots, "original")
     merged = distinct(names, "original", "found") - distinct(names, "found")
     return (
-        alignments.withColumn("slots", F.array_distinct(F.flatten(F.transform("windows", bindings))))
+        alignments.withColumn("slots", over_windows(bindings))
         .where(F.size(slots) - split - merged >= min_consistency * F.size(slots))
-        .withColumn("covered", F.array_distinct(F.flatten(F.transform("windows", positions))))
+        .withColumn("covered", over_windows(positions))
         .withColumn("changed", F.exists(slots, lambda slot: slot["original"] != slot["found"]))
     )

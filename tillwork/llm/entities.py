@@ -70,7 +70,8 @@ class Dice:
             for script, (consonants, vowels, *_) in _SCRIPTS.items():
                 other = other.when(F.contains(F.lit(vowels), char), self.pick(turn, vowels))
                 other = other.when(char.rlike(rf"\p{{Is{script}}}"), self.pick(turn, consonants))
-            return other.when(char.rlike(r"\p{L}"), self.pick(turn, ascii_lowercase)).otherwise(char)
+            other = other.when(char.rlike(r"\p{L}"), self.pick(turn, ascii_lowercase))
+            return other.otherwise(char)
 
         return F.array_join(F.transform(F.split(text, ""), replacement), "")
 
@@ -98,7 +99,8 @@ def family_names(text: Column) -> Column:
     """The capitalised words that follow a title or a known given name, longest forms first."""
     after_cue = rf"(?=\p{{Lu}}){_WORD_START}(?:{_TITLE}|{_GIVEN})((?: {_FAMILY}){{1,2}})"
     phrases = F.array_join(F.regexp_extract_all(text, F.lit(after_cue), 1), "")
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(phrases, F.lit(r"\S+"), 0)), asc=False)
+    names = F.array_distinct(F.regexp_extract_all(phrases, F.lit(r"\S+"), 0))
+    return F.sort_array(names, asc=False)
 
 
 def mention_pattern(names: Column) -> Column:
@@ -184,7 +186,7 @@ def _invent_family_name(value: Column, dice: Dice) -> Column:
         ending = F.when(value.rlike(f"(?:{feminine})$"), dice.pick(F.lit(-1), for_women))
         return F.concat(stem, ending.otherwise(dice.pick(F.lit(-1), for_others)))
 
-    matching = (F.when(value.rlike(rf"^\p{{Is{script}}}"), in_script(script)) for script in _SCRIPTS)
+    matching = (F.when(value.rlike(rf"^\p{{Is{name}}}"), in_script(name)) for name in _SCRIPTS)
     return F.coalesce(*matching, in_script("Latin"))
 
 
@@ -199,7 +201,7 @@ def _capitalised(word: Column) -> Column:
 
 
 def _in_layout_of(mention: Column, value: Column, surrogate: Column) -> Column:
-    """Write the surrogate over the value, keeping separators and a prefix such as a country code."""
+    """Write the surrogate over the value, keeping separators and any country code before it."""
     # Each piece is one letter or digit, with the separators that come before it.
     pieces = F.regexp_extract_all(mention, F.lit(r"\W*\w"), 0)
     prefix = F.size(pieces) - F.length(value)

@@ -12,6 +12,7 @@ from tillwork.sources.settings import default_settings
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SLICES_PER_PARTITION = 8
+_MAX_SLICES = 1 << 17
 _BITS_PER_KEY = 32
 _MAX_BITMAP_WORDS = 1 << 21
 
@@ -52,7 +53,7 @@ def row_numbers(rows: DataFrame, key: Column, ties: Sequence[str] = ()) -> tuple
     rows must be the same on every read.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = _SLICES_PER_PARTITION * partitions
+    wanted = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     rough_key = key.cast("double")
     shares = [n / wanted for n in range(1, wanted)]
     cuts = rows.select(rough_key.alias("key")).approxQuantile("key", shares, 0.5 / wanted)

@@ -41,8 +41,8 @@ def plan_batches(
     number, _ = row_numbers(bucketed, F.col("bucket") + lot, ties=own)
     layout = constant(layouts, "array<array<long>>")[F.col("bucket")]
     names = ("padded_length", "batch_rows", "first_row", "first_batch")
-    numbered = bucketed.withColumns({"number": number} | {c: layout[n] for n, c in enumerate(names)})
-    return numbered.selectExpr(
+    of_bucket = {name: layout[n] for n, name in enumerate(names)}
+    return bucketed.withColumns({"number": number, **of_bucket}).selectExpr(
         *own,
         "bucket",
         "int(padded_length) AS padded_length",
@@ -95,7 +95,7 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
 def _add_bucket(
     lengths: list[int], count: list[int], cost: dict[int, int], used: int
 ) -> tuple[dict[int, int], dict[int, int]]:
-    """Per number of lengths covered: the cost with one more bucket, and where that bucket starts."""
+    """Per number of lengths covered: the cost with one more bucket, and where that one starts."""
 
     def price(start: int, end: int) -> int:
         return cost[start] + (count[end] - count[start]) * lengths[end - 1]

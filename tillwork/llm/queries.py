@@ -56,7 +56,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures and verdict, under cutoffs calibrated per language on the labels."""
+    """Every document's measures and verdict, under cutoffs calibrated for its language."""
     docs = read_table(spark, data_dir, "documents")
     cutoffs = quality.calibrate_rules(docs, read_table(spark, data_dir, "labels"))
     return quality.judge_quality(docs, cutoffs).select(
@@ -114,7 +114,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a hash of the generic kinds."""
+    """Every document's secrets as ``kind:start:end``, with counts and a hash of generic ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

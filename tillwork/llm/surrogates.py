@@ -5,7 +5,7 @@ format, and get valid check digits. Known given names are exchanged for others o
 and script. Family names are recognised after a title or a known given name, and from then on
 anywhere in that text; they become invented names of the same script and grammatical gender.
 
-*Coreference:* an entity has one surrogate throughout the corpus, however it is spaced or cased.
+*Coreference:* an entity has one surrogate throughout the corpus, however its digits are spaced.
 *Distinctness:* no two entities of a kind share a surrogate, and, given names aside, no surrogate
 is a real entity of the corpus. Everything runs on built-in functions, and only texts that hold
 personal data are shuffled.

@@ -28,8 +28,8 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
     lines = map(bytes.split, file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    ending = {"<|endoftext|>": max(ranks.values()) + 1}
-    return tiktoken.Encoding(file.name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=ending)
+    end = {"<|endoftext|>": max(ranks.values()) + 1}
+    return tiktoken.Encoding(file.name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=end)
 
 
 def token_sequences(

@@ -15,7 +15,7 @@ def write_archives(
     """Write each row of ``page_id``, ``url`` and ``html`` as a resource record, in a new folder.
 
     Pages are dealt to ``archive=N`` by their id, and ordered, so the same rows always give the same
-    bytes. Choose ``archives`` for files of about a gigabyte. ``captured_at`` is an ISO 8601 instant.
+    bytes. Choose ``archives`` for files of about a gigabyte. ``captured_at`` is an ISO 8601 time.
     A null URL or page is empty, and repeated rows give repeated records.
     """
     uri = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
@@ -101,11 +101,9 @@ def _fragments(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches between version markers, which ``split`` and ``turn`` put in file order."""
     reader = spark.read.options(lineSep=_MARKER, ignoreCorruptFiles=True)
     head = F.substring(F.col("value").cast("binary"), 1, _HEADER_BYTES).cast("string")
+    folder_name = F.regexp_extract("_metadata.file_path", "/archive=([^/]+)/[^/]+$", 1)
     lines = reader.text(folder).select(
-        F.coalesce(
-            F.nullif(F.regexp_extract("_metadata.file_path", "/archive=([^/]+)/[^/]+$", 1), F.lit("")),
-            "_metadata.file_name",
-        ).alias("archive"),
+        F.coalesce(F.nullif(folder_name, F.lit("")), "_metadata.file_name").alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("turn"),
         F.substring_index(head, RECORD_END, 1).alias("header"),

@@ -41,7 +41,8 @@ def split_words(texts: list[bytes]) -> Words:
     sums = np.add.reduceat(parts, np.flatnonzero(place == 0))
 
     text_ends = np.cumsum([len(text) + 1 for text in texts])
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_ends), prepend=0))
+    word_counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    owners = np.repeat(np.arange(len(texts)), word_counts)
     return Words(mix(sums + (ends - starts).astype(np.uint64)), owners)
 
 
