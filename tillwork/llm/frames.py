@@ -28,17 +28,17 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def may_be_among(keys: DataFrame) -> Column:
-    """True for all rows whose columns of the same names and types occur in the stored ``keys``.
+def may_be_among(stored: DataFrame, key: Column) -> Column:
+    """True for all rows whose ``key`` also occurs, with the same type, among the stored rows.
 
-    It is false for most others, so they can stay out of a join's shuffle. The keys are hashed into
-    a bitmap of at most 16 MB. Beyond some hundred million keys that fills up, and every row passes.
+    It is false for most others, so they can be spared a shuffle or a costly step. The keys are
+    hashed into a bitmap of at most 16 MB. Beyond some hundred million keys, every row passes.
     """
-    size = min(keys.count() * _BITS_PER_KEY // 64 + 1, _MAX_BITMAP_WORDS)
-    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * size)).cast("int")
+    size = min(stored.count() * _BITS_PER_KEY // 64 + 1, _MAX_BITMAP_WORDS)
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * size)).cast("int")
     word, bit = F.shiftright(slot, 6), slot % 64
-    marks = keys.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    blanks = keys.sparkSession.range(size).selectExpr("id AS word", "0L AS bits")
+    marks = stored.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    blanks = stored.sparkSession.range(size).selectExpr("id AS word", "0L AS bits")
     words = blanks.union(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
     return F.bit_get(F.get(bitmap, word), bit) == 1

@@ -140,7 +140,7 @@ def _duplicates(docs: DataFrame, resemblance: Resemblance, block_bytes: int) ->
 
         candidates = store(_candidates(signed))
         members = store(_cell_members(candidates))
-        wanted = texts.where(may_be_among(candidates.select("doc_id")))
+        wanted = texts.where(may_be_among(candidates, F.col("doc_id")))
         wanted = lookup(wanted, candidates.select("doc_id", "buckets"), ["doc_id"])
         wanted = store(wanted.distinct())
 
