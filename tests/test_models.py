@@ -22,7 +22,7 @@ from tests.support import (
 from tillwork import inputs
 from tillwork.functions.days import day_text
 from tillwork.models import categories, customers, forecast, propensity, queries, recommendations
-from tillwork.models.fitting import with_expected_amount
+from tillwork.models.fitting import PRIOR_STRENGTH, with_expected_amount
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
@@ -160,7 +160,10 @@ def test_amounts_come_from_one_model_however_few_the_rows(spark, size):
     rows = spark.range(10).withColumn("features", array_to_vector(F.array("id")))
     train = rows.where(F.col("id") < size).withColumn("spend", F.exp(F.col("id") / 2))
     amounts = dict(tuples(with_expected_amount(rows, train, "spend", "amount").drop("features")))
-    assert amounts[9] > 1.5 * amounts[0] > 0 if size > 1 else amounts[9] == 1
+    # The true slope is 1/2, and the ridge shrinks it by the evidence over evidence plus prior.
+    evidence = size * np.std(np.arange(size) / 2)
+    slope = evidence / (evidence + PRIOR_STRENGTH) / 2
+    assert amounts[9] / amounts[0] == pytest.approx(np.exp(9 * slope))
 
 
 def test_every_named_product_gets_a_trained_category(spark, data_dir):
