@@ -122,12 +122,17 @@ def drop_near_duplicates(
 
     The row with the lowest id stays. If that id repeats, it is the one whose text sorts last.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("doc"))
+    doc_id = F.col("doc_id").cast("long")
     duplicates = _duplicates(docs, resemblance, block_bytes)
-    leaders = rows.where("doc_id IS NOT NULL").join(duplicates, "doc_id", "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    contested = store(duplicates.select("doc_id").union(repeated.select("doc_id")))
+    is_contested = doc_id.isNotNull() & may_be_among(contested, doc_id)
+
+    rows = docs.where(is_contested).select("doc_id", F.struct("*").alias("doc"))
+    leaders = rows.join(duplicates, "doc_id", "left_anti")
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("doc.text")))
     kept = leaders.withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
-    return kept.union(docs.where("doc_id IS NULL"))
+    return kept.union(docs.where(~is_contested))
 
 
 def _duplicates(docs: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
