@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm import lexicon
-from tillwork.llm.frames import store
+from tillwork.llm.frames import may_be_among, store
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import release
 
@@ -124,9 +124,11 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows that ``flag_contaminated`` finds clean, unchanged."""
+    """The rows that ``flag_contaminated`` finds clean, unchanged. Most bypass the join."""
     rows = docs.select(*_row_key(), F.struct("*").alias("doc"))
-    return lookup(rows, leaks.select(*_ROW), _ROW, "left_anti").select("doc.*")
+    is_suspect = may_be_among(leaks, F.col("text_hash"))
+    cleared = lookup(rows.where(is_suspect), leaks.select(*_ROW), _ROW, "left_anti")
+    return cleared.union(rows.where(~is_suspect)).select("doc.*")
 
 
 def with_templates(rows: DataFrame, *carried: Column | str) -> DataFrame:
