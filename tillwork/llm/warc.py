@@ -34,8 +34,8 @@ def write_archives(
     fields = (uuid, F.lit(captured_at), uri, F.octet_length(payload))
     record = F.concat(F.format_string("\r\n".join(header) + RECORD_END, *fields), payload)
 
-    archive = F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive")
-    dealt = pages.select(archive, "page_id", "url", "html").repartition(archives, "archive")
+    archive = F.pmod(F.xxhash64("page_id"), F.lit(archives)).cast("int").alias("archive")
+    dealt = pages.select(archive, "page_id", "url", "html").repartitionById(archives, "archive")
     records = dealt.sortWithinPartitions(*dealt.columns).select("archive", record.alias("value"))
     writer = records.write.partitionBy("archive").option("maxRecordsPerFile", 0)
     writer = writer.option("zlib.compress.level", "BEST_SPEED")
