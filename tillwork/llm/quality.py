@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.chunks import of_text
+from tillwork.llm.frames import may_be_among
 from tillwork.llm.risk_control import calibrate
 from tillwork.llm.words import Words, mix, split_words
 from tillwork.operators.joins import lookup
@@ -54,9 +55,10 @@ def calibrate_rules(
     good, 0 for bad. Null labels are ignored, and conflicting ones count as good. Null is a stratum
     like any other.
     """
-    known = labels.where("quality IS NOT NULL").groupBy("doc_id")
-    verdicts = known.agg((F.max("quality") > 0).alias("good"))
-    holdout = _scored(docs, stratum, F.col("doc_id")).where("NOT base_failed")
+    known = labels.where("quality IS NOT NULL")
+    verdicts = known.groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
+    labelled = docs.where(may_be_among(known, F.col("doc_id").cast("long")))
+    holdout = _scored(labelled, stratum, F.col("doc_id")).where("NOT base_failed")
     ladders = {rule: ladder for rule, (_, ladder) in RULES.items()}
     return calibrate(holdout.join(verdicts, "doc_id"), ladders, max_false_rejection, confidence)
 
