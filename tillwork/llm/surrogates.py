@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwork.llm import entities
 from tillwork.llm.entities import GIVEN_NAME, KINDS, Dice, Kind
-from tillwork.llm.frames import constant, store
+from tillwork.llm.frames import constant, may_be_among, store
 from tillwork.llm.lexicon import GIVEN_NAMES
 from tillwork.operators.joins import lookup, spread, union_all
 from tillwork.sources.scratch import release
@@ -65,8 +65,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None
         F.col("doc").withField("text", text).alias("doc"),
         F.array_compact(F.coalesce("edits.kind", F.array())).alias("kinds"),
     )
-    no_kinds = F.array().cast("array<string>")
-    result = rewritten.union(docs.where(~is_suspect).select(F.struct("*"), no_kinds))
+    # A text's hash clears most other rows, so that they need not be searched a second time.
+    others = docs.where(~may_be_among(suspects.select("doc.text"), F.col("text")) | ~is_suspect)
+    result = rewritten.union(others.select(F.struct("*"), F.array().cast("array<string>")))
     if report:
         result = result.withColumn("doc", F.col("doc").withField(report, F.col("kinds")))
     return result.select("doc.*")
