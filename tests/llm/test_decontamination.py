@@ -31,12 +31,20 @@ def flags(spark, texts, items, rules=LeakRules()):
 
 
 def test_templates(spark):
-    docs = documents(spark, ["Anna owes Zoë $1,200.50 for 3kg. Twelve days! 漢字"])
-    assert with_templates(docs).first().template == (
-        "<name> owes <name> <unit> <number> for <number> <unit> <number> <unit> 漢 字".split()
+    docs = documents(spark, ["Zoë owes anna $1,200.50 for 3kWh. Twelve days! If 2 of 漢字"])
+    assert " ".join(with_templates(docs).first().template) == (
+        "<name> owes <name> <unit> <number> for <number> <unit> <number> <unit> if <number> of 漢 字"
     )
 
 
+def test_unknown_names_and_units_in_short_sentences(spark):
+    question = "{0} has {2} {4}. {1} takes {3} {4} away. {0} is sad. What is left for {0}?"
+    variant = question.format("Kwame", "Xiadani", 12, 7, "mangoes")
+    (found,) = flags(spark, [variant], [question.format("Tom", "Zed", 5, 3, "apples")])
+    # The first four words lie only in windows that are mostly slots.
+    assert found[1:] == (True, [0], 13 / 17, True)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_copies_and_consistent_variants_are_caught(spark, broadcast_bytes):
     item = QUESTION.format(**ORIGINAL)

@@ -1,10 +1,11 @@
 """Finding benchmark items in documents, even when their numbers, names or units were changed.
 
 Both sides become *templates*: lower-cased words without punctuation, with a typed placeholder in
-each *slot* that a number, name or unit fills. A name is a known given name, or a capitalised word
-in mid-sentence. Hashes of template windows are joined, and windows at the same distance from their
-place in the item form an *alignment*. An alignment counts only if it fills the slots consistently:
-where the item repeats a value the document repeats one too, and different names stay different.
+each *slot* that a number, name or unit fills. A name is a known given name or a capitalised word,
+and a unit is a known one or whatever a numeral counts; function words are neither. Hashes of
+template windows are joined, and windows at the same distance from their place in the item form an
+*alignment*. An alignment counts only if it fills the slots consistently: where the item repeats a
+value the document repeats one too, and different names stay different.
 
 Windows are also joined as they are written. That finds verbatim copies whatever their case, and
 is the only way to match a window that is mostly slots. Everything runs on built-in functions, and
@@ -30,16 +31,7 @@ _SLOT_WORDS = {
 }
 # Kana and Han are written without blanks, so each character counts as a word.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_LETTERS = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
-# A capitalised word in mid-sentence keeps the blank before it, which marks it as a name.
-_TOKEN = "|".join(
-    [
-        _LETTERS,
-        rf" (?=\p{{Lu}}\p{{Ll}})(?<=[\p{{Ll}}\d,;] ){_LETTERS}",
-        r"\d++(?:[.,]\d++){0,6}",
-        f"[%$€£¥{_UNSPACED}]",
-    ]
-)
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\d++(?:[.,]\d++){{0,6}}|[%$€£¥{_UNSPACED}]"
 # Tells rows apart even where ids are null or repeated.
 _ROW = ("doc_id", "text_hash")
 _ITEM = ("item_id", "item_hash", "item_words")
@@ -134,18 +126,23 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def with_templates(rows: DataFrame, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns, with the text's ``words`` and, word for word, its ``template``."""
 
-    def placeholder(word: Column) -> Column:
-        typed = F.when(word.startswith(" "), _NAME)
-        typed = typed.when((word >= "0") & (word < ":"), _NUMBER)
+    def is_numeral(word: Column) -> Column:
+        return (word >= "0") & (word < ":")
+
+    def placeholder(word: Column, place: Column) -> Column:
+        typed = F.when(is_numeral(word), _NUMBER).when(word.isin(lexicon.FUNCTION_WORDS), word)
         for kind, known in _SLOT_WORDS.items():
             typed = typed.when(word.isin(known), kind)
-        return typed.otherwise(word)
+        typed = typed.when(F.ascii(F.get("tokens", place)) != F.ascii(word), _NAME)
+        return typed.when(is_numeral(F.get("words", place - 1)), _UNIT).otherwise(word)
 
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
-    marked = rows.select(*carried, F.transform(tokens, lambda t: F.lower(t)).alias("marked"))
-    words = F.transform("marked", lambda word: F.ltrim(word))
-    template = F.transform("marked", placeholder)
-    return marked.withColumns({"words": words, "template": template}).drop("marked")
+    return (
+        rows.select(*carried, tokens.alias("tokens"))
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("template", F.transform("words", placeholder))
+        .drop("tokens")
+    )
 
 
 def _row_key() -> tuple[Column, Column]:

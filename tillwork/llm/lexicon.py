@@ -35,3 +35,10 @@ REGULAR_UNITS = """
     cent dollar euro degree
 """.split()
 OTHER_UNITS = "mm cm km ft mph inch inches foot feet mg kg oz lb lbs ml percent % $ € £ ¥".split()
+
+# English words that often open a sentence or follow a numeral without being a name or a unit.
+FUNCTION_WORDS = """
+    a after an and are as at before but by each every fewer find for from he her his how i if in is
+    it less more of on or per she so than that the their then there they this times to was we were
+    what when where which while who why with you
+""".split()
