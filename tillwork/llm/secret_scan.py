@@ -75,6 +75,9 @@ DETECTORS = (
         r"(?<![\w-])eyJ[\w-]{8,}\.[\w-]+\.[\w-]{16,}",
         checksums.has_signing_header,
     ),
+    Detector("slack_token", ("xoxb-", "xoxp-"), _whole(r"xox[bp]-(?:\d+-){2,3}[A-Za-z0-9]{24,}")),
+    Detector("stripe_key", ("sk_live_", "rk_live_"), _whole("[sr]k_live_[A-Za-z0-9]{24,}")),
+    Detector("google_key", ("aiza",), _whole(r"AIza[\w-]{35}")),
     Detector(
         "private_key",
         ("-----begin ",),
