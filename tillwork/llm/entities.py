@@ -106,7 +106,7 @@ def family_names(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """A pattern for all mentions in a text with these ``family_names``, bare ones included."""
     alternatives = F.array_join(F.array_append(names, "(?!)"), "|")
-    opening, closing = f"{_WORD_START}(?:{_SELF_EVIDENT}|(?:", f"){_WORD_END})"
+    opening, closing = rf"{_WORD_START}(?:{_SELF_EVIDENT}|(?=\p{{Lu}})(?:", f"){_WORD_END})"
     return F.concat(F.lit(opening), alternatives, F.lit(closing))
 
 
