@@ -114,12 +114,14 @@ def test_components_of_chains_hubs_and_loops(spark):
     assert_rows(connected_components(frame(spark, edges, "src BIGINT, dst BIGINT")), expected)
 
 
-def test_pagerank_converges_with_a_cycle_a_dead_end_and_a_lone_node(spark):
+@pytest.mark.parametrize("moves_per_lane", [1, 1000])
+def test_pagerank_converges_with_a_cycle_a_dead_end_and_a_lone_node(spark, moves_per_lane):
     nodes = list("abcdef")
     edges = [("a", "b", 1), ("b", "a", 1), ("c", "a", 3), ("c", "d", 1), ("e", "c", 2)]
     scores = pagerank(
         frame(spark, zip(nodes), "node STRING"),
         frame(spark, edges, "src STRING, dst STRING, weight BIGINT"),
+        moves_per_lane=moves_per_lane,
     )
     assert_rows(scores, stationary_scores(nodes, edges).items())
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import total
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import lookup, spread, union_all
 from tillwork.sources.scratch import materialize, release, supersede
 
 _STEPS_PER_SAVE = 10
+_LANE = ["id", "lane"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,51 +31,69 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    moves_per_lane: int = 50_000,
 ) -> DataFrame:
     """The ``score`` of each non-null ``node`` under ``src``-``dst`` edges with a ``weight``.
 
     A node without outgoing edges always jumps. The scores sum to 1, and their absolute errors sum
     to about ``tolerance`` at most. Both inputs are read more than once and should be stored.
+
+    The edges are partitioned once, by their source. Those of a hub are dealt into several lanes.
     """
     # Numbers join and sort much faster than text. Storing them fixes them once and for all.
-    outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = nodes.select("node").join(outgoing, "node", "left")
+    outgoing = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / moves_per_lane).alias("lanes")
+    )
+    nodes = nodes.select("node").join(outgoing, "node", "left").fillna(0, "lanes")
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    moves, even_share = materialize(_moves(nodes, edges)), 1 / max(1, nodes.count())
+    stored_moves, even_share = materialize(_moves(nodes, edges)), 1 / max(1, nodes.count())
+    moves = spread(stored_moves, *_LANE).sortWithinPartitions(*_LANE).persist()
 
     # The mass that jumps is one number, renewed at each save. Whatever it is in between, the steps
     # head for the true scores times a factor, which dividing by their total takes out again.
-    scores = materialize(nodes.select("id", F.lit(even_share).alias("score")))
+    scores = materialize(nodes.select("id", "lanes", F.lit(even_share).alias("score")))
+    stuck = total(F.when(F.col("lanes") == 0, F.col("score")))
+    summary = (total("score"), (1 - damping) * total("score") + damping * stuck, total("change"))
     mass, jumping, error = 1.0, 1 - damping, 1.0
-    while error > tolerance:
-        scores = supersede(scores, _walk(scores, moves, damping, jumping * even_share))
-        stuck = F.when(F.col("dead_end"), F.col("score"))
-        mass, stuck, change = scores.agg(total("score"), total(stuck), total("change")).first()
-        jumping = (1 - damping) * mass + damping * stuck
-        error = 2 * change * damping / (1 - damping) / (mass or 1)
-    release(moves)
+    try:
+        while error > tolerance:
+            scores = supersede(scores, _walk(scores, moves, damping, jumping * even_share))
+            mass, jumping, change = scores.agg(*summary).first()
+            error = 2 * change * damping / (1 - damping) / (mass or 1)
+    finally:
+        moves.unpersist()
+        release(stored_moves)
     return nodes.join(scores, "id").select("node", (F.col("score") / mass).alias("score"))
 
 
 def _moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``chance`` of each move from ``id`` to ``target``.
+    """The ``chance`` of each move from ``id`` to ``target``, in one of that id's lanes.
 
-    A further move without any chance keeps each node in the scores, and tells if it is a dead end.
+    A further move without any chance keeps each node in the scores, with its number of ``lanes``.
     """
     numbered = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"])
     numbered = lookup(numbered, nodes.selectExpr("node AS dst", "id AS target"), ["dst"])
-    stays = nodes.selectExpr("id", "id AS target", "0D AS chance", "outgoing IS NULL AS dead_end")
-    return union_all([numbered.selectExpr("id", "target", "weight / outgoing AS chance"), stays])
+    lane = "pmod(xxhash64(target), lanes) AS lane"
+    return union_all(
+        [
+            numbered.selectExpr("id", lane, "target", "weight / outgoing AS chance"),
+            nodes.selectExpr("id", "0L AS lane", "id AS target", "0D AS chance", "lanes"),
+        ]
+    )
 
 
 def _walk(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
-    """The scores some steps later. The steps form one plan, and share one shuffle of the moves."""
+    """The scores some steps later, with the ``change`` of the last step. Only scores travel."""
     score = damping * F.sum(F.col("score") * F.col("chance")) + jump
-    previous = F.sum(F.when(F.isnotnull("dead_end"), F.col("score")))
-    step = {"score": score, "change": F.abs(score - previous), "dead_end": F.max("dead_end")}
+    previous = F.sum(F.when(F.isnotnull("lanes"), F.col("score")))
+    step = {"lanes": F.max("lanes"), "score": score, "change": F.abs(score - previous)}
+    lane = "explode(sequence(0, greatest(lanes, 1) - 1)) AS lane"
     for _ in range(_STEPS_PER_SAVE):
-        moved = lookup(scores.select("id", "score"), moves, ["id"])
+        moved = moves.join(scores.selectExpr("id", "score", lane), _LANE)
         arrivals = moved.groupBy(F.col("target").alias("id"))
         scores = arrivals.agg(*(column.alias(name) for name, column in step.items()))
     return scores
