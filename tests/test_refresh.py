@@ -110,10 +110,18 @@ def test_an_empty_day_stops_the_daily_run_before_any_rebuild(spark, warehouse, c
     assert "empty load: no rows for 20210131" in caplog.text
     before = set(Path(warehouse.root).rglob("*"))
     with pytest.raises(QualityError, match="empty load: no rows for 20210125"):
-        refresh.daily_run(source, warehouse, date(2021, 1, 26))
+        refresh.daily_run(lambda: source, warehouse, date(2021, 1, 26), first_wait=0)
     assert set(Path(warehouse.root).rglob("*")) == before
 
 
+def test_the_daily_run_retries_until_a_late_export_has_arrived(spark, warehouse):
+    exports = iter([golden.EVENTS] * 3 + [[*golden.EVENTS, LATER_SALE]])
+    written = refresh.daily_run(
+        lambda: frame(spark, next(exports)), warehouse, date(2021, 1, 21), first_wait=0
+    )
+    assert written == {"Daily Metrics": 1, "Weekly Metrics": 1, "Top Products": 5}
+
+
 def test_an_empty_mart_is_not_published(spark, warehouse):
     with pytest.raises(QualityError, match=r"daily_metrics: row_count\(\*\)"):
         refresh.refresh(frame(spark, golden.EVENTS), warehouse, DayRange("20201230", "20201230"))

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Container, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,12 +48,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load yesterday, stop if it is empty, rebuild and check the marts, and publish the reports."""
     products, warehouse = _product_days(options), _warehouse(spark, options)
-
-    def attempt() -> None:
-        source = _source(spark, options, {*DayRange.day_before(options.run_date), *products})
-        refresh.daily_run(source, warehouse, options.run_date, products, options.year_basis)
-
-    refresh.with_retries(attempt, options.retries)
+    days = {*DayRange.day_before(options.run_date), *products}
+    open_source = partial(_source, spark, options, days)
+    refresh.daily_run(
+        open_source, warehouse, options.run_date, products, options.year_basis, options.retries
+    )
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

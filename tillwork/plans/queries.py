@@ -6,6 +6,7 @@ read back. The data folder is never changed: jobs that alter the landing table g
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,7 +132,7 @@ def scheduled_daily_run(
 ) -> DataFrame:
     """A series of everyday runs: what each loaded, and the totals of the reports after it."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    source, reports = inputs.shop_events(spark, data_dir), warehouse.reports
+    open_source, reports = partial(inputs.shop_events, spark, data_dir), warehouse.reports
 
     def standing(mart: Mart) -> DataFrame:
         title, schema = mart.title, mart.schema
@@ -140,11 +141,12 @@ def scheduled_daily_run(
 
     loads, outcomes = [], []
     for run_no, run_date in enumerate(run_dates, start=1):
-        outcome = {"run_no": F.lit(run_no), "published": F.lit(True)}
+        outcome, tries = {"run_no": F.lit(run_no), "published": F.lit(True)}, []
         try:
-            refresh.daily_run(source, warehouse, run_date, on_load=loads.append)
+            refresh.daily_run(open_source, warehouse, run_date, first_wait=0, on_load=tries.append)
         except QualityError:
             outcome["published"] = F.lit(False)
+        loads.append(tries[0])
         outcomes.append(materialize(union_all(map(standing, MARTS)).withColumns(outcome)))
     log = _load_log(spark, loads, run_no=range(1, len(loads) + 1))
     return log.join(union_all(outcomes), "run_no").select(

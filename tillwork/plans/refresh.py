@@ -100,23 +100,30 @@ def refresh(
 
 
 def daily_run(
-    source: DataFrame,
+    open_source: Callable[[], DataFrame],
     warehouse: Warehouse,
     run_date: date,
     product_days: DayRange = DEFAULT_RANGE,
     year_basis: str = "calendar",
+    retries: int = 3,
+    first_wait: float = 10.0,
     on_load: Callable[[DayLoad], None] = lambda load: None,
 ) -> dict[str, int]:
     """The everyday job: load the day before ``run_date``, then rebuild, check and publish in full.
 
     If that day has no rows, QualityError stops the job before any rebuild, however much history
-    there is. ``on_load`` hears what the load did either way. The job can be repeated at will, as
-    ``with_retries`` does.
+    there is. Each attempt opens the source anew, and so sees an export that has just arrived.
+    ``on_load`` hears what each attempt's load did, even if the attempt then fails.
     """
-    load = ingest_previous_day(source, warehouse.landing, run_date)
-    on_load(load)
-    check_loads([load])
-    return _rebuild_and_publish(source, warehouse, product_days, year_basis)
+
+    def attempt() -> dict[str, int]:
+        source = open_source()
+        load = ingest_previous_day(source, warehouse.landing, run_date)
+        on_load(load)
+        check_loads([load])
+        return _rebuild_and_publish(source, warehouse, product_days, year_basis)
+
+    return with_retries(attempt, retries, first_wait)
 
 
 def check_loads(loads: Sequence[DayLoad]) -> None:
