@@ -140,9 +140,9 @@ def with_retries(job: Callable[[], Result], retries: int = 3, first_wait: float
     for retry in range(retries):
         try:
             return job()
-        except Exception:
-            wait = first_wait * 2**retry
-            log.exception("attempt %d failed; retrying in %g s", retry + 1, wait)
+        except Exception as error:
+            wait, unexpected = first_wait * 2**retry, not isinstance(error, QualityError)
+            log.error("attempt %d failed; retrying in %g s", retry + 1, wait, exc_info=unexpected)
             sleep(wait)
     return job()
 
