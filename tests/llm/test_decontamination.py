@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.llm.corpus import by_id, documents, odd_documents, prose
-from tests.support import frame, tuples
+from tests.support import frame, shuffled, tuples
 from tillwork.llm import queries
 from tillwork.llm.decontamination import (
     LeakRules,
@@ -58,6 +58,14 @@ def test_copies_and_consistent_variants_are_caught(spark, broadcast_bytes):
     ]
 
 
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = f"{prose(0, 20_000)} {prose(1)}"
+    with shuffled(spark) as written:
+        assert flags(spark, [text], [prose(1)], LeakRules(broadcast_bytes=0))[0].contaminated
+    assert written["bytes"] < len(text)
+
+
 def test_inconsistent_slots_make_another_question(spark):
     changes = [{"c": "Laura"}, {"z": 7}, {"b": "Peter"}, {"y": "1,200"}]
     texts = [QUESTION.format(**CHANGED | change) for change in changes]

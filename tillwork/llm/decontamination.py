@@ -66,19 +66,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     index = store(_index(benchmark, rules))
     row_bytes = F.octet_length(F.to_json("slots")) + _INDEX_BYTES_PER_WINDOW
     size, widths = index.agg(F.sum(row_bytes), F.collect_set("width")).first()
-    joined_side = F.broadcast(index) if (size or 0) <= rules.broadcast_bytes else index
-
-    hits = (
-        _probes(docs, sorted(widths) or [rules.window])
-        .join(joined_side, "key")
-        .select(
-            *_ROW,
-            *_ITEM,
-            (F.col("position") - F.col("start")).alias("shift"),
-            F.struct(
-                "start", "slots", F.slice("words", F.col("position") + 1, "width").alias("seen")
-            ).alias("window"),
-        )
+    probes = _probes(docs, sorted(widths) or [rules.window])
+    if (size or 0) <= rules.broadcast_bytes:
+        joined = probes.join(F.broadcast(index), "key")
+    else:
+        joined = probes.where(may_be_among(index, F.col("key"))).join(index, "key")
+
+    hits = joined.select(
+        *_ROW,
+        *_ITEM,
+        (F.col("position") - F.col("start")).alias("shift"),
+        F.struct("start", "slots", F.slice("seen", 1, "width").alias("seen")).alias("window"),
     )
     alignments = hits.groupBy(*_ROW, *_ITEM, "shift").agg(F.collect_set("window").alias("windows"))
     covered = F.array_distinct(F.flatten(F.collect_set("covered")))
@@ -175,14 +173,15 @@ def _index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _probes(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``key`` of the window at each ``position``, as written and as a template."""
+    """Each ``position``, the words ``seen`` there, and their ``key`` in either form."""
     forms = with_templates(docs, *_row_key()).select(
         *_ROW, "words", F.explode(F.array_distinct(F.array("words", "template"))).alias("form")
     )
     last = F.size("form") - min(widths)
     placed = forms.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     keys = F.array(*(_key("form", F.col("position"), width) for width in widths))
-    return placed.select(*_ROW, "words", "position", F.explode(keys).alias("key"))
+    seen = F.slice("words", F.col("position") + 1, max(widths)).alias("seen")
+    return placed.select(*_ROW, "position", seen, F.explode(keys).alias("key"))
 
 
 def _key(words: str, start: Column, width: int) -> Column:
