@@ -2,9 +2,10 @@
 
 import json
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.sources.scratch import materialize
@@ -17,9 +18,14 @@ _BITS_PER_KEY = 32
 _MAX_BITMAP_WORDS = 1 << 21
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark drop a write's shuffle files when it ends, and not at some garbage collection."""
+    return default_settings(spark, _FREE_SHUFFLES)
+
+
 def store(rows: DataFrame) -> DataFrame:
-    """Materialize rows in the shared folder, and let Spark drop the shuffles that led to them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+    """Materialize rows in the shared folder, without keeping the shuffles that led to them."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwork.llm.frames import freeing_shuffles
+
 RECORD_END = "\r\n\r\n"
 
 _MARKER = "WARC/1."
@@ -39,7 +41,8 @@ def write_archives(
     records = dealt.sortWithinPartitions(*dealt.columns).select("archive", record.alias("value"))
     writer = records.write.partitionBy("archive").option("maxRecordsPerFile", 0)
     writer = writer.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression=compression, lineSep=RECORD_END)
+    with freeing_shuffles(pages.sparkSession):
+        writer.text(folder, compression=compression, lineSep=RECORD_END)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
