@@ -45,6 +45,13 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     _file_system(spark, location).deleteOnExit(location)
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    location, final = _location(spark, path), _location(spark, target)
+    if exists(spark, target) or not _file_system(spark, location).rename(location, final):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def is_own(folder: str) -> bool:
     """Whether this run created the folder, and has not removed it since."""
     return folder in _own_folders
