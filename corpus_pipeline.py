@@ -6,6 +6,7 @@ included, and an empty table stays empty.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,14 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def build(spark: SparkSession, sf_dir: str, output: str) -> None:
     """Apply the stages and keep each result under ``output``, in a folder named after the stage.
 
-    A stage whose folder is complete is not run again, so a job that was stopped can be resumed.
+    A folder gets its name only once it is complete, and its stage is then not run again. So a job
+    that was stopped can be resumed, and nothing under ``output`` is ever replaced.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = f"{output}/{name}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
+        folder, unfinished = f"{output}/{name}", f"{output}/_{name}-{uuid.uuid4().hex}"
+        if not files.exists(spark, folder):
             with releasing():
-                stage(spark, docs, sf_dir).write.parquet(folder, mode="overwrite")
+                stage(spark, docs, sf_dir).write.parquet(unfinished)
+            files.rename(spark, unfinished, folder)
         docs = spark.read.parquet(folder)
 
 
