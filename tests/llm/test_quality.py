@@ -5,8 +5,8 @@ import random
 import re
 from collections import Counter
 
+import hypothesis
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -35,9 +35,11 @@ def plain_measures(text):
 
 
 PIECES = ["a ", "a a a a ", "b\n", "é", "🙂#", "\r", "\v", "\x1c", "\xa0", "\0", "abcdefgh", "\n"]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 
 
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1))
+@hypothesis.settings(deadline=None, database=None)
+@hypothesis.given(st.lists(TEXTS, min_size=1))
 def test_measures_match_plain_counting(texts):
     for text, row in zip(texts, quality._measure([text.encode() for text in texts])):
         assert plain_measures(text).items() <= dict(zip(quality.MEASURES, row)).items()
