@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -51,12 +51,22 @@ def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing() -> Iterator[list[DataFrame]]:
-    """Free what this thread materializes within the block, unless it is taken off the list."""
+def releasing() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what this thread materializes within the block, unless it is given to ``keep``.
+
+    The block yields that function. A kept table passes to the enclosing block, if there is one.
+    """
     made: list[DataFrame] = []
+    enclosing = _made_in_block.get([])
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(stored)
+        enclosing.append(stored)
+        return stored
+
     token = _made_in_block.set(made)
     try:
-        yield made
+        yield keep
     finally:
         _made_in_block.reset(token)
         release(*(rows for rows in made if rows in _folder_of))
