@@ -138,7 +138,7 @@ def drop_near_duplicates(
 def _duplicates(docs: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
     """Each ``doc_id`` that has a lower one in its class, with the lowest as ``root``."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    with releasing() as intermediates:
+    with releasing() as keep:
         signed = store(_signed(texts, resemblance))
         originals = signed.groupBy("digest").agg(F.min("doc_id").alias("dst"))
         copies = lookup(signed, originals, ["digest"]).select(F.col("doc_id").alias("src"), "dst")
@@ -159,8 +159,7 @@ def _duplicates(docs: DataFrame, resemblance: Resemblance, block_bytes: int) ->
             blocked = _around_leaders(_contenders(divided, wanted, resemblance), block_bytes)
             late_links = _verified(blocked, wanted, resemblance)
             roots = connected_components(roots.toDF("src", "dst").union(late_links))
-        intermediates.remove(roots)
-    return roots.withColumnRenamed("node", "doc_id")
+        return keep(roots).withColumnRenamed("node", "doc_id")
 
 
 def _signed(texts: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -53,7 +53,7 @@ def mine_block_rules(
     ``min_support`` of all blocked examples. Null labels are ignored, repeated rows count each time,
     and without blocked examples there are no rules.
     """
-    with releasing() as intermediates:
+    with releasing() as keep:
         known = labelled.where("blocked IS NOT NULL")
         examples = store(
             known.groupBy(url_tokens(F.col("url")).alias("tokens")).agg(
@@ -81,9 +81,7 @@ def mine_block_rules(
         sure = frequent(_fitting(examples, proposed), "rule", "anchor").where(is_confident)
         implied = _fitting(sure.selectExpr("rule AS tokens"), sure).where("rule != tokens")
         rules = sure.drop("seen").join(implied.selectExpr("tokens AS rule"), "rule", "left_anti")
-        rules = store(rules)
-        intermediates.remove(rules)
-    return rules
+        return keep(store(rules))
 
 
 def listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
