@@ -64,9 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, keeping only the latest result in the shared folder."""
     docs, superseded = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        with releasing() as intermediates:
-            docs = store(stage(spark, docs, sf_dir))
-            intermediates.remove(docs)
+        with releasing() as keep:
+            docs = keep(store(stage(spark, docs, sf_dir)))
         release(*superseded)
         superseded = [docs]
     return docs
