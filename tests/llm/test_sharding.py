@@ -55,6 +55,25 @@ def test_numbering_is_spread_over_tasks(spark, settings):
     assert max(Counter(row.task for row in numbered).values()) < count / 3
 
 
+@pytest.mark.parametrize("hot_id", [None, 0, 4000])
+def test_rows_that_share_an_id_are_spread_over_tasks(spark, settings, hot_id):
+    doc_id = F.when(F.col("id") % 2 == 0, F.lit(hot_id)).otherwise(F.col("id"))
+    docs = spark.range(8000).select(doc_id.alias("doc_id"), F.hex("id").alias("text"))
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    placed = assign_shards(docs, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(4 * row.slot + row.shard for row in placed) == list(range(8000))
+    assert max(Counter(row.task for row in placed).values()) < 8000 / 3
+
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert set(tuples(assign_shards(docs.repartition(3), 4))) == {row[:-1] for row in placed}
+
+
+def test_huge_keys_that_round_to_one_double_keep_their_order(spark):
+    rows = spark.range(400).select((F.col("id") % 4 + 2**62).alias("key"), "id")
+    number, _ = row_numbers(rows, F.col("key"), ties=["id"])
+    assert tuples(rows.select(number, "key")) == [(n, 2**62 + n // 100) for n in range(400)]
+
+
 def test_files_hold_the_texts_in_slot_order(spark, tmp_path):
     placed = assign_shards(documents(spark, [f"text {n}" for n in range(50)]), 3)
     write_shards(placed, f"{tmp_path}/shards", rows_per_file=4)

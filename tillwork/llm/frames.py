@@ -1,9 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
 import json
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tillwork.sources.settings import default_settings
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 1 << 17
+_BELOW_ALL_KEYS = -1e300
+_DOUBLE_BITS = 53
 _BITS_PER_KEY = 32
 _MAX_BITMAP_WORDS = 1 << 21
 
@@ -54,23 +57,40 @@ def row_numbers(rows: DataFrame, key: Column, ties: Sequence[str] = ()) -> tuple
     """A column that numbers ``rows`` from 0 by a numeric key, nulls first, and the row count.
 
     The key's quantiles cut the rows into slices that are sorted apart, and each slice starts where
-    the counts of the earlier ones end. The numbers do not depend on where the cuts fall. Rows with
-    equal keys share a task and are ordered by ``ties``. The key is read twice beforehand, so the
-    rows must be the same on every read.
+    the counts of the earlier ones end. Rows with equal keys are ordered by the hash of their
+    ``ties``, which also deals a hot key, null included, over all the slices that it fills. The
+    numbers do not depend on where the cuts fall. The key is read twice beforehand, so the rows must
+    be the same on every read.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-    rough_key = key.cast("double")
+    rough_key = F.coalesce(key.cast("double"), F.lit(_BELOW_ALL_KEYS))
     shares = [n / wanted for n in range(1, wanted)]
     cuts = rows.select(rough_key.alias("key")).approxQuantile("key", shares, 0.5 / wanted)
-    slice_id = count_below(rough_key, cuts)
+    lot = F.shiftrightunsigned(F.xxhash64(key, *ties), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+    slice_id = _slice_of(rough_key, cuts, lot)
 
     sizes = dict(rows.groupBy(slice_id.alias("slice")).count().collect())
     starts = [0, *accumulate(sizes.get(n, 0) for n in range(len(cuts) + 1))]
-    inside = F.row_number().over(Window.partitionBy(slice_id).orderBy(key, *ties))
+    inside = F.row_number().over(Window.partitionBy(slice_id).orderBy(key, lot, *ties))
     return constant(starts, "array<long>")[slice_id] + inside - 1, starts[-1]
 
 
+def _slice_of(key: Column, cuts: list[float], lot: Column) -> Column:
+    """The slice that ends at the next cut, or by ``lot`` one of those that all end at the key.
+
+    Without such a key the lot is not read. A double beyond 2**53 may stand for several integers,
+    whose order a lot would upset, so it keeps to one slice.
+    """
+    first = count_below(key, cuts)
+    exact = [cut for cut in cuts if cut == _BELOW_ALL_KEYS or abs(cut) < 2**_DOUBLE_BITS]
+    repeats = [cut for cut, following in pairwise(exact) if cut == following]
+    if not repeats:
+        return first
+    up_to_key = count_below(key, [math.nextafter(cut, -math.inf) for cut in repeats])
+    return first + (lot * (up_to_key - count_below(key, repeats) + 1)).cast("int")
+
+
 def count_below(value: Column, ascending: Sequence[float]) -> Column:
     """How many of the numbers are below ``value``, by binary search; 0 for null."""
     numbers = constant(list(ascending), "array<double>")

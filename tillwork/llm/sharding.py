@@ -61,9 +61,9 @@ class FeistelPermutation:
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """All rows, with their ``shard`` and their gapless ``slot`` in it, both from 0.
 
-    Rows are numbered by ``doc_id`` and then by text, nulls first, so neither their order nor their
-    partitioning matters. Repeated rows each get a place of their own, and texts play no other
-    part. Input columns named ``shard`` or ``slot`` are replaced.
+    Rows are numbered by ``doc_id``, nulls first, and then by the hash of their text, so neither
+    their order nor their partitioning matters. Repeated rows each get a place of their own, and
+    texts play no other part. Input columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
