@@ -3,6 +3,7 @@
 import gzip
 import re
 import shutil
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,26 @@ def test_each_kind_of_damage_is_located(spark, original, tmp_path):
     ]
 
 
+def test_lost_and_inserted_bytes_are_told_from_the_records_that_they_shift(spark, tmp_path):
+    a, b, c, d, e = (record(n, prose(n).encode()) for n in range(5))
+    shorter, longer = b[:100] + b[107:], d[:100] + b"debris" + d[100:]
+    replicas = {"whole": [a, b, c, c, d, e, a], "torn": [a, shorter, c, c, longer, a]}
+    for name, records in replicas.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.warc").write_bytes(b"".join(records))
+    was, now = ([0, *accumulate(map(len, records))] for records in replicas.values())
+
+    damage = locate_damage(tree_of(spark, tmp_path / "whole"), tree_of(spark, tmp_path / "torn"))
+    assert tuples(damage.select("offset", "found_offset", "problem")) == [
+        (was[1], now[1], "altered"),
+        (was[2], now[2], "moved"),
+        (was[3], now[3], "moved"),
+        (was[4], now[4], "altered"),
+        (was[5], None, "missing"),
+        (was[6], now[5], "moved"),
+    ]
+
+
 def test_only_mismatching_branches_are_compared(spark, original, tmp_path, monkeypatch):
     mismatches, compared = fixity._mismatches, []
 

@@ -6,7 +6,7 @@ keys and digests of its children in order. A tree is built where its replica lie
 as a manifest; an audit needs only the trees.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.llm.frames import store
@@ -17,6 +17,7 @@ _SHELVES = 1024
 _RANGE_BITS = {"wide_range": 28, "middle_range": 22, "narrow_range": 16}
 # A node at depth d is named by the first d of these columns.
 _PATH = ("shelf", "archive", *_RANGE_BITS, "offset")
+_SIDES = ("expected", "found")
 
 Tree = list[DataFrame]
 
@@ -57,9 +58,9 @@ def locate_damage(expected: Tree, found: Tree) -> DataFrame:
     """The records in which two replicas differ; none if their roots agree.
 
     Level by level, only the children of mismatching nodes are compared. A row gives ``archive``,
-    ``offset``, ``length``, ``record_id``, ``target_uri``, both digests and the ``problem``:
-    ``altered``, ``missing`` or ``unexpected``. Records are compared by place, so bytes that were
-    lost or inserted in mid-file make all later records of that file missing and unexpected.
+    ``offset``, ``length``, ``record_id``, ``target_uri``, both digests, the ``found_offset`` and
+    the ``problem``: ``altered``, ``missing``, ``unexpected`` or ``moved``. A moved record is intact
+    but lies elsewhere in its archive, as all do that follow lost or inserted bytes.
     """
     leaves = _side_by_side(expected[-1], found[-1])
     if root_digest(expected) == root_digest(found):
@@ -76,25 +77,55 @@ def locate_damage(expected: Tree, found: Tree) -> DataFrame:
 def _side_by_side(expected: DataFrame, found: DataFrame) -> DataFrame:
     keys = [name for name in expected.columns if name in _PATH]
     details = F.struct(*(name for name in expected.columns if name not in _PATH))
-    sides = {"expected": expected, "found": found}
-    return union_all(nodes.select(*keys, details.alias(side)) for side, nodes in sides.items())
+    sides = zip(_SIDES, (expected, found))
+    return union_all(nodes.select(*keys, details.alias(side)) for side, nodes in sides)
 
 
 def _mismatches(nodes: DataFrame, depth: int) -> DataFrame:
-    sides = (F.max(side).alias(side) for side in ("expected", "found"))
+    sides = (F.max(side).alias(side) for side in _SIDES)
     return nodes.groupBy(*_PATH[:depth]).agg(*sides).where("NOT expected <=> found")
 
 
+def _counterparts(mismatches: DataFrame) -> DataFrame:
+    """Pair an archive's differing records by digest, the rest by id, and what is left by offset.
+
+    Where a digest or an id repeats, the nth expected record goes with the nth found one. A pair is
+    known by its ``origin``, the offset of its expected record.
+    """
+    sides = (F.struct(F.lit(side).alias("side"), F.col(side).alias("record")) for side in _SIDES)
+    records = (
+        mismatches.select("archive", "offset", F.inline(F.array(*sides)))
+        .where("record IS NOT NULL")
+        .withColumn("origin", F.lit(None).cast("long"))
+        .repartition("archive")
+    )
+    for field in ("record.digest", "record.record_id"):
+        alike = ("archive", "origin", field)
+        nth = F.row_number().over(Window.partitionBy(*alike, "side").orderBy("offset"))
+        pair = Window.partitionBy(*alike, "nth")
+        origin = F.when(F.count(field).over(pair) == 2, F.min_by("offset", "side").over(pair))
+        records = records.withColumn("nth", nth).withColumn("origin", F.coalesce("origin", origin))
+
+    record = F.col("record").withField("offset", F.col("offset"))
+    pairs = records.groupBy("archive", F.isnull("origin"), F.coalesce("origin", "offset"))
+    return pairs.agg(*(F.max(F.when(F.col("side") == side, record)).alias(side) for side in _SIDES))
+
+
 def _report(leaves: DataFrame) -> DataFrame:
-    problem = F.when(F.isnull("found"), "missing").when(F.isnull("expected"), "unexpected")
-    record = F.coalesce("expected", "found")
-    return _mismatches(leaves, len(_PATH)).select(
+    problem = (
+        F.when(F.isnull("found"), "missing")
+        .when(F.isnull("expected"), "unexpected")
+        .when(F.col("expected.digest") == F.col("found.digest"), "moved")
+        .otherwise("altered")
+    )
+    record = F.coalesce(*_SIDES)
+    return _counterparts(_mismatches(leaves, len(_PATH))).select(
         "archive",
-        "offset",
-        *(record[name].alias(name) for name in ("length", "record_id", "target_uri")),
-        problem.otherwise("altered").alias("problem"),
+        *(record[name].alias(name) for name in ("offset", "length", "record_id", "target_uri")),
+        problem.alias("problem"),
         F.col("expected.digest").alias("expected_digest"),
         F.col("found.digest").alias("found_digest"),
+        F.col("found.offset").alias("found_offset"),
     )
 
 
