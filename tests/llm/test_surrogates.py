@@ -92,6 +92,24 @@ def test_names_keep_gender_script_and_coreference(spark):
         assert woman in GIVEN_NAMES[script, "female"] and man in GIVEN_NAMES[script, "male"]
 
 
+def test_family_names_are_found_behind_initials_and_particles(spark):
+    openings = ["Ms", "Dr. J.", "Prof. J.R. K.", "Mr van der", "Señora de la", "Dr. A. von"]
+    plain, *others, middle = replaced(
+        spark, [*(f"{opening} Quill" for opening in openings), "John F. Quill"]
+    )
+    family = plain.split()[-1]
+    assert family != "Quill" and others == [f"{opening} {family}" for opening in openings[1:]]
+    assert re.fullmatch(rf"(?!John)\w+ F\. {family}", middle)
+
+
+def test_a_name_in_capitals_is_the_same_person(spark):
+    names = ["Anna Quill", "José O'Hara", "Ольга Петрова", "Νικόλαος Παπαδάκης"]
+    texts = replaced(spark, [f"{name.upper()}\nby {name}" for name in names])
+    for name, text in zip(names, texts):
+        heading, byline = text.split("\nby ")
+        assert heading == byline.upper() and not set(byline.split()) & set(name.split())
+
+
 def test_look_alikes_are_left_alone(spark):
     texts = [
         "order 4111111111111112 and DE00370400440532013000 fail their checksums",

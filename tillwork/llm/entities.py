@@ -11,7 +11,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwork.llm.lexicon import GIVEN_NAMES, TITLES
+from tillwork.llm.lexicon import GIVEN_NAMES, NAME_PARTICLES, TITLES
 
 GIVEN_NAME = "given_name"
 
@@ -26,9 +26,12 @@ _PHONE = (
     r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
     r"|\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12})(?!\d)"
 )
-_GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}){_WORD_END}"
+_KNOWN_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_GIVEN = f"(?:{_KNOWN_NAMES}){_WORD_END}"
 _TITLE = rf"(?:{'|'.join(TITLES)}){_WORD_END}\.?"
 _FAMILY = rf"(?!{_TITLE})(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}\p{{LC}}*+(?:-\p{{Lu}}\p{{LC}}++)?"
+# A family name as it follows a title or another name, with any initials and particle before it.
+_NEXT_NAME = rf"(?: (?:\p{{Lu}}\.){{1,3}}){{0,3}}(?: (?:{'|'.join(NAME_PARTICLES)}))? {_FAMILY}"
 # What needs no context to be recognised. The look-aheads spare most words most alternatives.
 _SELF_EVIDENT = (
     rf"{_EMAIL}|(?=[\d+(])(?:{_IP}|{_SSN}|{_CARD}|{_PHONE})|(?=\p{{Lu}})(?:{_IBAN}|{_GIVEN})"
@@ -91,20 +94,24 @@ class Kind:
 
 def may_mention(text: Column) -> Column:
     """Whether the text holds anything that looks like personal data; false for null."""
-    pattern = rf"{_WORD_START}(?:{_SELF_EVIDENT}|(?=\p{{Lu}}){_TITLE} {_FAMILY})"
+    pattern = rf"{_WORD_START}(?:{_SELF_EVIDENT}|(?=\p{{Lu}}){_TITLE}{_NEXT_NAME})"
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
-def family_names(text: Column) -> Column:
-    """The capitalised words that follow a title or a known given name, longest forms first."""
-    after_cue = rf"(?=\p{{Lu}}){_WORD_START}(?:{_TITLE}|{_GIVEN})((?: {_FAMILY}){{1,2}})"
-    phrases = F.array_join(F.regexp_extract_all(text, F.lit(after_cue), 1), "")
-    names = F.array_distinct(F.regexp_extract_all(phrases, F.lit(r"\S+"), 0))
-    return F.sort_array(names, asc=False)
+def personal_names(text: Column) -> Column:
+    """The words of each name that a title or a known given name opens, longest forms first.
+
+    Every word is listed as it is written and in capitals.
+    """
+    full_name = rf"(?=\p{{Lu}}){_WORD_START}(?:{_TITLE}|{_GIVEN})(?:{_NEXT_NAME}){{1,2}}"
+    phrases = F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " ")
+    words = F.regexp_extract_all(phrases, F.lit(rf"(?<!\S){_FAMILY}"), 0)
+    forms = F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word))))
+    return F.sort_array(F.array_distinct(forms), asc=False)
 
 
 def mention_pattern(names: Column) -> Column:
-    """A pattern for all mentions in a text with these ``family_names``, bare ones included."""
+    """A pattern for all mentions in a text with these ``personal_names``, bare ones included."""
     alternatives = F.array_join(F.array_append(names, "(?!)"), "|")
     opening, closing = rf"{_WORD_START}(?:{_SELF_EVIDENT}|(?=\p{{Lu}})(?:", f"){_WORD_END})"
     return F.concat(F.lit(opening), alternatives, F.lit(closing))
@@ -222,6 +229,6 @@ KINDS = {
     "card": Kind(_CARD, _card_value, _invent_card, _in_layout_of),
     "phone": Kind(_PHONE, _phone_value, _invent_number, _in_layout_of),
     "iban": Kind(_IBAN, _iban_value, _invent_iban, _in_layout_of),
-    GIVEN_NAME: Kind(_GIVEN, F.lower, None, _in_case_of),
-    "family_name": Kind(_FAMILY, F.lower, _invent_family_name, _in_case_of),
+    GIVEN_NAME: Kind(f"{_KNOWN_NAMES}|{_KNOWN_NAMES.upper()}", F.lower, None, _in_case_of),
+    "family_name": Kind(r"[\p{LC}\p{M}'’-]+", F.lower, _invent_family_name, _in_case_of),
 }

@@ -21,6 +21,9 @@ GIVEN_NAMES = {
 # Forms of address that come before a name.
 TITLES = "Dr Frau Herr Madame Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Particles that stand between a given name and a family name.
+NAME_PARTICLES = "bin, da, de, de la, del, di, du, ibn, van, van den, van der, von".split(", ")
+
 # English number words. "One" is left out, since it is more often a pronoun.
 NUMBER_WORDS = """
     two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen

@@ -2,8 +2,9 @@
 
 E-mail addresses, phone, card, account and social security numbers and IPv4 addresses keep their
 format, and get valid check digits. Known given names are exchanged for others of the same gender
-and script. Family names are recognised after a title or a known given name, and from then on
-anywhere in that text; they become invented names of the same script and grammatical gender.
+and script. Family names are recognised after a title or a known given name, and then anywhere in
+that text, in capitals too; they become invented names of the same script and grammatical gender.
+Initials and particles such as "van" may stand in between, and stay.
 
 *Coreference:* an entity has one surrogate throughout the corpus, however its digits are spaced.
 *Distinctness:* no two entities of a kind share a surrogate, and, given names aside, no surrogate
@@ -42,7 +43,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, report: str | None = None
         docs.where(is_suspect).select(
             F.monotonically_increasing_id().alias("row"),
             F.struct("*").alias("doc"),
-            entities.family_names(F.col("text")).alias("names"),
+            entities.personal_names(F.col("text")).alias("names"),
         )
     )
     pattern = entities.mention_pattern(F.col("names"))
