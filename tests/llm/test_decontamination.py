@@ -111,6 +111,19 @@ def test_sample_documents_match_a_plain_search(spark, sample_dir):
         assert found[doc.doc_id] == expected
 
 
+def test_a_number_of_several_words_fills_one_slot(spark):
+    question = "A farm keeps {} hens and sells {} of them, then buys {} more. How many remain?"
+    benchmark = frame(spark, [(1, question.format(90, 12, 5))], BENCHMARK)
+    values = [
+        ("forty-two", "Twenty One", "sixty-six"),
+        ("1.5 million", "six hundred thousand", "one hundred"),
+        ("sixty sixpences", "two hundredths", "thirty oneself"),
+    ]
+    leaks = find_leaks(documents(spark, [question.format(*row) for row in values]), benchmark)
+    found = leaks.select("doc_id", "coverage", "reparameterised")
+    assert tuples(found) == [(0, 1.0, True), (1, 1.0, True)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     end_of_long_text = " ".join(prose(6, 150_000).split()[-20:])

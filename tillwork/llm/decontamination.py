@@ -31,7 +31,16 @@ _SLOT_WORDS = {
 }
 # Kana and Han are written without blanks, so each character counts as a word.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\d++(?:[.,]\d++){{0,6}}|[%$€£¥{_UNSPACED}]"
+_LETTER, _NUMERAL = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]", r"\d++(?:[.,]\d++){0,6}"
+_ONES, _TEENS, _TENS, _SCALES = (
+    f"(?:{'|'.join(words)})(?!{_LETTER})"
+    for words in (lexicon.ONES, lexicon.TEENS, lexicon.TENS, lexicon.SCALES)
+)
+# A number of several words fills one slot, as in "forty-two", "six hundred" or "1.5 million".
+_COMPOUND = rf"{_TENS}[ -]{_ONES}"
+_MULTIPLE = rf"(?:{_NUMERAL}|{_COMPOUND}|{_ONES}|{_TEENS}|{_TENS})(?: {_SCALES}){{1,2}}"
+_LONG_NUMBER = rf"(?i:(?=[0-9efnost])(?:{_MULTIPLE}|{_COMPOUND}))"
+_TOKEN = rf"{_LONG_NUMBER}|{_LETTER}++|{_NUMERAL}|[%$€£¥{_UNSPACED}]"
 # Tells rows apart even where ids are null or repeated.
 _ROW = ("doc_id", "text_hash")
 _ITEM = ("item_id", "item_hash", "item_words")
@@ -125,7 +134,7 @@ def with_templates(rows: DataFrame, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns, with the text's ``words`` and, word for word, its ``template``."""
 
     def is_numeral(word: Column) -> Column:
-        return (word >= "0") & (word < ":")
+        return ((word >= "0") & (word < ":")) | word.contains("-") | word.contains(" ")
 
     def placeholder(word: Column, place: Column) -> Column:
         typed = F.when(is_numeral(word), _NUMBER).when(word.isin(lexicon.FUNCTION_WORDS), word)

@@ -24,12 +24,12 @@ TITLES = "Dr Frau Herr Madame Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 # Particles that stand between a given name and a family name.
 NAME_PARTICLES = "bin, da, de, de la, del, di, du, ibn, van, van den, van der, von".split(", ")
 
-# English number words. "One" is left out, since it is more often a pronoun.
-NUMBER_WORDS = """
-    two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion
-""".split()
+# English number words. On its own, "one" is more often a pronoun.
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "hundred thousand million billion".split()
+NUMBER_WORDS = [*ONES[1:], *TEENS, *TENS, *SCALES]
 
 # Units of length, mass, volume, time and money: those with a regular plural, and all other forms.
 REGULAR_UNITS = """
