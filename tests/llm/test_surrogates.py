@@ -2,6 +2,7 @@
 
 import hmac
 import re
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ FORMATS = {
     "DE89370400440532013000": r"DE\d{20}",
     "000-12-3456": r"\d{3}-\d\d-\d{4}",
     "192.0.2.77": r"(1\d\d|2[0-4]\d|25[0-4])\.\d\.\d\.\d\d",
+    "2001:db8::8a2e:7": r"2001:[\da-f]{3}::[\da-f]{4}:[\da-f]",
+    "2001:0DB8:0:0:0:0000:8A2E:0007": r"2001:0[\dA-F]{3}:0:0:0:0000:[\dA-F]{4}:000[\dA-F]",
+    "fe80::1ff:fe23": r"fe80::[\da-f]{3}:[\da-f]{4}",
 }
 
 
@@ -69,6 +73,11 @@ def test_spellings_of_one_entity_corefer(surrogate_of):
         assert len({re.sub(r"\D", "", surrogate_of[s])[-10:] for s in spellings}) == 1
 
 
+def test_short_and_full_forms_of_an_address_corefer(surrogate_of):
+    short, full = surrogate_of["2001:db8::8a2e:7"], surrogate_of["2001:0DB8:0:0:0:0000:8A2E:0007"]
+    assert IPv6Address(short) == IPv6Address(full)
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     latin, elsewhere, cyrillic, greek = replaced(
         spark,
@@ -115,6 +124,7 @@ def test_look_alikes_are_left_alone(spark):
         "order 4111111111111112 and DE00370400440532013000 fail their checksums",
         "version 1.2.3.4.5, 300.1.1.1, 2021-03-04, pages 100-2000, 3.4111111111111111",
         "Licensed under the Apache License, Version 2.0. Annals of Drama @home",
+        "feed::add at 2021:03:04 12:30:45, 2001::a::b, 2001:1:2:3:4:5:6:7:8",
     ]
     assert replaced(spark, texts) == texts
 
@@ -130,7 +140,9 @@ def test_the_key_decides_and_the_partitioning_does_not(spark, settings):
 def test_entities_stay_distinct_where_their_format_is_crowded(spark):
     texts = [f"{n // 100}.{n // 10 % 10}.{n % 10}.1" for n in range(1000)]
     texts += [f"{n // 10}@{n % 10}.org" for n in range(100)]
+    texts += [f"fe80::{n:x}" for n in range(16)]
     found = replaced(spark, texts)
+    assert len({*map(IPv6Address, [*found[-16:], *texts[-16:]])}) == 32
     assert len({*found, *texts}) == 2 * len(texts)
 
 

@@ -20,6 +20,12 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _EMAIL = r"[\p{LC}\d][\p{LC}\p{M}\d._%+-]{0,127}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"
 _IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d[A-Z\d]{0,2})?" + _WORD_END
 _IP = rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
+# Global, unique local and link-local IPv6 addresses, in full or with "::" for groups of zeros.
+_GROUP = "[0-9a-f]{1,4}+"
+_IPV6 = (
+    rf"(?i:(?:[23][0-9a-f]{{3}}|f[cd][0-9a-f]{{2}}|fe80)(?!(?::+{_GROUP}){{8}})"
+    rf"(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})(?!:*\w|\.\d))"
+)
 _SSN = r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-?\d)"
 _CARD = r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\d)"
 _PHONE = (
@@ -34,7 +40,8 @@ _FAMILY = rf"(?!{_TITLE})(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}\p{{LC}}*+(?:-\p{{Lu
 _NEXT_NAME = rf"(?: (?:\p{{Lu}}\.){{1,3}}){{0,3}}(?: (?:{'|'.join(NAME_PARTICLES)}))? {_FAMILY}"
 # What needs no context to be recognised. The look-aheads spare most words most alternatives.
 _SELF_EVIDENT = (
-    rf"{_EMAIL}|(?=[\d+(])(?:{_IP}|{_SSN}|{_CARD}|{_PHONE})|(?=\p{{Lu}})(?:{_IBAN}|{_GIVEN})"
+    rf"{_EMAIL}|{_IPV6}|(?=[\d+(])(?:{_IP}|{_SSN}|{_CARD}|{_PHONE})"
+    rf"|(?=\p{{Lu}})(?:{_IBAN}|{_GIVEN})"
 )
 _COUNTRY_CODE = r"^(?:\+\d{1,3}(?=\D)|\+[17]|\+\d\d|1(?=(?:\D*\d){10}$))"
 
@@ -151,6 +158,13 @@ def _phone_value(mention: Column) -> Column:
     return _digits(F.regexp_replace(mention, _COUNTRY_CODE, ""))
 
 
+def _ipv6_value(mention: Column) -> Column:
+    """All eight groups, in lower case and without leading zeros."""
+    omitted = F.repeat(F.lit(":0"), 8 - F.regexp_count(mention, F.lit("[^:]+")))
+    in_full = F.replace(F.lower(mention), F.lit("::"), F.concat(omitted, F.lit(":")))
+    return F.regexp_replace(in_full, r":0+(?=\w)", ":")
+
+
 def _invent_number(value: Column, dice: Dice) -> Column:
     return dice.scramble(F.concat(value, F.lit("0" * dice.growth)))
 
@@ -184,6 +198,19 @@ def _invent_ip(value: Column, dice: Dice) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _invent_ipv6(value: Column, dice: Dice) -> Column:
+    """The first group tells the address's scope and stays, as do groups of zeros."""
+
+    def group(old: Column, turn: Column) -> Column:
+        width = F.lit(4) if dice.growth else F.length(old)
+        lowest = F.pow(16, width - 1).cast("int")
+        other = F.lower(F.hex(lowest + dice.roll(turn, 15 * lowest)))
+        stays = turn == 0 if dice.growth else (turn == 0) | (old == "0")
+        return F.when(stays, old).otherwise(other)
+
+    return F.array_join(F.transform(F.split(value, ":"), group), ":")
+
+
 def _invent_family_name(value: Column, dice: Dice) -> Column:
     syllables = F.greatest(F.lit(2), (F.length(value) / 2).cast("int") - 1) + dice.growth
 
@@ -221,10 +248,24 @@ def _in_layout_of(mention: Column, value: Column, surrogate: Column) -> Column:
     return F.upper(F.concat(F.array_join(F.transform(pieces, overwritten), ""), outgrowth))
 
 
+def _in_groups_of(mention: Column, value: Column, surrogate: Column) -> Column:
+    """Pad and omit groups as the mention does, unless the surrogate has outgrown its format."""
+    written, groups = F.split(mention, ":"), F.split(surrogate, ":")
+
+    def group(old: Column, place: Column) -> Column:
+        omitted = F.when(place < F.array_position(written, ""), 0).otherwise(8 - F.size(written))
+        return F.lpad(F.get(groups, place + omitted), F.length(old), "0")
+
+    fits = F.length(surrogate) == F.length(value)
+    address = F.when(fits, F.array_join(F.transform(written, group), ":")).otherwise(surrogate)
+    return F.when(mention == F.lower(mention), address).otherwise(F.upper(address))
+
+
 # A mention is of the first kind whose pattern matches all of it.
 KINDS = {
     "email": Kind(_EMAIL, F.lower, _invent_email, _in_case_of),
     "ip_address": Kind(_IP, F.lower, _invent_ip, _in_case_of),
+    "ipv6_address": Kind(_IPV6, _ipv6_value, _invent_ipv6, _in_groups_of),
     "social_security": Kind(_SSN, _digits, _invent_number, _in_layout_of),
     "card": Kind(_CARD, _card_value, _invent_card, _in_layout_of),
     "phone": Kind(_PHONE, _phone_value, _invent_number, _in_layout_of),

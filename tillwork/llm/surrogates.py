@@ -1,6 +1,6 @@
 """Replacing personal data by keyed surrogates that read like the real thing.
 
-E-mail addresses, phone, card, account and social security numbers and IPv4 addresses keep their
+E-mail addresses, phone, card, account and social security numbers and IP addresses keep their
 format, and get valid check digits. Known given names are exchanged for others of the same gender
 and script. Family names are recognised after a title or a known given name, and then anywhere in
 that text, in capitals too; they become invented names of the same script and grammatical gender.
