@@ -13,8 +13,9 @@ def predict_item_category(source: DataFrame) -> DataFrame:
     """Predict every named product's category with a decision list over the words of its name.
 
     Each word points to the category that it is most often seen with, and the word that has been
-    right most reliably decides. Products whose id ends in 0 or 5 are held out as a test. With one
-    rule per word, the cost does not depend on the number of categories.
+    right most reliably decides. A name without a known word gets the commonest category. Products
+    whose id ends in 0 or 5 are held out as a test. With one rule per word, the cost does not depend
+    on the number of categories.
     """
     labelled = product_labels(source).groupBy("item_id").agg(
         best_label("name", -F.col("lines")).alias("item_name"),
@@ -27,21 +28,21 @@ def predict_item_category(source: DataFrame) -> DataFrame:
     )
     products = materialize(with_known(labelled, "item_name").withColumn("split", split))
 
-    # Every name also has the empty word, whose rule, the commonest category, is the last resort.
     name_words = F.regexp_extract_all(F.lower("item_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    words = products.withColumn("word", F.explode(F.array_append(F.array_distinct(name_words), "")))
+    words = products.withColumn("word", F.explode(F.array_distinct(name_words)))
+    is_training = F.col("split") == "train"
+    commonest = best_label("known_category", -F.col("count"))
     reliability = F.max("count") / (F.sum("count") + 2)
     rules = (
-        words.where("split = 'train'")
-        .groupBy("word", F.col("known_category").alias("category"))
+        words.where(is_training)
+        .groupBy("word", "known_category")
         .count()
         .groupBy("word")
-        .agg(
-            best_label("category", -F.col("count")).alias("category"),
-            F.when(F.col("word") == "", 0).otherwise(reliability).alias("reliability"),
-        )
+        .agg(commonest.alias("category"), reliability.alias("reliability"))
     )
     verdicts = lookup(words, rules, ["word"]).groupBy("item_id").agg(
         best_label("category", -F.col("reliability")).alias("predicted_category")
     )
-    return products.join(verdicts, "item_id", "left")
+    last_resort = products.where(is_training).groupBy("known_category").count().agg(commonest)
+    predicted = F.coalesce("predicted_category", last_resort.scalar())
+    return products.join(verdicts, "item_id", "left").withColumn("predicted_category", predicted)
