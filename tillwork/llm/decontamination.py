@@ -39,7 +39,9 @@ _ONES, _TEENS, _TENS, _SCALES = (
 # A number of several words fills one slot, as in "forty-two", "six hundred" or "1.5 million".
 _COMPOUND = rf"{_TENS}[ -]{_ONES}"
 _MULTIPLE = rf"(?:{_NUMERAL}|{_COMPOUND}|{_ONES}|{_TEENS}|{_TENS})(?: {_SCALES}){{1,2}}"
-_LONG_NUMBER = rf"(?i:(?=[0-9efnost])(?:{_MULTIPLE}|{_COMPOUND}))"
+# A look at the next word spares most words these alternatives.
+_MAY_OPEN = rf"(?=\d|[efnost][a-z]{{2,8}}+[ -](?=[befhmnost])(?:{_ONES}|{_SCALES}))"
+_LONG_NUMBER = rf"(?i:{_MAY_OPEN}(?:{_MULTIPLE}|{_COMPOUND}))"
 _TOKEN = rf"{_LONG_NUMBER}|{_LETTER}++|{_NUMERAL}|[%$€£¥{_UNSPACED}]"
 # Tells rows apart even where ids are null or repeated.
 _ROW = ("doc_id", "text_hash")
