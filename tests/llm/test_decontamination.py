@@ -37,6 +37,12 @@ def test_templates(spark):
     )
 
 
+def test_words_run_through_marks_and_letters_without_case(spark):
+    text = "Cafe\u0301s abcאבג אבגabc हिन्दी  aʰb x漢y end"
+    words = with_templates(documents(spark, [text])).first().words
+    assert words == [*text.lower().split()[:5], "x", "漢", "y", "end"]
+
+
 def test_unknown_names_and_units_in_short_sentences(spark):
     question = "{0} has {2} {4}. {1} takes {3} {4} away. {0} is sad. What is left for {0}?"
     variant = question.format("Kwame", "Xiadani", 12, 7, "mangoes")

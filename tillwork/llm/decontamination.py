@@ -14,6 +14,7 @@ while the benchmark can be broadcast, only matching windows are shuffled.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ _SLOT_WORDS = {
     _NAME: [name.lower() for names in lexicon.GIVEN_NAMES.values() for name in names],
     _UNIT: [unit + s for unit in lexicon.REGULAR_UNITS for s in ("", "s")] + lexicon.OTHER_UNITS,
 }
+_LISTED_WORDS = [*lexicon.FUNCTION_WORDS, *chain.from_iterable(_SLOT_WORDS.values())]
 # Kana and Han are written without blanks, so each character counts as a word.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _LETTER, _NUMERAL = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]", r"\d++(?:[.,]\d++){0,6}"
@@ -42,7 +44,10 @@ _MULTIPLE = rf"(?:{_NUMERAL}|{_COMPOUND}|{_ONES}|{_TEENS}|{_TENS})(?: {_SCALES})
 # A look at the next word spares most words these alternatives.
 _MAY_OPEN = rf"(?=\d|[efnost][a-z]{{2,8}}+[ -](?=[befhmnost])(?:{_ONES}|{_SCALES}))"
 _LONG_NUMBER = rf"(?i:{_MAY_OPEN}(?:{_MULTIPLE}|{_COMPOUND}))"
-_TOKEN = rf"{_LONG_NUMBER}|{_LETTER}++|{_NUMERAL}|[%$€£¥{_UNSPACED}]"
+# Cased letters take one table lookup each, which is several times cheaper than the whole class.
+_WORD = rf"\p{{LC}}++(?= )|\p{{LC}}++{_LETTER}*+|{_LETTER}++"
+# The blank behind a token is consumed with it, so that no alternative is tried there.
+_TOKEN = rf"({_LONG_NUMBER}|{_WORD}|{_NUMERAL}|[%$€£¥{_UNSPACED}]) ?+"
 # Tells rows apart even where ids are null or repeated.
 _ROW = ("doc_id", "text_hash")
 _ITEM = ("item_id", "item_hash", "item_words")
@@ -136,16 +141,22 @@ def with_templates(rows: DataFrame, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns, with the text's ``words`` and, word for word, its ``template``."""
 
     def is_numeral(word: Column) -> Column:
-        return ((word >= "0") & (word < ":")) | word.contains("-") | word.contains(" ")
+        return ((word < ":") & (word >= "0")) | word.contains("-") | word.contains(" ")
 
     def placeholder(word: Column, place: Column) -> Column:
-        typed = F.when(is_numeral(word), _NUMBER).when(word.isin(lexicon.FUNCTION_WORDS), word)
+        listed = F.when(word.isin(lexicon.FUNCTION_WORDS), word)
         for kind, known in _SLOT_WORDS.items():
-            typed = typed.when(word.isin(known), kind)
-        typed = typed.when(F.ascii(F.get("tokens", place)) != F.ascii(word), _NAME)
-        return typed.when(is_numeral(F.get("words", place - 1)), _UNIT).otherwise(word)
-
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
+            listed = listed.when(word.isin(known), kind)
+        token = F.get("tokens", place)
+        return (
+            F.when(word.isin(_LISTED_WORDS), listed)
+            .when(is_numeral(word), _NUMBER)
+            .when((token != word) & (F.ascii(token) != F.ascii(word)), _NAME)
+            .when(is_numeral(F.get("words", place - 1)), _UNIT)
+            .otherwise(word)
+        )
+
+    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 1)
     return (
         rows.select(*carried, tokens.alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
