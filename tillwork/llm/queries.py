@@ -114,7 +114,10 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a hash of generic ones."""
+    """Every document's secrets as ``kind:start:end``, with counts and a hash of generic ones.
+
+    A span is the whole match, so that of an assignment runs from its keyword to its value's end.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -123,7 +126,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_match=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _GENERIC_SECRETS),
         F.sha2(listed(of_kinds(*_GENERIC_SECRETS)), 256).alias("base_sha256"),

@@ -87,14 +87,19 @@ DETECTORS = (
 )
 
 
-def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, whole_match: bool = False
+) -> DataFrame:
     """Per row: ``doc_id`` and its ``secrets``, each with ``kind``, ``start`` and ``end``.
 
     Positions are code points from 0, with the end excluded. Secrets are ordered by start and then
     as the detectors are listed; those of different kinds may overlap. Null and empty texts have
     none, and repeated rows are scanned one by one.
+
+    A span covers the secret alone. With ``whole_match`` it covers all that the pattern matched,
+    so that of an assignment starts at its keyword.
     """
-    scanner = _Scanner(detectors)
+    scanner = _Scanner(detectors, whole_match)
     secrets = of_text(
         lambda texts: [scanner.spans(decoded(text)) for text in texts],
         "array<struct<kind: string, start: long, end: long>>",
@@ -121,8 +126,9 @@ def redact_secrets(
 
 
 class _Scanner:
-    def __init__(self, detectors: Sequence[Detector]):
+    def __init__(self, detectors: Sequence[Detector], whole_match: bool = False):
         self.detectors = detectors
+        self.whole_match = whole_match
         self.patterns = [re.compile(detector.pattern, re.ASCII) for detector in detectors]
         woken: dict[str, list[int]] = {}
         for index, detector in enumerate(detectors):
@@ -140,7 +146,7 @@ class _Scanner:
             if start >= consumed[index] and (match := self.patterns[index].match(text, start)):
                 consumed[index] = match.end()
                 if self.detectors[index].is_valid(match[match.re.groups]):
-                    first, end = match.span(match.re.groups)
+                    first, end = match.span(0 if self.whole_match else match.re.groups)
                     spans.append((first, index, end))
         return [(self.detectors[index].kind, start, end) for start, index, end in sorted(spans)]
 
