@@ -1,15 +1,18 @@
 """Giant baskets, bursts of events and many sources cost no more than their size."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import event, frame, item, shuffled, tuples
+from tests.support import event, executed_plan, frame, item, shuffled, tuples
 from tillwork import inputs
 from tillwork.journeys.paths import purchase_funnel, session_paths
 from tillwork.marts.kpis import daily_and_weekly_metrics, daily_metrics, weekly_metrics
 from tillwork.operators.ordered import timeline, total_of
 from tillwork.products.baskets import frequent_item_sets
 from tillwork.sketches.audiences import channel_overlap
+from tillwork.trends.segments import segment_kpi_cube
 
 
 def test_a_giant_basket_of_frequent_products_adds_no_quadratic_work(spark):
@@ -50,6 +53,26 @@ def test_a_burst_of_events_in_one_session(spark):
     assert session_paths(burst).first().path == "view_item>add_to_cart>begin_checkout>purchase"
 
 
+def test_the_cube_takes_more_tasks_for_more_events(spark):
+    def tasks_for(size):
+        events = spark.range(size).selectExpr(
+            "string(id % 1001) AS user_pseudo_id",
+            "id % 3 AS session_id",
+            "id AS event_timestamp",
+            "'session_start' AS event_name",
+            "0D AS purchase_revenue",
+            *(f"string(id % 2) AS {name}" for name in "abcdef"),
+        )
+        cube = segment_kpi_cube(events, [*"abcdef"])
+        counts = cube.groupBy("visitors", "total_sessions").count()
+        assert counts.collect() == [(1001, 3003, 127)]
+        by_visitor = r"hashpartitioning\(user_pseudo_id[^)]*, (\d+)\)"
+        return int(re.search(by_visitor, executed_plan(counts))[1])
+
+    size = 20_000 * spark.sparkContext.defaultParallelism
+    assert tasks_for(10 * size) > 5 * tasks_for(size)
+
+
 def test_a_sliced_window_shuffles_its_rows_once(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(50_000).selectExpr("nullif(id % 2, 0) AS key", "id * 1e6 AS event_timestamp")

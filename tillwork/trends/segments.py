@@ -13,6 +13,8 @@ from tillwork.marts.kpis import buyer_totals
 
 CUBE_DIMENSIONS = ("device_category", "country", "traffic_medium")
 
+_EXPANDED_EVENTS_PER_TASK = 1_000_000
+
 
 def monthly_channel_metrics(events: DataFrame) -> DataFrame:
     """The KPIs per month and channel. A buyer is new in the month of their first purchase."""
@@ -39,7 +41,14 @@ def segment_kpi_cube(events: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSI
     A plain cube with three distinct counts would expand each event 32 times. Here each
     visitor, session and order goes to one task with its distinct segments, and is only there
     multiplied over the subsets and made distinct again, which takes no further shuffle.
+
+    Spark sizes those tasks by their rows before that. So the events are counted first, and where
+    one task per core is too few, their number follows the multiplied size to keep memory level.
     """
+    subset_count = 2 ** len(dimensions)
+    needed = events.count() * subset_count // _EXPANDED_EVENTS_PER_TASK + 1
+    tasks = [needed] if needed > events.sparkSession.sparkContext.defaultParallelism else []
+
     unit = [USER, "session", "order"]
     rows = events.select(
         *dimensions,
@@ -56,10 +65,10 @@ def segment_kpi_cube(events: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSI
         rows.select(*dimensions, USER, F.inline(facts))
         .groupBy(*dimensions, *unit)
         .agg(F.sum("revenue").alias("revenue"))
-        .repartition(*unit)
+        .repartition(*tasks, *unit)
     )
 
-    subsets = F.sequence(F.lit(0).cast("long"), F.lit(2 ** len(dimensions) - 1))
+    subsets = F.sequence(F.lit(0).cast("long"), F.lit(subset_count - 1))
     shown = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
