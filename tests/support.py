@@ -143,7 +143,10 @@ def executed_plan(rows):
 
 @contextmanager
 def shuffled(spark):
-    """Yields a counter that ends up with the ``rows`` and ``bytes`` shuffled within the block."""
+    """Yields a counter that ends up with the ``rows`` and ``bytes`` shuffled within the block.
+
+    Its ``memory`` is the bytes that all tasks together held to sort, join and aggregate.
+    """
     context, written = spark.sparkContext, Counter()
     group = uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -158,6 +161,7 @@ def shuffled(spark):
         if tracker.getStageInfo(stage_id):
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            written.update(memory=stage.peakExecutionMemory())
 
 
 def _sort_key(row):

@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import messy
-from tests.support import arrow_table, assert_matches_sql, event, frame, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    event,
+    frame,
+    shuffled,
+    tuples,
+    write_tables,
+)
 from tillwork import cli, inputs, schemas
 from tillwork.functions.days import DAY, HOUR, DayRange
 from tillwork.plans.ingest import ingest
@@ -123,6 +131,22 @@ def test_a_replay_stops_with_input_left(spark, tmp_path, messy_dir, monkeypatch,
     assert len(list(tmp_path.glob("job/checkpoints/*/commits/[0-9]*"))) >= 3
 
 
+def test_a_replay_deals_rows_out_without_holding_them(spark, tmp_path, inbox, monkeypatch):
+    deliver(inbox, [event("20210101", moment, "login", "A") for moment in range(30)])
+    delivered = []
+
+    def count_rows(job, folders):
+        rows = spark.read.parquet(folders)
+        assert all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
+        delivered.append(rows.count())
+
+    monkeypatch.setattr(CloseDays, "run", count_rows)
+    with shuffled(spark) as used:
+        replay(CloseDays(spark, f"{tmp_path}/job"), inbox)
+    assert delivered == [10, 30]
+    assert used["memory"] == 0
+
+
 def test_a_day_sharded_table_is_backfilled_in_place_in_several_batches(spark, tmp_path, messy_dir):
     table = f"{tmp_path}/shards"
     source = inputs.shop_events(spark, messy_dir).repartition(4, "event_date")

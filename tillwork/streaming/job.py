@@ -19,6 +19,10 @@ from tillwork.sources.versioned import KeyedTable, VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Nested events are some twenty times larger in memory than in a file. A task that took Spark's
+# usual 128 MB of them would spill when it sorts them for a shuffle.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "24m"}
+
 _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,13 +66,15 @@ class StreamJob(ABC):
 
     def run(self, inbox: str, interval: str | None = None) -> None:
         """Start the job and wait for its end. If one of its writers fails, all stop."""
-        running = queries = self.start(inbox, interval)
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=5)]
-        finally:
-            for query in queries:
-                query.stop()
+        # A file source consults the session at every batch, not just at the start.
+        with default_settings(self.spark, SMALL_SPLITS):
+            running = queries = self.start(inbox, interval)
+            try:
+                while running:
+                    running = [query for query in running if not query.awaitTermination(timeout=5)]
+            finally:
+                for query in queries:
+                    query.stop()
 
     def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         """One of the job's tables that take upserts."""

@@ -9,11 +9,14 @@ from tillwork.sources import files
 from tillwork.sources.scratch import work_folder
 from tillwork.sources.settings import default_settings
 from tillwork.sources.tables import scan_table
-from tillwork.streaming.job import StreamJob
+from tillwork.streaming.job import SMALL_SPLITS, StreamJob
 
 _DELIVERIES = 3
 _FILES_PER_PARTITION = 48
 
+# A task sorts all its rows by folder, unless it may open more files at once than there are folders.
+_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": str(_DELIVERIES + 1)}
+
 
 def replay(job: StreamJob, table: str) -> DataFrame:
     """Stream all of a Parquet table through the job in several batches; return what it stored.
@@ -25,7 +28,8 @@ def replay(job: StreamJob, table: str) -> DataFrame:
     inbox = work_folder(job.spark)
     rows = scan_table(job.spark, table, job.input_schema).select(*job.used_columns)
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % _DELIVERIES)
-    dealt.write.partitionBy("delivery").parquet(inbox, mode="append")
+    with default_settings(job.spark, {**SMALL_SPLITS, **_WITHOUT_SORT}):
+        dealt.write.partitionBy("delivery").parquet(inbox, mode="append", compression="zstd")
     file_count = len(scan_table(job.spark, inbox, job.input_schema).inputFiles())
 
     fair_share = max(1, file_count // _DELIVERIES)
