@@ -147,6 +147,20 @@ def test_a_replay_deals_rows_out_without_holding_them(spark, tmp_path, inbox, mo
     assert used["memory"] == 0
 
 
+def test_a_replay_spreads_its_state_by_rows_however_few_the_files(
+    spark, tmp_path, inbox, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr("tillwork.streaming.replay._ROWS_PER_PARTITION", 10, raising=False)
+    partitions = spark.sparkContext.defaultParallelism + 2
+    visits = range(5 * partitions - 1)
+    deliver(inbox, [event("20210101", at, "view_item", "A", n) for n in visits for at in (1, 2)])
+    sessions = replay(Sessions(session, f"{tmp_path}/job"), inbox)
+    assert tuples(sessions) == [("A", n, 1, 2, 2, 1, 0.0) for n in visits]
+    assert len(list(tmp_path.glob("job/checkpoints/sessions/state/0/[0-9]*"))) == partitions
+
+
 def test_a_day_sharded_table_is_backfilled_in_place_in_several_batches(spark, tmp_path, messy_dir):
     table = f"{tmp_path}/shards"
     source = inputs.shop_events(spark, messy_dir).repartition(4, "event_date")

@@ -12,7 +12,7 @@ from tillwork.sources.tables import scan_table
 from tillwork.streaming.job import SMALL_SPLITS, StreamJob
 
 _DELIVERIES = 3
-_FILES_PER_PARTITION = 48
+_ROWS_PER_PARTITION = 3_000_000
 
 # A task sorts all its rows by folder, unless it may open more files at once than there are folders.
 _WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": str(_DELIVERIES + 1)}
@@ -30,12 +30,13 @@ def replay(job: StreamJob, table: str) -> DataFrame:
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % _DELIVERIES)
     with default_settings(job.spark, {**SMALL_SPLITS, **_WITHOUT_SORT}):
         dealt.write.partitionBy("delivery").parquet(inbox, mode="append", compression="zstd")
-    file_count = len(scan_table(job.spark, inbox, job.input_schema).inputFiles())
+    delivered = scan_table(job.spark, inbox, job.input_schema)
 
-    fair_share = max(1, file_count // _DELIVERIES)
+    fair_share = max(1, len(delivered.inputFiles()) // _DELIVERIES)
     job = replace(job, files_per_batch=min(job.files_per_batch, fair_share))
     # The first run fixes the number of state partitions, which Spark does not adapt afterwards.
-    partitions = max(job.spark.sparkContext.defaultParallelism, file_count // _FILES_PER_PARTITION)
+    needed = delivered.count() // _ROWS_PER_PARTITION + 1
+    partitions = max(job.spark.sparkContext.defaultParallelism, needed)
     with default_settings(job.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         job.run(f"{inbox}/delivery=[0]")
     job.run(f"{inbox}/delivery=*")
