scan_day_shards: shard an event log without shuffling it

Symptom: Storing 0.09 GB of nested events by day shuffled 491 MB, over five times the input.
Evidence: All of it came from regrouping 2.8 M whole rows by date before the write, even when each input file held only a few days.
Fix: DayTable gains regroup="auto", which counts rows per task and day from the date column. If tasks hold many rows of few days, they write their days side by side, unsorted, sharing the buffers of one file. Other sources are regrouped as before.
Effect: at 1 GB of input CPU 679 -> 615 s, shuffle 4.91 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.14 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 352 -> 34 MB; at 6 GB of input CPU 2504 -> 2136 s, shuffle 29.44 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 6.87 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 638 -> 34 MB; with hot keys, at 1 GB of input CPU 581 -> 585 s, shuffle 4.93 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.14 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 352 -> 34 MB.

@@ -297,7 +297,8 @@ def scan_day_shards(
     spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_RANGE
 ) -> DataFrame:
     """Shard the nested source by day, then count a range's rows, parameters and items."""
-    shards = DayTable(spark, f"{work_folder(spark)}/shop_events", schemas.SHOP_EVENTS)
+    folder = f"{work_folder(spark)}/shop_events"
+    shards = DayTable(spark, folder, schemas.SHOP_EVENTS, regroup="auto")
     shards.write_days(inputs.shop_events(spark, data_dir))
     return shards.read(days).groupBy("event_date", "event_name").agg(
         F.count("*").alias("row_count"),

@@ -5,10 +5,12 @@ import uuid
 from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.numbers import share, zero_fill
 from tillwork.operators.calendar import days_of
 from tillwork.sources import files
 from tillwork.sources.settings import default_settings
@@ -19,6 +21,20 @@ _REWRITE_PREFIX = "_rewrite-"
 _STREAM_LOG = "_spark_metadata"
 _ONLY_WRITTEN_DAYS = {"partitionOverwriteMode": "dynamic"}
 
+# Beyond these, the extra files of a write without a shuffle cost more than the shuffle.
+_MAX_FILES_PER_TASK = 32
+_MIN_ROWS_PER_FILE = 10_000
+
+# Left alone, Spark packs input files into tasks by their size, which mixes unrelated days.
+_ONE_INPUT_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "128m"}
+
+# What Parquet buffers by default for one open file.
+_PARQUET_BUFFER_BYTES = {
+    "parquet.block.size": 128 << 20,
+    "parquet.page.size": 1 << 20,
+    "parquet.dictionary.page.size": 1 << 20,
+}
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -29,13 +45,16 @@ class DayTable:
     by day, and a load needs no shuffle at all. Within a file rows are ordered by ``sort_by``, which
     lets a filter on those columns skip whole pages.
 
+    ``regroup="auto"`` is for copying stored rows to a Parquet table without ``sort_by``. It reads
+    their dates first, and skips the shuffle if each task holds many rows of few days, as in a log.
+
     A table that a stream writes can be read here, but not changed.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    regroup: bool = True
+    regroup: bool | Literal["auto"] = True
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
@@ -109,10 +128,24 @@ class DayTable:
     def _write(self, rows: DataFrame, mode: str, options: dict) -> None:
         self._require_writable()
         rows = rows.select(*column_names(self.schema))
+        if self.regroup == "auto" and self.file_format == "parquet" and not self.sort_by:
+            with default_settings(rows.sparkSession, _ONE_INPUT_FILE_PER_TASK):
+                files_per_task, rows_per_file = _files_without_shuffle(rows)
+                if files_per_task <= _MAX_FILES_PER_TASK and rows_per_file >= _MIN_ROWS_PER_FILE:
+                    self._save_unsorted(rows, mode, options, files_per_task)
+                    return
         if self.regroup:
             rows = rows.hint("rebalance", "event_date")
         self._save(rows.sortWithinPartitions("event_date", *self.sort_by), mode, options)
 
+    def _save_unsorted(self, rows: DataFrame, mode: str, options: dict, open_files: int) -> None:
+        """Keep a file open for each day of a task. Together they get the buffers of one file."""
+        buffers = {name: size // open_files for name, size in _PARQUET_BUFFER_BYTES.items()}
+        # Spark starts sorting the remaining rows as soon as a task reaches this number.
+        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(open_files + 1)}
+        with default_settings(rows.sparkSession, writers):
+            self._save(rows, mode, {**buffers, **options})
+
     def _save(self, rows: DataFrame, mode: str, options: dict) -> None:
         # Each day costs a file however small it is, so a light write should still use all cores.
         no_floor = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -164,5 +197,14 @@ def require_free_for_stream(spark: SparkSession, path: str) -> None:
         raise PermissionError(f"{path} holds rows of batch jobs; give the stream another folder")
 
 
+def _files_without_shuffle(rows: DataFrame) -> tuple[int, float]:
+    """If each task wrote the rows it reads: the most files of a task, and a file's mean rows."""
+    dates = rows.select(F.spark_partition_id().alias("task"), "event_date")
+    sizes = dates.groupBy("task", "event_date").count()
+    tasks = sizes.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    mean_rows = share(F.sum("rows"), F.sum("files"))
+    return tuple(tasks.agg(zero_fill(F.max("files")), zero_fill(mean_rows)).first())
+
+
 def _visible(names: list[str]) -> list[str]:
     return [name for name in names if name[0] not in "._"]
