@@ -4,8 +4,9 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from tests.support import LOADED_AT, assert_rows, event, item, param, write_tables
+from tests.support import LOADED_AT, assert_rows, event, frame, item, param, write_tables
 from tillwork.functions.days import HOUR, MINUTE, day_text
+from tillwork.journeys.paths import session_paths
 from tillwork.registry import all_queries
 
 MONDAY = date(2021, 1, 4)
@@ -244,6 +245,20 @@ def test_session_paths(check):
     check("*", expected, raw)
 
 
+@pytest.mark.parametrize("repeats", [1, 200])
+def test_paths_ignore_repeated_rows_and_unknown_keys(spark, repeats):
+    schema = "user_pseudo_id STRING, session_id BIGINT, event_timestamp BIGINT, event_name STRING"
+    views = [("", 1, n * MINUTE, "page_view") for n in range(-20, 20)]
+    tied = [("", 1, 5 * MINUTE, "purchase"), ("", 1, 10 * MINUTE - 1, "view_item")]
+    burst = [("B", 1, moment, "view_item") for moment in range(50)]
+    unknown = [(None, 1, 0, "purchase"), ("B", None, 0, "purchase"), ("B", 1, None, "purchase")]
+    rows = [*views, *burst, *[*tied, *unknown, ("B", 1, 0, None)] * (1 + repeats)]
+    path = "page_view>purchase>page_view>view_item>page_view"
+    expected = [(path, 5, 1, 0.5, 1), ("view_item", 1, 1, 0.5, 1)]
+    assert_rows(session_paths(frame(spark, rows, schema)), expected)
+    assert_rows(session_paths(frame(spark, unknown, schema)), [])
+
+
 def test_revenue_attribution(check):
     touches = [(-1, "too early"), (0, "z"), (720 * HOUR, "b")] + [(720 * HOUR, None)] * 2
     raw = [row("session_start", moment=m, traffic_medium=medium) for m, medium in touches]

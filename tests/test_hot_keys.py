@@ -9,6 +9,7 @@ from tests.support import event, executed_plan, frame, item, shuffled, tuples
 from tillwork import inputs
 from tillwork.journeys.paths import purchase_funnel, session_paths
 from tillwork.marts.kpis import daily_and_weekly_metrics, daily_metrics, weekly_metrics
+from tillwork.operators.joins import spread_thinned
 from tillwork.operators.ordered import timeline, total_of
 from tillwork.products.baskets import frequent_item_sets
 from tillwork.sketches.audiences import channel_overlap
@@ -53,6 +54,27 @@ def test_a_burst_of_events_in_one_session(spark):
     assert session_paths(burst).first().path == "view_item>add_to_cart>begin_checkout>purchase"
 
 
+def test_session_paths_shuffle_their_events_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events = spark.range(50_000).selectExpr(
+        "string(id DIV 500) AS user_pseudo_id",
+        "id DIV 500 AS session_id",
+        "id % 500 AS event_timestamp",
+        "if(id % 500 < 400, 'page_view', 'purchase') AS event_name",
+    )
+    with shuffled(spark) as written:
+        assert tuples(session_paths(events)) == [("page_view>purchase", 2, 100, 1.0, 1)]
+    assert written["rows"] < 51_000
+
+
+def test_a_replayed_row_does_not_swell_one_task(spark):
+    rows = spark.range(50_000).selectExpr("if(id % 5 = 0, NULL, id) AS key")
+    dealt = spread_thinned(rows, F.col("key")).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tuples(dealt.groupBy("task").count())]
+    assert sum(sizes) == 40_001 and max(sizes) < 1.2 * min(sizes)
+    assert spread_thinned(rows.limit(0), F.col("key")).count() == 0
+
+
 def test_the_cube_takes_more_tasks_for_more_events(spark):
     def tasks_for(size):
         events = spark.range(size).selectExpr(
@@ -83,6 +105,16 @@ def test_a_sliced_window_shuffles_its_rows_once(spark, settings):
     assert 50_000 <= written["rows"] < 51_000
 
 
+def test_a_sliced_window_sends_nothing_back_to_first_slices(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(10_000).selectExpr("id AS key", "id AS event_timestamp")
+    with shuffled(spark) as written:
+        counted = timeline("key").with_preceding(rows, earlier=total_of(F.lit(1)))
+        assert tuples(counted) == [(n, n, 0) for n in range(10_000)]
+    # The rows travel once, and their summaries once by slice and once by key.
+    assert written["rows"] <= 3 * 10_000
+
+
 @pytest.mark.parametrize("year_basis", ["calendar", "iso"])
 def test_both_kpi_marts_share_one_large_shuffle(spark, large_dir, messy_dir, year_basis):
     for data_dir in (messy_dir, large_dir):

session_paths: shuffle each step once, with its session key once

Symptom: Counting the paths of 0.03 GB of events wrote 213 MB of shuffle and read 253 MB.
Evidence: The 1.4 M steps were shuffled to drop repeats (40 MB), then for the window with their keys doubled (69 MB), then for its slice summaries (44 MB). Every slice was also sent what precedes it, even if nothing did.
Fix: One shuffle by session and slice now feeds both the window and its summaries. The sliced window holds its keys once and answers only slices that inherit a value. A counting pass keeps the shuffle that drops repeats for input where they would swell a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 408 s, shuffle 2.25 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 1767 -> 1096 s, shuffle 13.83 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.73 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 494 -> 431 s, shuffle 2.37 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.45 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 117 MB.

@@ -10,7 +10,7 @@ from tillwork.functions.days import MINUTE
 from tillwork.functions.events import FUNNEL_STEPS, named, step_number
 from tillwork.journeys.sessions import SESSION
 from tillwork.operators.events import filter_event, with_known
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import lookup, spread_thinned, union_all
 from tillwork.operators.ordered import timeline
 from tillwork.operators.ranking import with_ranks
 from tillwork.sources.scratch import materialize
@@ -75,7 +75,9 @@ def session_paths(events: DataFrame) -> DataFrame:
     timed = with_known(filter_event(events, *PATH_STEPS), *SESSION, "event_timestamp")
     marks = timed.select(*SESSION, "event_timestamp", step_number(PATH_STEPS).alias("step"))
     in_order = timeline(*SESSION, ties=["step"], slice_length=_STRETCH)
-    changes = in_order.with_previous(marks.distinct(), before="step").where("NOT step <=> before")
+    # This shuffle serves the window and its summaries. A repeated row collapses like any repeat.
+    marks = spread_thinned(marks, in_order.part)
+    changes = in_order.with_previous(marks, before="step").where("NOT step <=> before")
     steps = F.sort_array(F.collect_list(F.struct("event_timestamp", "step")))["step"]
     route = F.array_join(steps.cast("array<string>"), "")
     sessions = changes.groupBy(*SESSION).agg(route.alias("route"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RUN_LENGTH = 10_000
+_MAX_ROWS_PER_DISTINCT_ROW = 1.2
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +32,21 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def spread_thinned(rows: DataFrame, key: Column) -> DataFrame:
+    """``spread`` rows whose repeats do not matter. Some or all of the repeats may remain.
+
+    Dropping repeats takes a shuffle of its own. So the rows are read once beforehand, and repeats
+    are dropped only if they would swell the largest task.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.groupBy(F.pmod(F.hash(key), F.lit(partitions))).agg(
+        F.count("*").alias("rows"),
+        F.approx_count_distinct(F.xxhash64(*rows.columns)).alias("distinct_rows"),
+    )
+    swollen = F.max("rows") > _MAX_ROWS_PER_DISTINCT_ROW * F.max("distinct_rows")
+    return spread(rows.distinct() if tasks.agg(swollen).first()[0] else rows, key)
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Give each row as often as its ``times`` column says, numbering the copies from 1.
 

@@ -55,15 +55,22 @@ class SlicedWindow:
     slice_id: Column
     descending: bool = False
 
+    @property
+    def part(self) -> Column:
+        """A row's group and slice. Rows that come partitioned by it are not shuffled again."""
+        # As one struct, the key matches its own nulls, and the join reuses the window's shuffle.
+        return F.struct(*self.keys, self.slice_id.alias("_slice"))
+
     def with_preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold, taken over all rows of the group that come before this one."""
-        # As one struct, the key matches its own nulls, and the join reuses the window's shuffle.
-        sliced = rows.withColumn("_part", F.struct(*self.keys, self.slice_id.alias("_slice")))
+        sliced = rows.withColumn("_part", self.part)
         inside = Window.partitionBy("_part").orderBy(*map(self._direction, self.order))
         local = {name: fold.running(fold.value, inside) for name, fold in folds.items()}
         merged = {name: fold.merge(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()}
-        joined = sliced.withColumns(local).join(self._passed_on(sliced, folds), "_part")
-        return joined.withColumns(merged).select(*rows.columns, *folds)
+        joined = sliced.withColumns(local).join(self._passed_on(sliced, folds), "_part", "left")
+        # Taken back from the struct, the keys need not be shuffled and sorted beside it.
+        keys = {key: F.col("_part")[key] for key in self.keys}
+        return joined.withColumns({**keys, **merged}).select(*rows.columns, *folds)
 
     def with_previous(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add the values that ``columns`` have on the group's previous row, as ``lag`` does."""
@@ -72,7 +79,7 @@ class SlicedWindow:
         return preceded.select(*rows.columns, "_previous.*")
 
     def _passed_on(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """Per slice, each fold over all earlier slices of its group."""
+        """Each fold over all earlier slices of the group, for the slices that inherit a value."""
 
         def summary(fold: Fold) -> Column:
             if fold.adds_up:
@@ -84,7 +91,8 @@ class SlicedWindow:
         group = Window.partitionBy(*(f"_part.{key}" for key in self.keys))
         across = group.orderBy(self._direction("_part._slice"))
         earlier = (f.running(F.col(name), across).alias(f"_{name}") for name, f in folds.items())
-        return slices.select("_part", *earlier)
+        inherits = " OR ".join(f"`_{name}` IS NOT NULL" for name in folds)
+        return slices.select("_part", *earlier).where(inherits)
 
     def _direction(self, column: str) -> Column:
         return F.desc(column) if self.descending else F.asc(column)
