@@ -1,8 +1,12 @@
 """Profiles and distances against a plain implementation, and accuracy on held-out documents."""
 
+import sys
 import zlib
 from collections import Counter
+from functools import reduce
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -59,6 +63,45 @@ def test_a_long_text_is_counted_exactly():
     assert list(long_grams) == list(grams) and list(long_counts) == list(400_000 * counts)
 
 
+def test_characters_are_classed_once_and_only_one_window_each_is_sorted(monkeypatch):
+    unique, pattern = Mock(wraps=np.unique), Mock(wraps=language._BETWEEN_WORDS)
+    monkeypatch.setattr(np, "unique", unique)
+    monkeypatch.setattr(language, "_BETWEEN_WORDS", pattern)
+    text = SAMPLES["de"] * 100
+    language._gram_counts(text.encode())
+    assert sum(len(call.args[0]) for call in unique.call_args_list) < 1.1 * len(text)
+    assert sum(len(call.args[1]) for call in pattern.sub.call_args_list) == len(set(text))
+
+
+@pytest.mark.parametrize("ending", ["", " ΟΔΟΣ.Σ ΣΑΣ'Α İZMİR"])
+def test_every_character_is_counted_as_in_its_lower_cased_word(ending):
+    code_points = "".join(map(chr, range(sys.maxunicode)))
+    text = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", code_points) + ending
+    words = [f" {word.lower()} " for word in regex.findall(r"[\p{L}\p{M}]+", text)]
+    plain = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    del plain[" "]
+    numbers = (reduce(lambda high, low: high << 21 | low, map(ord, gram)) for gram in plain)
+    grams, counts = language._gram_counts(text.encode())
+    assert [*zip(grams.tolist(), counts.tolist())] == sorted(zip(numbers, plain.values()))
+
+
+def test_a_verdict_does_not_depend_on_neighbouring_texts(labelled):
+    index = language._ProfileIndex(learn_profiles(labelled).toArrow(), 30)
+    # The broken UTF-8 is made up for the test.
+    odd = [b"", b"42", b"a", b"a", b"the\xc3", b"\xa4nder", "\u0301".encode(), "ΟΔΟΣ".encode()]
+    many_letters = "".join(map(chr, range(0x4E00, 0x9FFF)))
+    long_text = SAMPLES["en"] * 15_000 + SAMPLES["ru"] * 30_000
+    texts = [*odd, *map(str.encode, SAMPLES.values())] * 10
+    texts[40:40] = [many_letters.encode(), long_text.encode(), *[b""] * 100]
+    assert index.nearest(texts) == [index.nearest([text])[0] for text in texts]
+
+
+def test_a_single_language_leads_by_its_whole_score(spark, labelled):
+    profiles = learn_profiles(labelled.where("lang = 'en'"))
+    found = identify_languages(documents(spark, ["the street"]), profiles).first()
+    assert found.lang_pred == "en" and found.margin == found.score > 0
+
+
 def test_texts_without_a_letter_are_undetermined(spark, labelled):
     docs = documents(spark, [None, "", "12 + 3 = ½", "\u0301 🙂"])
     found = identify_languages(docs, learn_profiles(labelled))

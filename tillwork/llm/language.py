language_predictions: count n-grams with one sort per batch of texts

Symptom: Naming the documents' languages took 308 CPU seconds a GB, 280 of them in Python.
Evidence: A profile put the time in a Unicode regex over every character, in building and sorting nearly three n-grams per character, and in small array calls and profile searches repeated for each document.
Fix: Texts are counted in batches. Each distinct character is classed once, only three-character windows are sorted, shorter n-grams are summed from those, and each distinct n-gram is looked up once. Profiles and scores are exactly as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 507 -> 223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3644 -> 1337 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 50 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 261 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,8 +5,10 @@ the edge of a word. Equally frequent n-grams are ranked by length and then by co
 belongs to the language in whose profile its own n-grams are least out of place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,11 @@ from tillwork.llm.words import unroll
 UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
-_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M} ]+")
+_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M} ]")
 _STRETCH = regex.compile(r"(?s).{1,1000000}[\p{L}\p{M}]*")
 _CODE_POINT_BITS = 21
 _MAX_PROFILE_ROWS = 1_000_000
+_TEXTS_AT_ONCE = 32
 
 
 def learn_profiles(labelled: DataFrame, size: int = 1000) -> DataFrame:
@@ -63,15 +66,20 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, size: int = 400) ->
     if len(model) > _MAX_PROFILE_ROWS:
         raise ValueError(f"profiles go to every task, and may hold {_MAX_PROFILE_ROWS} n-grams")
     index = _ProfileIndex(model, size)
-    verdict = of_text(
-        lambda texts: [index.nearest(text) for text in texts],
-        "struct<lang_pred: string, score: double, margin: double>",
-    )
+    verdict = of_text(index.nearest, "struct<lang_pred: string, score: double, margin: double>")
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+class _GramCounts(NamedTuple):
+    """How often each text holds each of its n-grams. Those of one text come in ascending order."""
+
+    owners: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
+
+
 class _ProfileIndex:
-    """All profiles, ordered by n-gram, so that a text touches only the entries that it shares."""
+    """All profiles, ordered by n-gram, so that texts look up only the entries that they share."""
 
     def __init__(self, model: pa.Table, text_profile_size: int):
         model = model.sort_by("gram")
@@ -80,43 +88,151 @@ class _ProfileIndex:
         self.size = text_profile_size
         self.penalty = max(int(self.ranks.max(initial=0)) + 1, text_profile_size)
 
-    def nearest(self, text: bytes) -> tuple[str, float, float]:
-        grams, counts = _gram_counts(text)
-        if not len(grams) or not len(self.languages):
-            return UNDETERMINED, 0.0, 0.0
-        profile = grams[np.argsort(-counts, kind="stable")[: self.size]]
-        first = np.searchsorted(self.grams, profile, "left")
-        rank, nth = unroll(np.searchsorted(self.grams, profile, "right") - first)
-        entries = first[rank] + nth
-        spared = self.penalty - np.abs(self.ranks[entries] - rank)
-        worst = self.penalty * len(profile)
-        scores = np.bincount(self.owners[entries], spared, len(self.languages)) / worst
-        best = scores.argmax()
-        runner_up = np.delete(scores, best).max(initial=0)
-        return self.languages[best], scores[best], scores[best] - runner_up
+    def nearest(self, texts: list[bytes]) -> list[tuple[str, float, float]]:
+        """Each text's language, score and margin. A few texts at a time keep the arrays small."""
+        verdicts = [(UNDETERMINED, 0.0, 0.0)] * len(texts)
+        if not len(self.languages):
+            return verdicts
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            scored, scores = self._scores(_counts_by_text(texts[start : start + _TEXTS_AT_ONCE]))
+            winners, best = scores.argmax(axis=0), scores.max(axis=0)
+            runner_up = np.sort(scores, axis=0)[:-1].max(axis=0, initial=0)
+            found = zip(self.languages[winners], best.tolist(), (best - runner_up).tolist())
+            for text, verdict in zip(start + scored, found):
+                verdicts[text] = verdict
+        return verdicts
+
+    def _scores(self, counted: _GramCounts) -> tuple[np.ndarray, np.ndarray]:
+        """The texts that have an n-gram, and for each language a row of their scores."""
+        grams, ranks, sizes = _text_profiles(counted, self.size)
+        scored, starts = np.flatnonzero(sizes), np.flatnonzero(ranks == 0)
+        # The texts have many n-grams in common, and each is looked up only once.
+        encoded = pc.dictionary_encode(grams)
+        distinct, which = encoded.dictionary.to_numpy(), np.asarray(encoded.indices, np.intp)
+        distances = [
+            np.add.reduceat(np.minimum(np.abs(known[which] - ranks), self.penalty), starts)
+            for known in self._ranks_by_language(distinct)
+        ]
+        worst = self.penalty * sizes[scored]
+        return scored, (worst - np.array(distances)) / worst
+
+    def _ranks_by_language(self, grams: np.ndarray) -> np.ndarray:
+        """A row of the n-grams' ranks per language. One that it lacks has minus the penalty."""
+        first = np.searchsorted(self.grams, grams, "left")
+        gram, nth = unroll(np.searchsorted(self.grams, grams, "right") - first)
+        entries = first[gram] + nth
+        ranks = np.full((len(self.languages), len(grams)), -self.penalty)
+        ranks[self.owners[entries], gram] = self.ranks[entries]
+        return ranks
+
+
+def _text_profiles(counted: _GramCounts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's ``size`` commonest n-grams in turn, their ranks, and how many each text has."""
+    rarity = counted.counts.max(initial=0) - counted.counts
+    # The sort is stable, which settles ties, and much faster on narrow integers.
+    keys = [key.astype(np.min_scalar_type(key.max(initial=0))) for key in (rarity, counted.owners)]
+    sizes = np.bincount(counted.owners)
+    _, ranks = unroll(sizes)
+    kept = ranks < size
+    return counted.grams[np.lexsort(keys)[kept]], ranks[kept], np.minimum(sizes, size)
 
 
 def _gram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The text's distinct n-grams in ascending order, and how often each occurs.
+    """The text's distinct n-grams in ascending order, and how often each occurs."""
+    counted = _counts_by_text([text])
+    return counted.grams, counted.counts
+
+
+def _counts_by_text(texts: list[bytes]) -> _GramCounts:
+    """The n-grams of several texts, each owned by its text's index.
 
     A long text is counted one stretch of whole words at a time, which bounds the memory.
     """
 
-    def added(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
-        grams, counts = map(np.concatenate, zip(one, other))
+    def added(one: _GramCounts, other: _GramCounts) -> _GramCounts:
+        owners, grams, counts = map(np.concatenate, zip(one, other))
         grams, index = np.unique(grams, return_inverse=True)
-        return grams, np.bincount(index, counts).astype(np.int64)
+        pairs, index = np.unique(index * len(texts) + owners, return_inverse=True)
+        counts = np.bincount(index, counts).astype(np.int64)
+        return _GramCounts(pairs % len(texts), grams[pairs // len(texts)], counts)
+
+    wholes = map(decoded, texts)
+    stretches = [_STRETCH.findall(whole) if _LETTER.search(whole) else [""] for whole in wholes]
+    return reduce(added, map(_stretch_counts, zip_longest(*stretches, fillvalue="")))
+
+
+def _stretch_counts(stretches: Sequence[str]) -> _GramCounts:
+    """Count the n-grams of one stretch of each text, with a single sort.
+
+    Only the windows of three characters are sorted. Those that begin alike then lie together, so
+    the counts of shorter n-grams are sums over neighbours.
+    """
+    alphabet, windows = _numbered_windows(stretches)
+    windows, counts = np.unique(windows, return_counts=True)
+    by_length = [_word_grams(windows, counts, alphabet, 3)]
+    for length in (2, 1):
+        beginnings = windows // len(alphabet)
+        starts = np.flatnonzero(np.append(True, beginnings[1:] != beginnings[:-1]))
+        windows, counts = beginnings[starts], np.add.reduceat(counts, starts)
+        by_length.insert(0, _word_grams(windows, counts, alphabet, length))
+    return _GramCounts(*map(np.concatenate, zip(*by_length)))
+
+
+def _numbered_windows(stretches: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches' alphabet, and a number for each of their windows of three characters.
+
+    With the alphabet's size as the base, the number is the stretch's index and then three digits.
+    """
+    padded = [f" {_with_simple_case(stretch)} " for stretch in stretches]
+    alphabet, digits = _spelled("".join([*padded, "  "]))
+    wide = len(padded) * len(alphabet) ** 3 > np.iinfo(np.int32).max
+    windows = np.arange(len(padded), dtype=np.int64 if wide else np.int32)
+    windows = windows.repeat([len(text) for text in padded])
+    for place in range(3):
+        windows *= len(alphabet)
+        windows += digits[place : place + len(windows)]
+    return alphabet, windows
+
+
+def _word_grams(
+    windows: np.ndarray, counts: np.ndarray, alphabet: np.ndarray, length: int
+) -> _GramCounts:
+    """Counted windows as n-grams, without those that are all blank or span two words."""
+    digits = []
+    for _ in range(length):
+        beginnings = windows // len(alphabet)
+        digits.insert(0, windows - beginnings * len(alphabet))
+        windows = beginnings
+    grams = reduce(lambda gram, point: gram << _CODE_POINT_BITS | point, map(alphabet.take, digits))
+    kept = np.flatnonzero((digits[1] if length == 3 else sum(digits)) > 0)
+    return _GramCounts(windows[kept], grams[kept], counts[kept])
+
+
+def _spelled(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted code points of the text's lower-cased words, and the text as indices into them.
+
+    Index 0 is the blank. Each distinct character is classed and lower-cased only once.
+    """
+    points = _code_points(text)
+    seen = np.flatnonzero(np.bincount(points))
+    folded = _code_points(_lower_words("".join(map(chr, seen.tolist()))))
+    alphabet, indices = np.unique(folded, return_inverse=True)
+    index_of = np.zeros(seen[-1] + 1, np.min_scalar_type(len(alphabet)))
+    index_of[seen] = indices
+    return alphabet, index_of.take(points)
+
+
+def _with_simple_case(text: str) -> str:
+    """The text without the two capitals that cannot be lower-cased one for one.
+
+    A sigma's form depends on its place in the word, and a dotted I becomes two characters.
+    """
+    return _lower_words(text) if "Σ" in text or "İ" in text else text
+
 
-    whole = decoded(text)
-    stretches = _STRETCH.findall(whole) if _LETTER.search(whole) else [""]
-    return reduce(added, map(_stretch_counts, stretches))
+def _lower_words(text: str) -> str:
+    return _BETWEEN_WORDS.sub(" ", text).lower()
 
 
-def _stretch_counts(stretch: str) -> tuple[np.ndarray, np.ndarray]:
-    padded = f" {_BETWEEN_WORDS.sub(' ', stretch).lower()} "
-    points = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.int64)
-    in_word = points != ord(" ")
-    pairs = (points[:-1] << _CODE_POINT_BITS) | points[1:]
-    triples = (pairs[:-1] << _CODE_POINT_BITS) | points[2:]
-    grams = [points[in_word], pairs[in_word[:-1] | in_word[1:]], triples[in_word[1:-1]]]
-    return np.unique(np.concatenate(grams), return_counts=True)
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
